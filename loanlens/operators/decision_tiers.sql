@@ -1,0 +1,4 @@
+-- Income, debt-burden, creditworthiness, bureau-health and payment-history tiers.
+SELECT user_id, income_tier, debt_burden_level, creditworthiness_tier, bureau_health_status,
+       payment_history_status
+FROM assessed_applications

@@ -1,0 +1,2 @@
+-- Main advisory text of each application.
+SELECT user_id, primary_recommendation FROM assessed_applications

@@ -1,0 +1,10 @@
+-- Risk mart: the thirteen flags, the twelve-flag score, the level and four borrower flags.
+SELECT
+    user_id, target AS loan_defaulted,
+    high_bureau_credit_count, high_bureau_debt_ratio, has_bureau_overdue_history,
+    has_credit_prolongations, multiple_refusals, low_approval_rate, excessive_insurance,
+    high_cc_utilization, cc_overdue_issues, very_low_external_score, low_external_score,
+    high_income_burden, very_high_credit_to_income, total_risk_score, risk_level,
+    is_young_borrower, is_senior_borrower, low_income, high_income, income_burden_ratio,
+    current_timestamp AS fct_created_at
+FROM assessed_applications

@@ -1,0 +1,2 @@
+-- Optional second advisory text of each application.
+SELECT user_id, secondary_recommendation FROM assessed_applications

@@ -1,0 +1,3 @@
+-- Financial wellness score, recommended maximum loan and affordable monthly payment.
+SELECT user_id, financial_wellness_score, recommended_max_loan, affordable_monthly_payment
+FROM assessed_applications
