@@ -6,8 +6,8 @@ Two forms are offered where the plain form has a scale trap:
   ``rank_within_group``) drop into any ``select`` or ``agg``.
 * DataFrame helpers (``with_share_of_group_total``, ``with_rank_within_group``)
   compute the same values without funnelling one huge group through one
-  task: shares aggregate first and join the totals back, ranks range-partition
-  the rows so a hot group is spread over many tasks.
+  task: shares aggregate first and join the totals back, ranks count rows
+  per value and cut each group into value ranges ranked by separate tasks.
 """
 
 from __future__ import annotations
@@ -109,32 +109,52 @@ def with_share_of_group_total(df: DataFrame, value: str, group_by: str,
 
 
 def with_rank_within_group(df: DataFrame, value: str, group_by: str, out: str,
-                           order_by: str = "DESC", num_partitions: int | None = None
-                           ) -> DataFrame:
-    """Append ``out`` = rank of ``value`` within ``group_by``, ties sharing ranks.
-
-    Rows are range-partitioned on (group, value), so a group that holds a
-    third of the data is cut into many value ranges and ranked by many tasks.
-    Equal (group, value) keys always fall into the same range, so ties never
-    straddle two tasks. A row's rank is the number of the group's rows in
-    earlier ranges plus its rank inside its own range.
+                           order_by: str = "DESC", buckets: int = 64) -> DataFrame:
+    """Append ``out`` = rank of numeric ``value`` within ``group_by`` (ties share, gaps follow).
+
+    NULL values count as the largest: first under DESC, last under ASC. A
+    window partitioned by the group would sort a hot group in one task, so
+    the rank is computed from per-value counts instead:
+
+    1. rows are counted per distinct (group, value) with a map-side combine;
+    2. approximate quantiles of each group's distinct values (a partial
+       aggregate) cut the group into up to ``buckets`` value ranges;
+    3. a row's rank is 1 + the rows of its group in earlier ranges + the rows
+       of its own range with an earlier value, so every window runs over one
+       value range of one group, never over a whole group;
+    4. the ranks are joined back on (group, value).
+
+    The cut points are a pure function of the data, so recomputing any part
+    of the plan (for example after a lost executor) yields the same ranks.
     """
-    v = F.col(value)
-    order = _order(v, order_by)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    g = F.col(group_by)
-    ranged = (df.repartitionByRange(n, g.asc_nulls_first(), order)
-                .withColumn("__part", F.spark_partition_id()))
-    # Rows of each group per range, and the running count of earlier ranges.
-    sizes = ranged.groupBy(F.col(group_by).alias("__g"), "__part").agg(F.count(F.lit(1)).alias("__n"))
-    before = F.sum("__n").over(Window.partitionBy("__g").orderBy("__part")
-                               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("__g", F.col("__part").alias("__opart"),
-                           F.coalesce(before, F.lit(0)).alias("__offset"))
-    local = ranged.withColumn(
-        "__local", F.rank().over(Window.partitionBy(g, F.col("__part")).orderBy(order)))
-    joined = local.join(offsets, g.eqNullSafe(F.col("__g")) & (F.col("__part") == F.col("__opart")),
-                        "left")
-    return (joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("int"))
-                  .drop("__g", "__part", "__opart", "__offset", "__local"))
+    direction = order_by.upper()
+    if direction not in ("ASC", "DESC"):
+        raise ValueError("order_by must be 'ASC' or 'DESC'")
+    v = F.col(value).cast("double")
+    key = -v if direction == "DESC" else v
+    null_bucket = -1 if direction == "DESC" else buckets + 1
+    counts = (df.groupBy(F.col(group_by).alias("__g"), key.alias("__k"))
+                .agg(F.count(F.lit(1)).alias("__n")))
+    probs = [i / buckets for i in range(1, buckets)]
+    splits = (counts.where(F.col("__k").isNotNull())
+                    .groupBy("__g").agg(F.percentile_approx("__k", probs, 1000).alias("__splits")))
+    bucketed = (counts.join(splits.withColumnRenamed("__g", "__sg"),
+                            F.col("__g").eqNullSafe(F.col("__sg")), "left")
+                      .withColumn("__b", F.when(F.col("__k").isNull(), F.lit(null_bucket))
+                                  .otherwise(F.size(F.filter("__splits", lambda s: s < F.col("__k")))))
+                      .select("__g", "__k", "__n", "__b"))
+    earlier_buckets = (bucketed.groupBy("__g", "__b").agg(F.sum("__n").alias("__bn"))
+                       .withColumn("__off", F.coalesce(F.sum("__bn").over(
+                           Window.partitionBy("__g").orderBy("__b")
+                                 .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                       .select(F.col("__g").alias("__og"), F.col("__b").alias("__ob"), "__off"))
+    within = bucketed.withColumn("__before", F.coalesce(F.sum("__n").over(
+        Window.partitionBy("__g", "__b").orderBy("__k").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)))
+    ranks = (within.join(earlier_buckets, F.col("__g").eqNullSafe(F.col("__og"))
+                         & (F.col("__b") == F.col("__ob")), "left")
+                   .select(F.col("__g").alias("__rg"), F.col("__k").alias("__rk"),
+                           (F.col("__off") + F.col("__before") + 1).cast("int").alias(out)))
+    joined = df.join(ranks, F.col(group_by).eqNullSafe(F.col("__rg")) & key.eqNullSafe(F.col("__rk")),
+                     "left")
+    return joined.drop("__rg", "__rk")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import decisions as dec
 from loanlens.operators import quality as dq
+from loanlens.operators import reports as rp
 from loanlens.operators.risk import risk_assessment as _risk_assessment
 from loanlens.plans import layers
 from loanlens.plans.storage import TableStore
@@ -177,4 +178,124 @@ def run_quality_tests(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, landing: str, as_of: str | None = None) -> DataFrame:
+    _utc(spark)
     return dq.source_freshness(_landing(spark, landing), _as_of(as_of))
+
+
+# --- analytics and reports -------------------------------------------------------
+
+def _utc(spark: SparkSession) -> None:
+    """Calendar arithmetic of the jobs is defined in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def limit_weighted_utilization(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.limit_weighted_utilization(relations(spark, landing)["int_credit_card_metrics"])
+
+
+def load_batch_ages(spark: SparkSession, landing: str, as_of: str | None = None) -> DataFrame:
+    _utc(spark)
+    return rp.load_batch_ages(_landing(spark, landing), _as_of(as_of))
+
+
+def credit_share_of_applicant_total(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.credit_share_of_applicant_total(relations(spark, landing)["int_bureau_metrics"])
+
+
+def rank_previous_applications(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.rank_previous_applications(relations(spark, landing)["stg_previous_applications"])
+
+
+def top_bureau_credits_per_applicant(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.top_bureau_credits_per_applicant(relations(spark, landing)["stg_bureau"])
+
+
+def income_type_credit_ranks(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.income_type_credit_ranks(relations(spark, landing)["int_application_metrics"])
+
+
+def exposure_by_risk_level(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.exposure_by_risk_level(assessed(spark, landing))
+
+
+def loans_above_recommended_max(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.loans_above_recommended_max(assessed(spark, landing))
+
+
+def card_utilization_by_month(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.card_utilization_by_month(relations(spark, landing)["int_credit_card_metrics"])
+
+
+def card_dpd_transitions(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.card_dpd_transitions(_landing(spark, landing)["credit_card_balance"])
+
+
+def default_rate_by_risk_level(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.default_rate_by_risk_level(_risk_assessment(relations(spark, landing).features()))
+
+
+def default_rate_by_score_band(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.default_rate_by_score_band(relations(spark, landing).features())
+
+
+def latest_card_month(spark: SparkSession, landing: str) -> DataFrame:
+    rel = relations(spark, landing, keep=("_loaded_at",))
+    return rp.latest_card_month(rel["stg_credit_card_balance"])
+
+
+def bureau_exposure_rollup(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.bureau_exposure_rollup(relations(spark, landing)["int_bureau_metrics"])
+
+
+def approval_trend_by_decision_month(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.approval_trend_by_decision_month(relations(spark, landing)["stg_previous_applications"])
+
+
+def column_null_profile(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.column_null_profile(_landing(spark, landing))
+
+
+def label_spelling_variants(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.label_spelling_variants(_landing(spark, landing))
+
+
+def applicant_history_coverage(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.applicant_history_coverage(_landing(spark, landing))
+
+
+def risk_score_auc(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.risk_score_auc(_risk_assessment(relations(spark, landing).features()))
+
+
+def risk_level_cutoff_sweep(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.risk_level_cutoff_sweep(_risk_assessment(relations(spark, landing).features()))
+
+
+def risk_mix_by_load_day(spark: SparkSession, landing: str) -> DataFrame:
+    rel = relations(spark, landing, keep=("_loaded_at",))
+    return rp.risk_mix_by_load_day(dec.assess(rel.features(carry=("_loaded_at",))))
+
+
+def risk_flag_prevalence(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.risk_flag_prevalence(_risk_assessment(relations(spark, landing).features()))
+
+
+def recommendation_counts(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.recommendation_counts(assessed(spark, landing))
+
+
+def wellness_by_segment(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.wellness_by_segment(assessed(spark, landing))
+
+
+def approx_distinct_applicants_by_source(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.approx_distinct_applicants(_landing(spark, landing))
+
+
+def approx_feature_quantiles(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.approx_feature_quantiles(relations(spark, landing).features())
+
+
+def approx_heavy_card_applicants(spark: SparkSession, landing: str) -> DataFrame:
+    return rp.heavy_card_applicants(_landing(spark, landing)["credit_card_balance"])

@@ -1,0 +1,7 @@
+-- Observed default rate per rule-based risk level.
+SELECT risk_level, CAST(count(*) AS BIGINT) AS applications,
+       CAST(count(*) FILTER (WHERE loan_defaulted = 1) AS BIGINT) AS defaults,
+       count(*) FILTER (WHERE loan_defaulted = 1) / count(*) AS default_rate
+FROM risk_assessment
+WHERE loan_defaulted IN (0, 1)
+GROUP BY risk_level

@@ -1,0 +1,6 @@
+-- Requested credit, recommended limits and wellness per risk level.
+SELECT risk_level, CAST(count(*) AS BIGINT) AS applications, sum(credit_amount) AS total_credit,
+       sum(recommended_max_loan) AS total_recommended_max, avg(financial_wellness_score) AS avg_wellness,
+       sum(CASE WHEN target = 1 THEN credit_amount END) AS defaulted_credit
+FROM assessed_applications
+GROUP BY risk_level

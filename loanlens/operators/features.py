@@ -84,7 +84,8 @@ def external_score_band() -> Column:
 
 
 def application_features(app_metrics: DataFrame, bureau_agg: DataFrame, prev_agg: DataFrame,
-                         card_agg: DataFrame, run_ts: Column | None = None) -> DataFrame:
+                         card_agg: DataFrame, run_ts: Column | None = None,
+                         carry: tuple[str, ...] = ()) -> DataFrame:
     """The 63-column feature mart, one row per application row.
 
     Three left equi-joins on ``user_id``; a NULL application key matches
@@ -92,9 +93,10 @@ def application_features(app_metrics: DataFrame, bureau_agg: DataFrame, prev_agg
     of applicants, so the planner picks broadcast only when the measured size
     allows, and otherwise a sort-merge join that reuses the rollups' hash
     partitioning on ``user_id``. Adaptive execution splits a skewed
-    application partition if one key repeats heavily.
+    application partition if one key repeats heavily. ``carry`` names extra
+    application columns (such as ``_loaded_at``) appended after the mart's.
     """
-    apps = app_metrics.select(*APPLICATION_FEATURES)
+    apps = app_metrics.select(*APPLICATION_FEATURES, *carry)
     joined = apps
     for rollup, measures, tag in ((bureau_agg, BUREAU_FEATURES, "b"),
                                   (prev_agg, PREVIOUS_FEATURES, "p"),
@@ -105,6 +107,7 @@ def application_features(app_metrics: DataFrame, bureau_agg: DataFrame, prev_agg
     total = F.col("total_bureau_credits")
     return joined.select(
         *APPLICATION_FEATURES,
+        *[F.col(c).alias(f"__carry_{c}") for c in carry],
         *[F.coalesce(F.col(out), F.lit(0)).alias(out) for out, _ in HISTORY_FEATURES],
         run_stamp(run_ts).alias("fct_created_at"),
     ).withColumns({
@@ -112,4 +115,5 @@ def application_features(app_metrics: DataFrame, bureau_agg: DataFrame, prev_agg
         "active_credit_ratio": F.when(total > 0, active / total).otherwise(F.lit(0.0)),
         "credit_card_risk_indicator": F.coalesce(F.col("cc_overdue_rate"), F.lit(0.0)),
         "external_score_band": external_score_band(),
-    })
+    }).select("*", *[F.col(f"__carry_{c}").alias(c) for c in carry]).drop(
+        *[f"__carry_{c}" for c in carry])

@@ -1,0 +1,4 @@
+-- Applications asking for more credit than their recommended maximum loan.
+SELECT user_id, credit_amount, recommended_max_loan, credit_amount - recommended_max_loan AS excess, risk_level
+FROM assessed_applications
+WHERE credit_amount > recommended_max_loan

@@ -1,0 +1,4 @@
+-- Applications per pair of primary and secondary recommendations.
+SELECT primary_recommendation, secondary_recommendation, CAST(count(*) AS BIGINT) AS applications
+FROM assessed_applications
+GROUP BY ALL

@@ -1,0 +1,17 @@
+-- How often each risk and borrower flag fires, and the default rate with and without it.
+WITH labelled AS (SELECT * FROM risk_assessment WHERE loan_defaulted IN (0, 1)),
+long AS (
+    UNPIVOT (SELECT loan_defaulted, high_bureau_credit_count, high_bureau_debt_ratio, has_bureau_overdue_history,
+                    has_credit_prolongations, multiple_refusals, low_approval_rate, excessive_insurance,
+                    high_cc_utilization, cc_overdue_issues, very_low_external_score, low_external_score,
+                    high_income_burden, very_high_credit_to_income, is_young_borrower, is_senior_borrower,
+                    low_income, high_income FROM labelled)
+    ON COLUMNS(* EXCLUDE (loan_defaulted)) INTO NAME flag_name VALUE flag
+)
+SELECT flag_name, CAST(count(*) FILTER (WHERE flag = 1) AS BIGINT) AS flagged,
+       CASE WHEN count(*) FILTER (WHERE flag = 1) > 0 THEN
+           count(*) FILTER (WHERE flag = 1 AND loan_defaulted = 1) / count(*) FILTER (WHERE flag = 1) END AS flagged_default_rate,
+       CASE WHEN count(*) FILTER (WHERE flag <> 1) > 0 THEN
+           count(*) FILTER (WHERE flag <> 1 AND loan_defaulted = 1) / count(*) FILTER (WHERE flag <> 1) END AS unflagged_default_rate
+FROM long
+GROUP BY flag_name

@@ -1,0 +1,12 @@
+-- Approval volume and default rate if every score at or above each cutoff 0..13 were declined.
+WITH labelled AS (SELECT total_risk_score AS s, loan_defaulted AS y FROM risk_assessment WHERE loan_defaulted IN (0, 1)),
+cutoffs AS (SELECT CAST(range AS INTEGER) AS cutoff FROM range(0, 14))
+SELECT c.cutoff,
+       CAST(count(l.s) FILTER (WHERE l.s >= c.cutoff) AS BIGINT) AS declined,
+       CAST(count(l.s) FILTER (WHERE l.s < c.cutoff) AS BIGINT) AS approved,
+       CAST(count(l.s) FILTER (WHERE l.s < c.cutoff AND l.y = 1) AS BIGINT) AS approved_defaults,
+       CASE WHEN count(l.s) FILTER (WHERE l.s < c.cutoff) > 0 THEN
+           count(l.s) FILTER (WHERE l.s < c.cutoff AND l.y = 1) / count(l.s) FILTER (WHERE l.s < c.cutoff)
+       END AS approved_default_rate
+FROM cutoffs c LEFT JOIN labelled l ON TRUE
+GROUP BY c.cutoff

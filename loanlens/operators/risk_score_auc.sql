@@ -1,0 +1,9 @@
+-- Area under the ROC curve of the rule score over labelled rows, ties counting one half.
+WITH labelled AS (SELECT total_risk_score AS s, loan_defaulted AS y FROM risk_assessment WHERE loan_defaulted IN (0, 1)),
+pos AS (SELECT s FROM labelled WHERE y = 1), neg AS (SELECT s FROM labelled WHERE y = 0)
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM pos) AS positives,
+       (SELECT CAST(count(*) AS BIGINT) FROM neg) AS negatives,
+       CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0 THEN
+           (SELECT sum(CASE WHEN p.s > n.s THEN 1.0 WHEN p.s = n.s THEN 0.5 ELSE 0 END) FROM pos p, neg n)
+           / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg))
+       END AS auc

@@ -1,0 +1,6 @@
+-- Financial wellness score by income tier and creditworthiness tier.
+SELECT income_tier, creditworthiness_tier, CAST(count(*) AS BIGINT) AS applications,
+       avg(financial_wellness_score) AS avg_wellness, min(financial_wellness_score) AS min_wellness,
+       max(financial_wellness_score) AS max_wellness
+FROM assessed_applications
+GROUP BY ALL

@@ -49,11 +49,11 @@ class Relations:
     def __getitem__(self, name: str) -> DataFrame:
         return self.frames[name]
 
-    def features(self, run_ts: Column | None = None) -> DataFrame:
+    def features(self, run_ts: Column | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
         return application_features(self["int_application_metrics"],
                                     self["int_bureau_aggregated"],
                                     self["int_previous_applications_aggregated"],
-                                    self["int_credit_card_aggregated"], run_ts)
+                                    self["int_credit_card_aggregated"], run_ts, carry)
 
 
 def processing_relations(landing: dict[str, DataFrame], run_ts: Column | None = None,

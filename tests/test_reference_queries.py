@@ -39,6 +39,30 @@ CASES = {
     "check_duplicate_card_months": "check_duplicate_card_months",
     "run_quality_tests": "run_quality_tests",
     "source_freshness": "source_freshness",
+    "limit_weighted_utilization": "limit_weighted_utilization",
+    "load_batch_ages": "load_batch_ages",
+    "credit_share_of_applicant_total": "credit_share_of_applicant_total",
+    "rank_previous_applications": "rank_previous_applications",
+    "top_bureau_credits_per_applicant": "top_bureau_credits_per_applicant",
+    "income_type_credit_ranks": "income_type_credit_ranks",
+    "exposure_by_risk_level": "exposure_by_risk_level",
+    "loans_above_recommended_max": "loans_above_recommended_max",
+    "card_utilization_by_month": "card_utilization_by_month",
+    "card_dpd_transitions": "card_dpd_transitions",
+    "default_rate_by_risk_level": "default_rate_by_risk_level",
+    "default_rate_by_score_band": "default_rate_by_score_band",
+    "latest_card_month": "latest_card_month",
+    "bureau_exposure_rollup": "bureau_exposure_rollup",
+    "approval_trend_by_decision_month": "approval_trend_by_decision_month",
+    "column_null_profile": "column_null_profile",
+    "label_spelling_variants": "label_spelling_variants",
+    "applicant_history_coverage": "applicant_history_coverage",
+    "risk_score_auc": "risk_score_auc",
+    "risk_level_cutoff_sweep": "risk_level_cutoff_sweep",
+    "risk_flag_prevalence": "risk_flag_prevalence",
+    "recommendation_counts": "recommendation_counts",
+    "wellness_by_segment": "wellness_by_segment",
+    "approx_distinct_applicants_by_source": "approx_distinct_applicants_by_source",
 }
 
 
