@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from loanlens.operators import decisions as dec
 from loanlens.operators import quality as dq
 from loanlens.operators import reports as rp
+from loanlens.operators import scoring
 from loanlens.operators.risk import risk_assessment as _risk_assessment
 from loanlens.plans import layers
-from loanlens.plans.storage import TableStore
+from loanlens.plans.storage import TableStore, new_build_id
+from loanlens.plans.upsert import upsert
 from loanlens.session import run_dir
-from loanlens.sources.landing import scan_all
+from loanlens.sources.landing import ingest, scan_all, scan_source
+from loanlens.streaming import continuous as streams
 
 # Moment at which the time-dependent jobs (freshness, batch ages) are judged
 # when run without an explicit one; fixed so that runs are repeatable.
@@ -134,6 +137,10 @@ def _landing(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
     return scan_all(spark, landing)
 
 
+def _table(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    return scan_source(spark, landing, table)
+
+
 def check_unique_keys(spark: SparkSession, landing: str) -> DataFrame:
     return dq.check_unique_keys(_landing(spark, landing))
 
@@ -143,7 +150,7 @@ def check_not_null_keys(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def check_target_values(spark: SparkSession, landing: str) -> DataFrame:
-    return dq.check_target_values(_landing(spark, landing)["application_train"])
+    return dq.check_target_values(_table(spark, landing, "application_train"))
 
 
 def check_bureau_orphans(spark: SparkSession, landing: str) -> DataFrame:
@@ -164,12 +171,12 @@ def check_age_range(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def check_card_orphans(spark: SparkSession, landing: str) -> DataFrame:
-    tables = _landing(spark, landing)
-    return dq.check_card_orphans(tables["previous_application"], tables["credit_card_balance"])
+    return dq.check_card_orphans(_table(spark, landing, "previous_application"),
+                                 _table(spark, landing, "credit_card_balance"))
 
 
 def check_duplicate_card_months(spark: SparkSession, landing: str) -> DataFrame:
-    return dq.check_duplicate_card_months(_landing(spark, landing)["credit_card_balance"])
+    return dq.check_duplicate_card_months(_table(spark, landing, "credit_card_balance"))
 
 
 def run_quality_tests(spark: SparkSession, landing: str) -> DataFrame:
@@ -228,7 +235,7 @@ def card_utilization_by_month(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def card_dpd_transitions(spark: SparkSession, landing: str) -> DataFrame:
-    return rp.card_dpd_transitions(_landing(spark, landing)["credit_card_balance"])
+    return rp.card_dpd_transitions(_table(spark, landing, "credit_card_balance"))
 
 
 def default_rate_by_risk_level(spark: SparkSession, landing: str) -> DataFrame:
@@ -298,4 +305,92 @@ def approx_feature_quantiles(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def approx_heavy_card_applicants(spark: SparkSession, landing: str) -> DataFrame:
-    return rp.heavy_card_applicants(_landing(spark, landing)["credit_card_balance"])
+    return rp.heavy_card_applicants(_table(spark, landing, "credit_card_balance"))
+
+
+# --- storage, layers and merges ------------------------------------------------
+
+def ingest_landing_tables(spark: SparkSession, raw: str) -> DataFrame:
+    """Land the four raw tables under a fresh folder and report what was written."""
+    return ingest(spark, raw, run_dir(spark, "landing"))
+
+
+def build_all_layers(spark: SparkSession, landing: str) -> DataFrame:
+    return layers.build_all_layers(spark, landing, run_dir(spark, "marts"))
+
+
+def rebuild_one_layer(spark: SparkSession, landing: str, layer: str = "intermediate") -> DataFrame:
+    return layers.rebuild_layer(spark, landing, run_dir(spark, "marts"), layer)
+
+
+def resume_build_after_stop(spark: SparkSession, landing: str) -> DataFrame:
+    """Stop a build after its first mart, then restart it with the same build id."""
+    root = run_dir(spark, "marts")
+    build_id = new_build_id()
+    layers.build_all_layers(spark, landing, root, build_id,
+                            stop_after="fct_loan_application_features").collect()
+    return layers.build_all_layers(spark, landing, root, build_id)
+
+
+def publish_processing_views(spark: SparkSession, landing: str) -> DataFrame:
+    """Register the ten processing relations as views; report their column counts."""
+    rel = relations(spark, landing)
+    layers.publish_views(rel)
+    names = layers.STAGING + layers.INTERMEDIATE
+    return spark.createDataFrame([(n, len(spark.table(n).columns)) for n in names],
+                                 "relation_name string, column_count bigint")
+
+
+def upsert_applications_by_load(spark: SparkSession, landing: str) -> DataFrame:
+    """Merge the landed application rows into a stored current-state table."""
+    store = TableStore(spark, run_dir(spark, "current_state"))
+    path = upsert(spark, store, scan_source(spark, landing, "application_train"))
+    return spark.read.parquet(path).select("SK_ID_CURR", "TARGET", "AMT_INCOME_TOTAL",
+                                           "AMT_ANNUITY", "_loaded_at")
+
+
+def quality_failure_rows(spark: SparkSession, landing: str) -> DataFrame:
+    """Offending rows of every failing check, stored one folder per check and read back."""
+    rel = relations(spark, landing)
+    rows = dq.failing_rows(rel.landing, rel["stg_applications"], rel["stg_bureau"])
+    store = TableStore(spark, run_dir(spark, "quality_failures"))
+    path = store.write(rows, "quality_failures", new_build_id(), partition_by=["check_name"])
+    return spark.read.parquet(path).select("check_name", "offending_value", "record_count")
+
+
+# --- continuous jobs -----------------------------------------------------------------
+
+def stream_card_rollup(spark: SparkSession, landing: str) -> DataFrame:
+    return streams.stream_card_rollup(spark, landing, run_dir(spark, "stream_card_rollup"))
+
+
+def stream_bureau_rollup(spark: SparkSession, landing: str) -> DataFrame:
+    return streams.stream_bureau_rollup(spark, landing, run_dir(spark, "stream_bureau_rollup"))
+
+
+def stream_freshness_monitor(spark: SparkSession, landing: str, as_of: str | None = None) -> DataFrame:
+    _utc(spark)
+    return streams.stream_freshness_monitor(spark, landing, run_dir(spark, "stream_freshness"),
+                                            _as_of(as_of))
+
+
+def stream_new_application_risk(spark: SparkSession, landing: str) -> DataFrame:
+    return streams.stream_new_application_risk(spark, landing, run_dir(spark, "stream_risk"))
+
+
+def stream_quality_alerts(spark: SparkSession, landing: str) -> DataFrame:
+    return streams.stream_quality_alerts(spark, landing, run_dir(spark, "stream_quality"))
+
+
+# --- model ----------------------------------------------------------------------------
+
+def default_probability_model(spark: SparkSession, landing: str) -> DataFrame:
+    """Fit the default model on the feature mart, store model and scores, return the scores."""
+    root = run_dir(spark, "default_model")
+    store = TableStore(spark, root)
+    features_path = store.write(relations(spark, landing).features(), "features", "current")
+    features = spark.read.parquet(features_path)
+    model = scoring.fit_default_model(features)
+    model.write().save(f"{root}/model")
+    path = store.write(scoring.score_applications(model, features), "default_scores", "current")
+    return spark.read.parquet(path)

@@ -27,13 +27,27 @@ def _where(cond: Column) -> Column:
     return F.count_if(cond)
 
 
-def bureau_rollup(bureau_metrics: DataFrame, run_ts: Column | None = None) -> DataFrame:
-    """21 measures of an applicant's external credit history (23 columns)."""
+BUREAU_DISTINCT_MEASURES = (("num_credit_types", "credit_type"),
+                            ("unique_bureau_credits", "bureau_credit_id"))
+BUREAU_ROLLUP_COLUMNS = (
+    "user_id", "total_bureau_credits", "num_credit_types", "unique_bureau_credits",
+    "active_credits", "closed_credits", "total_bureau_credit_amount",
+    "avg_bureau_credit_amount", "max_bureau_credit_amount", "min_bureau_credit_amount",
+    "total_bureau_debt", "avg_bureau_debt", "avg_annuity", "total_annuity",
+    "total_overdue_amount", "max_overdue_ever", "avg_days_overdue", "total_prolongations",
+    "avg_days_since_credit", "newest_credit_account_days", "oldest_credit_account_days",
+    "overall_debt_ratio",
+)
+
+
+def bureau_rollup_measures(include_distinct: bool = True) -> list[Column]:
+    """Aggregate expressions of the bureau rollup; the debt ratio is finished later."""
     status = F.col("credit_status")
-    return bureau_metrics.groupBy("user_id").agg(
+    distinct = ([F.count_distinct(src).alias(out) for out, src in BUREAU_DISTINCT_MEASURES]
+                if include_distinct else [])
+    return [
         _rows().alias("total_bureau_credits"),
-        F.count_distinct("credit_type").alias("num_credit_types"),
-        F.count_distinct("bureau_credit_id").alias("unique_bureau_credits"),
+        *distinct,
         _where(status == "Active").alias("active_credits"),
         _where(status == "Closed").alias("closed_credits"),
         F.sum("total_credit_amount").alias("total_bureau_credit_amount"),
@@ -51,20 +65,29 @@ def bureau_rollup(bureau_metrics: DataFrame, run_ts: Column | None = None) -> Da
         F.avg("days_since_credit").alias("avg_days_since_credit"),
         F.min("days_since_credit").alias("newest_credit_account_days"),
         F.max("days_since_credit").alias("oldest_credit_account_days"),
-        F.sum("current_debt").alias("__debt"),
-        F.sum("total_credit_amount").alias("__credit"),
-    ).select(
-        "user_id", "total_bureau_credits", "num_credit_types", "unique_bureau_credits",
-        "active_credits", "closed_credits", "total_bureau_credit_amount",
-        "avg_bureau_credit_amount", "max_bureau_credit_amount", "min_bureau_credit_amount",
-        "total_bureau_debt", "avg_bureau_debt", "avg_annuity", "total_annuity",
-        "total_overdue_amount", "max_overdue_ever", "avg_days_overdue", "total_prolongations",
-        "avg_days_since_credit", "newest_credit_account_days", "oldest_credit_account_days",
-        F.when(F.col("__credit") > 0, F.col("__debt") / F.col("__credit")).alias("overall_debt_ratio"),
+    ]
+
+
+def finish_bureau_rollup(agg: DataFrame, run_ts: Column | None = None) -> DataFrame:
+    """Derive the debt ratio from the summed debt and credit, and order the columns.
+
+    The ratio divides the two sums, closed credits included, and is NULL
+    unless the summed credit is positive.
+    """
+    credit, debt = F.col("total_bureau_credit_amount"), F.col("total_bureau_debt")
+    return agg.select(
+        *[F.when(credit > 0, debt / credit).alias(c) if c == "overall_debt_ratio" else F.col(c)
+          for c in BUREAU_ROLLUP_COLUMNS],
         run_stamp(run_ts).alias("int_bureau_aggregated_at"),
     )
 
 
+def bureau_rollup(bureau_metrics: DataFrame, run_ts: Column | None = None) -> DataFrame:
+    """21 measures of an applicant's external credit history (23 columns)."""
+    return finish_bureau_rollup(bureau_metrics.groupBy("user_id").agg(*bureau_rollup_measures()),
+                                run_ts)
+
+
 def previous_application_rollup(prev: DataFrame, run_ts: Column | None = None) -> DataFrame:
     """29 measures of an applicant's earlier applications (31 columns).
 
@@ -115,12 +138,14 @@ def previous_application_rollup(prev: DataFrame, run_ts: Column | None = None) -
     )
 
 
-def card_rollup_measures() -> list[Column]:
+def card_rollup_measures(include_distinct: bool = True) -> list[Column]:
     """The card rollup's aggregate expressions, in output order (``overdue_rate`` excluded)."""
     util = F.col("utilization_ratio")
+    distinct = ([F.count_distinct("prev_application_id").alias("num_credit_cards")]
+                if include_distinct else [])
     return [
         _rows().alias("total_cc_records"),
-        F.count_distinct("prev_application_id").alias("num_credit_cards"),
+        *distinct,
         F.avg("balance").alias("avg_balance"),
         F.max("balance").alias("max_balance"),
         F.min("balance").alias("min_balance"),
@@ -165,7 +190,11 @@ def card_rollup(card_metrics: DataFrame, run_ts: Column | None = None) -> DataFr
     ``overdue_rate`` divides overdue months by all months, months with an
     unknown days-past-due included.
     """
-    agg = card_metrics.groupBy("user_id").agg(*card_rollup_measures())
+    return finish_card_rollup(card_metrics.groupBy("user_id").agg(*card_rollup_measures()), run_ts)
+
+
+def finish_card_rollup(agg: DataFrame, run_ts: Column | None = None) -> DataFrame:
+    """Derive the overdue rate from the counts and order the columns."""
     return agg.select(
         *[(F.col("overdue_periods") / F.col("total_cc_records")).alias(c) if c == "overdue_rate"
           else F.col(c) for c in CARD_ROLLUP_COLUMNS],

@@ -9,7 +9,7 @@ instead of recomputing the whole chain.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from loanlens.operators.staging import (
 )
 from loanlens.plans.storage import TableStore, new_build_id
 from loanlens.policy import DEFAULT_POLICY, Policy
-from loanlens.sources.landing import scan_all
+from loanlens.sources.landing import scan_source
 from loanlens.sources.schemas import APPLICATIONS, BUREAU, CARD_BALANCES, PREVIOUS
 
 STAGING = ("stg_applications", "stg_bureau", "stg_previous_applications",
@@ -39,16 +39,58 @@ MARTS = ("fct_loan_application_features", "fct_loan_risk_assessment", "fct_loan_
 LAYERS = {"staging": STAGING, "intermediate": INTERMEDIATE, "marts": MARTS}
 
 
-@dataclass
 class Relations:
-    """The ten processing relations over one set of landing tables."""
+    """The ten processing relations over one set of landing tables, built on first use.
 
-    landing: dict[str, DataFrame]
-    frames: dict[str, DataFrame]
+    PySpark analyses every DataFrame as it is defined, so building only the
+    relations a job asks for keeps planning time proportional to the job.
+    """
+
+    def __init__(self, landing: dict[str, DataFrame] | Callable[[str], DataFrame],
+                 run_ts: Column | None = None, keep: tuple[str, ...] = ()):
+        self._landing_source = landing
+        self._landing: dict[str, DataFrame] = {}
+        self.run_ts = run_ts
+        self.keep = keep
+        self.frames: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        """A landing table, scanned on first use."""
+        if name not in self._landing:
+            src = self._landing_source
+            self._landing[name] = src[name] if isinstance(src, dict) else src(name)
+        return self._landing[name]
+
+    @property
+    def landing(self) -> dict[str, DataFrame]:
+        return {t: self.table(t) for t in (APPLICATIONS, BUREAU, PREVIOUS, CARD_BALANCES)}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.frames:
+            self.frames[name] = self._build(name)
         return self.frames[name]
 
+    def _build(self, name: str) -> DataFrame:
+        ts, keep = self.run_ts, self.keep
+        builders = {
+            "stg_applications": lambda: stage_applications(self.table(APPLICATIONS), ts, keep=keep),
+            "stg_bureau": lambda: stage_bureau(self.table(BUREAU), ts, keep=keep),
+            "stg_previous_applications":
+                lambda: stage_previous_applications(self.table(PREVIOUS), ts, keep=keep),
+            "stg_credit_card_balance":
+                lambda: stage_card_balances(self.table(CARD_BALANCES), ts, keep=keep),
+            "int_application_metrics": lambda: application_metrics(self["stg_applications"], ts),
+            "int_bureau_metrics": lambda: bureau_metrics(self["stg_bureau"], ts),
+            "int_credit_card_metrics": lambda: card_metrics(self["stg_credit_card_balance"], ts),
+            "int_bureau_aggregated": lambda: bureau_rollup(self["int_bureau_metrics"], ts),
+            "int_previous_applications_aggregated":
+                lambda: previous_application_rollup(self["stg_previous_applications"], ts),
+            "int_credit_card_aggregated": lambda: card_rollup(self["int_credit_card_metrics"], ts),
+        }
+        if name not in builders:
+            raise KeyError(f"unknown relation {name!r}")
+        return builders[name]()
+
     def features(self, run_ts: Column | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
         return application_features(self["int_application_metrics"],
                                     self["int_bureau_aggregated"],
@@ -58,33 +100,17 @@ class Relations:
 
 def processing_relations(landing: dict[str, DataFrame], run_ts: Column | None = None,
                          keep: tuple[str, ...] = ()) -> Relations:
-    """Build the staging and intermediate relations lazily.
+    """The staging and intermediate relations over the given landing frames.
 
     ``keep`` names landing columns (such as ``_loaded_at``) to carry through
     staging for reports that need them; the standard relations keep none.
     """
-    frames: dict[str, DataFrame] = {}
-
-    def staged(fn, raw: DataFrame) -> DataFrame:
-        return fn(raw, run_ts, keep=keep)
-
-    frames["stg_applications"] = staged(stage_applications, landing[APPLICATIONS])
-    frames["stg_bureau"] = staged(stage_bureau, landing[BUREAU])
-    frames["stg_previous_applications"] = staged(stage_previous_applications, landing[PREVIOUS])
-    frames["stg_credit_card_balance"] = staged(stage_card_balances, landing[CARD_BALANCES])
-    frames["int_application_metrics"] = application_metrics(frames["stg_applications"], run_ts)
-    frames["int_bureau_metrics"] = bureau_metrics(frames["stg_bureau"], run_ts)
-    frames["int_credit_card_metrics"] = card_metrics(frames["stg_credit_card_balance"], run_ts)
-    frames["int_bureau_aggregated"] = bureau_rollup(frames["int_bureau_metrics"], run_ts)
-    frames["int_previous_applications_aggregated"] = previous_application_rollup(
-        frames["stg_previous_applications"], run_ts)
-    frames["int_credit_card_aggregated"] = card_rollup(frames["int_credit_card_metrics"], run_ts)
-    return Relations(landing, frames)
+    return Relations(landing, run_ts, keep)
 
 
 def load_relations(spark: SparkSession, landing_location: str, run_ts: Column | None = None,
                    keep: tuple[str, ...] = ()) -> Relations:
-    return processing_relations(scan_all(spark, landing_location), run_ts, keep)
+    return Relations(lambda table: scan_source(spark, landing_location, table), run_ts, keep)
 
 
 def publish_views(relations: Relations, names: tuple[str, ...] = STAGING + INTERMEDIATE) -> None:
