@@ -33,7 +33,7 @@ from loanlens.operators.rollups import (
 )
 from loanlens.operators.staging import stage_applications, stage_bureau, stage_card_balances
 from loanlens.plans.layers import load_relations
-from loanlens.plans.storage import TableStore
+from loanlens.plans.storage import TableStore, new_build_id
 from loanlens.sources.schemas import LANDING_TABLES, LOADED_AT
 from loanlens.streaming.runner import append_to_files, run_to_store, stream_landing
 
@@ -126,17 +126,17 @@ def stream_freshness_monitor(spark: SparkSession, location: str, root: str,
 def stream_new_application_risk(spark: SparkSession, location: str, root: str) -> DataFrame:
     """Score arriving applications against the stored history, each row once.
 
-    The history rollups are computed in batch and stored first, so every
-    micro-batch joins the arriving rows to a stored table instead of
-    recomputing the history; scored rows go to Spark's exactly-once file sink.
+    The history rollups are computed in batch from the history at hand when
+    the job starts and stored, so every micro-batch joins the arriving rows
+    to a stored table instead of recomputing the history; scored rows go to
+    Spark's exactly-once file sink.
     """
     history = load_relations(spark, location)
     store = TableStore(spark, root)
-    stored = {}
-    for name in ("int_bureau_aggregated", "int_previous_applications_aggregated",
-                 "int_credit_card_aggregated"):
-        path = store.published_path(name)
-        stored[name] = spark.read.parquet(path or store.write(history[name], name, "history"))
+    version = new_build_id()
+    stored = {name: spark.read.parquet(store.write(history[name], name, version))
+              for name in ("int_bureau_aggregated", "int_previous_applications_aggregated",
+                           "int_credit_card_aggregated")}
     apps = application_metrics(stage_applications(stream_landing(spark, location, "application_train")))
     features = application_features(apps, stored["int_bureau_aggregated"],
                                      stored["int_previous_applications_aggregated"],
