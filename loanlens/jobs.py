@@ -118,9 +118,9 @@ def secondary_recommendation(spark: SparkSession, landing: str) -> DataFrame:
 
 def decision_guide(spark: SparkSession, landing: str) -> DataFrame:
     """The decision guide mart from a full build, stored and read back."""
-    root = run_dir(spark, "decision_guide")
-    layers.build_all_layers(spark, landing, root).collect()
-    return TableStore(spark, root).read("fct_loan_decision_guide")
+    store = TableStore(spark, run_dir(spark, "decision_guide"))
+    paths = layers.build_marts(relations(spark, landing), store)
+    return spark.read.parquet(paths["fct_loan_decision_guide"])
 
 
 def high_bureau_debt_applicants(spark: SparkSession, landing: str) -> DataFrame:

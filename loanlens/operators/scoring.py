@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,8 +65,8 @@ def fit_default_model(features: DataFrame, reg_param: float = 0.01,
     inputs = model_inputs(features)
     train = inputs.where(F.col("in_training") & F.col("target").isin(0, 1))
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=input_columns(inputs), outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
+        VectorAssembler(inputCols=input_columns(inputs), outputCol="features"),
+        # Features are standardized inside the optimizer (the default).
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                            maxIter=max_iter),
     ])

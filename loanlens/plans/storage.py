@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+MARKER_SCHEMA = "table string, build_id string, attempt string, path string, committed_at bigint"
+
+
 def new_build_id() -> str:
     """Sortable id of a build: UTC time in milliseconds and a random suffix."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -34,7 +37,7 @@ class TableStore:
 
     def _markers(self, table: str) -> DataFrame | None:
         try:
-            return self.spark.read.json(f"{self.root}/_published/{table}")
+            return self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/_published/{table}")
         except AnalysisException:
             return None
 
@@ -61,8 +64,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         marker = self.spark.createDataFrame(
-            [(table, build_id, attempt, path, int(time.time() * 1000))],
-            "table string, build_id string, attempt string, path string, committed_at bigint")
+            [(table, build_id, attempt, path, int(time.time() * 1000))], MARKER_SCHEMA)
         (marker.coalesce(1).write.mode("errorifexists")
                .json(f"{self.root}/_published/{table}/build={build_id}-attempt={attempt}"))
         return path
