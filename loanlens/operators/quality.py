@@ -209,15 +209,20 @@ def failing_rows(landing: dict[str, DataFrame], stg_apps: DataFrame,
 
 
 def quality_report(landing: dict[str, DataFrame], stg_apps: DataFrame, stg_bureau: DataFrame,
-                   select: tuple[str, ...] | None = None) -> DataFrame:
+                   select: tuple[str, ...] | None = None, store_at: str | None = None) -> DataFrame:
     """Failure count and pass/fail status of each selected check.
 
     A check's failures are the rows it returns. Checks with no failing row
-    report 0. Nothing raises on failure.
+    report 0. Nothing raises on failure. With ``store_at`` the failing rows
+    are first written there as Parquet, one folder per check, and the counts
+    are taken from the written rows, so the checks run once.
     """
     names = [n for n in CHECK_NAMES if n in set(select or CHECK_NAMES)]
-    counts = (failing_rows(landing, stg_apps, stg_bureau, select)
-              .groupBy("check_name").agg(F.count(F.lit(1)).alias("failures")))
+    rows = failing_rows(landing, stg_apps, stg_bureau, select)
+    if store_at is not None:
+        rows.write.mode("errorifexists").partitionBy("check_name").parquet(store_at)
+        rows = stg_apps.sparkSession.read.parquet(store_at)
+    counts = rows.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
     spark = stg_apps.sparkSession
     # The check list is fixed (at most fourteen names), so broadcasting it is safe.
     order = spark.createDataFrame([(n,) for n in names], "check_name string")

@@ -57,40 +57,44 @@ def borrower_conditions(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
     }
 
 
-def risk_flags(features: DataFrame, policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
-    """The 13 flags as 0/1 int columns."""
-    return {name: flag(cond) for name, cond in risk_conditions(policy).items()}
+def risk_flags(features: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Append the 13 risk flags as 0/1 int columns."""
+    return features.withColumns({name: flag(cond) for name, cond in risk_conditions(policy).items()})
 
 
-def risk_score(policy: Policy = DEFAULT_POLICY) -> Column:
-    """Unweighted sum of the twelve scored flags."""
-    conds = risk_conditions(policy)
+def borrower_flags(features: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Append the 4 borrower flags (outside the score) as 0/1 int columns."""
+    return features.withColumns({name: flag(cond)
+                                 for name, cond in borrower_conditions(policy).items()})
+
+
+def risk_score(flagged: DataFrame) -> DataFrame:
+    """Append ``total_risk_score``, the unweighted sum of the twelve scored flags."""
     total = None
     for name in SCORED_FLAGS:
-        total = flag(conds[name]) if total is None else total + flag(conds[name])
-    return total
+        total = F.col(name) if total is None else total + F.col(name)
+    return flagged.withColumn("total_risk_score", total)
 
 
-def risk_level(score: Column, policy: Policy = DEFAULT_POLICY) -> Column:
+def risk_level_of(score: Column, policy: Policy = DEFAULT_POLICY) -> Column:
     t = policy.risk
     return first_match([(score >= t.high_risk_score, "high"),
                         (score >= t.medium_risk_score, "medium")], "low")
 
 
+def risk_level(scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Append ``risk_level``: high from 5 points, medium from 2, otherwise low."""
+    return scored.withColumn("risk_level", risk_level_of(F.col("total_risk_score"), policy))
+
+
 def with_risk(features: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Feature rows with their own flags, score and level appended.
 
-    The score is computed once and the level reads it, rather than
-    re-evaluating the twelve conditions.
+    The score is computed once from the flag columns and the level reads it,
+    rather than re-evaluating the twelve conditions.
     """
-    flags = {name: flag(cond) for name, cond in risk_conditions(policy).items()}
-    borrower = {name: flag(cond) for name, cond in borrower_conditions(policy).items()}
-    scored = features.withColumns({**flags, **borrower})
-    total = None
-    for name in SCORED_FLAGS:
-        total = F.col(name) if total is None else total + F.col(name)
-    scored = scored.withColumn("total_risk_score", total)
-    return scored.withColumn("risk_level", risk_level(F.col("total_risk_score"), policy))
+    flagged = borrower_flags(risk_flags(features, policy), policy)
+    return risk_level(risk_score(flagged), policy)
 
 
 RISK_ASSESSMENT_COLUMNS = (

@@ -160,6 +160,13 @@ def build_marts(relations: Relations, store: TableStore, build_id: str | None =
     return paths
 
 
+def write_marts(frames: dict[str, DataFrame], store: TableStore,
+                build_id: str | None = None) -> dict[str, str]:
+    """Store each frame as a published table, replacing what readers see; return the paths."""
+    build_id = build_id or new_build_id()
+    return {name: store.write(df, name, build_id) for name, df in frames.items()}
+
+
 def mart_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     frames = {name: spark.read.parquet(path) for name, path in paths.items()}
     return relation_counts(frames).withColumnRenamed("relation_name", "mart_name")

@@ -1,9 +1,11 @@
 """Scans of the landing tables and the ingest job that produces them.
 
 A landing location is a folder holding one Parquet table per source, named
-``<table>.parquet`` (a file or a folder of part files). Scans resolve the
-declared columns by name, so extra source columns are ignored and a missing
-declared column fails at plan time, before any data is read.
+``<table>.parquet`` (a file or a folder of part files). Ingest resolves the
+declared columns of a raw export by name, without regard to case: extra
+source columns are ignored and a missing declared column fails at plan
+time, before any data is read. Scans of landing tables then read with the
+declared schema.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.expressions import run_stamp
-from loanlens.sources.schemas import LANDING_TABLES, LOADED_AT, landing_columns
+from loanlens.sources.schemas import LANDING_TABLES, LOADED_AT, landing_columns, landing_schema
 
 
 class MissingColumnError(ValueError):
@@ -24,11 +26,21 @@ def table_path(location: str, table: str) -> str:
 
 
 def scan_source(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Full scan of one landing table, with its declared columns in order.
+    """Full scan of one landing table, with its declared columns and types.
 
-    Nothing is filtered or cast here; Catalyst prunes unused columns and
-    pushes later filters into the Parquet reader.
+    Landing tables are written by :func:`ingest`, which checks the declared
+    columns, so a scan reads with the declared schema instead of opening file
+    footers to infer one (columns are matched by name). Nothing is filtered
+    or cast here; Catalyst prunes unused columns and pushes later filters
+    into the Parquet reader.
     """
+    if table not in LANDING_TABLES:
+        raise ValueError(f"unknown landing table {table!r}")
+    return spark.read.schema(landing_schema(table)).parquet(table_path(location, table))
+
+
+def scan_raw(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Scan a landing table by inferring its schema, failing on a missing declared column."""
     if table not in LANDING_TABLES:
         raise ValueError(f"unknown landing table {table!r}")
     raw = spark.read.parquet(table_path(location, table))
