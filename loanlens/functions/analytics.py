@@ -117,14 +117,16 @@ def with_rank_within_group(df: DataFrame, value: str, group_by: str, out: str,
     the rank is computed from per-value counts instead:
 
     1. rows are counted per distinct (group, value) with a map-side combine;
-    2. approximate quantiles of each group's distinct values (a partial
-       aggregate) cut the group into up to ``buckets`` value ranges;
-    3. a row's rank is 1 + the rows of its group in earlier ranges + the rows
-       of its own range with an earlier value, so every window runs over one
-       value range of one group, never over a whole group;
+    2. each group's value range, on a signed log scale so heavy tails spread
+       out, is cut into ``buckets`` equal slices (min and max are partial
+       aggregates);
+    3. a row's rank is 1 + the rows of its group in earlier slices + the rows
+       of its own slice with an earlier value, so every window runs over one
+       slice of one group, never over a whole group;
     4. the ranks are joined back on (group, value).
 
-    The cut points are a pure function of the data, so recomputing any part
+    The cut points come from minimum and maximum only, which do not depend on
+    the order in which partial results are merged, so recomputing any part
     of the plan (for example after a lost executor) yields the same ranks.
     """
     direction = order_by.upper()
@@ -135,13 +137,18 @@ def with_rank_within_group(df: DataFrame, value: str, group_by: str, out: str,
     null_bucket = -1 if direction == "DESC" else buckets + 1
     counts = (df.groupBy(F.col(group_by).alias("__g"), key.alias("__k"))
                 .agg(F.count(F.lit(1)).alias("__n")))
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = (counts.where(F.col("__k").isNotNull())
-                    .groupBy("__g").agg(F.percentile_approx("__k", probs, 1000).alias("__splits")))
-    bucketed = (counts.join(splits.withColumnRenamed("__g", "__sg"),
-                            F.col("__g").eqNullSafe(F.col("__sg")), "left")
+    scaled = F.signum(F.col("__k")) * F.log1p(F.abs(F.col("__k")))
+    ranges = (counts.where(F.col("__k").isNotNull() & ~F.isnan("__k"))
+                    .groupBy(F.col("__g").alias("__sg"))
+                    .agg(F.min(scaled).alias("__lo"), F.max(scaled).alias("__hi")))
+    width = F.col("__hi") - F.col("__lo")
+    slice_of = F.least(F.lit(buckets - 1),
+                       F.floor((scaled - F.col("__lo")) / width * buckets).cast("int"))
+    bucketed = (counts.join(ranges, F.col("__g").eqNullSafe(F.col("__sg")), "left")
                       .withColumn("__b", F.when(F.col("__k").isNull(), F.lit(null_bucket))
-                                  .otherwise(F.size(F.filter("__splits", lambda s: s < F.col("__k")))))
+                                  .when(F.isnan("__k"), F.lit(buckets if direction == "ASC" else -1))
+                                  .when(width > 0, slice_of)
+                                  .otherwise(F.lit(0)))
                       .select("__g", "__k", "__n", "__b"))
     earlier_buckets = (bucketed.groupBy("__g", "__b").agg(F.sum("__n").alias("__bn"))
                        .withColumn("__off", F.coalesce(F.sum("__bn").over(

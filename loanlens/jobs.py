@@ -33,7 +33,14 @@ def _as_of(as_of: str | None):
     return F.lit(as_of or DEFAULT_AS_OF).cast("timestamp")
 
 
+def _utc(spark: SparkSession) -> None:
+    """Calendar arithmetic and time stamps of the jobs are defined in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def relations(spark: SparkSession, landing: str, keep: tuple[str, ...] = ()) -> layers.Relations:
+    _utc(spark)
     return layers.load_relations(spark, landing, keep=keep)
 
 
@@ -134,10 +141,12 @@ def high_bureau_debt_applicants(spark: SparkSession, landing: str) -> DataFrame:
 # --- data quality --------------------------------------------------------------
 
 def _landing(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
+    _utc(spark)
     return scan_all(spark, landing)
 
 
 def _table(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    _utc(spark)
     return scan_source(spark, landing, table)
 
 
@@ -191,12 +200,6 @@ def source_freshness(spark: SparkSession, landing: str, as_of: str | None = None
 
 # --- analytics and reports -------------------------------------------------------
 
-def _utc(spark: SparkSession) -> None:
-    """Calendar arithmetic of the jobs is defined in UTC."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def limit_weighted_utilization(spark: SparkSession, landing: str) -> DataFrame:
     return rp.limit_weighted_utilization(relations(spark, landing)["int_credit_card_metrics"])
 
@@ -344,7 +347,7 @@ def publish_processing_views(spark: SparkSession, landing: str) -> DataFrame:
 def upsert_applications_by_load(spark: SparkSession, landing: str) -> DataFrame:
     """Merge the landed application rows into a stored current-state table."""
     store = TableStore(spark, run_dir(spark, "current_state"))
-    path = upsert(spark, store, scan_source(spark, landing, "application_train"))
+    path = upsert(spark, store, _table(spark, landing, "application_train"))
     return spark.read.parquet(path).select("SK_ID_CURR", "TARGET", "AMT_INCOME_TOTAL",
                                            "AMT_ANNUITY", "_loaded_at")
 

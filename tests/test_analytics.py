@@ -66,6 +66,7 @@ def test_distributed_rank_matches_window_on_a_hot_group(spark):
     rows = [("hot", float(rng.randint(0, 300)) if rng.random() > 0.05 else None) for _ in range(3000)]
     rows += [(f"k{i % 40}", float(rng.randint(0, 20))) for i in range(400)]
     rows += [(None, float(rng.randint(0, 5))) for _ in range(30)]
+    rows += [("hot", float("nan"))] * 5 + [("hot", -0.0), ("hot", 0.0), ("hot", -1e12), ("hot", 1e15)]
     df = spark.createDataFrame(rows, "g string, x double").withColumn("id", F.monotonically_increasing_id())
     for direction in ("DESC", "ASC"):
         expected = {r["id"]: r["r"] for r in
