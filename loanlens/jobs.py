@@ -371,6 +371,11 @@ def stream_bureau_rollup(spark: SparkSession, landing: str) -> DataFrame:
     return streams.stream_bureau_rollup(spark, landing, run_dir(spark, "stream_bureau_rollup"))
 
 
+def stream_previous_application_rollup(spark: SparkSession, landing: str) -> DataFrame:
+    return streams.stream_previous_application_rollup(
+        spark, landing, run_dir(spark, "stream_previous_rollup"))
+
+
 def stream_freshness_monitor(spark: SparkSession, landing: str, as_of: str | None = None) -> DataFrame:
     _utc(spark)
     return streams.stream_freshness_monitor(spark, landing, run_dir(spark, "stream_freshness"),

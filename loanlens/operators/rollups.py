@@ -88,16 +88,29 @@ def bureau_rollup(bureau_metrics: DataFrame, run_ts: Column | None = None) -> Da
                                 run_ts)
 
 
-def previous_application_rollup(prev: DataFrame, run_ts: Column | None = None) -> DataFrame:
-    """29 measures of an applicant's earlier applications (31 columns).
+PREVIOUS_DISTINCT_MEASURES = (("unique_applications", "prev_application_id"),
+                              ("num_contract_types", "contract_type"),
+                              ("num_portfolios", "portfolio"))
+PREVIOUS_ROLLUP_COLUMNS = (
+    "user_id", "total_previous_applications", "unique_applications", "approved_count",
+    "refused_count", "canceled_count", "unused_count", "approval_rate",
+    "avg_requested_amount", "max_requested_amount", "total_approved_credit",
+    "avg_approved_credit", "avg_interest_rate_primary", "avg_interest_rate_privileged",
+    "avg_down_payment", "avg_down_payment_rate", "avg_term_months", "max_term_months",
+    "min_term_months", "avg_annuity", "total_annuity", "repeater_count", "new_client_count",
+    "refreshed_count", "num_contract_types", "num_portfolios", "insurance_requests",
+    "avg_days_since_decision", "earliest_decision_days", "latest_decision_days",
+)
 
-    ``approval_rate`` here is a ratio of counts (approved rows / all rows),
-    unlike the per-row amount ratio of the same name in staging.
-    """
+
+def previous_application_rollup_measures(include_distinct: bool = True) -> list[Column]:
+    """Aggregate expressions of the earlier-application rollup; the approval rate is finished later."""
     status, client = F.col("contract_status"), F.col("client_type")
-    return prev.groupBy("user_id").agg(
+    distinct = ([F.count_distinct(src).alias(out) for out, src in PREVIOUS_DISTINCT_MEASURES]
+                if include_distinct else [])
+    return [
         _rows().alias("total_previous_applications"),
-        F.count_distinct("prev_application_id").alias("unique_applications"),
+        *distinct,
         _where(status == "Approved").alias("approved_count"),
         _where(status == "Refused").alias("refused_count"),
         _where(status == "Canceled").alias("canceled_count"),
@@ -118,26 +131,32 @@ def previous_application_rollup(prev: DataFrame, run_ts: Column | None = None) -
         _where(client == "Repeater").alias("repeater_count"),
         _where(client == "New").alias("new_client_count"),
         _where(client == "Refreshed").alias("refreshed_count"),
-        F.count_distinct("contract_type").alias("num_contract_types"),
-        F.count_distinct("portfolio").alias("num_portfolios"),
         F.sum("insurance_requested").alias("insurance_requests"),
         F.avg("days_since_decision").alias("avg_days_since_decision"),
         F.min("days_since_decision").alias("earliest_decision_days"),
         F.max("days_since_decision").alias("latest_decision_days"),
-    ).select(
-        "user_id", "total_previous_applications", "unique_applications", "approved_count",
-        "refused_count", "canceled_count", "unused_count",
-        (F.col("approved_count") / F.col("total_previous_applications")).alias("approval_rate"),
-        "avg_requested_amount", "max_requested_amount", "total_approved_credit",
-        "avg_approved_credit", "avg_interest_rate_primary", "avg_interest_rate_privileged",
-        "avg_down_payment", "avg_down_payment_rate", "avg_term_months", "max_term_months",
-        "min_term_months", "avg_annuity", "total_annuity", "repeater_count", "new_client_count",
-        "refreshed_count", "num_contract_types", "num_portfolios", "insurance_requests",
-        "avg_days_since_decision", "earliest_decision_days", "latest_decision_days",
+    ]
+
+
+def finish_previous_application_rollup(agg: DataFrame, run_ts: Column | None = None) -> DataFrame:
+    """Derive the approval rate (approved rows over all rows) and order the columns."""
+    rate = F.col("approved_count") / F.col("total_previous_applications")
+    return agg.select(
+        *[rate.alias(c) if c == "approval_rate" else F.col(c) for c in PREVIOUS_ROLLUP_COLUMNS],
         run_stamp(run_ts).alias("int_previous_applications_aggregated_at"),
     )
 
 
+def previous_application_rollup(prev: DataFrame, run_ts: Column | None = None) -> DataFrame:
+    """29 measures of an applicant's earlier applications (31 columns).
+
+    ``approval_rate`` here is a ratio of counts (approved rows / all rows),
+    unlike the per-row amount ratio of the same name in staging.
+    """
+    return finish_previous_application_rollup(
+        prev.groupBy("user_id").agg(*previous_application_rollup_measures()), run_ts)
+
+
 def card_rollup_measures(include_distinct: bool = True) -> list[Column]:
     """The card rollup's aggregate expressions, in output order (``overdue_rate`` excluded)."""
     util = F.col("utilization_ratio")

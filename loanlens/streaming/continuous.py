@@ -26,12 +26,20 @@ from loanlens.operators.metrics import application_metrics, bureau_metrics, card
 from loanlens.operators.quality import CHECK_NAMES, freshness_status
 from loanlens.operators.rollups import (
     BUREAU_DISTINCT_MEASURES,
+    PREVIOUS_DISTINCT_MEASURES,
     bureau_rollup_measures,
     card_rollup_measures,
     finish_bureau_rollup,
     finish_card_rollup,
+    finish_previous_application_rollup,
+    previous_application_rollup_measures,
+)
+from loanlens.operators.staging import (
+    stage_applications,
+    stage_bureau,
+    stage_card_balances,
+    stage_previous_applications,
 )
-from loanlens.operators.staging import stage_applications, stage_bureau, stage_card_balances
 from loanlens.plans.layers import load_relations
 from loanlens.plans.storage import TableStore, new_build_id
 from loanlens.sources.schemas import LANDING_TABLES, LOADED_AT
@@ -104,6 +112,22 @@ def stream_bureau_rollup(spark: SparkSession, location: str, root: str,
     return finish_bureau_rollup(current, run_ts)
 
 
+def stream_previous_application_rollup(spark: SparkSession, location: str, root: str,
+                                      run_ts: Column | None = None) -> DataFrame:
+    """Per-applicant earlier-application rollup maintained as earlier applications arrive."""
+    prev = stage_previous_applications(stream_landing(spark, location, "previous_application"))
+    store = TableStore(spark, root)
+    state = prev.groupBy("user_id").agg(*previous_application_rollup_measures(include_distinct=False))
+    run_to_store(state, store, "previous_rollup_state", _checkpoints(root))
+    pairs_path = f"{root}/previous_pairs"
+    append_to_files(_distinct_pairs(prev, PREVIOUS_DISTINCT_MEASURES), pairs_path,
+                    f"{_checkpoints(root)}/previous_pairs")
+    current = _with_distinct(store.read("previous_rollup_state"),
+                             _distinct_counts(spark, pairs_path, PREVIOUS_DISTINCT_MEASURES),
+                             PREVIOUS_DISTINCT_MEASURES)
+    return finish_previous_application_rollup(current, run_ts)
+
+
 def stream_freshness_monitor(spark: SparkSession, location: str, root: str,
                              as_of: Column) -> DataFrame:
     """Newest load time of each landing table, tracked continuously and graded at ``as_of``."""

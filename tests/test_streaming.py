@@ -66,6 +66,7 @@ def test_arriving_applications_scored_once_against_history(spark, odd):
 @pytest.mark.parametrize("job,batch", [
     ("stream_card_rollup", "card_rollup"),
     ("stream_bureau_rollup", "bureau_rollup"),
+    ("stream_previous_application_rollup", "previous_application_rollup"),
     ("stream_quality_alerts", "run_quality_tests"),
     ("stream_freshness_monitor", "source_freshness"),
 ])
