@@ -47,42 +47,52 @@ def relations(spark: SparkSession, landing: str, keep: tuple[str, ...] = ()) ->
 # --- staging, metrics and rollups ------------------------------------------
 
 def stage_applications(spark: SparkSession, landing: str) -> DataFrame:
+    """Typed application rows: renamed, cast, ages and tenures in years, external scores parsed."""
     return relations(spark, landing)["stg_applications"]
 
 
 def stage_bureau(spark: SparkSession, landing: str) -> DataFrame:
+    """Typed external credits, with opening and closing day offsets made positive."""
     return relations(spark, landing)["stg_bureau"]
 
 
 def stage_previous_applications(spark: SparkSession, landing: str) -> DataFrame:
+    """Typed earlier applications with parsed interest rates and three per-row ratios."""
     return relations(spark, landing)["stg_previous_applications"]
 
 
 def stage_card_balances(spark: SparkSession, landing: str) -> DataFrame:
+    """Typed monthly card balances."""
     return relations(spark, landing)["stg_credit_card_balance"]
 
 
 def application_metrics(spark: SparkSession, landing: str) -> DataFrame:
+    """Staged applications plus the combined external score and affordability ratios."""
     return relations(spark, landing)["int_application_metrics"]
 
 
 def bureau_metrics(spark: SparkSession, landing: str) -> DataFrame:
+    """Staged external credits plus debt and overdue ratios and an overdue flag."""
     return relations(spark, landing)["int_bureau_metrics"]
 
 
 def card_metrics(spark: SparkSession, landing: str) -> DataFrame:
+    """Staged card months plus utilization, payment-to-minimum and drawing ratios."""
     return relations(spark, landing)["int_credit_card_metrics"]
 
 
 def bureau_rollup(spark: SparkSession, landing: str) -> DataFrame:
+    """Each applicant's external credit history in 21 measures."""
     return relations(spark, landing)["int_bureau_aggregated"]
 
 
 def previous_application_rollup(spark: SparkSession, landing: str) -> DataFrame:
+    """Each applicant's earlier applications in 29 measures."""
     return relations(spark, landing)["int_previous_applications_aggregated"]
 
 
 def card_rollup(spark: SparkSession, landing: str) -> DataFrame:
+    """Each applicant's card behaviour over all cards and months in 27 measures."""
     return relations(spark, landing)["int_credit_card_aggregated"]
 
 
@@ -107,19 +117,23 @@ def risk_assessment(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def decision_tiers(spark: SparkSession, landing: str) -> DataFrame:
+    """Income, debt-burden, creditworthiness, bureau-health and payment-history tiers per application."""
     return assessed(spark, landing).select("user_id", *dec.TIER_COLUMNS)
 
 
 def wellness_and_limits(spark: SparkSession, landing: str) -> DataFrame:
+    """Financial wellness score, recommended maximum loan and affordable monthly payment."""
     return assessed(spark, landing).select(
         "user_id", "financial_wellness_score", "recommended_max_loan", "affordable_monthly_payment")
 
 
 def primary_recommendation(spark: SparkSession, landing: str) -> DataFrame:
+    """The main advisory text of each application (eight ordered rules and a default)."""
     return assessed(spark, landing).select("user_id", "primary_recommendation")
 
 
 def secondary_recommendation(spark: SparkSession, landing: str) -> DataFrame:
+    """The optional second advisory text of each application (five ordered rules)."""
     return assessed(spark, landing).select("user_id", "secondary_recommendation")
 
 
@@ -151,49 +165,60 @@ def _table(spark: SparkSession, landing: str, table: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, landing: str) -> DataFrame:
+    """Repeated non-NULL values of the three keyed source columns."""
     return dq.check_unique_keys(_landing(spark, landing))
 
 
 def check_not_null_keys(spark: SparkSession, landing: str) -> DataFrame:
+    """NULL counts of the six source columns that must be filled."""
     return dq.check_not_null_keys(_landing(spark, landing))
 
 
 def check_target_values(spark: SparkSession, landing: str) -> DataFrame:
+    """TARGET values other than 0 and 1."""
     return dq.check_target_values(_table(spark, landing, "application_train"))
 
 
 def check_bureau_orphans(spark: SparkSession, landing: str) -> DataFrame:
+    """External-credit rows whose applicant has no application."""
     rel = relations(spark, landing)
     return dq.check_bureau_orphans(rel["stg_bureau"], rel["stg_applications"])
 
 
 def check_positive_amounts(spark: SparkSession, landing: str) -> DataFrame:
+    """Applications with a zero or negative income, credit or annuity."""
     return dq.check_positive_amounts(relations(spark, landing)["stg_applications"])
 
 
 def check_duplicate_applications(spark: SparkSession, landing: str) -> DataFrame:
+    """Application ids staged more than once, a repeated NULL id included."""
     return dq.check_duplicate_applications(relations(spark, landing)["stg_applications"])
 
 
 def check_age_range(spark: SparkSession, landing: str) -> DataFrame:
+    """Applicants younger than 18 or older than 100."""
     return dq.check_age_range(relations(spark, landing)["stg_applications"])
 
 
 def check_card_orphans(spark: SparkSession, landing: str) -> DataFrame:
+    """Cards in the monthly balances whose earlier application is missing."""
     return dq.check_card_orphans(_table(spark, landing, "previous_application"),
                                  _table(spark, landing, "credit_card_balance"))
 
 
 def check_duplicate_card_months(spark: SparkSession, landing: str) -> DataFrame:
+    """Card months reported more than once, with their distinct versions."""
     return dq.check_duplicate_card_months(_table(spark, landing, "credit_card_balance"))
 
 
 def run_quality_tests(spark: SparkSession, landing: str) -> DataFrame:
+    """Failure count and pass/fail status of the fourteen data-quality checks."""
     rel = relations(spark, landing)
     return dq.quality_report(rel.landing, rel["stg_applications"], rel["stg_bureau"])
 
 
 def source_freshness(spark: SparkSession, landing: str, as_of: str | None = None) -> DataFrame:
+    """Age of each landing table's newest load, graded pass, warn or error."""
     _utc(spark)
     return dq.source_freshness(_landing(spark, landing), _as_of(as_of))
 
@@ -201,113 +226,140 @@ def source_freshness(spark: SparkSession, landing: str, as_of: str | None = None
 # --- analytics and reports -------------------------------------------------------
 
 def limit_weighted_utilization(spark: SparkSession, landing: str) -> DataFrame:
+    """Card utilization per applicant weighted by credit limit."""
     return rp.limit_weighted_utilization(relations(spark, landing)["int_credit_card_metrics"])
 
 
 def load_batch_ages(spark: SparkSession, landing: str, as_of: str | None = None) -> DataFrame:
+    """Age of every landing batch in calendar days, weeks, months and years."""
     _utc(spark)
     return rp.load_batch_ages(_landing(spark, landing), _as_of(as_of))
 
 
 def credit_share_of_applicant_total(spark: SparkSession, landing: str) -> DataFrame:
+    """Each external credit's share of its applicant's total credit amount."""
     return rp.credit_share_of_applicant_total(relations(spark, landing)["int_bureau_metrics"])
 
 
 def rank_previous_applications(spark: SparkSession, landing: str) -> DataFrame:
+    """Earlier applications ranked by requested amount within applicant."""
     return rp.rank_previous_applications(relations(spark, landing)["stg_previous_applications"])
 
 
 def top_bureau_credits_per_applicant(spark: SparkSession, landing: str) -> DataFrame:
+    """The three largest external credits of each applicant, ties included."""
     return rp.top_bureau_credits_per_applicant(relations(spark, landing)["stg_bureau"])
 
 
 def income_type_credit_ranks(spark: SparkSession, landing: str) -> DataFrame:
+    """Credit-to-income rank and credit share within income type."""
     return rp.income_type_credit_ranks(relations(spark, landing)["int_application_metrics"])
 
 
 def exposure_by_risk_level(spark: SparkSession, landing: str) -> DataFrame:
+    """Requested credit, recommended limits and wellness per risk level."""
     return rp.exposure_by_risk_level(assessed(spark, landing))
 
 
 def loans_above_recommended_max(spark: SparkSession, landing: str) -> DataFrame:
+    """Applications asking for more credit than their recommended maximum."""
     return rp.loans_above_recommended_max(assessed(spark, landing))
 
 
 def card_utilization_by_month(spark: SparkSession, landing: str) -> DataFrame:
+    """Card utilization and delinquency trend by month before the application."""
     return rp.card_utilization_by_month(relations(spark, landing)["int_credit_card_metrics"])
 
 
 def card_dpd_transitions(spark: SparkSession, landing: str) -> DataFrame:
+    """Month-to-month movement of cards between days-past-due buckets."""
     return rp.card_dpd_transitions(_table(spark, landing, "credit_card_balance"))
 
 
 def default_rate_by_risk_level(spark: SparkSession, landing: str) -> DataFrame:
+    """Observed default rate per rule-based risk level."""
     return rp.default_rate_by_risk_level(_risk_assessment(relations(spark, landing).features()))
 
 
 def default_rate_by_score_band(spark: SparkSession, landing: str) -> DataFrame:
+    """Observed default rate per external score band."""
     return rp.default_rate_by_score_band(relations(spark, landing).features())
 
 
 def latest_card_month(spark: SparkSession, landing: str) -> DataFrame:
+    """Newest monthly snapshot of every card."""
     rel = relations(spark, landing, keep=("_loaded_at",))
     return rp.latest_card_month(rel["stg_credit_card_balance"])
 
 
 def bureau_exposure_rollup(spark: SparkSession, landing: str) -> DataFrame:
+    """External credit exposure by type and status with subtotals and a total."""
     return rp.bureau_exposure_rollup(relations(spark, landing)["int_bureau_metrics"])
 
 
 def approval_trend_by_decision_month(spark: SparkSession, landing: str) -> DataFrame:
+    """Approvals and refusals of earlier applications per 30-day period."""
     return rp.approval_trend_by_decision_month(relations(spark, landing)["stg_previous_applications"])
 
 
 def column_null_profile(spark: SparkSession, landing: str) -> DataFrame:
+    """Row, NULL and distinct-value counts of every landing column."""
     return rp.column_null_profile(_landing(spark, landing))
 
 
 def label_spelling_variants(spark: SparkSession, landing: str) -> DataFrame:
+    """Category labels that differ only in case or surrounding white space."""
     return rp.label_spelling_variants(_landing(spark, landing))
 
 
 def applicant_history_coverage(spark: SparkSession, landing: str) -> DataFrame:
+    """Applicants with bureau, earlier-application and card history, per combination."""
     return rp.applicant_history_coverage(_landing(spark, landing))
 
 
 def risk_score_auc(spark: SparkSession, landing: str) -> DataFrame:
+    """Area under the ROC curve of the rule-based risk score."""
     return rp.risk_score_auc(_risk_assessment(relations(spark, landing).features()))
 
 
 def risk_level_cutoff_sweep(spark: SparkSession, landing: str) -> DataFrame:
+    """Approved volume and default rate when declining at each score cutoff."""
     return rp.risk_level_cutoff_sweep(_risk_assessment(relations(spark, landing).features()))
 
 
 def risk_mix_by_load_day(spark: SparkSession, landing: str) -> DataFrame:
+    """Risk score mix of applications by landing date, to spot drift between batches."""
     rel = relations(spark, landing, keep=("_loaded_at",))
     return rp.risk_mix_by_load_day(dec.assess(rel.features(carry=("_loaded_at",))))
 
 
 def risk_flag_prevalence(spark: SparkSession, landing: str) -> DataFrame:
+    """How often each flag fires and the default rate with and without it."""
     return rp.risk_flag_prevalence(_risk_assessment(relations(spark, landing).features()))
 
 
 def recommendation_counts(spark: SparkSession, landing: str) -> DataFrame:
+    """Applications per pair of primary and secondary recommendations."""
     return rp.recommendation_counts(assessed(spark, landing))
 
 
 def wellness_by_segment(spark: SparkSession, landing: str) -> DataFrame:
+    """Wellness score by income tier and creditworthiness tier."""
     return rp.wellness_by_segment(assessed(spark, landing))
 
 
 def approx_distinct_applicants_by_source(spark: SparkSession, landing: str) -> DataFrame:
+    """Estimated distinct applicants per landing table (exact below 1,000)."""
     return rp.approx_distinct_applicants(_landing(spark, landing))
 
 
 def approx_feature_quantiles(spark: SparkSession, landing: str) -> DataFrame:
+    """Approximate deciles and quartiles of key features."""
     return rp.approx_feature_quantiles(relations(spark, landing).features())
 
 
 def approx_heavy_card_applicants(spark: SparkSession, landing: str) -> DataFrame:
+    """Applicants owning a large share of card-month rows, to detect skew."""
     return rp.heavy_card_applicants(_table(spark, landing, "credit_card_balance"))
 
 
@@ -364,29 +416,35 @@ def quality_failure_rows(spark: SparkSession, landing: str) -> DataFrame:
 # --- continuous jobs -----------------------------------------------------------------
 
 def stream_card_rollup(spark: SparkSession, landing: str) -> DataFrame:
+    """The card rollup maintained continuously as balance rows arrive."""
     return streams.stream_card_rollup(spark, landing, run_dir(spark, "stream_card_rollup"))
 
 
 def stream_bureau_rollup(spark: SparkSession, landing: str) -> DataFrame:
+    """The bureau rollup maintained continuously as external credits arrive."""
     return streams.stream_bureau_rollup(spark, landing, run_dir(spark, "stream_bureau_rollup"))
 
 
 def stream_previous_application_rollup(spark: SparkSession, landing: str) -> DataFrame:
+    """The earlier-application rollup maintained continuously."""
     return streams.stream_previous_application_rollup(
         spark, landing, run_dir(spark, "stream_previous_rollup"))
 
 
 def stream_freshness_monitor(spark: SparkSession, landing: str, as_of: str | None = None) -> DataFrame:
+    """Newest load time of each landing table, tracked continuously and graded."""
     _utc(spark)
     return streams.stream_freshness_monitor(spark, landing, run_dir(spark, "stream_freshness"),
                                             _as_of(as_of))
 
 
 def stream_new_application_risk(spark: SparkSession, landing: str) -> DataFrame:
+    """Arriving applications scored once against the stored history."""
     return streams.stream_new_application_risk(spark, landing, run_dir(spark, "stream_risk"))
 
 
 def stream_quality_alerts(spark: SparkSession, landing: str) -> DataFrame:
+    """The fourteen quality checks kept current over arriving landing rows."""
     return streams.stream_quality_alerts(spark, landing, run_dir(spark, "stream_quality"))
 
 
