@@ -38,6 +38,7 @@ CASES = {
     "check_card_orphans": "check_card_orphans",
     "check_duplicate_card_months": "check_duplicate_card_months",
     "run_quality_tests": "run_quality_tests",
+    "quality_failure_rows": "quality_failure_rows",
     "source_freshness": "source_freshness",
     "limit_weighted_utilization": "limit_weighted_utilization",
     "load_batch_ages": "load_batch_ages",
