@@ -235,11 +235,18 @@ def quality_report(landing: dict[str, DataFrame], stg_apps: DataFrame, stg_burea
 # --- freshness --------------------------------------------------------------
 
 def freshness_status(max_loaded_at: Column, as_of: Column) -> tuple[Column, Column]:
-    """Age in whole seconds and pass/warn/error grade of a newest load time."""
-    age = F.floor((F.unix_micros(as_of) - F.unix_micros(max_loaded_at)) / 1_000_000).cast("bigint")
+    """Age in whole seconds and pass/warn/error grade of a newest load time.
+
+    The grade compares the exact age (to the microsecond) with the limits, so
+    an age of exactly 7 days passes, exactly 30 days warns, and anything
+    beyond 30 days errs; a table without rows errs.
+    """
+    micros = F.unix_micros(as_of) - F.unix_micros(max_loaded_at)
+    age = F.floor(micros / 1_000_000).cast("bigint")
+    day = 86_400_000_000
     status = (F.when(max_loaded_at.isNull(), "error")
-               .when(age > FRESHNESS_ERROR_DAYS * 86400, "error")
-               .when(age > FRESHNESS_WARN_DAYS * 86400, "warn")
+               .when(micros > FRESHNESS_ERROR_DAYS * day, "error")
+               .when(micros > FRESHNESS_WARN_DAYS * day, "warn")
                .otherwise("pass"))
     return age, status
 

@@ -5,11 +5,11 @@ WITH newest AS (
     UNION ALL SELECT 'previous_application', max(_loaded_at) FROM previous_application
     UNION ALL SELECT 'credit_card_balance', max(_loaded_at) FROM credit_card_balance
 ), aged AS (
-    SELECT table_name, CAST(max_loaded_at AS TIMESTAMP) AS max_loaded_at,
-           CAST(floor((epoch_us(TIMESTAMP '2027-01-08 00:00:00') - epoch_us(CAST(max_loaded_at AS TIMESTAMP))) / 1000000) AS BIGINT) AS age_seconds
+    SELECT table_name, timezone('UTC', max_loaded_at) AS max_loaded_at,
+           epoch_us(TIMESTAMP '2027-01-08 00:00:00') - epoch_us(timezone('UTC', max_loaded_at)) AS age_us
     FROM newest
 )
-SELECT table_name, max_loaded_at, age_seconds,
-       CASE WHEN max_loaded_at IS NULL OR age_seconds > 30 * 86400 THEN 'error'
-            WHEN age_seconds > 7 * 86400 THEN 'warn' ELSE 'pass' END AS status
+SELECT table_name, max_loaded_at, CAST(floor(age_us / 1000000) AS BIGINT) AS age_seconds,
+       CASE WHEN max_loaded_at IS NULL OR age_us > 30 * 86400000000 THEN 'error'
+            WHEN age_us > 7 * 86400000000 THEN 'warn' ELSE 'pass' END AS status
 FROM aged
