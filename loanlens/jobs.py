@@ -371,10 +371,12 @@ def ingest_landing_tables(spark: SparkSession, raw: str) -> DataFrame:
 
 
 def build_all_layers(spark: SparkSession, landing: str) -> DataFrame:
+    """Rebuild every layer, store the three marts and report their sizes."""
     return layers.build_all_layers(spark, landing, run_dir(spark, "marts"))
 
 
 def rebuild_one_layer(spark: SparkSession, landing: str, layer: str = "intermediate") -> DataFrame:
+    """Recompute one layer (staging, intermediate or marts) and report its relations."""
     return layers.rebuild_layer(spark, landing, run_dir(spark, "marts"), layer)
 
 
