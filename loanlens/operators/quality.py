@@ -112,7 +112,7 @@ def check_card_orphans(prev_raw: DataFrame, cards_raw: DataFrame) -> DataFrame:
     cards = (cards_raw.groupBy(F.col("SK_ID_PREV").alias("prev_application_id"),
                                F.col("SK_ID_CURR").alias("user_id"))
                       .agg(F.count(F.lit(1)).alias("card_months")))
-    known = prev_raw.select(F.col("SK_ID_PREV").alias("__prev"))
+    known = prev_raw.select(F.col("SK_ID_PREV").alias("__prev")).distinct()
     return cards.join(known, cards["prev_application_id"] == known["__prev"], "left_anti")
 
 
@@ -134,8 +134,13 @@ def check_duplicate_card_months(cards_raw: DataFrame) -> DataFrame:
 # --- staged-table checks --------------------------------------------------
 
 def check_bureau_orphans(stg_bureau: DataFrame, stg_apps: DataFrame) -> DataFrame:
-    """External-credit rows whose applicant has no application; NULL keys included."""
-    keys = stg_apps.select(F.col("user_id").alias("__app_id"))
+    """External-credit rows whose applicant has no application; NULL keys included.
+
+    The application ids are de-duplicated (map-side) before the anti-join, so
+    an id repeated many times does not weigh on one task; the bureau side
+    keeps every row, and adaptive execution splits a skewed bureau partition.
+    """
+    keys = stg_apps.select(F.col("user_id").alias("__app_id")).distinct()
     return (stg_bureau.select("user_id", "bureau_credit_id")
                       .join(keys, F.col("user_id") == F.col("__app_id"), "left_anti"))
 
