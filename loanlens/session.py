@@ -43,11 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote session exposes no SparkContext
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
     local = tempfile.mkdtemp(prefix="loanlens-")
-    spark.sparkContext.setCheckpointDir(local)
+    if context is not None:
+        context.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return local
 

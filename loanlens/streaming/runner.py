@@ -10,6 +10,8 @@ own versioned output, so no row is counted twice or skipped.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans.storage import TableStore
@@ -19,9 +21,14 @@ from loanlens.sources.schemas import landing_schema
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the cluster's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote session exposes no SparkContext
+    if context is None:
+        return os.path.isdir(path.removeprefix("file:"))
+    hpath = context._jvm.org.apache.hadoop.fs.Path(path)
+    conf = context._jsc.hadoopConfiguration()
     return hpath.getFileSystem(conf).getFileStatus(hpath).isDirectory()
 
 
