@@ -76,6 +76,22 @@ def income_burden_ratio() -> Column:
                   F.col("loan_annuity") * 12 / F.col("annual_income"))
 
 
+def feature_indicators() -> dict[str, Column]:
+    """Derived indicators of the feature mart.
+
+    ``income_burden_ratio`` shares the annuity-to-income formula but needs a
+    positive credit instead of a positive annuity; ``active_credit_ratio`` is
+    0 without bureau credits; ``credit_card_risk_indicator`` is the card
+    overdue rate (0 without cards).
+    """
+    active, total = F.col("active_bureau_credits"), F.col("total_bureau_credits")
+    return {
+        "income_burden_ratio": income_burden_ratio(),
+        "active_credit_ratio": F.when(total > 0, active / total).otherwise(F.lit(0.0)),
+        "credit_card_risk_indicator": F.coalesce(F.col("cc_overdue_rate"), F.lit(0.0)),
+    }
+
+
 def external_score_band() -> Column:
     """Band of ``ext_source_avg``; a missing score falls in the top band."""
     e = F.col("ext_source_avg")
@@ -103,17 +119,13 @@ def application_features(app_metrics: DataFrame, bureau_agg: DataFrame, prev_agg
                                   (card_agg, CARD_FEATURES, "c")):
         hist = _history(rollup, measures, tag)
         joined = joined.join(hist, joined["user_id"] == hist[f"__{tag}_id"], "left")
-    active = F.col("active_bureau_credits")
-    total = F.col("total_bureau_credits")
     return joined.select(
         *APPLICATION_FEATURES,
         *[F.col(c).alias(f"__carry_{c}") for c in carry],
         *[F.coalesce(F.col(out), F.lit(0)).alias(out) for out, _ in HISTORY_FEATURES],
         run_stamp(run_ts).alias("fct_created_at"),
     ).withColumns({
-        "income_burden_ratio": income_burden_ratio(),
-        "active_credit_ratio": F.when(total > 0, active / total).otherwise(F.lit(0.0)),
-        "credit_card_risk_indicator": F.coalesce(F.col("cc_overdue_rate"), F.lit(0.0)),
+        **feature_indicators(),
         "external_score_band": external_score_band(),
     }).select("*", *[F.col(f"__carry_{c}").alias(c) for c in carry]).drop(
         *[f"__carry_{c}" for c in carry])

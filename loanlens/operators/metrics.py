@@ -23,14 +23,25 @@ def external_score(apps: DataFrame) -> Column:
     return F.coalesce((e1 + e2 + e3) / F.lit(3.0), e1, e2, e3)
 
 
-def application_metrics(apps: DataFrame, run_ts: Column | None = None) -> DataFrame:
-    """Staged applications plus the combined score and four affordability ratios (56 columns)."""
-    return apps.withColumns({
-        "ext_source_avg": external_score(apps),
+def application_ratios() -> dict[str, Column]:
+    """The four affordability ratios of an application.
+
+    The yearly annuity-to-income ratio also needs a positive annuity, so a
+    zero annuity gives NULL rather than 0.
+    """
+    return {
         "annuity_to_credit_ratio": ratio("loan_annuity", "credit_amount"),
         "credit_to_income_ratio": ratio("credit_amount", "annual_income"),
         "credit_to_goods_ratio": ratio("credit_amount", "goods_price"),
         "annuity_to_income_ratio": positive_ratio(F.col("loan_annuity") * 12, "annual_income"),
+    }
+
+
+def application_metrics(apps: DataFrame, run_ts: Column | None = None) -> DataFrame:
+    """Staged applications plus the combined score and four affordability ratios (56 columns)."""
+    return apps.withColumns({
+        "ext_source_avg": external_score(apps),
+        **application_ratios(),
     }).withColumn("int_app_calculated_at", run_stamp(run_ts))
 
 

@@ -103,6 +103,12 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
+def ingest_csv(spark: SparkSession, path: str, table: str,
+               run_ts: Column | None = None) -> DataFrame:
+    """One raw CSV export (with a header) in its landing shape, not yet stored."""
+    return conform_raw(read_raw(spark, path, "csv"), table, run_ts)
+
+
 def ingest(spark: SparkSession, raw_location: str, landing_location: str,
            fmt: str = "parquet", run_ts: Column | None = None) -> DataFrame:
     """Land the four raw tables as Parquet, replacing earlier landing tables.
