@@ -5,20 +5,23 @@ A table is written as Parquet to a folder of its own for every attempt,
 by a small commit marker under ``<root>/_published/<table>``. Readers follow
 the newest marker, so a build that stops part-way leaves the previous
 complete table in place, and a restarted build needs no cleanup: it writes a
-new attempt folder instead of deleting anything. The markers are written and
-read with Spark itself, so the store works on any Hadoop-compatible file
-system the cluster uses.
+new attempt folder instead of deleting anything.
+
+Markers are one-line JSON files. They are written through the cluster's
+Hadoop file system (written under a temporary name, then renamed into
+place, so a reader never sees half a marker) and listed the same way; a
+session without access to a SparkContext falls back to writing and reading
+them with Spark.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 
 MARKER_SCHEMA = "table string, build_id string, attempt string, path string, committed_at bigint"
 
@@ -28,29 +31,80 @@ def new_build_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+class _HadoopFiles:
+    """Small-file access through the session's Hadoop file system."""
+
+    def __init__(self, spark: SparkSession):
+        context = spark.sparkContext
+        self._jvm = context._jvm
+        self._conf = context._jsc.hadoopConfiguration()
+
+    def _fs(self, path: str):
+        p = self._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self._conf)
+
+    def write_text(self, path: str, text: str) -> None:
+        final, fs = self._fs(path)
+        tmp = self._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not publish {path}")
+
+    def read_texts(self, folder: str) -> list[str]:
+        root, fs = self._fs(folder)
+        if not fs.exists(root):
+            return []
+        texts = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.endswith(".json"):
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                reader = self._jvm.java.io.BufferedReader(
+                    self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                texts.append(reader.readLine())
+            finally:
+                stream.close()
+        return texts
+
+
 class TableStore:
     """Publish-after-write Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        try:
+            self._files = _HadoopFiles(spark)
+        except Exception:
+            self._files = None  # a remote session exposes no SparkContext
+
+    def _marker_folder(self, table: str) -> str:
+        return f"{self.root}/_published/{table}"
 
-    def _markers(self, table: str) -> DataFrame | None:
+    def _markers(self, table: str) -> list[dict]:
+        folder = self._marker_folder(table)
+        if self._files is not None:
+            return [json.loads(t) for t in self._files.read_texts(folder) if t]
         try:
-            return self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/_published/{table}")
+            markers = (self.spark.read.schema(MARKER_SCHEMA)
+                       .option("recursiveFileLookup", "true").json(folder))
+            return [r.asDict() for r in markers.collect()]
         except AnalysisException:
-            return None
+            return []
 
     def published_path(self, table: str, build_id: str | None = None) -> str | None:
         """Path of the newest complete copy of ``table`` (of one build, if given)."""
-        markers = self._markers(table)
-        if markers is None:
+        markers = [m for m in self._markers(table) if build_id is None or m["build_id"] == build_id]
+        if not markers:
             return None
-        if build_id is not None:
-            markers = markers.where(F.col("build_id") == build_id)
-        # Markers are tiny (one row per published attempt).
-        newest = markers.orderBy(F.col("build_id").desc(), F.col("committed_at").desc()).first()
-        return None if newest is None else newest["path"]
+        newest = max(markers, key=lambda m: (m["build_id"], m["committed_at"]))
+        return newest["path"]
 
     def is_published(self, table: str, build_id: str) -> bool:
         return self.published_path(table, build_id) is not None
@@ -63,10 +117,14 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        marker = self.spark.createDataFrame(
-            [(table, build_id, attempt, path, int(time.time() * 1000))], MARKER_SCHEMA)
-        (marker.coalesce(1).write.mode("errorifexists")
-               .json(f"{self.root}/_published/{table}/build={build_id}-attempt={attempt}"))
+        marker = {"table": table, "build_id": build_id, "attempt": attempt, "path": path,
+                  "committed_at": int(time.time() * 1000)}
+        name = f"{self._marker_folder(table)}/{build_id}-{attempt}.json"
+        if self._files is not None:
+            self._files.write_text(name, json.dumps(marker))
+        else:
+            (self.spark.createDataFrame([tuple(marker.values())], MARKER_SCHEMA)
+                 .coalesce(1).write.mode("errorifexists").json(name))
         return path
 
     def read(self, table: str, build_id: str | None = None) -> DataFrame:
@@ -74,3 +132,6 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"no published copy of {table} under {self.root}")
         return self.spark.read.parquet(path)
+
+
+__all__ = ["TableStore", "new_build_id", "MARKER_SCHEMA"]
