@@ -85,3 +85,35 @@ def test_share_matches_window_on_a_hot_group(spark):
     expected = {r["id"]: r["s"] for r in df.select("id", F.try_divide("x", F.sum("x").over(w)).alias("s")).collect()}
     got = {r["id"]: r["s"] for r in with_share_of_group_total(df, "x", "g", "s").collect()}
     assert got == expected
+
+
+def test_date_diff_against_python_calendar(spark):
+    """Random timestamp pairs (made up for the test) against Python calendar arithmetic."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    rng = random.Random(5)
+    base = dt.datetime(2019, 1, 1)
+    pairs = [(base + dt.timedelta(seconds=rng.randint(0, 10 ** 8)),
+              base + dt.timedelta(seconds=rng.randint(0, 10 ** 8))) for _ in range(400)]
+    df = spark.createDataFrame(pairs, "s timestamp, e timestamp")
+    parts = ["year", "quarter", "month", "week", "day", "hour", "minute"]
+    got = df.select("s", "e", *[date_diff("s", "e", p).alias(p) for p in parts]).collect()
+
+    def monday(d):
+        return d.date() - dt.timedelta(days=d.weekday())
+
+    def trunc(d, unit):
+        return {"hour": d.replace(minute=0, second=0, microsecond=0),
+                "minute": d.replace(second=0, microsecond=0)}[unit]
+
+    for r in got:
+        s, e = r["s"], r["e"]
+        expected = {
+            "year": e.year - s.year,
+            "quarter": (e.year * 4 + (e.month - 1) // 3) - (s.year * 4 + (s.month - 1) // 3),
+            "month": (e.year * 12 + e.month) - (s.year * 12 + s.month),
+            "week": (monday(e) - monday(s)).days // 7,
+            "day": (e.date() - s.date()).days,
+            "hour": int((trunc(e, "hour") - trunc(s, "hour")).total_seconds() // 3600),
+            "minute": int((trunc(e, "minute") - trunc(s, "minute")).total_seconds() // 60),
+        }
+        assert {p: r[p] for p in parts} == expected, (s, e)
