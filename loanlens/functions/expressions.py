@@ -6,7 +6,7 @@ expressions, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column
@@ -68,15 +68,6 @@ def to_flag_boolean(c: str | Column) -> Column:
     return col(c).try_cast("boolean")
 
 
-def coalesce_zero(c: str | Column) -> Column:
-    return F.coalesce(col(c), F.lit(0))
-
-
 def run_stamp(run_ts: Column | None = None) -> Column:
     """Audit time stamp of a run: the given value or the query's start time."""
     return run_ts if run_ts is not None else F.current_timestamp()
-
-
-def select_renamed(df, mapping: Sequence[tuple[str, Column]]):
-    """Select ``(name, expression)`` pairs in order."""
-    return df.select(*[expr.alias(name) for name, expr in mapping])

@@ -16,7 +16,7 @@ from loanlens.functions.analytics import (
     with_rank_within_group,
     with_share_of_group_total,
 )
-from loanlens.operators.risk import BORROWER_FLAGS, RISK_FLAGS, SCORED_FLAGS
+from loanlens.operators.risk import BORROWER_FLAGS, RISK_FLAGS
 from loanlens.sources.schemas import LANDING_TABLES, LOADED_AT
 
 def _count_rows() -> Column:
@@ -464,4 +464,3 @@ def heavy_card_applicants(cards: DataFrame, share: float = 0.0075) -> DataFrame:
                     .select("user_id", F.col("rows").cast("double").alias("approx_rows")))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["SCORED_FLAGS"]
