@@ -165,3 +165,43 @@ def with_rank_within_group(df: DataFrame, value: str, group_by: str, out: str,
     joined = df.join(ranks, F.col(group_by).eqNullSafe(F.col("__rg")) & key.eqNullSafe(F.col("__rk")),
                      "left")
     return joined.drop("__rg", "__rk")
+
+
+def with_running_total(df: DataFrame, order_by: str, value: str, out: str,
+                       buckets: int = 256) -> DataFrame:
+    """Append ``out`` = sum of ``value`` over the rows with a smaller ``order_by``.
+
+    Rows with an equal ordering value are not included, so on a table with
+    one row per distinct value this is "total strictly below". NULL ordering
+    values get NULL. Instead of one window over the whole table (one task),
+    the numeric ordering values are cut into ``buckets`` equal slices on a
+    signed log scale between the global minimum and maximum: each slice is
+    accumulated by its own window, and the slice totals (at most ``buckets``
+    rows, so safe to broadcast) give each slice its starting offset.
+    """
+    spark = df.sparkSession
+    key = F.col(order_by).cast("double")
+    scaled = F.signum(key) * F.log1p(F.abs(key))
+    bounds = df.where(key.isNotNull() & ~F.isnan(key)).agg(
+        F.min(scaled).alias("lo"), F.max(scaled).alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None:
+        return df.withColumn(out, F.lit(None).cast("double"))
+    width = hi - lo
+    slice_of = (F.when(F.isnan(key), F.lit(buckets))
+                 .when(F.lit(width) > 0,
+                       F.least(F.lit(buckets - 1), F.floor((scaled - F.lit(lo)) / F.lit(width) * buckets)))
+                 .otherwise(F.lit(0)).cast("int"))
+    sliced = df.withColumn("__slice", F.when(key.isNotNull(), slice_of))
+    totals = (sliced.where(F.col("__slice").isNotNull())
+                    .groupBy(F.col("__slice").alias("__s")).agg(F.sum(value).alias("__t")))
+    offsets = totals.select("__s", F.coalesce(F.sum("__t").over(
+        Window.orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
+    within = F.coalesce(F.sum(value).over(
+        Window.partitionBy("__slice").orderBy(key).rangeBetween(Window.unboundedPreceding, 0)),
+        F.lit(0)) - F.sum(value).over(Window.partitionBy("__slice", key))
+    # At most ``buckets`` + 1 slice rows, a fixed bound, so the offsets are broadcast.
+    joined = (sliced.withColumn("__within", within)
+                    .join(F.broadcast(offsets), F.col("__slice") == F.col("__s"), "left"))
+    return (joined.withColumn(out, F.when(key.isNotNull(), (F.col("__off") + F.col("__within")).cast("double")))
+                  .drop("__slice", "__s", "__off", "__within"))

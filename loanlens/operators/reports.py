@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.analytics import (
     date_diff,
     weighted_avg,
+    with_running_total,
     with_rank_within_group,
     with_share_of_group_total,
 )
@@ -321,14 +322,14 @@ def _score_counts(risk: DataFrame, score: str) -> DataFrame:
 def risk_score_auc(risk: DataFrame, score: str = "total_risk_score") -> DataFrame:
     """Area under the ROC curve of a score, ties counting one half.
 
-    Counts positives and negatives per score value (a map-side aggregate),
-    then accumulates negatives below each value over the ordered values.
-    For the rule score there are at most 13 values, so the final ordered
-    pass is over a table of bounded size.
+    Positives and negatives are counted per score value (a map-side
+    aggregate); each value's positives win against the negatives with a
+    lower score and tie with those at the same score. The running count of
+    negatives below each value is accumulated in value slices, so a score
+    with many distinct values (a model probability) never lands in one task.
     """
     counts = _score_counts(risk, score)
-    below = F.sum("neg").over(Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1))
-    per_value = counts.withColumn("neg_below", F.coalesce(below, F.lit(0)))
+    per_value = with_running_total(counts, "score", "neg", "neg_below")
     totals = per_value.agg(
         F.sum("pos").cast("bigint").alias("positives"),
         F.sum("neg").cast("bigint").alias("negatives"),

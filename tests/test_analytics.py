@@ -117,3 +117,18 @@ def test_date_diff_against_python_calendar(spark):
             "minute": int((trunc(e, "minute") - trunc(s, "minute")).total_seconds() // 60),
         }
         assert {p: r[p] for p in parts} == expected, (s, e)
+
+
+def test_running_total_matches_brute_force(spark):
+    from loanlens.functions.analytics import with_running_total
+    rng = random.Random(9)
+    values = {rng.choice([rng.uniform(-1e6, 1e6), rng.uniform(0, 1), float(rng.randint(0, 20))])
+              for _ in range(2000)}
+    rows = [(v, rng.randint(0, 5)) for v in values] + [(None, 3), (float("nan"), 2)]
+    df = spark.createDataFrame(rows, "k double, n long")
+    got = {(r["k"] if r["k"] is None or r["k"] == r["k"] else "nan"): r["below"]
+           for r in with_running_total(df, "k", "n", "below", buckets=16).collect()}
+    finite = [(k, n) for k, n in rows if k is not None and k == k]
+    for k, n in finite:
+        assert got[k] == sum(m for j, m in finite if j < k)
+    assert got["nan"] == sum(m for _, m in finite) and got[None] is None
