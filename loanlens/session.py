@@ -39,7 +39,12 @@ def build_session(master: str = "local[*]", app_name: str = "loanlens",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, registering a private one if unset."""
+    """The cluster's shared checkpoint folder.
+
+    A local session without one gets a private temporary folder; on a
+    cluster a missing setting is an error, since a machine-local folder is
+    not visible to the executors.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -49,6 +54,10 @@ def shared_dir(spark: SparkSession) -> str:
         context = None  # a remote session exposes no SparkContext
     if context is not None and context.getCheckpointDir():
         return context.getCheckpointDir().rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach; "
+                           "stored tables and stream progress are kept there")
     local = tempfile.mkdtemp(prefix="loanlens-")
     if context is not None:
         context.setCheckpointDir(local)
