@@ -106,6 +106,15 @@ class TableStore:
         newest = max(markers, key=lambda m: (m["build_id"], m["committed_at"]))
         return newest["path"]
 
+    def published_versions(self, table: str) -> dict[str, str]:
+        """Every published build of ``table`` with the path of its newest attempt."""
+        newest: dict[str, dict] = {}
+        for m in self._markers(table):
+            best = newest.get(m["build_id"])
+            if best is None or m["committed_at"] > best["committed_at"]:
+                newest[m["build_id"]] = m
+        return {build: m["path"] for build, m in sorted(newest.items())}
+
     def is_published(self, table: str, build_id: str) -> bool:
         return self.published_path(table, build_id) is not None
 

@@ -8,7 +8,8 @@ in it equals the batch job on the same rows.
 
 Running aggregates use Spark's streaming state store (partial aggregation
 per micro-batch, then a keyed merge into the state), so a hot applicant
-costs one partial row per task. Exact distinct counts, which streaming
+costs one partial row per task. Each micro-batch publishes only the keys it
+changed; the current result is each key's latest published row. Exact distinct counts, which streaming
 aggregation does not offer, are kept as a de-duplicated stream of
 (applicant, value) pairs written through the exactly-once file sink and
 counted when the result is read.
@@ -43,7 +44,7 @@ from loanlens.operators.staging import (
 from loanlens.plans.layers import load_relations
 from loanlens.plans.storage import TableStore, new_build_id
 from loanlens.sources.schemas import LANDING_TABLES, LOADED_AT
-from loanlens.streaming.runner import append_to_files, run_to_store, stream_landing
+from loanlens.streaming.runner import append_to_files, read_current, run_to_store, stream_landing
 
 
 def _checkpoints(root: str) -> str:
@@ -91,7 +92,7 @@ def stream_card_rollup(spark: SparkSession, location: str, root: str,
     measures = (("num_credit_cards", "prev_application_id"),)
     pairs_path = f"{root}/card_pairs"
     append_to_files(_distinct_pairs(cards, measures), pairs_path, f"{_checkpoints(root)}/card_pairs")
-    current = _with_distinct(store.read("card_rollup_state"),
+    current = _with_distinct(read_current(store, "card_rollup_state", ["user_id"]),
                              _distinct_counts(spark, pairs_path, measures), measures)
     return finish_card_rollup(current, run_ts)
 
@@ -106,7 +107,7 @@ def stream_bureau_rollup(spark: SparkSession, location: str, root: str,
     pairs_path = f"{root}/bureau_pairs"
     append_to_files(_distinct_pairs(bureau, BUREAU_DISTINCT_MEASURES), pairs_path,
                     f"{_checkpoints(root)}/bureau_pairs")
-    current = _with_distinct(store.read("bureau_rollup_state"),
+    current = _with_distinct(read_current(store, "bureau_rollup_state", ["user_id"]),
                              _distinct_counts(spark, pairs_path, BUREAU_DISTINCT_MEASURES),
                              BUREAU_DISTINCT_MEASURES)
     return finish_bureau_rollup(current, run_ts)
@@ -122,7 +123,7 @@ def stream_previous_application_rollup(spark: SparkSession, location: str, root:
     pairs_path = f"{root}/previous_pairs"
     append_to_files(_distinct_pairs(prev, PREVIOUS_DISTINCT_MEASURES), pairs_path,
                     f"{_checkpoints(root)}/previous_pairs")
-    current = _with_distinct(store.read("previous_rollup_state"),
+    current = _with_distinct(read_current(store, "previous_rollup_state", ["user_id"]),
                              _distinct_counts(spark, pairs_path, PREVIOUS_DISTINCT_MEASURES),
                              PREVIOUS_DISTINCT_MEASURES)
     return finish_previous_application_rollup(current, run_ts)
@@ -141,7 +142,7 @@ def stream_freshness_monitor(spark: SparkSession, location: str, root: str,
     newest = union.groupBy("table_name").agg(F.max(LOADED_AT).alias("max_loaded_at"))
     run_to_store(newest, store, "freshness_state", _checkpoints(root))
     known = spark.createDataFrame([(t,) for t in tables], "table_name string")
-    current = known.join(store.read("freshness_state"), "table_name", "left")
+    current = known.join(read_current(store, "freshness_state", ["table_name"]), "table_name", "left")
     age, status = freshness_status(F.col("max_loaded_at"), as_of)
     return current.select("table_name", "max_loaded_at", age.alias("age_seconds"),
                           status.alias("status"))
@@ -210,11 +211,11 @@ def stream_quality_alerts(spark: SparkSession, location: str, root: str) -> Data
 def quality_report_from_states(store: TableStore) -> DataFrame:
     """Failure counts of the fourteen checks from the stored streaming states."""
     spark = store.spark
-    apps = store.read("quality_applications")
-    targets = store.read("quality_targets")
-    applicants = store.read("quality_bureau_applicants")
-    bureau_ids = store.read("quality_bureau_ids")
-    prev_ids = store.read("quality_previous_ids")
+    apps = read_current(store, "quality_applications", ["user_id"])
+    targets = read_current(store, "quality_targets", ["value"])
+    applicants = read_current(store, "quality_bureau_applicants", ["user_id"])
+    bureau_ids = read_current(store, "quality_bureau_ids", ["key"])
+    prev_ids = read_current(store, "quality_previous_ids", ["key"])
     key, n = F.col("key"), F.col("n")
 
     def repeated(df: DataFrame, k: Column) -> Column:

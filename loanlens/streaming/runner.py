@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.plans.storage import TableStore
 from loanlens.sources.landing import table_path
@@ -52,19 +53,24 @@ def version_id(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def run_to_store(stream: DataFrame, store: TableStore, name: str, checkpoint: str,
-                 output_mode: str = "complete", available_now: bool = True) -> None:
-    """Run a streaming query whose every micro-batch publishes a version of ``name``.
+BATCH_COLUMN = "__batch"
+
 
-    In complete mode each micro-batch carries the whole current result, so
-    the newest published version is the answer so far. Versions are keyed by
-    micro-batch id, which makes a replayed micro-batch rewrite the same
-    version.
+def run_to_store(stream: DataFrame, store: TableStore, name: str, checkpoint: str,
+                 available_now: bool = True) -> None:
+    """Run a keyed streaming aggregate, publishing the keys each micro-batch changed.
+
+    The query runs in update mode: a micro-batch emits only the keys whose
+    aggregates it changed, with their full current values, so the amount
+    written per micro-batch follows the arriving data rather than the size
+    of the result. Each micro-batch's rows are published as a version keyed
+    by its batch id, which makes a replayed micro-batch rewrite the same
+    version; :func:`read_current` assembles the latest row of every key.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch, name, version_id(batch_id))
+        store.write(batch.withColumn(BATCH_COLUMN, F.lit(batch_id)), name, version_id(batch_id))
 
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(publish)
+    writer = (stream.writeStream.outputMode("update").foreachBatch(publish)
                     .option("checkpointLocation", f"{checkpoint}/{name}"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -72,6 +78,23 @@ def run_to_store(stream: DataFrame, store: TableStore, name: str, checkpoint: st
         query.awaitTermination()
 
 
+def read_current(store: TableStore, name: str, keys: list[str]) -> DataFrame:
+    """The current result of a keyed stream: each key's row from its latest micro-batch.
+
+    A ``max`` over a struct led by the batch id, aggregated map-side, so a
+    key updated in many micro-batches costs one partial row per task.
+    """
+    spark = store.spark
+    paths = list(store.published_versions(name).values())
+    if not paths:
+        raise FileNotFoundError(f"no published micro-batch of {name}")
+    changes = spark.read.parquet(*paths)
+    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
+    latest = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(f"`{c}`") for c in values])).alias("__row")
+    return (changes.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(latest)
+                   .select(*keys, *[F.col(f"__row.`{c}`").alias(c) for c in values]))
+
+
 def append_to_files(stream: DataFrame, path: str, checkpoint: str,
                     available_now: bool = True) -> None:
     """Append a stream to a Parquet folder through Spark's exactly-once file sink."""
