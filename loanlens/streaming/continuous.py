@@ -83,12 +83,13 @@ def _with_distinct(state: DataFrame, counts: DataFrame, measures) -> DataFrame:
 
 
 def stream_card_rollup(spark: SparkSession, location: str, root: str,
-                       run_ts: Column | None = None) -> DataFrame:
+                       run_ts: Column | None = None, compact_every: int = 50) -> DataFrame:
     """Per-applicant card rollup maintained as monthly balance rows arrive."""
     cards = card_metrics(stage_card_balances(stream_landing(spark, location, "credit_card_balance")))
     store = TableStore(spark, root)
     state = cards.groupBy("user_id").agg(*card_rollup_measures(include_distinct=False))
-    run_to_store(state, store, "card_rollup_state", _checkpoints(root))
+    run_to_store(state, store, "card_rollup_state", _checkpoints(root), ["user_id"],
+                 compact_every)
     measures = (("num_credit_cards", "prev_application_id"),)
     pairs_path = f"{root}/card_pairs"
     append_to_files(_distinct_pairs(cards, measures), pairs_path, f"{_checkpoints(root)}/card_pairs")
@@ -98,12 +99,13 @@ def stream_card_rollup(spark: SparkSession, location: str, root: str,
 
 
 def stream_bureau_rollup(spark: SparkSession, location: str, root: str,
-                         run_ts: Column | None = None) -> DataFrame:
+                         run_ts: Column | None = None, compact_every: int = 50) -> DataFrame:
     """Per-applicant bureau rollup maintained as external credit rows arrive."""
     bureau = bureau_metrics(stage_bureau(stream_landing(spark, location, "bureau")))
     store = TableStore(spark, root)
     state = bureau.groupBy("user_id").agg(*bureau_rollup_measures(include_distinct=False))
-    run_to_store(state, store, "bureau_rollup_state", _checkpoints(root))
+    run_to_store(state, store, "bureau_rollup_state", _checkpoints(root), ["user_id"],
+                 compact_every)
     pairs_path = f"{root}/bureau_pairs"
     append_to_files(_distinct_pairs(bureau, BUREAU_DISTINCT_MEASURES), pairs_path,
                     f"{_checkpoints(root)}/bureau_pairs")
@@ -114,12 +116,14 @@ def stream_bureau_rollup(spark: SparkSession, location: str, root: str,
 
 
 def stream_previous_application_rollup(spark: SparkSession, location: str, root: str,
-                                      run_ts: Column | None = None) -> DataFrame:
+                                      run_ts: Column | None = None,
+                                      compact_every: int = 50) -> DataFrame:
     """Per-applicant earlier-application rollup maintained as earlier applications arrive."""
     prev = stage_previous_applications(stream_landing(spark, location, "previous_application"))
     store = TableStore(spark, root)
     state = prev.groupBy("user_id").agg(*previous_application_rollup_measures(include_distinct=False))
-    run_to_store(state, store, "previous_rollup_state", _checkpoints(root))
+    run_to_store(state, store, "previous_rollup_state", _checkpoints(root), ["user_id"],
+                 compact_every)
     pairs_path = f"{root}/previous_pairs"
     append_to_files(_distinct_pairs(prev, PREVIOUS_DISTINCT_MEASURES), pairs_path,
                     f"{_checkpoints(root)}/previous_pairs")
@@ -140,7 +144,7 @@ def stream_freshness_monitor(spark: SparkSession, location: str, root: str,
     for s in streams[1:]:
         union = union.unionByName(s)
     newest = union.groupBy("table_name").agg(F.max(LOADED_AT).alias("max_loaded_at"))
-    run_to_store(newest, store, "freshness_state", _checkpoints(root))
+    run_to_store(newest, store, "freshness_state", _checkpoints(root), ["table_name"])
     known = spark.createDataFrame([(t,) for t in tables], "table_name string")
     current = known.join(read_current(store, "freshness_state", ["table_name"]), "table_name", "left")
     age, status = freshness_status(F.col("max_loaded_at"), as_of)
@@ -192,19 +196,19 @@ def stream_quality_alerts(spark: SparkSession, location: str, root: str) -> Data
         F.count_if((F.col("annual_income") <= 0) | (F.col("credit_amount") <= 0)
                    | (F.col("loan_annuity") <= 0)).alias("not_positive"),
         F.count_if((F.col("age_years") < 18) | (F.col("age_years") > 100)).alias("bad_age"))
-    run_to_store(app_state, store, "quality_applications", ck)
+    run_to_store(app_state, store, "quality_applications", ck, ["user_id"])
     targets = apps.groupBy(F.col("target").alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    run_to_store(targets, store, "quality_targets", ck)
+    run_to_store(targets, store, "quality_targets", ck, ["value"])
     bureau = stream_landing(spark, location, "bureau")
     run_to_store(bureau.groupBy(F.col("SK_ID_CURR").alias("user_id")).agg(F.count(F.lit(1)).alias("n")),
-                 store, "quality_bureau_applicants", ck)
+                 store, "quality_bureau_applicants", ck, ["user_id"])
     run_to_store(bureau.groupBy(F.col("SK_ID_BUREAU").alias("key")).agg(F.count(F.lit(1)).alias("n")),
-                 store, "quality_bureau_ids", ck)
+                 store, "quality_bureau_ids", ck, ["key"])
     prev = stream_landing(spark, location, "previous_application")
     run_to_store(prev.groupBy(F.col("SK_ID_PREV").alias("key")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("SK_ID_CURR").isNull()).alias("null_applicant")),
-        store, "quality_previous_ids", ck)
+        store, "quality_previous_ids", ck, ["key"])
     return quality_report_from_states(store)
 
 

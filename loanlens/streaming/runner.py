@@ -57,6 +57,7 @@ BATCH_COLUMN = "__batch"
 
 
 def run_to_store(stream: DataFrame, store: TableStore, name: str, checkpoint: str,
+                 keys: list[str] | None = None, compact_every: int = 50,
                  available_now: bool = True) -> None:
     """Run a keyed streaming aggregate, publishing the keys each micro-batch changed.
 
@@ -66,9 +67,14 @@ def run_to_store(stream: DataFrame, store: TableStore, name: str, checkpoint: st
     of the result. Each micro-batch's rows are published as a version keyed
     by its batch id, which makes a replayed micro-batch rewrite the same
     version; :func:`read_current` assembles the latest row of every key.
+    Every ``compact_every`` micro-batches (when ``keys`` are given) the
+    current result is also published as a snapshot, so reads stay bounded
+    by the snapshot plus the changes after it.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.write(batch.withColumn(BATCH_COLUMN, F.lit(batch_id)), name, version_id(batch_id))
+        if keys is not None and compact_every and (batch_id + 1) % compact_every == 0:
+            compact(store, name, keys, batch_id)
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(publish)
                     .option("checkpointLocation", f"{checkpoint}/{name}"))
@@ -78,21 +84,39 @@ def run_to_store(stream: DataFrame, store: TableStore, name: str, checkpoint: st
         query.awaitTermination()
 
 
-def read_current(store: TableStore, name: str, keys: list[str]) -> DataFrame:
+def _snapshot_name(name: str) -> str:
+    return f"{name}__snapshot"
+
+
+def compact(store: TableStore, name: str, keys: list[str], batch_id: int) -> None:
+    """Publish the current result up to ``batch_id`` as a snapshot of ``name``."""
+    current = read_current(store, name, keys, with_batch=True)
+    store.write(current, _snapshot_name(name), version_id(batch_id))
+
+
+def read_current(store: TableStore, name: str, keys: list[str],
+                 with_batch: bool = False) -> DataFrame:
     """The current result of a keyed stream: each key's row from its latest micro-batch.
 
-    A ``max`` over a struct led by the batch id, aggregated map-side, so a
-    key updated in many micro-batches costs one partial row per task.
+    Reads the newest snapshot (if any) and the changes published after it,
+    then keeps each key's row with the highest batch id: a ``max`` over a
+    struct led by the batch id, aggregated map-side, so a key updated in
+    many micro-batches costs one partial row per task.
     """
     spark = store.spark
-    paths = list(store.published_versions(name).values())
+    snapshots = store.published_versions(_snapshot_name(name))
+    since = max(snapshots) if snapshots else None
+    paths = [p for v, p in store.published_versions(name).items() if since is None or v > since]
+    if since is not None:
+        paths.append(snapshots[since])
     if not paths:
         raise FileNotFoundError(f"no published micro-batch of {name}")
     changes = spark.read.parquet(*paths)
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(f"`{c}`") for c in values])).alias("__row")
+    kept = [BATCH_COLUMN] if with_batch else []
     return (changes.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(latest)
-                   .select(*keys, *[F.col(f"__row.`{c}`").alias(c) for c in values]))
+                   .select(*keys, *[F.col(f"__row.`{c}`").alias(c) for c in values + kept]))
 
 
 def append_to_files(stream: DataFrame, path: str, checkpoint: str,

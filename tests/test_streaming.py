@@ -83,6 +83,26 @@ def test_stream_equals_batch_after_restart(spark, arriving, job, batch):
     assert_rows_match(got_names, got, names, rows, ignore=AUDIT_COLUMNS, close=1e-9)
 
 
+def test_compacted_stream_reads_the_same(spark, odd):
+    """Small micro-batches with a snapshot after every one give the batch result."""
+    dst = tempfile.mkdtemp(prefix="arriving-")
+    _split(odd, dst, "credit_card_balance", list(range(PIECES)))
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    from loanlens.streaming import runner
+    original = runner.stream_landing
+
+    def one_file_at_a_time(spark_, location, table, max_files_per_trigger=None):
+        return original(spark_, location, table, max_files_per_trigger=1)
+
+    streams.stream_landing = one_file_at_a_time
+    try:
+        got = streams.stream_card_rollup(spark, dst, root, compact_every=2)
+    finally:
+        streams.stream_landing = original
+    assert_rows_match(*_rows(got), *_rows(jobs.card_rollup(spark, odd)), ignore=AUDIT_COLUMNS,
+                      close=1e-9)
+
+
 def test_stream_restart_without_new_files_changes_nothing(spark, arriving):
     _, dst = arriving
     root = tempfile.mkdtemp(prefix="stream-root-")
