@@ -178,83 +178,98 @@ def stream_new_application_risk(spark: SparkSession, location: str, root: str) -
     return spark.read.parquet(out)
 
 
+# Keyed counters of the quality stream: source of the key and what is counted.
+APPLICATION, TARGET, BUREAU_APPLICANT, BUREAU_ID, PREVIOUS_ID = (
+    "application", "target", "bureau_applicant", "bureau_id", "previous_id")
+QUALITY_KEYS = ["source", "key"]
+
+
+def _counters(df: DataFrame, source: str, key: Column, **flags: Column) -> DataFrame:
+    """One row per landing row: (source, key) and 0/1 counters of what the checks need."""
+    counters = {name: F.lit(0) for name in ("null_target", "not_positive", "bad_age",
+                                             "null_applicant")}
+    counters.update({name: F.when(cond, 1).otherwise(0) for name, cond in flags.items()})
+    return df.select(F.lit(source).alias("source"), key.cast("bigint").alias("key"),
+                     *[c.alias(name) for name, c in counters.items()])
+
+
 def stream_quality_alerts(spark: SparkSession, location: str, root: str) -> DataFrame:
     """The fourteen quality checks kept current over arriving landing rows.
 
-    Four keyed streaming aggregates hold everything the checks need: per
-    application id (row count and the row-level violations), per TARGET
-    value, per bureau applicant, per bureau credit id and per earlier
-    application id. The report is derived from those states, so orphan
-    bureau rows are judged against every application read so far.
+    Every arriving row becomes (source, key) with a few 0/1 counters: each
+    application by its id (with its NULL-target, non-positive-amount and
+    age violations) and by its TARGET value, each bureau row by its
+    applicant and by its credit id, each earlier application by its id
+    (with a NULL-applicant counter). One keyed streaming aggregate over the
+    union holds the row counts and counter sums per key, and the report is
+    derived from it, so orphan bureau rows are judged against every
+    application read so far.
     """
     store = TableStore(spark, root)
-    ck = _checkpoints(root)
     apps = stage_applications(stream_landing(spark, location, "application_train"))
-    app_state = apps.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("target").isNull()).alias("null_target"),
-        F.count_if((F.col("annual_income") <= 0) | (F.col("credit_amount") <= 0)
-                   | (F.col("loan_annuity") <= 0)).alias("not_positive"),
-        F.count_if((F.col("age_years") < 18) | (F.col("age_years") > 100)).alias("bad_age"))
-    run_to_store(app_state, store, "quality_applications", ck, ["user_id"])
-    targets = apps.groupBy(F.col("target").alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    run_to_store(targets, store, "quality_targets", ck, ["value"])
     bureau = stream_landing(spark, location, "bureau")
-    run_to_store(bureau.groupBy(F.col("SK_ID_CURR").alias("user_id")).agg(F.count(F.lit(1)).alias("n")),
-                 store, "quality_bureau_applicants", ck, ["user_id"])
-    run_to_store(bureau.groupBy(F.col("SK_ID_BUREAU").alias("key")).agg(F.count(F.lit(1)).alias("n")),
-                 store, "quality_bureau_ids", ck, ["key"])
     prev = stream_landing(spark, location, "previous_application")
-    run_to_store(prev.groupBy(F.col("SK_ID_PREV").alias("key")).agg(
+    amounts_bad = ((F.col("annual_income") <= 0) | (F.col("credit_amount") <= 0)
+                   | (F.col("loan_annuity") <= 0))
+    age_bad = (F.col("age_years") < 18) | (F.col("age_years") > 100)
+    rows = (_counters(apps, APPLICATION, F.col("user_id"), null_target=F.col("target").isNull(),
+                      not_positive=amounts_bad, bad_age=age_bad)
+            .unionByName(_counters(apps, TARGET, F.col("target")))
+            .unionByName(_counters(bureau, BUREAU_APPLICANT, F.col("SK_ID_CURR")))
+            .unionByName(_counters(bureau, BUREAU_ID, F.col("SK_ID_BUREAU")))
+            .unionByName(_counters(prev, PREVIOUS_ID, F.col("SK_ID_PREV"),
+                                   null_applicant=F.col("SK_ID_CURR").isNull())))
+    state = rows.groupBy(*QUALITY_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("SK_ID_CURR").isNull()).alias("null_applicant")),
-        store, "quality_previous_ids", ck, ["key"])
-    return quality_report_from_states(store)
-
-
-def quality_report_from_states(store: TableStore) -> DataFrame:
-    """Failure counts of the fourteen checks from the stored streaming states."""
-    spark = store.spark
-    apps = read_current(store, "quality_applications", ["user_id"])
-    targets = read_current(store, "quality_targets", ["value"])
-    applicants = read_current(store, "quality_bureau_applicants", ["user_id"])
-    bureau_ids = read_current(store, "quality_bureau_ids", ["key"])
-    prev_ids = read_current(store, "quality_previous_ids", ["key"])
-    key, n = F.col("key"), F.col("n")
-
-    def repeated(df: DataFrame, k: Column) -> Column:
-        return F.count_if(k.isNotNull() & (n > 1))
-
-    app_counts = apps.agg(
-        repeated(apps, F.col("user_id")).alias("unique_application_id"),
-        F.coalesce(F.sum(F.when(F.col("user_id").isNull(), n)), F.lit(0)).alias("not_null_application_id"),
-        F.coalesce(F.sum("null_target"), F.lit(0)).alias("not_null_target"),
-        F.coalesce(F.sum("not_positive"), F.lit(0)).alias("positive_amounts"),
-        F.count_if(n > 1).alias("unique_applications"),
-        F.coalesce(F.sum("bad_age"), F.lit(0)).alias("valid_age"))
-    target_counts = targets.agg(
-        F.count_if(F.col("value").isNotNull() & ~F.col("value").isin(0, 1)).alias("accepted_values_target"))
-    app_keys = apps.select(F.col("user_id").alias("__app"))
-    orphans = applicants.join(app_keys, F.col("user_id") == F.col("__app"), "left_anti")
-    bureau_counts = applicants.agg(
-        F.coalesce(F.sum(F.when(F.col("user_id").isNull(), n)), F.lit(0)).alias("not_null_bureau_applicant"))
-    orphan_counts = orphans.agg(F.coalesce(F.sum(n), F.lit(0)).alias("bureau_user_exists"))
-    bureau_id_counts = bureau_ids.agg(
-        repeated(bureau_ids, key).alias("unique_bureau_id"),
-        F.coalesce(F.sum(F.when(key.isNull(), n)), F.lit(0)).alias("not_null_bureau_id"))
-    prev_counts = prev_ids.agg(
-        repeated(prev_ids, key).alias("unique_previous_id"),
-        F.coalesce(F.sum(F.when(key.isNull(), n)), F.lit(0)).alias("not_null_previous_id"),
-        F.coalesce(F.sum("null_applicant"), F.lit(0)).alias("not_null_previous_applicant"))
-    parts = [app_counts, target_counts, bureau_counts, orphan_counts, bureau_id_counts, prev_counts]
-    longs = []
-    for part in parts:
+        *[F.sum(c).alias(c) for c in ("null_target", "not_positive", "bad_age", "null_applicant")])
+    run_to_store(state, store, "quality_state", _checkpoints(root), QUALITY_KEYS)
+    return quality_report_from_state(read_current(store, "quality_state", QUALITY_KEYS))
+
+
+def quality_report_from_state(state: DataFrame) -> DataFrame:
+    """Failure counts of the fourteen checks from the keyed quality state."""
+    spark = state.sparkSession
+    key, n, source = F.col("key"), F.col("n"), F.col("source")
+
+    def of(src: str, cond: Column) -> Column:
+        return (source == src) & cond
+
+    def rows_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
+
+    def keys_where(cond: Column) -> Column:
+        return F.count_if(cond)
+
+    def summed(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    app_ids = state.where(source == APPLICATION).select(F.col("key").alias("__app"))
+    orphan_rows = (state.where(source == BUREAU_APPLICANT)
+                        .join(app_ids, F.col("key") == F.col("__app"), "left_anti")
+                        .agg(rows_where(F.lit(True)).alias("bureau_user_exists")))
+    counts = state.agg(
+        keys_where(of(APPLICATION, key.isNotNull() & (n > 1))).alias("unique_application_id"),
+        rows_where(of(APPLICATION, key.isNull())).alias("not_null_application_id"),
+        summed("null_target").alias("not_null_target"),
+        keys_where(of(TARGET, key.isNotNull() & ~key.isin(0, 1))).alias("accepted_values_target"),
+        rows_where(of(BUREAU_APPLICANT, key.isNull())).alias("not_null_bureau_applicant"),
+        keys_where(of(BUREAU_ID, key.isNotNull() & (n > 1))).alias("unique_bureau_id"),
+        rows_where(of(BUREAU_ID, key.isNull())).alias("not_null_bureau_id"),
+        keys_where(of(PREVIOUS_ID, key.isNotNull() & (n > 1))).alias("unique_previous_id"),
+        rows_where(of(PREVIOUS_ID, key.isNull())).alias("not_null_previous_id"),
+        summed("null_applicant").alias("not_null_previous_applicant"),
+        summed("not_positive").alias("positive_amounts"),
+        keys_where(of(APPLICATION, n > 1)).alias("unique_applications"),
+        summed("bad_age").alias("valid_age"),
+    )
+    stacked_parts = []
+    for part in (counts, orphan_rows):
         stacked = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in part.columns)
-        longs.append(part.select(F.expr(f"stack({len(part.columns)}, {stacked}) as (check_name, failures)")))
-    report = longs[0]
-    for p in longs[1:]:
-        report = report.unionByName(p)
+        stacked_parts.append(part.select(
+            F.expr(f"stack({len(part.columns)}, {stacked}) as (check_name, failures)")))
+    report = stacked_parts[0].unionByName(stacked_parts[1])
+    # The check list is fixed (fourteen names), so broadcasting it is safe.
     order = spark.createDataFrame([(c,) for c in CHECK_NAMES], "check_name string")
-    return (order.join(report, "check_name", "left")
+    return (F.broadcast(order).join(report, "check_name", "left")
                  .select("check_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
                  .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))
