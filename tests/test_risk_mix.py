@@ -1,0 +1,36 @@
+"""Risk mix by landing date against the reference SQL chain with the load time carried."""
+
+from __future__ import annotations
+
+import pytest
+
+from helpers import assert_same
+from loanlens import jobs
+from loanlens.operators.reference import SHARED_RELATIONS, sql_text
+
+
+def _carrying_load_time() -> str:
+    """The assessed-applications SQL chain with each row's ``_loaded_at`` kept."""
+    texts = {name: sql_text(name) for name in SHARED_RELATIONS}
+    texts["stg_applications"] = texts["stg_applications"].replace(
+        "current_timestamp AS stg_processed_at", "current_timestamp AS stg_processed_at, _loaded_at")
+    texts["application_features"] = texts["application_features"].replace(
+        "a.ext_source_avg,", "a.ext_source_avg, a._loaded_at,")
+    chain = ["stg_applications", "stg_bureau", "stg_previous_applications",
+             "stg_credit_card_balance", "int_application_metrics", "int_bureau_metrics",
+             "int_credit_card_metrics", "int_bureau_aggregated",
+             "int_previous_applications_aggregated", "int_credit_card_aggregated",
+             "application_features", "assessed_applications"]
+    ctes = ",\n".join(f"{n} AS (\n{texts[n]}\n)" for n in chain)
+    return f"""WITH {ctes}
+SELECT strftime(CAST(timezone('UTC', _loaded_at) AS DATE), '%Y-%m-%d') AS load_date,
+       CAST(count(*) AS BIGINT) AS applications, avg(total_risk_score) AS avg_risk_score,
+       count(*) FILTER (WHERE risk_level = 'high') / count(*) AS high_share
+FROM assessed_applications
+GROUP BY 1"""
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_risk_mix_by_load_day(spark, request, tables):
+    location = request.getfixturevalue(tables)
+    assert_same(jobs.risk_mix_by_load_day(spark, location), location, _carrying_load_time())
