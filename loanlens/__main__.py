@@ -3,8 +3,9 @@
     spark-submit loanlens/__main__.py <job> --landing <folder> --out <path>
     python -m loanlens <job> --landing <folder> --show 20
 
-``--out`` writes the job's result (Parquet by default, replacing what is
-there); ``--show`` prints the first rows instead. ``--list`` names the jobs.
+``--out`` writes the job's result (Parquet by default) to a path that must
+not exist yet; ``--show`` prints the first rows instead. ``--list`` names
+the jobs.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     result = catalogue[args.job](spark, args.landing)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.mode("errorifexists").format(args.format).save(args.out)
     else:
         result.show(args.show or 20, truncate=False)
     return 0

@@ -10,10 +10,11 @@ declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.expressions import run_stamp
+from loanlens.plans.storage import TableStore, new_build_id
 from loanlens.sources.schemas import LANDING_TABLES, LOADED_AT, landing_columns, landing_schema
 
 
@@ -25,6 +26,12 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
+def landing_path(spark: SparkSession, location: str, table: str) -> str:
+    """Where a landing table's rows are: its newest published copy, else ``<table>.parquet``."""
+    published = TableStore(spark, location).published_path(table)
+    return published or table_path(location, table)
+
+
 def scan_source(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Full scan of one landing table, with its declared columns and types.
 
@@ -36,14 +43,14 @@ def scan_source(spark: SparkSession, location: str, table: str) -> DataFrame:
     """
     if table not in LANDING_TABLES:
         raise ValueError(f"unknown landing table {table!r}")
-    return spark.read.schema(landing_schema(table)).parquet(table_path(location, table))
+    return spark.read.schema(landing_schema(table)).parquet(landing_path(spark, location, table))
 
 
 def scan_raw(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Scan a landing table by inferring its schema, failing on a missing declared column."""
     if table not in LANDING_TABLES:
         raise ValueError(f"unknown landing table {table!r}")
-    raw = spark.read.parquet(table_path(location, table))
+    raw = spark.read.parquet(landing_path(spark, location, table))
     return raw.select(*_resolve(raw, landing_columns(table), table))
 
 
@@ -113,16 +120,23 @@ def ingest(spark: SparkSession, raw_location: str, landing_location: str,
            fmt: str = "parquet", run_ts: Column | None = None) -> DataFrame:
     """Land the four raw tables as Parquet, replacing earlier landing tables.
 
-    Returns one row per table: rows read, rows written (read back from the
-    written files) and the number of columns written.
+    Each table is written to a new folder and then published (see
+    :class:`loanlens.plans.storage.TableStore`), so readers switch to the new
+    rows only once they are complete and nothing earlier is deleted.
+
+    Returns one row per table: rows read (counted by an observation while the
+    table is written, so the raw input is read once), rows written (read back
+    from the written files) and the number of columns written.
     """
+    store = TableStore(spark, landing_location)
+    build_id = new_build_id()
     results = []
     for table in LANDING_TABLES:
         suffix = "csv" if fmt == "csv" else "parquet"
         raw = read_raw(spark, f"{raw_location.rstrip('/')}/{table}.{suffix}", fmt)
-        landed = conform_raw(raw, table, run_ts)
-        landed.write.mode("overwrite").parquet(table_path(landing_location, table))
-        written = spark.read.parquet(table_path(landing_location, table))
-        results.append((table, raw.count(), written.count(), len(written.columns)))
+        seen = Observation(f"ingest_{table}")
+        landed = conform_raw(raw, table, run_ts).observe(seen, F.count(F.lit(1)).alias("rows"))
+        written = spark.read.parquet(store.write(landed, table, build_id))
+        results.append((table, seen.get["rows"], written.count(), len(written.columns)))
     return spark.createDataFrame(
         results, "table_name string, rows_read bigint, rows_written bigint, columns_written bigint")
