@@ -10,7 +10,7 @@ declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.expressions import run_stamp
@@ -124,9 +124,9 @@ def ingest(spark: SparkSession, raw_location: str, landing_location: str,
     :class:`loanlens.plans.storage.TableStore`), so readers switch to the new
     rows only once they are complete and nothing earlier is deleted.
 
-    Returns one row per table: rows read (counted by an observation while the
-    table is written, so the raw input is read once), rows written (read back
-    from the written files) and the number of columns written.
+    Returns one row per table: rows read (a count of the raw input), rows
+    written (read back from the written files) and the number of columns
+    written.
     """
     store = TableStore(spark, landing_location)
     build_id = new_build_id()
@@ -134,9 +134,8 @@ def ingest(spark: SparkSession, raw_location: str, landing_location: str,
     for table in LANDING_TABLES:
         suffix = "csv" if fmt == "csv" else "parquet"
         raw = read_raw(spark, f"{raw_location.rstrip('/')}/{table}.{suffix}", fmt)
-        seen = Observation(f"ingest_{table}")
-        landed = conform_raw(raw, table, run_ts).observe(seen, F.count(F.lit(1)).alias("rows"))
+        landed = conform_raw(raw, table, run_ts)
         written = spark.read.parquet(store.write(landed, table, build_id))
-        results.append((table, seen.get["rows"], written.count(), len(written.columns)))
+        results.append((table, raw.count(), written.count(), len(written.columns)))
     return spark.createDataFrame(
         results, "table_name string, rows_read bigint, rows_written bigint, columns_written bigint")
