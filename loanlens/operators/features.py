@@ -119,13 +119,15 @@ def application_features(app_metrics: DataFrame, bureau_agg: DataFrame, prev_agg
                                   (card_agg, CARD_FEATURES, "c")):
         hist = _history(rollup, measures, tag)
         joined = joined.join(hist, joined["user_id"] == hist[f"__{tag}_id"], "left")
-    return joined.select(
+    mart = joined.select(
         *APPLICATION_FEATURES,
-        *[F.col(c).alias(f"__carry_{c}") for c in carry],
         *[F.coalesce(F.col(out), F.lit(0)).alias(out) for out, _ in HISTORY_FEATURES],
         run_stamp(run_ts).alias("fct_created_at"),
+        *carry,
     ).withColumns({
         **feature_indicators(),
         "external_score_band": external_score_band(),
-    }).select("*", *[F.col(f"__carry_{c}").alias(c) for c in carry]).drop(
-        *[f"__carry_{c}" for c in carry])
+    })
+    if not carry:
+        return mart
+    return mart.select(*[c for c in mart.columns if c not in carry], *carry)
