@@ -338,6 +338,11 @@ def risk_flag_prevalence(spark: SparkSession, landing: str) -> DataFrame:
     return rp.risk_flag_prevalence(_risk_assessment(relations(spark, landing).features()))
 
 
+def risk_assessment_by_segment(spark: SparkSession, landing: str) -> DataFrame:
+    """Risk mix and default rate per income type and contract type."""
+    return rp.risk_by_segment(assessed(spark, landing))
+
+
 def recommendation_counts(spark: SparkSession, landing: str) -> DataFrame:
     """Applications per pair of primary and secondary recommendations."""
     return rp.recommendation_counts(assessed(spark, landing))

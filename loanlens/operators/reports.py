@@ -297,6 +297,24 @@ def wellness_by_segment(assessed: DataFrame) -> DataFrame:
         F.max("financial_wellness_score").alias("max_wellness"))
 
 
+def risk_by_segment(assessed: DataFrame) -> DataFrame:
+    """Risk mix and observed default rate per income type and contract type.
+
+    A check that the rule score treats segments alike: applications, the
+    average score, the share rated high, and the default rate over rows with
+    a known outcome (target 0 or 1). Labels are compared as exact text; NULL
+    labels form their own segment.
+    """
+    labelled = F.col("target").isin(0, 1)
+    return assessed.groupBy("income_type", "contract_type").agg(
+        _count_rows().alias("applications"),
+        F.avg("total_risk_score").alias("avg_risk_score"),
+        (F.count_if(F.col("risk_level") == "high") / _count_rows()).alias("high_share"),
+        F.count_if(labelled).alias("labelled"),
+        F.try_divide(F.count_if(labelled & (F.col("target") == 1)).cast("double"),
+                     F.count_if(labelled).cast("double")).alias("default_rate"))
+
+
 def recommendation_counts(assessed: DataFrame) -> DataFrame:
     return assessed.groupBy("primary_recommendation", "secondary_recommendation").agg(
         _count_rows().alias("applications"))

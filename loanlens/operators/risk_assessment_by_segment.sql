@@ -1,0 +1,8 @@
+-- Risk mix and observed default rate per income type and contract type.
+SELECT income_type, contract_type, CAST(count(*) AS BIGINT) AS applications,
+       avg(total_risk_score) AS avg_risk_score,
+       count(*) FILTER (WHERE risk_level = 'high') / count(*) AS high_share,
+       CAST(count(*) FILTER (WHERE target IN (0, 1)) AS BIGINT) AS labelled,
+       count(*) FILTER (WHERE target = 1) / nullif(count(*) FILTER (WHERE target IN (0, 1)), 0) AS default_rate
+FROM assessed_applications
+GROUP BY ALL

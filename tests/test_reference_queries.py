@@ -61,6 +61,7 @@ CASES = {
     "risk_score_auc": "risk_score_auc",
     "risk_level_cutoff_sweep": "risk_level_cutoff_sweep",
     "risk_flag_prevalence": "risk_flag_prevalence",
+    "risk_assessment_by_segment": "risk_assessment_by_segment",
     "recommendation_counts": "recommendation_counts",
     "wellness_by_segment": "wellness_by_segment",
     "approx_distinct_applicants_by_source": "approx_distinct_applicants_by_source",
