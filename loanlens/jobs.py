@@ -467,3 +467,15 @@ def default_probability_model(spark: SparkSession, landing: str) -> DataFrame:
     model.write().save(f"{root}/model")
     path = store.write(scoring.score_applications(model, features), "default_scores", "current")
     return spark.read.parquet(path)
+
+
+def default_probability_calibration(spark: SparkSession, landing: str) -> DataFrame:
+    """Default rate per decile of the model's probability on held-out applications."""
+    root = run_dir(spark, "default_calibration")
+    store = TableStore(spark, root)
+    features = spark.read.parquet(store.write(relations(spark, landing).features(), "features",
+                                              "current"))
+    model = scoring.fit_default_model(features)
+    scores = spark.read.parquet(store.write(
+        scoring.score_applications(model, features, keep=("target",)), "default_scores", "current"))
+    return scoring.calibration_by_decile(scores)

@@ -73,8 +73,38 @@ def fit_default_model(features: DataFrame, reg_param: float = 0.01,
     return pipeline.fit(train)
 
 
-def score_applications(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Every application with a non-NULL id: its split and default probability."""
+def score_applications(model: PipelineModel, features: DataFrame,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every application row with a non-NULL id: its split and default probability.
+
+    ``keep`` names feature columns (such as ``target``) to carry alongside.
+    """
     scored = model.transform(model_inputs(features))
     return scored.select("user_id", "in_training",
-                         vector_to_array("probability")[1].alias("default_probability"))
+                         vector_to_array("probability")[1].alias("default_probability"), *keep)
+
+
+def calibration_by_decile(scored: DataFrame, held_out_only: bool = True,
+                          accuracy: int = 10000) -> DataFrame:
+    """Observed default rate per decile of the predicted default probability.
+
+    ``scored`` holds one row per application row with ``default_probability``,
+    ``in_training`` and ``target``. Decile cut points come from
+    ``percentile_approx`` (a partial aggregate, so no task sees all rows);
+    rows are then bucketed against the nine cut points and grouped. Only rows
+    with a known outcome (target 0 or 1) count, by default only held-out ones.
+    """
+    rows = scored.where(F.col("target").isin(0, 1))
+    if held_out_only:
+        rows = rows.where(~F.col("in_training"))
+    cuts = rows.agg(F.percentile_approx("default_probability",
+                                        [i / 10 for i in range(1, 10)], accuracy)).first()[0]
+    if cuts is None:
+        return rows.sparkSession.createDataFrame(
+            [], "decile int, applications bigint, avg_probability double, default_rate double")
+    decile = (F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]),
+                              lambda c: c < F.col("default_probability"))) + 1)
+    return rows.groupBy(decile.cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.avg("default_probability").alias("avg_probability"),
+        F.avg(F.col("target").cast("double")).alias("default_rate"))

@@ -179,3 +179,16 @@ def test_approximate_jobs_against_exact_counts(spark, sf001):
         below, at_or_below = (values < r["value"]).sum(), (values <= r["value"]).sum()
         target, slack = r["p"] * len(values), 0.01 * len(values)
         assert below - slack <= target <= at_or_below + slack, r
+
+
+def test_calibration_deciles_cover_the_held_out_rows(spark, sf001):
+    deciles = jobs.default_probability_calibration(spark, sf001).collect()
+    assert 1 <= len(deciles) <= 10
+    assert all(1 <= r["decile"] <= 10 and 0 <= r["default_rate"] <= 1 for r in deciles)
+    features = jobs.application_features(spark, sf001).where("user_id IS NOT NULL AND target IN (0, 1)")
+    held_rows = (features.withColumn("t", scoring.in_training(F.col("user_id")))
+                         .where("NOT t").count())
+    assert sum(r["applications"] for r in deciles) == held_rows
+    # Higher deciles hold higher predicted probabilities.
+    probs = [r["avg_probability"] for r in sorted(deciles, key=lambda r: r["decile"])]
+    assert probs == sorted(probs)
