@@ -271,6 +271,11 @@ def card_utilization_by_month(spark: SparkSession, landing: str) -> DataFrame:
     return rp.card_utilization_by_month(relations(spark, landing)["int_credit_card_metrics"])
 
 
+def card_utilization_trend(spark: SparkSession, landing: str) -> DataFrame:
+    """Per applicant, the slope of card utilization over the last twelve months."""
+    return rp.card_utilization_trend(relations(spark, landing)["int_credit_card_metrics"])
+
+
 def card_dpd_transitions(spark: SparkSession, landing: str) -> DataFrame:
     """Month-to-month movement of cards between days-past-due buckets."""
     return rp.card_dpd_transitions(_table(spark, landing, "credit_card_balance"))

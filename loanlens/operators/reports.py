@@ -106,6 +106,23 @@ def card_utilization_by_month(card_metrics: DataFrame) -> DataFrame:
         (F.count_if(F.col("days_past_due") > 0) / _count_rows()).alias("overdue_share"))
 
 
+def card_utilization_trend(card_metrics: DataFrame, months: int = 12) -> DataFrame:
+    """Per applicant, the trend of card utilization over the last ``months`` months.
+
+    ``utilization_slope`` is the least-squares slope of utilization against
+    the month offset (per month, positive when utilization rises towards the
+    application), over card months with both values known and an offset of
+    at least ``-months``. ``regr_slope`` is an algebraic aggregate, merged
+    map-side, so an applicant with many card months costs one partial row
+    per task. NULL when fewer than two distinct months are known.
+    """
+    recent = card_metrics.where(F.col("months_balance") >= -months)
+    return recent.groupBy("user_id").agg(
+        F.count("utilization_ratio").alias("card_months"),
+        F.avg("utilization_ratio").alias("avg_utilization"),
+        F.regr_slope("utilization_ratio", "months_balance").alias("utilization_slope"))
+
+
 DPD_BUCKETS = ((0, 0, "current"), (1, 30, "dpd_1_30"), (31, 60, "dpd_31_60"),
                (61, 90, "dpd_61_90"))
 

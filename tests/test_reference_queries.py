@@ -50,6 +50,7 @@ CASES = {
     "loans_above_recommended_max": "loans_above_recommended_max",
     "card_utilization_by_month": "card_utilization_by_month",
     "card_dpd_transitions": "card_dpd_transitions",
+    "card_utilization_trend": "card_utilization_trend",
     "default_rate_by_risk_level": "default_rate_by_risk_level",
     "default_rate_by_score_band": "default_rate_by_score_band",
     "latest_card_month": "latest_card_month",
