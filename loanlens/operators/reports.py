@@ -436,20 +436,21 @@ def risk_flag_prevalence(risk: DataFrame) -> DataFrame:
 
 # --- estimates -------------------------------------------------------------------
 
-def approx_distinct_applicants(landing: dict[str, DataFrame], rsd: float = 0.01,
+def approx_distinct_applicants(landing: dict[str, DataFrame], rsd: float = 0.005,
                                exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-NULL applicants per landing table.
 
     A HyperLogLog++ sketch per table (one aggregate, fixed-size state per
-    task). A sketch is not exact for small counts, so tables whose estimate
-    lies near or below ``exact_below`` are counted exactly; that count is
-    cheap because such a table has few distinct keys.
+    task: about 64K registers at the default ``rsd`` of 0.5%, so a 2% bound
+    is four standard errors). A sketch is not exact for small counts, so
+    tables whose estimate lies below 110% of ``exact_below`` are counted
+    exactly; that count is cheap because such a table has few distinct keys.
     """
     parts = [df.agg(F.approx_count_distinct("SK_ID_CURR", rsd).alias("approx"))
                .select(F.lit(t).alias("table_name"), "approx")
              for t, df in landing.items()]
     estimates = {r["table_name"]: r["approx"] for r in _union(parts).collect()}
-    limit = exact_below * (1 + 5 * rsd)
+    limit = exact_below * 1.1
     small = [t for t, est in estimates.items() if est < limit]
     exact = {}
     if small:
