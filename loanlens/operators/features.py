@@ -119,12 +119,12 @@ def application_features(app_metrics: DataFrame, bureau_agg: DataFrame, prev_agg
                                   (card_agg, CARD_FEATURES, "c")):
         hist = _history(rollup, measures, tag)
         joined = joined.join(hist, joined["user_id"] == hist[f"__{tag}_id"], "left")
-    mart = joined.select(
-        *APPLICATION_FEATURES,
-        *[F.coalesce(F.col(out), F.lit(0)).alias(out) for out, _ in HISTORY_FEATURES],
-        run_stamp(run_ts).alias("fct_created_at"),
-        *carry,
-    ).withColumns({
+    # One projection call for the 58 kept and defaulted columns keeps planning cheap.
+    mart = joined.selectExpr(
+        *[f"`{c}`" for c in APPLICATION_FEATURES],
+        *[f"COALESCE(`{out}`, 0) AS `{out}`" for out, _ in HISTORY_FEATURES],
+        *[f"`{c}`" for c in carry],
+    ).withColumn("fct_created_at", run_stamp(run_ts)).withColumns({
         **feature_indicators(),
         "external_score_band": external_score_band(),
     })
