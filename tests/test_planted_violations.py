@@ -102,3 +102,22 @@ def test_each_check_finds_its_planted_rows(clean_and_dirty):
     assert len(dup) == 1 and dup[0]["record_count"] == 2 and dup[0]["distinct_versions"] == 1
     keys = {(r["table_name"], r["key_value"]) for r in dq.check_unique_keys(dirty).collect()}
     assert ("application_train", ids[0]) in keys and len(keys) == 2
+
+
+def test_report_selection_and_stored_failures(spark, clean_and_dirty):
+    import tempfile
+
+    _, dirty, _ = clean_and_dirty
+    rel = processing_relations(dirty)
+    chosen = ("valid_age", "unique_bureau_id", "not_null_target")
+    store_at = tempfile.mkdtemp(prefix="failures-") + "/rows"
+    report = {r["check_name"]: (r["failures"], r["status"]) for r in
+              dq.quality_report(rel.landing, rel["stg_applications"], rel["stg_bureau"],
+                                select=chosen, store_at=store_at).collect()}
+    assert report == {"valid_age": (2, "fail"), "unique_bureau_id": (1, "fail"),
+                      "not_null_target": (1, "fail")}
+    stored = spark.read.parquet(store_at)
+    assert {r["check_name"] for r in stored.select("check_name").distinct().collect()} == set(chosen)
+    assert stored.count() == 4
+    with pytest.raises(ValueError):
+        dq.failing_rows(rel.landing, rel["stg_applications"], rel["stg_bureau"], ("no_such_check",))
