@@ -338,6 +338,12 @@ def risk_mix_by_load_day(spark: SparkSession, landing: str) -> DataFrame:
     return rp.risk_mix_by_load_day(dec.assess(rel.features(carry=("_loaded_at",))))
 
 
+def feature_drift_by_load_week(spark: SparkSession, landing: str) -> DataFrame:
+    """Population stability of score bands, risk levels and tiers per landing week."""
+    rel = relations(spark, landing, keep=("_loaded_at",))
+    return rp.feature_drift_by_load_week(dec.assess(rel.features(carry=("_loaded_at",))))
+
+
 def risk_flag_prevalence(spark: SparkSession, landing: str) -> DataFrame:
     """How often each flag fires and the default rate with and without it."""
     return rp.risk_flag_prevalence(_risk_assessment(relations(spark, landing).features()))

@@ -332,6 +332,59 @@ def risk_by_segment(assessed: DataFrame) -> DataFrame:
                      F.count_if(labelled).cast("double")).alias("default_rate"))
 
 
+DRIFT_FEATURES = ("external_score_band", "risk_level", "income_tier", "debt_burden_level",
+                  "creditworthiness_tier")
+SHARE_FLOOR = 1e-4
+
+
+def feature_drift_by_load_week(assessed: DataFrame, features=DRIFT_FEATURES,
+                               floor: float = SHARE_FLOOR) -> DataFrame:
+    """Population stability index of categorical features per landing week.
+
+    Each week's category shares ``p`` (UTC weeks starting on Monday, from
+    ``_loaded_at``) are compared with the shares ``q`` of the first week:
+    PSI = sum over categories of (p - q) * ln(p / q), with shares below
+    ``floor`` raised to it so an absent category counts without dividing by
+    zero. NULL categories count as a category of their own.
+
+    Categories the first week has but a later week lacks are added through
+    a per-feature constant (their terms with p at the floor), so the whole
+    computation is grouped aggregates and equi-joins, never a product of
+    weeks and categories.
+    """
+    week = F.to_date(F.date_trunc("week", F.col(LOADED_AT)))
+    long = (assessed.select(week.alias("load_week"),
+                            *[F.col(f).cast("string").alias(f) for f in features])
+                    .unpivot(["load_week"], list(features), "feature", "category"))
+    counts = long.groupBy("feature", "load_week", "category").agg(_count_rows().alias("n"))
+    totals = counts.groupBy(F.col("feature").alias("__f"), F.col("load_week").alias("__w")).agg(
+        F.sum("n").alias("__total"))
+    shares = (counts.join(totals, (F.col("feature") == F.col("__f"))
+                          & (F.col("load_week") == F.col("__w")))
+                    .select("feature", "load_week", "category",
+                            F.greatest(F.col("n") / F.col("__total"), F.lit(floor)).alias("p"),
+                            F.col("__total").alias("applications")))
+    first_week = long.agg(F.min("load_week")).first()[0]
+    base = (shares.where(F.col("load_week") == F.lit(first_week))
+                  .select(F.col("feature").alias("__bf"), F.col("category").alias("__bc"),
+                          F.col("p").alias("q")))
+
+    def term(p: Column, q: Column) -> Column:
+        return (p - q) * F.log(p / q)
+
+    absent_all = base.groupBy(F.col("__bf").alias("__af")).agg(
+        F.sum(term(F.lit(floor), F.col("q"))).alias("__absent"))
+    matched = shares.join(base, (F.col("feature") == F.col("__bf"))
+                          & F.col("category").eqNullSafe(F.col("__bc")), "left")
+    per_week = matched.groupBy("feature", "load_week").agg(
+        F.first("applications").alias("applications"),
+        F.sum(F.when(F.col("q").isNull(), term(F.col("p"), F.lit(floor)))
+               .otherwise(term(F.col("p"), F.col("q")) - term(F.lit(floor), F.col("q")))).alias("__s"))
+    return (per_week.join(absent_all, F.col("feature") == F.col("__af"))
+                    .select("feature", F.date_format("load_week", "yyyy-MM-dd").alias("load_week"),
+                            "applications", (F.col("__s") + F.col("__absent")).alias("psi")))
+
+
 def recommendation_counts(assessed: DataFrame) -> DataFrame:
     return assessed.groupBy("primary_recommendation", "secondary_recommendation").agg(
         _count_rows().alias("applications"))
