@@ -23,7 +23,8 @@ PLANNED_JOBS = (
     "card_dpd_transitions", "latest_card_month", "bureau_exposure_rollup",
     "column_null_profile", "label_spelling_variants", "applicant_history_coverage",
     "risk_score_auc", "risk_level_cutoff_sweep", "risk_flag_prevalence",
-    "approx_feature_quantiles", "approx_heavy_card_applicants",
+    "approx_feature_quantiles", "approx_heavy_card_applicants", "feature_drift_by_load_week",
+    "card_utilization_trend", "risk_assessment_by_segment", "risk_mix_by_load_day",
 )
 
 
