@@ -1,0 +1 @@
+"""Declared landing schemas, landing-table scans and the ingest job."""
