@@ -127,7 +127,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         marker = {"table": table, "build_id": build_id, "attempt": attempt, "path": path,
-                  "committed_at": int(time.time() * 1000)}
+                  "committed_at": time.time_ns() // 1000}
         name = f"{self._marker_folder(table)}/{build_id}-{attempt}.json"
         if self._files is not None:
             self._files.write_text(name, json.dumps(marker))
