@@ -5,7 +5,8 @@ every copy of an application falls on one side. Features are the mart's
 numeric and boolean columns, with missing values set to 0 next to a
 missing-value indicator, and amounts put on a signed log scale so extreme
 incomes do not dominate. The model is a logistic regression, fitted with
-MLlib's distributed optimizer.
+MLlib's distributed optimizer, with the thirteen rule flags and the rule
+score among its inputs.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.features import HISTORY_FEATURES
+from loanlens.operators.risk import RISK_FLAGS, with_risk
 
 NUMERIC_FEATURES = (
     "age_years", "num_children", "num_family_members", "annual_income", "credit_amount",
@@ -42,8 +44,16 @@ def _signed_log(x: Column) -> Column:
 
 
 def model_inputs(features: DataFrame) -> DataFrame:
-    """Feature rows with a clean numeric input column per feature and the split flag."""
+    """Feature rows with a clean numeric input column per feature and the split flag.
+
+    The thirteen rule flags and the rule score, all derived from feature
+    columns, are inputs too, so the model starts from the lending rules and
+    learns how much each one, and every raw feature, is worth.
+    """
+    features = with_risk(features)
     cols = {}
+    for name in (*RISK_FLAGS, "total_risk_score"):
+        cols[f"f_{name}"] = F.col(name).cast("double")
     for name in NUMERIC_FEATURES:
         x = F.col(name).cast("double")
         bad = x.isNull() | F.isnan(x)
@@ -60,8 +70,15 @@ def input_columns(inputs: DataFrame) -> list[str]:
     return [c for c in inputs.columns if c.startswith(("f_", "m_"))]
 
 
-def fit_default_model(features: DataFrame, reg_param: float = 0.01,
+def fit_default_model(features: DataFrame, reg_param: float = 1.0,
                       max_iter: int = 100) -> PipelineModel:
+    """Fit the model on training-split rows with a known outcome.
+
+    The default-risk signal in these features is weak and the ~140 inputs
+    (rule flags, raw features, missing-value indicators) are strongly
+    collinear, so a strong ridge penalty (``reg_param`` 1.0 on standardized
+    inputs) keeps the fit from chasing noise in the training rows.
+    """
     inputs = model_inputs(features)
     train = inputs.where(F.col("in_training") & F.col("target").isin(0, 1))
     pipeline = Pipeline(stages=[

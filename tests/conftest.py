@@ -40,6 +40,11 @@ def sf001() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return data_dir("sf0.001")

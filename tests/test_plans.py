@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.compute as pc
+import pytest
 import pyarrow.csv as pcsv
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -136,9 +137,11 @@ def test_quality_failure_rows_add_up_to_report(spark, odd):
     assert {k: v for k, v in report.items() if v} == per_check
 
 
-def test_default_model_beats_rule_score_on_held_out_rows(spark, sf001):
-    scores = jobs.default_probability_model(spark, sf001)
-    features = jobs.application_features(spark, sf001)
+@pytest.mark.parametrize("tables", ["sf001", "sf01"])
+def test_default_model_beats_rule_score_on_held_out_rows(spark, request, tables):
+    location = request.getfixturevalue(tables)
+    scores = jobs.default_probability_model(spark, location)
+    features = jobs.application_features(spark, location)
     assert scores.count() == features.where("user_id IS NOT NULL").count()
     assert scores.where("default_probability IS NULL OR default_probability < 0 "
                         "OR default_probability > 1").count() == 0
