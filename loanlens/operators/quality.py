@@ -229,10 +229,10 @@ def quality_report(landing: dict[str, DataFrame], stg_apps: DataFrame, stg_burea
         rows = stg_apps.sparkSession.read.parquet(store_at)
     counts = rows.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
     spark = stg_apps.sparkSession
-    # The check list is fixed (at most fourteen names), so broadcasting it is safe.
+    # The fixed list of check names keeps checks without failing rows in the report.
     order = spark.createDataFrame([(n,) for n in names], "check_name string")
     failures = F.coalesce("failures", F.lit(0)).cast("bigint")
-    return (F.broadcast(order).join(counts, "check_name", "left")
+    return (order.join(counts, "check_name", "left")
                  .select("check_name", failures.alias("failures"))
                  .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))
 

@@ -268,8 +268,8 @@ def quality_report_from_state(state: DataFrame) -> DataFrame:
         stacked_parts.append(part.select(
             F.expr(f"stack({len(part.columns)}, {stacked}) as (check_name, failures)")))
     report = stacked_parts[0].unionByName(stacked_parts[1])
-    # The check list is fixed (fourteen names), so broadcasting it is safe.
+    # The fixed list of check names keeps checks without failing rows in the report.
     order = spark.createDataFrame([(c,) for c in CHECK_NAMES], "check_name string")
-    return (F.broadcast(order).join(report, "check_name", "left")
+    return (order.join(report, "check_name", "left")
                  .select("check_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
                  .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))
