@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.piece_encoding import decode_pieces, encode_pieces
 from loanlens.llm.quality_classifier import fit_quality_classifier, score_documents
 from loanlens.llm.quality_rules import fit_quality_rules, judge_documents
 
@@ -44,3 +45,14 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_documents(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= KEEP_ABOVE).cast("int").alias("predicted"))
+
+
+def piece_encoding(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = _read(spark, folder, "documents").select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", decode_pieces(F.col("ids"), model).alias("decoded"))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
