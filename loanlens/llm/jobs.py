@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.packing import cut, pack, token_ids
 from loanlens.llm.piece_encoding import decode_pieces, encode_pieces
 from loanlens.llm.quality_classifier import fit_quality_classifier, score_documents
 from loanlens.llm.quality_rules import fit_quality_rules, judge_documents
@@ -56,3 +57,13 @@ def piece_encoding(spark: SparkSession, folder: str, tokenizer_dir: str | None =
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into training sequences of 2,048 tokens: the place of every piece."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    documents = _read(spark, folder, "documents").select("doc_id", token_ids(F.col("text"), tokenizer).alias("ids"))
+    pieces = cut(documents, "ids").select(
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"))
+    return pack(pieces)
