@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.packing import cut, pack, token_ids
+from loanlens.llm.page_text import extract_pages
 from loanlens.llm.piece_encoding import decode_pieces, encode_pieces
 from loanlens.llm.quality_classifier import fit_quality_classifier, score_documents
 from loanlens.llm.quality_rules import fit_quality_rules, judge_documents
+from loanlens.llm.url_filter import UrlRule, judge_urls
+from loanlens.llm.urls import host, path
 
 KEEP_ABOVE = 0.3
 
+URL_RULES = [UrlRule("org/", "allow"), UrlRule("example.org/es/", "block"), UrlRule("example.org/en/1", "block"),
+             UrlRule("com/fr/", "allow"), UrlRule("com/de/", "block")]
+
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
@@ -67,3 +73,26 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None
         "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"))
     return pack(pieces)
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, by its host's consensus path."""
+    pages = _read(spark, folder, "pages").select("page_id", "url", "html")
+    extracted = extract_pages(pages, host(F.col("url")))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's url judged by listed rules and, where none fits, by its host's path templates.
+
+    A page shows the document whose number ends its path, so the document's
+    quality label is the page's too.
+    """
+    pages = _read(spark, folder, "pages").select(
+        "page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
+    labels = (_read(spark, folder, "labels").where("doc_id IS NOT NULL").groupBy("doc_id")
+              .agg(F.min("quality").alias("good")))
+    number = F.expr("try_cast(nullif(regexp_extract(path, '/([0-9]+)[^/]*/?$', 1), '') AS bigint)")
+    labelled = pages.withColumn("_number", number).join(labels, F.col("_number") == F.col("doc_id"), "left")
+    judged = judge_urls(labelled.drop("_number", "doc_id"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template")
