@@ -14,6 +14,8 @@ from loanlens.llm.quality_classifier import fit_quality_classifier, score_docume
 from loanlens.llm.quality_rules import fit_quality_rules, judge_documents
 from loanlens.llm.url_filter import UrlRule, judge_urls
 from loanlens.llm.urls import host, path
+from loanlens.llm.warc import REVISIT_PROFILE, mark_revisits, read_archives, write_archives
+from loanlens.session import run_dir
 
 KEEP_ABOVE = 0.3
 
@@ -96,3 +98,30 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     labelled = pages.withColumn("_number", number).join(labels, F.col("_number") == F.col("doc_id"), "left")
     judged = judge_urls(labelled.drop("_number", "doc_id"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to WARC archives, repeated payloads once, and read back from them."""
+    pages = _read(spark, folder, "pages").select("page_id", "url", F.encode("html", "UTF-8").alias("html"))
+    pages = mark_revisits(pages, "page_id", "html")
+    revisit = F.col("refers_to").isNotNull()
+    path = f"{run_dir(spark, 'archives')}/pages"
+    write_archives(pages.withColumn("html", F.when(~revisit, F.col("html"))), path, {
+        "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
+        "WARC-Record-ID": F.format_string("<urn:page:%s>", F.col("page_id").cast("string")),
+        "WARC-Target-URI": F.col("url"),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "payload_digest"),
+        "WARC-Profile": F.when(revisit, REVISIT_PROFILE),
+        "WARC-Refers-To": F.when(revisit, F.format_string("<urn:page:%s>", F.col("refers_to").cast("string"))),
+        "X-Payload-Length": F.col("payload_bytes").cast("string"),
+    }, "html")
+    records = read_archives(spark, path).where("problem IS NULL")
+    header = F.col("headers").getItem
+
+    def page(name: str) -> Column:
+        return F.expr(f"try_cast(regexp_extract(headers['{name}'], 'page:(-?[0-9]+)', 1) AS bigint)")
+
+    return records.select(
+        page("warc-record-id").alias("page_id"), header("x-payload-length").cast("long").alias("payload_bytes"),
+        F.replace(header("warc-payload-digest"), F.lit("sha1:"), F.lit("")).alias("payload_digest"),
+        header("warc-type").alias("record_type"), page("warc-refers-to").alias("refers_to"))
