@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.packing import cut, pack, token_ids
+from loanlens.llm.exact_topk import top_k, usable, whole_numbers
+from loanlens.llm.packing import cut, pack, tokenize
 from loanlens.llm.page_text import extract_pages
 from loanlens.llm.piece_encoding import decode_pieces, encode_pieces
 from loanlens.llm.quality_classifier import fit_quality_classifier, score_documents
@@ -70,7 +71,7 @@ def piece_encoding(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens: the place of every piece."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    documents = _read(spark, folder, "documents").select("doc_id", token_ids(F.col("text"), tokenizer).alias("ids"))
+    documents = tokenize(_read(spark, folder, "documents").select("doc_id", "text"), "text", tokenizer)
     pieces = cut(documents, "ids").select(
         "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"))
@@ -125,3 +126,10 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         page("warc-record-id").alias("page_id"), header("x-payload-length").cast("long").alias("payload_bytes"),
         F.replace(header("warc-payload-digest"), F.lit("sha1:"), F.lit("")).alias("payload_digest"),
         header("warc-type").alias("record_type"), page("warc-refers-to").alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = _read(spark, folder, "embeddings").where(usable(F.col("embedding"))).select(
+        "vec_id", whole_numbers(F.col("embedding")).alias("embedding"))
+    return top_k(vectors, "vec_id", "embedding", F.col("vec_id") % 50 == 0)

@@ -15,24 +15,32 @@ counts and ranks the pieces and puts each one in its place.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from loanlens.llm.storage import stored
 
 SEQUENCE_LENGTH = 2048
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+TEXTS_AT_ONCE = 200
 ID_BYTES = 4
+SPECIAL_TOKEN = b"<|"
+BEFORE_MARKS = re.compile(rb"[a-z](?=[!#$%&()*,./:;?|])")
 
 
 class WordTokenizer:
-    """Token ids of a text from a tokenizer whose tokens never cross white space."""
+    """Token ids from a lower-casing tokenizer that splits at white space and between letters and marks.
+
+    Texts are cut into such words, and the ids of frequent words are remembered.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
@@ -43,16 +51,34 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Little-endian 32-bit ids of every text, with ``end_id`` after each."""
-        split = [(text or "").encode().split() for text in texts]
+        split = [self.words(text or "") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list({word for words in split for word in words if word not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(
-                [word.decode() for word in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        self.learn(list({word for words in split for word in words if word not in self.known}))
         end = np.array([end_id], dtype="<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
+    @staticmethod
+    def words(text: str) -> list[bytes]:
+        data = text.encode()
+        if SPECIAL_TOKEN in data:  # special tokens hold marks and letters, and their case counts
+            return data.split()
+        return BEFORE_MARKS.sub(rb"\g<0> ", data.lower()).split()
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words: those of letters only as one text, as each is then one word of it."""
+        plain = [word for word in words if word.decode().isalpha()]
+        found = self.tokenizer.encode(b" ".join(plain).decode(), add_special_tokens=False)
+        numbers = np.array(found.word_ids, dtype=np.int64)
+        if len(plain) and numbers[-1] == len(plain) - 1:
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            ends = (np.searchsorted(numbers, np.arange(len(plain)), side="right") * ID_BYTES).tolist()
+            self.known.update(zip(plain, (ids[start:end] for start, end in zip([0, *ends], ends))))
+        rest = [word for word in words if word not in self.known]
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(
+                [word.decode() for word in rest], add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+
 
 @lru_cache(maxsize=1)
 def load_tokenizer(tokenizer_file: str) -> WordTokenizer:
@@ -60,16 +86,24 @@ def load_tokenizer(tokenizer_file: str) -> WordTokenizer:
     return WordTokenizer(tokenizer_file)
 
 
-def token_ids(text: Column, tokenizer_file: str, end_id: int = 0) -> Column:
-    """Each text's ids as little-endian 32-bit integers; only ``end_id`` for a NULL or empty text."""
-    @F.arrow_udf(BinaryType())
-    def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, ids = load_tokenizer(tokenizer_file), []
-        for start in range(0, len(texts), 500):
-            ids += tokenizer.encode(texts[start:start + 500].to_pylist(), end_id)
-        return pa.array(ids, pa.binary())
+def tokenize(documents: DataFrame, text: str, tokenizer_file: str, ids: str = "ids", end_id: int = 0) -> DataFrame:
+    """Replace the texts by their ids, as little-endian 32-bit integers in the binary column ``ids``.
 
-    return encode(text)
+    ``end_id`` follows each text; a NULL or empty text has only that. All
+    other columns are kept.
+    """
+    others = documents.drop(text, ids)
+    fields = [*others.schema.fields, StructField(ids, BinaryType())]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load_tokenizer(tokenizer_file)
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                found = pa.array(tokenizer.encode(part["_text"].to_pylist(), end_id), pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], found], [field.name for field in fields])
+
+    return documents.select(F.col(text).alias("_text"), *others.columns).mapInArrow(encode, StructType(fields))
 
 
 def cut(documents: DataFrame, ids: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
