@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.exact_topk import top_k, usable, whole_numbers
+from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.packing import cut, pack, tokenize
 from loanlens.llm.page_text import extract_pages
 from loanlens.llm.piece_encoding import decode_pieces, encode_pieces
@@ -24,7 +25,7 @@ URL_RULES = [UrlRule("org/", "allow"), UrlRule("example.org/es/", "block"), UrlR
              UrlRule("com/fr/", "allow"), UrlRule("com/de/", "block")]
 
 
-def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
@@ -35,8 +36,8 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document judged by fixed base rules, then by the learned decision list."""
-    documents = _read(spark, folder, "documents")
-    rules = fit_quality_rules(documents, _read(spark, folder, "labels"))
+    documents = read(spark, folder, "documents")
+    rules = fit_quality_rules(documents, read(spark, folder, "labels"))
     judged = judge_documents(documents, rules)
     counts = F.col("_statistics")
     failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
@@ -49,8 +50,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The quality probability of every document, learned without the held-out fifth."""
-    documents = _read(spark, folder, "documents")
-    model = fit_quality_classifier(documents, _read(spark, folder, "labels"),
+    documents = read(spark, folder, "documents")
+    model = fit_quality_classifier(documents, read(spark, folder, "labels"),
                                    eligible=fold(F.col("doc_id"), 5) != 0)
     scored = score_documents(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
@@ -60,7 +61,7 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = _read(spark, folder, "documents").select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
+    encoded = read(spark, folder, "documents").select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
     decoded = encoded.select("doc_id", "ids", decode_pieces(F.col("ids"), model).alias("decoded"))
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -68,19 +69,23 @@ def piece_encoding(spark: SparkSession, folder: str, tokenizer_dir: str | None =
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
-def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into training sequences of 2,048 tokens: the place of every piece."""
+def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenise documents and pack them into sequences: the place of every piece, with a checksum of its ids."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    documents = tokenize(_read(spark, folder, "documents").select("doc_id", "text"), "text", tokenizer)
-    pieces = cut(documents, "ids").select(
+    pieces = cut(tokenize(documents.select("doc_id", "text"), "text", tokenizer), "ids").select(
         "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"))
     return pack(pieces)
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 2,048 tokens."""
+    return pack_documents(read(spark, folder, "documents"))
+
+
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, by its host's consensus path."""
-    pages = _read(spark, folder, "pages").select("page_id", "url", "html")
+    pages = read(spark, folder, "pages").select("page_id", "url", "html")
     extracted = extract_pages(pages, host(F.col("url")))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
@@ -91,9 +96,9 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     A page shows the document whose number ends its path, so the document's
     quality label is the page's too.
     """
-    pages = _read(spark, folder, "pages").select(
+    pages = read(spark, folder, "pages").select(
         "page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
-    labels = (_read(spark, folder, "labels").where("doc_id IS NOT NULL").groupBy("doc_id")
+    labels = (read(spark, folder, "labels").where("doc_id IS NOT NULL").groupBy("doc_id")
               .agg(F.min("quality").alias("good")))
     number = F.expr("try_cast(nullif(regexp_extract(path, '/([0-9]+)[^/]*/?$', 1), '') AS bigint)")
     labelled = pages.withColumn("_number", number).join(labels, F.col("_number") == F.col("doc_id"), "left")
@@ -103,7 +108,7 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page written to WARC archives, repeated payloads once, and read back from them."""
-    pages = _read(spark, folder, "pages").select("page_id", "url", F.encode("html", "UTF-8").alias("html"))
+    pages = read(spark, folder, "pages").select("page_id", "url", F.encode("html", "UTF-8").alias("html"))
     pages = mark_revisits(pages, "page_id", "html")
     revisit = F.col("refers_to").isNotNull()
     path = f"{run_dir(spark, 'archives')}/pages"
@@ -130,6 +135,12 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
-    vectors = _read(spark, folder, "embeddings").where(usable(F.col("embedding"))).select(
+    vectors = read(spark, folder, "embeddings").where(usable(F.col("embedding"))).select(
         "vec_id", whole_numbers(F.col("embedding")).alias("embedding"))
     return top_k(vectors, "vec_id", "embedding", F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates, of which the smallest id is kept."""
+    found = near_duplicates(read(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
