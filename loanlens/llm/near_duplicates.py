@@ -148,9 +148,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     ``documents`` needs ``doc_id`` and ``text``. Documents are linked if their
     sets of five-word shingles have a Jaccard similarity of 0.85 or more, and
     ``component_id`` is the smallest id that a chain of links reaches.
-    Documents without words are linked with nothing. Repeated rows are
-    returned as often as they come; documents without an id keep a NULL id
-    and take part in links.
+    ``copy`` is the MD5 of the text, NULL without one, and ``component_copy``
+    that of the document to keep, as ids may repeat. Documents without words
+    are linked with nothing. Repeated rows are returned as often as they come;
+    documents without an id keep a NULL id and take part in links.
     """
     documents = documents.select("doc_id", "text")
     copies = documents.withColumn("copy", F.md5(F.col("text").cast("binary")))
@@ -163,8 +164,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = stored(texts, "texts")
     components = connected_components(group_links(texts, documents))
     named = texts.join(components, "node", "left").select(
-        "digest", "first_id", F.coalesce("component", "node").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(smallest, "component").select("digest", "component_id")
+        "digest", "first_id", "first_copy", F.coalesce("component", "node").alias("component"))
+    order = F.struct(F.col("first_id").isNull(), "first_id", "first_copy")
+    smallest = named.groupBy("component").agg(F.min(order).alias("kept"))
+    named = named.join(smallest, "component").select("digest", "kept")
+    alone = F.col("kept").isNull()
     return described.join(named, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "copy", "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("kept.first_id")).alias("component_id"),
+        F.when(alone, F.col("copy")).otherwise(F.col("kept.first_copy")).alias("component_copy"))
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each group, the one with the smallest id, with all its columns.
+
+    Of rows that repeat both id and text one stays; documents without words stay.
+    """
+    no_id = F.lit(-2 ** 63)  # equal keys need a value
+    keys = [F.coalesce("doc_id", no_id).alias("_id"), F.coalesce("copy", F.lit("")).alias("_copy")]
+    kept = near_duplicates(documents).where(
+        F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("copy").eqNullSafe(F.col("component_copy")))
+    keyed = documents.withColumns({"_id": F.coalesce("doc_id", no_id),
+                                   "_copy": F.coalesce(F.md5(F.col("text").cast("binary")), F.lit(""))})
+    return (keyed.join(kept.select(*keys), ["_id", "_copy"], "left_semi")
+            .dropDuplicates(["_id", "_copy"]).select(*documents.columns))
