@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import jobs
-from loanlens.llm.near_duplicates import near_duplicates
+from loanlens.llm.near_duplicates import drop_near_duplicates
 from loanlens.llm.quality_classifier import fit_quality_classifier, score_documents
 from loanlens.llm.quality_rules import fit_quality_rules, judge_documents
 from loanlens.llm.storage import stored
@@ -34,10 +34,9 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return score_documents(docs, model, "_score").where(F.col("_score") >= jobs.KEEP_ABOVE).select(docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 STAGES = [
     ("quality rules", apply_quality_rules),
     ("quality classifier", apply_quality_classifier),
-    ("near duplicates", drop_near_duplicates),
+    ("near duplicates", keep_one_of_near_duplicates),
     ("packing", pack_sequences),
 ]
 
