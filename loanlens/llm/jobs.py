@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.exact_topk import top_k, usable, whole_numbers
+from loanlens.llm.language_scores import score_texts
 from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.packing import cut, pack, tokenize
 from loanlens.llm.page_text import extract_pages
@@ -145,3 +146,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = near_duplicates(read(spark, folder, "documents"))
     return found.select("doc_id", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document, learned without the held-out seventh."""
+    held_out = fold(F.col("doc_id"), 7) == 2
+    scored = score_texts(read(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
