@@ -20,7 +20,8 @@ from loanlens.llm.storage import stored
 
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
-FIRST_STRETCH = 1 / 64
+FIRST_STRETCH = 1 / 8
+ROUNDING = 0.5  # scores are whole numbers
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -29,36 +30,36 @@ class SortedLists:
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray):
         self.vectors, self.ids = vectors.astype(np.float64), ids
-        self.order = np.argsort(vectors, axis=0, kind="stable")
+        rising = np.argsort(vectors.T, axis=1, kind="stable")
+        # Every dimension from its highest value down, then every dimension from its lowest up.
+        self.lists = np.concatenate([rising[:, ::-1], rising])
+        self.values = np.take_along_axis(np.tile(self.vectors.T, (2, 1)), self.lists, axis=1)
 
     def best(self, query: np.ndarray, k: int, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of the k best vectors, ties to the smaller id; ``own`` is left out."""
-        many = len(self.ids)
-        used = np.flatnonzero(query)  # a list without weight adds nothing
+        many, used = len(self.ids), np.flatnonzero(query)  # a list without weight adds nothing
         weights = query[used].astype(np.float64)
-        lists = np.where(weights > 0, self.order[::-1, used], self.order[:, used])
-        worst = weights * self.vectors[lists[-1], used] if many else weights
-        known, seen = np.zeros(many), np.zeros((many, len(used)), dtype=np.float32)
+        pick = np.where(weights > 0, used, used + len(query))
+        worst = weights * self.values[pick, -1]
+        lower = np.full(many, worst.sum())  # as if each unread value were its list's last
+        unseen = np.ones(many, bool)
         done, depth = 0, max(int(many * FIRST_STRETCH), k + 1)
         while True:
             depth = min(depth, many)
-            rows = lists[done:depth]
-            read = self.vectors[rows, used] * weights
-            known += np.bincount(rows.ravel(), read.ravel(), many)
-            seen[rows, np.arange(len(used))] = 1
-            ceiling = read[-1] if len(read) else worst
-            lower = known + worst.sum() - seen @ worst
-            upper = known + ceiling.sum() - seen @ ceiling
-            if own >= 0:
-                lower[own] = upper[own] = -np.inf
-            enough = np.partition(lower, -k)[-k] if many > k else -np.inf
-            # The sums are whole numbers, but for rounding in very large ones.
-            slack = 1e-6 * (1 + abs(enough)) if np.isfinite(enough) else 0
-            outsiders = (~seen.any(axis=1)).any() if len(used) else False
-            if depth == many or not outsiders or ceiling.sum() < enough - slack:
+            rows = self.lists[pick, done:depth]
+            gains = self.values[pick, done:depth] * weights[:, None] - worst[:, None]
+            lower += np.bincount(rows.ravel(), gains.ravel(), many)
+            unseen[rows.ravel()] = False
+            enough = self.kth(lower, k, own)
+            ceiling = weights * self.values[pick, depth - 1]
+            if depth == many or not unseen.any() or ceiling.sum() < enough - ROUNDING:
                 break
             done, depth = depth, depth * 2
-        left = np.flatnonzero(upper >= enough - slack)
+        # As if each unread value were the last one read; what was read counts as it is.
+        more = np.broadcast_to((ceiling - worst)[:, None], (len(used), depth))
+        read = np.bincount(self.lists[pick, :depth].ravel(), more.ravel(), many)
+        upper = lower + (ceiling - worst).sum() - read
+        left = np.flatnonzero(upper >= enough - ROUNDING)
         left = left[left != own]
         scores = self.vectors[left] @ query.astype(np.float64)
         if len(scores) and np.abs(scores).max() >= 2 ** 52:
@@ -66,6 +67,15 @@ class SortedLists:
         chosen = np.lexsort((self.ids[left], -scores))[:k]
         return left[chosen], scores[chosen].astype(np.int64)
 
+    @staticmethod
+    def kth(lower: np.ndarray, k: int, own: int) -> float:
+        """The k-th best lower bound of the other vectors."""
+        if len(lower) <= k + 1:
+            return -np.inf
+        own_bound = lower[own] if own >= 0 else -np.inf
+        best = np.partition(lower, -k - 1)[-k - 1:]
+        return float(best[0] if own_bound >= best[0] else best[1:].min())
+
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
