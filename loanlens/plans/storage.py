@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,15 +55,15 @@ class _HadoopFiles:
         if not fs.rename(tmp, final):
             raise OSError(f"could not publish {path}")
 
-    def read_texts(self, folder: str) -> list[str]:
+    def read_texts(self, folder: str, wanted: Callable[[set[str]], set[str]]) -> list[str]:
+        """The texts of those files of a folder that ``wanted`` picks from the names (without ``.json``)."""
         root, fs = self._fs(folder)
         if not fs.exists(root):
             return []
+        found = {status.getPath().getName(): status for status in fs.listStatus(root)}
         texts = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not name.endswith(".json"):
-                continue
+        for name in wanted({name.removesuffix(".json") for name in found if name.endswith(".json")}):
+            status = found[f"{name}.json"]
             stream = fs.open(status.getPath())
             try:
                 reader = self._jvm.java.io.BufferedReader(
@@ -87,34 +88,60 @@ class TableStore:
     def _marker_folder(self, table: str) -> str:
         return f"{self.root}/_published/{table}"
 
-    def _markers(self, table: str) -> list[dict]:
+    def _markers(self, table: str, wanted: Callable[[str], bool] | None = None,
+                 newest: bool = False) -> list[dict]:
+        """Markers of the builds that ``wanted`` accepts, or of the newest of these only.
+
+        Marker files are named by build and attempt, so only those asked for
+        are opened, however many there are.
+        """
+        def build(name: str) -> str:
+            return name.rsplit("-", 1)[0]
+
+        def pick(names: set[str]) -> set[str]:
+            names = {name for name in names if wanted is None or wanted(build(name))}
+            last = max(map(build, names), default=None)
+            return {name for name in names if not newest or build(name) == last}
+
         folder = self._marker_folder(table)
         if self._files is not None:
-            return [json.loads(t) for t in self._files.read_texts(folder) if t]
+            return [json.loads(text) for text in self._files.read_texts(folder, pick) if text]
         try:
             markers = (self.spark.read.schema(MARKER_SCHEMA)
                        .option("recursiveFileLookup", "true").json(folder))
-            return [r.asDict() for r in markers.collect()]
+            rows = {f"{row['build_id']}-{row['attempt']}": row.asDict() for row in markers.collect()}
+            return [rows[name] for name in pick(set(rows))]
         except AnalysisException:
             return []
 
     def published_path(self, table: str, build_id: str | None = None) -> str | None:
         """Path of the newest complete copy of ``table`` (of one build, if given)."""
-        markers = [m for m in self._markers(table) if build_id is None or m["build_id"] == build_id]
-        if not markers:
-            return None
-        newest = max(markers, key=lambda m: (m["build_id"], m["committed_at"]))
-        return newest["path"]
-
-    def published_versions(self, table: str) -> dict[str, str]:
-        """Every published build of ``table`` with the path of its newest attempt."""
+        markers = self._markers(table, None if build_id is None else build_id.__eq__, newest=True)
+        return max(markers, key=lambda m: m["committed_at"])["path"] if markers else None
+
+    def newest_build(self, table: str) -> str | None:
+        """Id of the newest published build of ``table``."""
+        markers = self._markers(table, newest=True)
+        return markers[0]["build_id"] if markers else None
+
+    def published_versions(self, table: str, after: str | None = None) -> dict[str, str]:
+        """Every published build of ``table`` after the given one, with the path of its newest attempt."""
         newest: dict[str, dict] = {}
-        for m in self._markers(table):
+        for m in self._markers(table, None if after is None else after.__lt__):
             best = newest.get(m["build_id"])
             if best is None or m["committed_at"] > best["committed_at"]:
                 newest[m["build_id"]] = m
         return {build: m["path"] for build, m in sorted(newest.items())}
 
+    def superseded(self, table: str, keep: int = 1) -> list[str]:
+        """Paths of published copies of ``table`` older than the ``keep`` newest builds.
+
+        Readers no longer follow them. The store deletes nothing itself: pass
+        the paths to the file system's own tool once no running job reads them.
+        """
+        paths = list(self.published_versions(table).values())
+        return paths[:max(len(paths) - keep, 0)]
+
     def is_published(self, table: str, build_id: str) -> bool:
         return self.published_path(table, build_id) is not None
 

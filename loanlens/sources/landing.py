@@ -35,23 +35,15 @@ def landing_path(spark: SparkSession, location: str, table: str) -> str:
 def scan_source(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Full scan of one landing table, with its declared columns and types.
 
-    Landing tables are written by :func:`ingest`, which checks the declared
-    columns, so a scan reads with the declared schema instead of opening file
-    footers to infer one (columns are matched by name). Nothing is filtered
-    or cast here; Catalyst prunes unused columns and pushes later filters
-    into the Parquet reader.
+    A table that lacks a declared column fails here, before any row is read.
+    Nothing is filtered or cast; Catalyst prunes unused columns and pushes
+    later filters into the Parquet reader.
     """
     if table not in LANDING_TABLES:
         raise ValueError(f"unknown landing table {table!r}")
-    return spark.read.schema(landing_schema(table)).parquet(landing_path(spark, location, table))
-
-
-def scan_raw(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Scan a landing table by inferring its schema, failing on a missing declared column."""
-    if table not in LANDING_TABLES:
-        raise ValueError(f"unknown landing table {table!r}")
-    raw = spark.read.parquet(landing_path(spark, location, table))
-    return raw.select(*_resolve(raw, landing_columns(table), table))
+    path = landing_path(spark, location, table)
+    _resolve(spark.read.parquet(path), landing_columns(table), table)
+    return spark.read.schema(landing_schema(table)).parquet(path)
 
 
 def scan_all(spark: SparkSession, location: str) -> dict[str, DataFrame]:

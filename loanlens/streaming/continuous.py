@@ -17,6 +17,8 @@ counted when the result is read.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from loanlens.operators.decisions import assess
 from loanlens.operators.features import application_features
 from loanlens.operators.metrics import application_metrics, bureau_metrics, card_metrics
-from loanlens.operators.quality import CHECK_NAMES, freshness_status
+from loanlens.operators.quality import count_keys, freshness_status, key_rows, report_from_keys
 from loanlens.operators.rollups import (
     BUREAU_DISTINCT_MEASURES,
     PREVIOUS_DISTINCT_MEASURES,
@@ -42,7 +44,7 @@ from loanlens.operators.staging import (
     stage_previous_applications,
 )
 from loanlens.plans.layers import load_relations
-from loanlens.plans.storage import TableStore, new_build_id
+from loanlens.plans.storage import TableStore
 from loanlens.sources.schemas import LANDING_TABLES, LOADED_AT
 from loanlens.streaming.runner import append_to_files, read_current, run_to_store, stream_landing
 
@@ -155,15 +157,17 @@ def stream_freshness_monitor(spark: SparkSession, location: str, root: str,
 def stream_new_application_risk(spark: SparkSession, location: str, root: str) -> DataFrame:
     """Score arriving applications against the stored history, each row once.
 
-    The history rollups are computed in batch from the history at hand when
-    the job starts and stored, so every micro-batch joins the arriving rows
-    to a stored table instead of recomputing the history; scored rows go to
-    Spark's exactly-once file sink.
+    The history rollups are computed in batch and stored, so every micro-batch
+    joins the arriving rows to a stored table; later runs use them again until
+    history files are added. Scored rows go to Spark's exactly-once file sink.
     """
     history = load_relations(spark, location)
     store = TableStore(spark, root)
-    version = new_build_id()
-    stored = {name: spark.read.parquet(store.write(history[name], name, version))
+    # History files are written once, so their names tell whether the history has changed.
+    files = sorted(file for table in ("bureau", "previous_application", "credit_card_balance")
+                   for file in history.table(table).inputFiles())
+    version = hashlib.sha256("\n".join(files).encode()).hexdigest()
+    stored = {name: spark.read.parquet(store.published_path(name, version) or store.write(history[name], name, version))
               for name in ("int_bureau_aggregated", "int_previous_applications_aggregated",
                            "int_credit_card_aggregated")}
     apps = application_metrics(stage_applications(stream_landing(spark, location, "application_train")))
@@ -178,98 +182,18 @@ def stream_new_application_risk(spark: SparkSession, location: str, root: str) -
     return spark.read.parquet(out)
 
 
-# Keyed counters of the quality stream: source of the key and what is counted.
-APPLICATION, TARGET, BUREAU_APPLICANT, BUREAU_ID, PREVIOUS_ID = (
-    "application", "target", "bureau_applicant", "bureau_id", "previous_id")
 QUALITY_KEYS = ["source", "key"]
 
 
-def _counters(df: DataFrame, source: str, key: Column, **flags: Column) -> DataFrame:
-    """One row per landing row: (source, key) and 0/1 counters of what the checks need."""
-    counters = {name: F.lit(0) for name in ("null_target", "not_positive", "bad_age",
-                                             "null_applicant")}
-    counters.update({name: F.when(cond, 1).otherwise(0) for name, cond in flags.items()})
-    return df.select(F.lit(source).alias("source"), key.cast("bigint").alias("key"),
-                     *[c.alias(name) for name, c in counters.items()])
-
-
 def stream_quality_alerts(spark: SparkSession, location: str, root: str) -> DataFrame:
     """The fourteen quality checks kept current over arriving landing rows.
 
-    Every arriving row becomes (source, key) with a few 0/1 counters: each
-    application by its id (with its NULL-target, non-positive-amount and
-    age violations) and by its TARGET value, each bureau row by its
-    applicant and by its credit id, each earlier application by its id
-    (with a NULL-applicant counter). One keyed streaming aggregate over the
-    union holds the row counts and counter sums per key, and the report is
-    derived from it, so orphan bureau rows are judged against every
-    application read so far.
+    One keyed streaming aggregate holds the row counts and counter sums per
+    key, as for the batch report, which is derived from them. Orphan bureau
+    rows are so judged against every application read so far.
     """
     store = TableStore(spark, root)
-    apps = stage_applications(stream_landing(spark, location, "application_train"))
-    bureau = stream_landing(spark, location, "bureau")
-    prev = stream_landing(spark, location, "previous_application")
-    amounts_bad = ((F.col("annual_income") <= 0) | (F.col("credit_amount") <= 0)
-                   | (F.col("loan_annuity") <= 0))
-    age_bad = (F.col("age_years") < 18) | (F.col("age_years") > 100)
-    rows = (_counters(apps, APPLICATION, F.col("user_id"), null_target=F.col("target").isNull(),
-                      not_positive=amounts_bad, bad_age=age_bad)
-            .unionByName(_counters(apps, TARGET, F.col("target")))
-            .unionByName(_counters(bureau, BUREAU_APPLICANT, F.col("SK_ID_CURR")))
-            .unionByName(_counters(bureau, BUREAU_ID, F.col("SK_ID_BUREAU")))
-            .unionByName(_counters(prev, PREVIOUS_ID, F.col("SK_ID_PREV"),
-                                   null_applicant=F.col("SK_ID_CURR").isNull())))
-    state = rows.groupBy(*QUALITY_KEYS).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(c).alias(c) for c in ("null_target", "not_positive", "bad_age", "null_applicant")])
-    run_to_store(state, store, "quality_state", _checkpoints(root), QUALITY_KEYS)
-    return quality_report_from_state(read_current(store, "quality_state", QUALITY_KEYS))
-
-
-def quality_report_from_state(state: DataFrame) -> DataFrame:
-    """Failure counts of the fourteen checks from the keyed quality state."""
-    spark = state.sparkSession
-    key, n, source = F.col("key"), F.col("n"), F.col("source")
-
-    def of(src: str, cond: Column) -> Column:
-        return (source == src) & cond
-
-    def rows_where(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
-
-    def keys_where(cond: Column) -> Column:
-        return F.count_if(cond)
-
-    def summed(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
-
-    app_ids = state.where(source == APPLICATION).select(F.col("key").alias("__app"))
-    orphan_rows = (state.where(source == BUREAU_APPLICANT)
-                        .join(app_ids, F.col("key") == F.col("__app"), "left_anti")
-                        .agg(rows_where(F.lit(True)).alias("bureau_user_exists")))
-    counts = state.agg(
-        keys_where(of(APPLICATION, key.isNotNull() & (n > 1))).alias("unique_application_id"),
-        rows_where(of(APPLICATION, key.isNull())).alias("not_null_application_id"),
-        summed("null_target").alias("not_null_target"),
-        keys_where(of(TARGET, key.isNotNull() & ~key.isin(0, 1))).alias("accepted_values_target"),
-        rows_where(of(BUREAU_APPLICANT, key.isNull())).alias("not_null_bureau_applicant"),
-        keys_where(of(BUREAU_ID, key.isNotNull() & (n > 1))).alias("unique_bureau_id"),
-        rows_where(of(BUREAU_ID, key.isNull())).alias("not_null_bureau_id"),
-        keys_where(of(PREVIOUS_ID, key.isNotNull() & (n > 1))).alias("unique_previous_id"),
-        rows_where(of(PREVIOUS_ID, key.isNull())).alias("not_null_previous_id"),
-        summed("null_applicant").alias("not_null_previous_applicant"),
-        summed("not_positive").alias("positive_amounts"),
-        keys_where(of(APPLICATION, n > 1)).alias("unique_applications"),
-        summed("bad_age").alias("valid_age"),
-    )
-    stacked_parts = []
-    for part in (counts, orphan_rows):
-        stacked = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in part.columns)
-        stacked_parts.append(part.select(
-            F.expr(f"stack({len(part.columns)}, {stacked}) as (check_name, failures)")))
-    report = stacked_parts[0].unionByName(stacked_parts[1])
-    # The fixed list of check names keeps checks without failing rows in the report.
-    order = spark.createDataFrame([(c,) for c in CHECK_NAMES], "check_name string")
-    return (order.join(report, "check_name", "left")
-                 .select("check_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
-                 .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))
+    rows = key_rows(stage_applications(stream_landing(spark, location, "application_train")),
+                    stream_landing(spark, location, "bureau"), stream_landing(spark, location, "previous_application"))
+    run_to_store(count_keys(rows), store, "quality_state", _checkpoints(root), QUALITY_KEYS)
+    return report_from_keys(read_current(store, "quality_state", QUALITY_KEYS))

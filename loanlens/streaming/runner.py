@@ -11,15 +11,41 @@ own versioned output, so no row is counted twice or skipped.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.plans.storage import TableStore
-from loanlens.sources.landing import table_path
+from loanlens.sources.landing import landing_path
 from loanlens.sources.schemas import landing_schema
 
 
+# A file may land with any modification time; Spark would skip old ones after a week.
+ANY_AGE = "36500d"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on the executors' disks, not in their memory.
+
+    A provider that the session names itself is left as it is.
+    """
+    own = spark.conf.get(STATE_PROVIDER, None)
+    if own is None or "HDFSBackedStateStoreProvider" in own:
+        spark.conf.set(STATE_PROVIDER, DISK_STATE)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(STATE_PROVIDER)
+        else:
+            spark.conf.set(STATE_PROVIDER, own)
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the cluster's Hadoop file system."""
     try:
@@ -38,15 +64,16 @@ def stream_landing(spark: SparkSession, location: str, table: str,
     """A landing table as a stream of arriving Parquet files, with its declared schema.
 
     The table may be a folder of part files (new files join the stream as
-    they land) or a single file.
+    they land), a single file, or the newest copy published by the ingest
+    job. Files count as new whatever their modification time.
     """
-    path = table_path(location, table)
-    reader = spark.readStream.schema(landing_schema(table))
+    path = landing_path(spark, location, table)
+    reader = spark.readStream.schema(landing_schema(table)).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(location)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
 
 
 def version_id(batch_id: int) -> str:
@@ -79,7 +106,8 @@ def run_to_store(stream: DataFrame, store: TableStore, name: str, checkpoint: st
     writer = (stream.writeStream.outputMode("update").foreachBatch(publish)
                     .option("checkpointLocation", f"{checkpoint}/{name}"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+    with state_on_disk(store.spark):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
 
@@ -104,11 +132,10 @@ def read_current(store: TableStore, name: str, keys: list[str],
     many micro-batches costs one partial row per task.
     """
     spark = store.spark
-    snapshots = store.published_versions(_snapshot_name(name))
-    since = max(snapshots) if snapshots else None
-    paths = [p for v, p in store.published_versions(name).items() if since is None or v > since]
+    since = store.newest_build(_snapshot_name(name))
+    paths = list(store.published_versions(name, after=since).values())
     if since is not None:
-        paths.append(snapshots[since])
+        paths.append(store.published_path(_snapshot_name(name), since))
     if not paths:
         raise FileNotFoundError(f"no published micro-batch of {name}")
     changes = spark.read.parquet(*paths)
@@ -125,6 +152,7 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str,
     writer = (stream.writeStream.format("parquet").outputMode("append")
                     .option("path", path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+    with state_on_disk(stream.sparkSession):
+        query = writer.start()
     if available_now:
         query.awaitTermination()

@@ -20,6 +20,7 @@ from loanlens.sources.schemas import LANDING_TABLES
 from loanlens.streaming import continuous as streams
 
 PIECES = 4
+AS_OF = "2027-01-08 00:00:00"
 
 
 def _split(src: str, dst: str, table: str, pieces: list[int]) -> None:
@@ -74,11 +75,12 @@ def test_stream_equals_batch_after_restart(spark, arriving, job, batch):
     full, dst = arriving
     root = tempfile.mkdtemp(prefix="stream-root-")
     run = getattr(streams, job)
-    args = (spark, dst, root) + ((jobs._as_of(None),) if job == "stream_freshness_monitor" else ())
+    timed = job == "stream_freshness_monitor"
+    args = (spark, dst, root) + ((F.lit(AS_OF).cast("timestamp"),) if timed else ())
     run(*args).collect()
     _arrive(full, dst, [3, 1])          # the rest, newest piece first
     result = run(*args)
-    names, rows = _rows(getattr(jobs, batch)(spark, full))
+    names, rows = _rows(getattr(jobs, batch)(spark, full, **({"as_of": AS_OF} if timed else {})))
     got_names, got = _rows(result)
     assert_rows_match(got_names, got, names, rows, ignore=AUDIT_COLUMNS, close=1e-9)
 
@@ -109,3 +111,40 @@ def test_stream_restart_without_new_files_changes_nothing(spark, arriving):
     first = _rows(streams.stream_card_rollup(spark, dst, root))
     again = _rows(streams.stream_card_rollup(spark, dst, root))
     assert_rows_match(*first, *again, ignore=AUDIT_COLUMNS, close=0)
+
+
+STREAMS = {
+    "stream_card_rollup": "card_rollup", "stream_bureau_rollup": "bureau_rollup",
+    "stream_previous_application_rollup": "previous_application_rollup",
+    "stream_quality_alerts": "run_quality_tests", "stream_freshness_monitor": "source_freshness",
+    "stream_new_application_risk": "assessed",
+}
+
+
+@pytest.mark.parametrize("job", sorted(STREAMS))
+def test_files_with_an_old_time_stamp_are_read(spark, odd, job):
+    """A file that arrives late with a month-old modification time counts like any other."""
+    dst, root = tempfile.mkdtemp(prefix="arriving-"), tempfile.mkdtemp(prefix="stream-root-")
+    late = ["application_train"] if job == "stream_new_application_risk" else list(LANDING_TABLES)
+    for table in LANDING_TABLES:
+        _split(odd, dst, table, [0, 2] if table in late else list(range(PIECES)))
+    options = {"as_of": AS_OF} if job == "stream_freshness_monitor" else {}
+    getattr(jobs, job)(spark, dst, root=root, **options).collect()
+    for table in late:
+        _split(odd, dst, table, [3, 1])
+        for piece in (1, 3):
+            file = os.path.join(dst, f"{table}.parquet", f"piece-{piece}.parquet")
+            month_ago = os.path.getmtime(file) - 30 * 86_400
+            os.utime(file, (month_ago, month_ago))
+    names, rows = _rows(getattr(jobs, job)(spark, dst, root=root, **options))
+    expected = getattr(jobs, STREAMS[job])(spark, odd, **options)
+    if job == "stream_new_application_risk":
+        expected = expected.withColumnRenamed("target", "loan_defaulted")
+    assert_rows_match(names, rows, *_rows(expected), ignore=AUDIT_COLUMNS, close=1e-9)
+
+
+def test_streams_read_tables_that_ingest_landed(spark, odd):
+    landed = tempfile.mkdtemp(prefix="landed-")
+    jobs.ingest_landing_tables(spark, odd, root=landed).collect()
+    got = jobs.stream_bureau_rollup(spark, landed)
+    assert_rows_match(*_rows(got), *_rows(jobs.bureau_rollup(spark, odd)), ignore=AUDIT_COLUMNS, close=1e-9)
