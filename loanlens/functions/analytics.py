@@ -7,7 +7,7 @@ Two forms are offered where the plain form has a scale trap:
 * DataFrame helpers (``with_share_of_group_total``, ``with_rank_within_group``)
   compute the same values without funnelling one huge group through one
   task: shares aggregate first and join the totals back, ranks count rows
-  per value and cut each group into value ranges ranked by separate tasks.
+  per value and spread the counts by range over separate tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.expressions import col
+from loanlens.session import run_dir
 
 DATE_PARTS = ("year", "quarter", "month", "week", "day", "hour", "minute", "second")
 
@@ -109,57 +110,41 @@ def with_share_of_group_total(df: DataFrame, value: str, group_by: str,
 
 
 def with_rank_within_group(df: DataFrame, value: str, group_by: str, out: str,
-                           order_by: str = "DESC", buckets: int = 64) -> DataFrame:
+                           order_by: str = "DESC") -> DataFrame:
     """Append ``out`` = rank of numeric ``value`` within ``group_by`` (ties share, gaps follow).
 
     NULL values count as the largest: first under DESC, last under ASC. A
-    window partitioned by the group would sort a hot group in one task, so
-    the rank is computed from per-value counts instead:
-
-    1. rows are counted per distinct (group, value) with a map-side combine;
-    2. each group's value range, on a signed log scale so heavy tails spread
-       out, is cut into ``buckets`` equal slices (min and max are partial
-       aggregates);
-    3. a row's rank is 1 + the rows of its group in earlier slices + the rows
-       of its own slice with an earlier value, so every window runs over one
-       slice of one group, never over a whole group;
+    window over the group would sort a hot group in one task, so the rank is
+    computed from the counts of distinct (group, value) pairs:
+
+    1. the counts are range-partitioned by group and value. The cuts follow
+       the data, so an outlier or a large group does not unbalance them;
+    2. they are stored once with their partition, so that a task that is run
+       again after a lost executor sees the same cuts;
+    3. a row's rank is 1 + the rows of its group in earlier partitions + the
+       rows in its own partition with an earlier value;
     4. the ranks are joined back on (group, value).
-
-    The cut points come from minimum and maximum only, which do not depend on
-    the order in which partial results are merged, so recomputing any part
-    of the plan (for example after a lost executor) yields the same ranks.
     """
     direction = order_by.upper()
     if direction not in ("ASC", "DESC"):
         raise ValueError("order_by must be 'ASC' or 'DESC'")
     v = F.col(value).cast("double")
     key = -v if direction == "DESC" else v
-    null_bucket = -1 if direction == "DESC" else buckets + 1
-    counts = (df.groupBy(F.col(group_by).alias("__g"), key.alias("__k"))
-                .agg(F.count(F.lit(1)).alias("__n")))
-    scaled = F.signum(F.col("__k")) * F.log1p(F.abs(F.col("__k")))
-    ranges = (counts.where(F.col("__k").isNotNull() & ~F.isnan("__k"))
-                    .groupBy(F.col("__g").alias("__sg"))
-                    .agg(F.min(scaled).alias("__lo"), F.max(scaled).alias("__hi")))
-    width = F.col("__hi") - F.col("__lo")
-    slice_of = F.least(F.lit(buckets - 1),
-                       F.floor((scaled - F.col("__lo")) / width * buckets).cast("int"))
-    bucketed = (counts.join(ranges, F.col("__g").eqNullSafe(F.col("__sg")), "left")
-                      .withColumn("__b", F.when(F.col("__k").isNull(), F.lit(null_bucket))
-                                  .when(F.isnan("__k"), F.lit(buckets if direction == "ASC" else -1))
-                                  .when(width > 0, slice_of)
-                                  .otherwise(F.lit(0)))
-                      .select("__g", "__k", "__n", "__b"))
-    earlier_buckets = (bucketed.groupBy("__g", "__b").agg(F.sum("__n").alias("__bn"))
-                       .withColumn("__off", F.coalesce(F.sum("__bn").over(
-                           Window.partitionBy("__g").orderBy("__b")
-                                 .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                       .select(F.col("__g").alias("__og"), F.col("__b").alias("__ob"), "__off"))
-    within = bucketed.withColumn("__before", F.coalesce(F.sum("__n").over(
-        Window.partitionBy("__g", "__b").orderBy("__k").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)))
-    ranks = (within.join(earlier_buckets, F.col("__g").eqNullSafe(F.col("__og"))
-                         & (F.col("__b") == F.col("__ob")), "left")
+    odd = F.when(v.isNull(), 2).when(F.isnan(v), 1).otherwise(0)
+    counts = (df.groupBy(F.col(group_by).alias("__g"), (-odd if direction == "DESC" else odd).alias("__o"),
+                         key.alias("__k")).agg(F.count(F.lit(1)).alias("__n")))
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'rank')}/counts"
+    (counts.repartitionByRange("__g", "__o", "__k").withColumn("__b", F.spark_partition_id())
+           .write.parquet(path))
+    counts = spark.read.parquet(path)
+    earlier = Window.partitionBy("__g").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.groupBy("__g", "__b").agg(F.sum("__n").alias("__bn"))
+                     .select(F.col("__g").alias("__og"), F.col("__b").alias("__ob"),
+                             F.coalesce(F.sum("__bn").over(earlier), F.lit(0)).alias("__off")))
+    before = Window.partitionBy("__g", "__b").orderBy("__o", "__k").rowsBetween(Window.unboundedPreceding, -1)
+    within = counts.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    ranks = (within.join(offsets, F.col("__g").eqNullSafe(F.col("__og")) & (F.col("__b") == F.col("__ob")))
                    .select(F.col("__g").alias("__rg"), F.col("__k").alias("__rk"),
                            (F.col("__off") + F.col("__before") + 1).cast("int").alias(out)))
     joined = df.join(ranks, F.col(group_by).eqNullSafe(F.col("__rg")) & key.eqNullSafe(F.col("__rk")),

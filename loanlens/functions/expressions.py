@@ -54,20 +54,6 @@ def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Col
     return expr.otherwise(default if isinstance(default, Column) else F.lit(default))
 
 
-def parse_number(c: str | Column) -> Column:
-    """Read text as a double, tolerating junk.
-
-    Surrounding spaces are trimmed; empty or unparseable text gives NULL and
-    ``NaN`` gives NaN. No range check is applied.
-    """
-    return F.trim(col(c)).try_cast("double")
-
-
-def to_flag_boolean(c: str | Column) -> Column:
-    """0/1 (or Y/N) source flag as a boolean; junk gives NULL instead of failing."""
-    return col(c).try_cast("boolean")
-
-
 def run_stamp(run_ts: Column | None = None) -> Column:
     """Audit time stamp of a run: the given value or the query's start time."""
     return run_ts if run_ts is not None else F.current_timestamp()

@@ -9,7 +9,7 @@ suite unions the per-check counts into one job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.policy import FRESHNESS_ERROR_DAYS, FRESHNESS_WARN_DAYS
@@ -213,28 +213,106 @@ def failing_rows(landing: dict[str, DataFrame], stg_apps: DataFrame,
     return _union(parts)
 
 
+# What a row of a landing table adds to the key it is counted under.
+APPLICATION, TARGET, BUREAU_APPLICANT, BUREAU_ID, PREVIOUS_ID = (
+    "application", "target", "bureau_applicant", "bureau_id", "previous_id")
+COUNTERS = ("null_target", "not_positive", "bad_age", "null_applicant")
+
+
+def key_rows(stg_apps: DataFrame, bureau_raw: DataFrame, prev_raw: DataFrame) -> DataFrame:
+    """Every landing row under each key that a check counts it by, with 0/1 counters.
+
+    Applications count by id and by target, external credits by applicant and
+    by credit id, earlier applications by id. Each table is read once. Works
+    on batches and streams alike.
+    """
+    def keyed(df: DataFrame, keys: dict[str, Column], **flags: Column) -> DataFrame:
+        first = next(iter(keys))  # counters belong to one of the keys, or they would add up twice
+        entries = [F.struct(F.lit(source).alias("source"), key.cast("bigint").alias("key"), *[
+                       (F.when(flags[name], 1).otherwise(0) if name in flags and source == first
+                        else F.lit(0)).alias(name) for name in COUNTERS])
+                   for source, key in keys.items()]
+        return df.select(F.explode(F.array(*entries)).alias("entry")).select("entry.*")
+
+    amounts = F.least("annual_income", "credit_amount", "loan_annuity")  # the smallest that is not NULL
+    apps = keyed(stg_apps, {APPLICATION: F.col("user_id"), TARGET: F.col("target")},
+                 null_target=F.col("target").isNull(), not_positive=amounts <= 0,
+                 bad_age=(F.col("age_years") < MIN_AGE) | (F.col("age_years") > MAX_AGE))
+    bureau = keyed(bureau_raw, {BUREAU_APPLICANT: F.col("SK_ID_CURR"), BUREAU_ID: F.col("SK_ID_BUREAU")})
+    prev = keyed(prev_raw, {PREVIOUS_ID: F.col("SK_ID_PREV")}, null_applicant=F.col("SK_ID_CURR").isNull())
+    return apps.unionByName(bureau).unionByName(prev)
+
+
+def count_keys(rows: DataFrame) -> DataFrame:
+    """Rows and counter sums of every (source, key)."""
+    return rows.groupBy("source", "key").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in COUNTERS])
+
+
+def report_from_keys(counted: DataFrame, names: tuple[str, ...] = CHECK_NAMES) -> DataFrame:
+    """Failures and status of the named checks from the counts per key."""
+    key, n, source = F.col("key"), F.col("n"), F.col("source")
+    # Applicants of external credits meet the applications with the same id.
+    applicant = source.isin(APPLICATION, BUREAU_APPLICANT)
+    pairs = counted.groupBy(F.when(applicant, "applicant").otherwise(source).alias("kind"), "key").agg(
+        *[F.coalesce(F.sum(F.when(source == name, n)), F.lit(0)).alias(name)
+          for name in (APPLICATION, TARGET, BUREAU_APPLICANT, BUREAU_ID, PREVIOUS_ID)],
+        *[F.sum(name).alias(name) for name in COUNTERS])
+
+    def repeated(name: str) -> Column:
+        return F.count_if(key.isNotNull() & (F.col(name) > 1))
+
+    def null_keys(name: str) -> Column:
+        return F.sum(F.when(key.isNull(), F.col(name)))
+
+    failures = {
+        "unique_application_id": repeated(APPLICATION), "not_null_application_id": null_keys(APPLICATION),
+        "not_null_target": F.sum("null_target"),
+        "accepted_values_target": F.count_if(~key.isin(*ACCEPTED_TARGETS) & (F.col(TARGET) > 0)),
+        "not_null_bureau_applicant": null_keys(BUREAU_APPLICANT), "unique_bureau_id": repeated(BUREAU_ID),
+        "not_null_bureau_id": null_keys(BUREAU_ID), "unique_previous_id": repeated(PREVIOUS_ID),
+        "not_null_previous_id": null_keys(PREVIOUS_ID), "not_null_previous_applicant": F.sum("null_applicant"),
+        "bureau_user_exists": F.sum(F.when(key.isNull() | (F.col(APPLICATION) == 0), F.col(BUREAU_APPLICANT))),
+        "positive_amounts": F.sum("not_positive"), "unique_applications": F.count_if(F.col(APPLICATION) > 1),
+        "valid_age": F.sum("bad_age"),
+    }
+    counts = pairs.agg(*[F.coalesce(failures[name], F.lit(0)).cast("bigint").alias(name) for name in names])
+    stacked = ", ".join(f"'{name}', `{name}`" for name in names)
+    return counts.select(F.expr(f"stack({len(names)}, {stacked}) AS (check_name, failures)")).withColumn(
+        "status", _status(F.col("failures")))
+
+
+def _status(failures: Column) -> Column:
+    return F.when(failures == 0, "pass").otherwise("fail")
+
+
+def read_failing_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Stored failing rows; none where every check passed."""
+    return spark.read.schema("offending_value string, record_count bigint, check_name string").parquet(path)
+
+
 def quality_report(landing: dict[str, DataFrame], stg_apps: DataFrame, stg_bureau: DataFrame,
                    select: tuple[str, ...] | None = None, store_at: str | None = None) -> DataFrame:
     """Failure count and pass/fail status of each selected check.
 
     A check's failures are the rows it returns. Checks with no failing row
-    report 0. Nothing raises on failure. With ``store_at`` the failing rows
-    are first written there as Parquet, one folder per check, and the counts
-    are taken from the written rows, so the checks run once.
+    report 0, and nothing raises on failure. The counts come from one pass
+    over each table. With ``store_at`` the failing rows themselves are written
+    there first as Parquet, one folder per check, and counted as written.
     """
-    names = [n for n in CHECK_NAMES if n in set(select or CHECK_NAMES)]
-    rows = failing_rows(landing, stg_apps, stg_bureau, select)
-    if store_at is not None:
-        rows.write.mode("errorifexists").partitionBy("check_name").parquet(store_at)
-        rows = stg_apps.sparkSession.read.parquet(store_at)
-    counts = rows.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
+    names = tuple(n for n in CHECK_NAMES if n in set(select or CHECK_NAMES))
+    if unknown := set(select or ()) - set(CHECK_NAMES):
+        raise ValueError(f"unknown checks: {sorted(unknown)}")
+    if store_at is None:
+        return report_from_keys(count_keys(key_rows(stg_apps, landing[BUREAU], landing[PREVIOUS])), names)
     spark = stg_apps.sparkSession
+    failing_rows(landing, stg_apps, stg_bureau, select).write.mode("errorifexists").partitionBy(
+        "check_name").parquet(store_at)
+    counts = read_failing_rows(spark, store_at).groupBy("check_name").agg(F.count(F.lit(1)).alias("found"))
     # The fixed list of check names keeps checks without failing rows in the report.
     order = spark.createDataFrame([(n,) for n in names], "check_name string")
-    failures = F.coalesce("failures", F.lit(0)).cast("bigint")
-    return (order.join(counts, "check_name", "left")
-                 .select("check_name", failures.alias("failures"))
-                 .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))
+    failures = F.coalesce("found", F.lit(0)).cast("bigint")
+    return order.join(counts, "check_name", "left").select(
+        "check_name", failures.alias("failures"), _status(failures).alias("status"))
 
 
 # --- freshness --------------------------------------------------------------

@@ -74,13 +74,21 @@ def rank_previous_applications(prev: DataFrame) -> DataFrame:
 def top_bureau_credits_per_applicant(bureau: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` largest external credits of each applicant, ties at the cut included.
 
-    A rank filter over a window lets Spark keep only each task's top rows per
-    applicant before the shuffle, so a hot applicant is cut down map-side.
+    Rows are counted per applicant and amount first, so many equal amounts of
+    one applicant are a single row. Of these every task keeps only the ``top``
+    largest per applicant before the shuffle; the ranks are then joined back.
     """
-    order = F.col("total_credit_amount").desc_nulls_first()
-    ranked = bureau.select("user_id", "bureau_credit_id", "total_credit_amount").withColumn(
-        "credit_rank", F.rank().over(Window.partitionBy("user_id").orderBy(order)))
-    return ranked.where(F.col("credit_rank") <= top)
+    rows = bureau.select("user_id", "bureau_credit_id", "total_credit_amount")
+    counts = rows.groupBy(F.col("user_id").alias("__u"), F.col("total_credit_amount").alias("__a")).agg(
+        _count_rows().alias("__n"))
+    largest = Window.partitionBy("__u").orderBy(F.col("__a").desc_nulls_first())
+    best = counts.withColumn("__place", F.row_number().over(largest)).where(F.col("__place") <= top)
+    before = F.sum("__n").over(largest.rowsBetween(Window.unboundedPreceding, -1))
+    best = best.select("__u", "__a", (F.coalesce(before, F.lit(0)) + 1).cast("int").alias("credit_rank"))
+    return (rows.join(best.where(F.col("credit_rank") <= top),
+                      F.col("user_id").eqNullSafe(F.col("__u"))
+                      & F.col("total_credit_amount").eqNullSafe(F.col("__a")))
+                .drop("__u", "__a"))
 
 
 def income_type_credit_ranks(app_metrics: DataFrame) -> DataFrame:
@@ -138,21 +146,22 @@ def dpd_bucket(dpd: Column) -> Column:
 def card_dpd_transitions(cards_raw: DataFrame) -> DataFrame:
     """Month-to-month movement of cards between days-past-due buckets.
 
-    Exact repeats count once. Rows are reduced to (card, month, bucket)
-    counts before the self-join, so the join carries one row per card month
-    and bucket; the number of pairs is the product of the two counts.
+    Exact repeats count once. Each card month counts as a start at its own
+    month and as an end at the month before, so starts and ends of one
+    movement meet in a plain aggregate; their numbers multiply to the pairs.
     """
-    distinct = cards_raw.dropDuplicates()
-    counted = (distinct.where(F.col("SK_ID_PREV").isNotNull() & F.col("MONTHS_BALANCE").isNotNull())
-                       .groupBy(F.col("SK_ID_PREV").alias("card"),
-                                F.col("MONTHS_BALANCE").alias("month"),
-                                dpd_bucket(F.col("SK_DPD")).alias("bucket"))
-                       .agg(_count_rows().alias("n")))
-    nxt = counted.select(F.col("card").alias("card2"), (F.col("month") - 1).alias("month2"),
-                         F.col("bucket").alias("to_bucket"), F.col("n").alias("n2"))
-    pairs = counted.join(nxt, (F.col("card") == F.col("card2")) & (F.col("month") == F.col("month2")))
-    return pairs.groupBy(F.col("bucket").alias("from_bucket"), "to_bucket").agg(
-        F.sum(F.col("n") * F.col("n2")).alias("transitions"))
+    buckets = [*(label for _, _, label in DPD_BUCKETS), "dpd_90_plus", "unknown"]
+    rows = cards_raw.dropDuplicates().where(F.col("SK_ID_PREV").isNotNull() & F.col("MONTHS_BALANCE").isNotNull())
+    role = F.explode(F.array(F.lit(0), F.lit(1)))  # 1: the end of a movement
+    roles = rows.select("SK_ID_PREV", "MONTHS_BALANCE", dpd_bucket(F.col("SK_DPD")).alias("bucket"), role.alias("end"))
+    moves = roles.groupBy("SK_ID_PREV", F.col("MONTHS_BALANCE") - F.col("end")).agg(*[
+        F.count_if((F.col("end") == end) & (F.col("bucket") == bucket)).alias(f"{end}_{bucket}")
+        for end in (0, 1) for bucket in buckets])
+    pairs = [(start, end) for start in buckets for end in buckets]
+    sums = moves.agg(*[F.sum(F.col(f"0_{start}") * F.col(f"1_{end}")).alias(f"{start}>{end}") for start, end in pairs])
+    stacked = ", ".join(f"'{start}', '{end}', `{start}>{end}`" for start, end in pairs)
+    return sums.select(F.expr(f"stack({len(pairs)}, {stacked}) AS (from_bucket, to_bucket, transitions)")).where(
+        "transitions > 0")
 
 
 def latest_card_month(cards: DataFrame) -> DataFrame:
@@ -203,25 +212,29 @@ def approval_trend_by_decision_month(prev: DataFrame) -> DataFrame:
 def column_null_profile(landing: dict[str, DataFrame]) -> DataFrame:
     """Row, NULL and exact distinct-value counts of every landing column.
 
-    Columns are unpivoted to (column, value-as-text) pairs and counted per
-    distinct pair with a map-side combine, then summed per column. Text keeps
-    NaN apart from every number, and adding 0.0 folds -0.0 into 0.0 as a
-    numeric comparison would.
+    One pass per table: every value becomes a row with the number of its
+    column, in a slot of its own type, so numbers and times stay 8 bytes wide.
+    Equal values are counted before the shuffle.
     """
+    slots = {"double": "number", "string": "text"}
     parts = []
     for table, df in landing.items():
-        types = dict(df.dtypes)
-        as_text = [(F.col(f"`{c}`") + F.lit(0.0) if types[c] == "double" else F.col(f"`{c}`"))
-                   .cast("string").alias(c) for c in df.columns]
-        long = df.select(*as_text).unpivot([], df.columns, "column_name", "value")
-        per_value = long.groupBy("column_name", "value").agg(_count_rows().alias("n"))
-        parts.append(per_value.groupBy("column_name").agg(
-            F.sum("n").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
-            F.count("value").alias("distinct_values"),
-        ).select(F.lit(table).alias("table_name"), "column_name", "row_count",
-                 F.coalesce("null_rows", F.lit(0)).cast("bigint").alias("null_rows"),
-                 "distinct_values"))
+        values = []
+        for number, (name, kind) in enumerate(df.dtypes):
+            column = F.col(f"`{name}`")
+            own = F.unix_micros(column) if kind == "timestamp" else column
+            values.append(F.struct(F.lit(number).alias("column"), *[
+                (own if slots.get(kind, "whole") == slot else F.lit(None)).cast(slot_type).alias(slot)
+                for slot, slot_type in (("whole", "bigint"), ("number", "double"), ("text", "string"))]))
+        cells = df.select(F.explode(F.array(*values)).alias("cell")).select("cell.*")
+        per_value = cells.groupBy("column", "whole", "number", "text").agg(_count_rows().alias("n"))
+        missing = F.coalesce("text", F.col("whole").cast("string"), F.col("number").cast("string")).isNull()
+        names = F.array(*[F.lit(name) for name in df.columns])
+        parts.append(per_value.groupBy("column").agg(
+            F.sum("n").alias("row_count"), F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("null_rows"),
+            F.count_if(~missing).alias("distinct_values"),
+        ).select(F.lit(table).alias("table_name"), names[F.col("column")].alias("column_name"), "row_count",
+                 F.col("null_rows").cast("bigint").alias("null_rows"), "distinct_values"))
     return _union(parts)
 
 
@@ -241,11 +254,9 @@ def label_spelling_variants(landing: dict[str, DataFrame]) -> DataFrame:
         counted = (long.where(F.col("raw_value").isNotNull())
                        .groupBy("column_name", "raw_value").agg(_count_rows().alias("record_count"))
                        .withColumn("canonical_value", canonical_label(F.col("raw_value"))))
-        shared = (counted.groupBy(F.col("column_name").alias("__c"), F.col("canonical_value").alias("__v"))
-                         .agg(_count_rows().alias("__spellings"))
-                         .where(F.col("__spellings") > 1))
-        joined = counted.join(shared, (F.col("column_name") == F.col("__c"))
-                              & (F.col("canonical_value") == F.col("__v")), "left_semi")
+        # Spellings of one label are few, so a window may hold them.
+        spellings = _count_rows().over(Window.partitionBy("column_name", "canonical_value"))
+        joined = counted.withColumn("__spellings", spellings).where(F.col("__spellings") > 1)
         parts.append(joined.select(F.lit(table).alias("table_name"), "column_name", "raw_value",
                                    "canonical_value", "record_count"))
     return _union(parts)
@@ -364,8 +375,9 @@ def feature_drift_by_load_week(assessed: DataFrame, features=DRIFT_FEATURES,
                     .select("feature", "load_week", "category",
                             F.greatest(F.col("n") / F.col("__total"), F.lit(floor)).alias("p"),
                             F.col("__total").alias("applications")))
-    first_week = long.agg(F.min("load_week")).first()[0]
-    base = (shares.where(F.col("load_week") == F.lit(first_week))
+    # A few rows per feature and week are left here.
+    first_week = F.min("load_week").over(Window.partitionBy("feature"))
+    base = (shares.withColumn("__first", first_week).where(F.col("load_week") == F.col("__first"))
                   .select(F.col("feature").alias("__bf"), F.col("category").alias("__bc"),
                           F.col("p").alias("q")))
 
@@ -412,21 +424,31 @@ def risk_score_auc(risk: DataFrame, score: str = "total_risk_score") -> DataFram
 
     Positives and negatives are counted per score value (a map-side
     aggregate); each value's positives win against the negatives with a
-    lower score and tie with those at the same score. The running count of
-    negatives below each value is accumulated in value slices, so a score
-    with many distinct values (a model probability) never lands in one task.
+    lower score and tie with those at the same score. The rule score has a
+    few values, whose counts are added up directly; for a score with many
+    values, such as a model's probability, they are added up in slices.
     """
     counts = _score_counts(risk, score)
-    per_value = with_running_total(counts, "score", "neg", "neg_below")
+    if score == "total_risk_score":
+        lower = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+        per_value = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
+    else:
+        per_value = with_running_total(counts, "score", "neg", "neg_below")
+    return auc_from_counts(per_value)
+
+
+def auc_from_counts(per_value: DataFrame) -> DataFrame:
+    """Positives, negatives and AUC from counts per score value: ``pos``, ``neg`` and ``neg_below``.
+
+    Products of counts are taken as doubles, since they pass 64 bits.
+    """
+    pos = F.col("pos").cast("double")
     totals = per_value.agg(
-        F.sum("pos").cast("bigint").alias("positives"),
-        F.sum("neg").cast("bigint").alias("negatives"),
-        F.sum(F.col("pos") * F.col("neg_below") + F.col("pos") * F.col("neg") * 0.5).alias("wins"))
-    return totals.select(
-        F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
-        F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("wins") / (F.col("positives") * F.col("negatives"))).alias("auc"))
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
+        F.sum(pos * F.col("neg_below") + pos * F.col("neg") * 0.5).alias("wins"))
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return totals.select("positives", "negatives", F.when(pairs > 0, F.col("wins") / pairs).alias("auc"))
 
 
 def risk_level_cutoff_sweep(risk: DataFrame, max_cutoff: int = 13) -> DataFrame:
@@ -487,32 +509,41 @@ def risk_flag_prevalence(risk: DataFrame) -> DataFrame:
         F.when(other > 0, other_bad / other).alias("unflagged_default_rate"))
 
 
+def with_stressed_incomes(applications: DataFrame, drop: float) -> DataFrame:
+    """Every landed application twice, as it is and with its income cut by a share (``__stressed``)."""
+    numbered = applications.withColumn("__row", F.monotonically_increasing_id())
+    both = numbered.withColumn("__stressed", F.explode(F.array(F.lit(False), F.lit(True))))
+    income = F.col("AMT_INCOME_TOTAL")
+    return both.withColumn("AMT_INCOME_TOTAL", F.when(F.col("__stressed"), income * (1 - drop)).otherwise(income))
+
+
+def risk_level_moves(assessed: DataFrame) -> DataFrame:
+    """Applications and credit per pair of risk levels before and after the cut in income."""
+    def of(stressed: bool, name: str) -> Column:
+        return F.max(F.when(F.col("__stressed") == stressed, F.col(name)))
+
+    rows = assessed.groupBy("__row").agg(
+        of(False, "risk_level").alias("base_level"), of(True, "risk_level").alias("stressed_level"),
+        of(False, "credit_amount").alias("credit"), of(False, "recommended_max_loan").alias("base_max"),
+        of(True, "recommended_max_loan").alias("stressed_max"))
+    return rows.groupBy("base_level", "stressed_level").agg(
+        _count_rows().alias("applications"), F.sum("credit").alias("total_credit"),
+        F.sum("base_max").alias("base_max_loan"), F.sum("stressed_max").alias("stressed_max_loan"))
+
+
 # --- estimates -------------------------------------------------------------------
 
-def approx_distinct_applicants(landing: dict[str, DataFrame], rsd: float = 0.005,
-                               exact_below: int = 1000) -> DataFrame:
+def approx_distinct_applicants(landing: dict[str, DataFrame], log_entries: int = 16) -> DataFrame:
     """Estimated distinct non-NULL applicants per landing table.
 
-    A HyperLogLog++ sketch per table (one aggregate, fixed-size state per
-    task: about 64K registers at the default ``rsd`` of 0.5%, so a 2% bound
-    is four standard errors). A sketch is not exact for small counts, so
-    tables whose estimate lies below 110% of ``exact_below`` are counted
-    exactly; that count is cheap because such a table has few distinct keys.
+    A theta sketch of 2**16 entries: exact up to that many values, and within
+    0.4% (one standard error) beyond.
     """
-    parts = [df.agg(F.approx_count_distinct("SK_ID_CURR", rsd).alias("approx"))
-               .select(F.lit(t).alias("table_name"), "approx")
-             for t, df in landing.items()]
-    estimates = {r["table_name"]: r["approx"] for r in _union(parts).collect()}
-    limit = exact_below * 1.1
-    small = [t for t, est in estimates.items() if est < limit]
-    exact = {}
-    if small:
-        exact_parts = [landing[t].agg(F.count_distinct("SK_ID_CURR").alias("n"))
-                                 .select(F.lit(t).alias("table_name"), "n") for t in small]
-        exact = {r["table_name"]: r["n"] for r in _union(exact_parts).collect()}
-    spark = next(iter(landing.values())).sparkSession
-    rows = [(t, float(exact.get(t, est) if exact.get(t, est) is not None else 0)) for t, est in estimates.items()]
-    return spark.createDataFrame(rows, "table_name string, approx_applicants double")
+    parts = [df.agg(F.theta_sketch_estimate(F.theta_sketch_agg("SK_ID_CURR", log_entries)).alias("estimate"))
+               .select(F.lit(table).alias("table_name"),
+                       F.coalesce(F.col("estimate"), F.lit(0)).cast("double").alias("approx_applicants"))
+             for table, df in landing.items()]
+    return _union(parts)
 
 
 QUANTILE_FEATURES = ("annual_income", "credit_amount", "credit_to_income_ratio",

@@ -7,4 +7,4 @@ SELECT
     high_income_burden, very_high_credit_to_income, total_risk_score, risk_level,
     is_young_borrower, is_senior_borrower, low_income, high_income, income_burden_ratio,
     current_timestamp AS fct_created_at
-FROM assessed_applications
+FROM scored_applications

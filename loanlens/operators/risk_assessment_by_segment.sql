@@ -4,5 +4,5 @@ SELECT income_type, contract_type, CAST(count(*) AS BIGINT) AS applications,
        count(*) FILTER (WHERE risk_level = 'high') / count(*) AS high_share,
        CAST(count(*) FILTER (WHERE target IN (0, 1)) AS BIGINT) AS labelled,
        count(*) FILTER (WHERE target = 1) / nullif(count(*) FILTER (WHERE target IN (0, 1)), 0) AS default_rate
-FROM assessed_applications
+FROM scored_applications
 GROUP BY ALL

@@ -22,7 +22,9 @@ LONG = "CAST({c} AS BIGINT)"
 DOUBLE = "CAST({c} AS DOUBLE)"
 TEXT = "CAST({c} AS STRING)"
 FLAG = "TRY_CAST({c} AS BOOLEAN)"                         # 0/1 or Y/N; junk gives NULL
-NUMBER_TEXT = "TRY_CAST(TRIM({c}) AS DOUBLE)"              # junk or empty gives NULL, NaN stays
+# Decimal numbers and NaN; anything else, infinity and suffixed literals such as 0.5d included, gives NULL.
+NUMBER_TEXT = ("CASE WHEN TRIM({c}) RLIKE '^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN])$' "
+               "THEN TRY_CAST(TRIM({c}) AS DOUBLE) END")
 ZERO_IF_NULL = "COALESCE(CAST({c} AS BIGINT), 0L)"
 POSITIVE = "ABS(CAST({c} AS BIGINT))"
 YEARS = f"ABS({{c}}) / {DAYS_PER_YEAR}D"

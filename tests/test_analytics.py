@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def test_distributed_rank_matches_window_on_a_hot_group(spark):
         expected = {r["id"]: r["r"] for r in
                     df.select("id", rank_within_group("x", "g", direction).alias("r")).collect()}
         got = {r["id"]: r["r"] for r in
-               with_rank_within_group(df, "x", "g", "r", direction, buckets=16).collect()}
+               with_rank_within_group(df, "x", "g", "r", direction).collect()}
         assert got == expected
 
 
@@ -132,3 +133,16 @@ def test_running_total_matches_brute_force(spark):
     for k, n in finite:
         assert got[k] == sum(m for j, m in finite if j < k)
     assert got["nan"] == sum(m for _, m in finite) and got[None] is None
+
+
+def test_rank_counts_are_spread_evenly_despite_an_outlier(spark, monkeypatch):
+    """One group holds nearly all values and one value is extreme; no task gets much more than the average."""
+    from loanlens.functions import analytics
+    folder = tempfile.mkdtemp(prefix="rank-")
+    monkeypatch.setattr(analytics, "run_dir", lambda *_: folder)
+    rows = [("hot", float(i)) for i in range(4000)] + [("hot", 1e18)] + [("small", 1.0)] * 10
+    df = spark.createDataFrame(rows, "g string, x double")
+    top = with_rank_within_group(df, "x", "g", "r").where("r = 1 AND g = 'hot'").collect()
+    assert [r["x"] for r in top] == [1e18]
+    sizes = [r["count"] for r in spark.read.parquet(f"{folder}/counts").groupBy("__b").count().collect()]
+    assert max(sizes) <= 3 * sum(sizes) / len(sizes)

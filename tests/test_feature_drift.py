@@ -1,48 +1,38 @@
-"""Feature drift per landing week against a brute-force SQL over every category."""
+"""Feature drift per landing week against a plain recomputation over every category."""
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+from collections import Counter, defaultdict
+
 import pytest
 
-from helpers import assert_same
+from decision_rules import decisions
+from helpers import assert_rows_match
 from loanlens import jobs
-from test_risk_mix import _carrying_load_time
+from loanlens.operators.risk import with_risk
 
 FEATURES = ("external_score_band", "risk_level", "income_tier", "debt_burden_level",
             "creditworthiness_tier")
-
-
-def _drift_sql() -> str:
-    chain = _carrying_load_time().split("\nSELECT strftime")[0]
-    long = "\n    UNION ALL\n    ".join(
-        f"SELECT wk AS load_week, '{f}' AS feature, CAST({f} AS VARCHAR) AS category FROM dated"
-        for f in FEATURES)
-    return f"""{chain},
-dated AS (SELECT CAST(date_trunc('week', timezone('UTC', _loaded_at)) AS DATE) AS wk, * FROM assessed_applications),
-long AS (
-    {long}
-),
-counts AS (SELECT feature, load_week, category, count(*) AS n FROM long GROUP BY ALL),
-totals AS (SELECT feature, load_week, sum(n) AS total FROM counts GROUP BY ALL),
-shares AS (SELECT c.feature, c.load_week, c.category, c.n / t.total AS share, t.total
-           FROM counts c JOIN totals t USING (feature, load_week)),
-base AS (SELECT feature, category, share AS q FROM shares
-         WHERE load_week = (SELECT min(load_week) FROM long)),
-cats AS (SELECT feature, load_week, category FROM shares
-         UNION
-         SELECT t.feature, t.load_week, b.category FROM totals t JOIN base b ON t.feature = b.feature)
-SELECT x.feature, strftime(x.load_week, '%Y-%m-%d') AS load_week, CAST(t.total AS BIGINT) AS applications,
-       sum((greatest(coalesce(s.share, 0), 1e-4) - greatest(coalesce(b.q, 0), 1e-4))
-           * ln(greatest(coalesce(s.share, 0), 1e-4) / greatest(coalesce(b.q, 0), 1e-4))) AS psi
-FROM cats x
-JOIN totals t ON t.feature = x.feature AND t.load_week = x.load_week
-LEFT JOIN shares s ON s.feature = x.feature AND s.load_week = x.load_week
-                   AND s.category IS NOT DISTINCT FROM x.category
-LEFT JOIN base b ON b.feature = x.feature AND b.category IS NOT DISTINCT FROM x.category
-GROUP BY x.feature, x.load_week, t.total"""
+FLOOR = 1e-4
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_feature_drift_by_load_week(spark, request, tables):
     location = request.getfixturevalue(tables)
-    assert_same(jobs.feature_drift_by_load_week(spark, location), location, _drift_sql(), close=1e-9)
+    features = jobs.relations(spark, location, keep=("_loaded_at",)).features(carry=("_loaded_at",))
+    weeks = defaultdict(list)
+    for row in with_risk(features).withColumn("day", features["_loaded_at"].cast("date")).collect():
+        monday = row["day"] - dt.timedelta(days=row["day"].weekday())
+        weeks[monday].append({**row.asDict(), **decisions(row)})
+    expected = []
+    for name in FEATURES:
+        shares = {week: {c: n / len(rows) for c, n in Counter(r[name] for r in rows).items()}
+                  for week, rows in weeks.items()}
+        first = shares[min(weeks)]
+        for week, own in shares.items():
+            pairs = [(max(own.get(c, 0), FLOOR), max(first.get(c, 0), FLOOR)) for c in {*own, *first}]
+            expected.append((name, week.isoformat(), len(weeks[week]), sum((p - q) * math.log(p / q) for p, q in pairs)))
+    found = jobs.feature_drift_by_load_week(spark, location)
+    assert_rows_match(found.columns, [tuple(r) for r in found.collect()], found.columns, expected, close=1e-9)

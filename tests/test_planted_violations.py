@@ -121,3 +121,38 @@ def test_report_selection_and_stored_failures(spark, clean_and_dirty):
     assert stored.count() == 4
     with pytest.raises(ValueError):
         dq.failing_rows(rel.landing, rel["stg_applications"], rel["stg_bureau"], ("no_such_check",))
+
+
+def test_clean_tables_store_no_failing_rows(spark, sf0001):
+    """Tables cut down to rows that pass every check: nothing fails, is stored or breaks."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from loanlens import jobs
+    from loanlens.sources.landing import scan_all
+    clean = tempfile.mkdtemp(prefix="clean-")
+    tables = scan_all(spark, sf0001)
+    apps = tables["application_train"].where(
+        "TARGET IN (0, 1) AND AMT_INCOME_TOTAL > 0 AND AMT_CREDIT > 0 AND AMT_ANNUITY > 0 AND "
+        "DAYS_BIRTH BETWEEN -36000 AND -7000").dropDuplicates(["SK_ID_CURR"]).where("SK_ID_CURR IS NOT NULL")
+    ids = apps.select("SK_ID_CURR")
+    tables["application_train"] = apps
+    tables["bureau"] = tables["bureau"].dropDuplicates(["SK_ID_BUREAU"]).where(
+        F.col("SK_ID_BUREAU").isNotNull()).join(ids, "SK_ID_CURR", "left_semi")
+    tables["previous_application"] = tables["previous_application"].dropDuplicates(["SK_ID_PREV"]).where(
+        "SK_ID_PREV IS NOT NULL AND SK_ID_CURR IS NOT NULL")
+    for name, frame in tables.items():
+        frame.write.parquet(f"{clean}/{name}.parquet")
+    assert jobs.quality_failure_rows(spark, clean).count() == 0
+    assert {r["status"] for r in jobs.run_quality_tests(spark, clean).collect()} == {"pass"}
+    rel = jobs.relations(spark, clean)
+    from loanlens.operators.quality import quality_report
+    stored = quality_report(rel.landing, rel["stg_applications"], rel["stg_bureau"], store_at=f"{clean}/failures")
+    assert {r["failures"] for r in stored.collect()} == {0} and stored.count() == 14
+
+
+def test_quality_counts_read_each_table_once(spark, sf0001):
+    from loanlens import jobs
+    plan = jobs.run_quality_tests(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3

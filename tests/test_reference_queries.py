@@ -22,11 +22,6 @@ CASES = {
     "card_rollup": "int_credit_card_aggregated",
     "application_features": "application_features",
     "risk_assessment": "risk_assessment",
-    "decision_tiers": "decision_tiers",
-    "wellness_and_limits": "wellness_and_limits",
-    "primary_recommendation": "primary_recommendation",
-    "secondary_recommendation": "secondary_recommendation",
-    "decision_guide": "decision_guide",
     "high_bureau_debt_applicants": "high_bureau_debt_applicants",
     "check_unique_keys": "check_unique_keys",
     "check_not_null_keys": "check_not_null_keys",
@@ -46,8 +41,6 @@ CASES = {
     "rank_previous_applications": "rank_previous_applications",
     "top_bureau_credits_per_applicant": "top_bureau_credits_per_applicant",
     "income_type_credit_ranks": "income_type_credit_ranks",
-    "exposure_by_risk_level": "exposure_by_risk_level",
-    "loans_above_recommended_max": "loans_above_recommended_max",
     "card_utilization_by_month": "card_utilization_by_month",
     "card_dpd_transitions": "card_dpd_transitions",
     "card_utilization_trend": "card_utilization_trend",
@@ -63,15 +56,18 @@ CASES = {
     "risk_level_cutoff_sweep": "risk_level_cutoff_sweep",
     "risk_flag_prevalence": "risk_flag_prevalence",
     "risk_assessment_by_segment": "risk_assessment_by_segment",
-    "recommendation_counts": "recommendation_counts",
-    "wellness_by_segment": "wellness_by_segment",
     "approx_distinct_applicants_by_source": "approx_distinct_applicants_by_source",
 }
 
 
+# The moment that the reference SQL judges ages by.
+TIMED = {"source_freshness": "2027-01-08 00:00:00", "load_batch_ages": "2027-01-08 00:00:00"}
+
+
 @pytest.mark.parametrize("job", sorted(CASES))
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_job_matches_reference(spark, request, job, tables):
     location = request.getfixturevalue(tables)
-    df = getattr(jobs, job)(spark, location)
+    options = {"as_of": TIMED[job]} if job in TIMED else {}
+    df = getattr(jobs, job)(spark, location, **options)
     assert_same(df, location, reference_sql(CASES[job]))

@@ -10,7 +10,7 @@ from loanlens.operators.reference import SHARED_RELATIONS, sql_text
 
 
 def _carrying_load_time() -> str:
-    """The assessed-applications SQL chain with each row's ``_loaded_at`` kept."""
+    """The scored-applications SQL chain with each row's ``_loaded_at`` kept."""
     texts = {name: sql_text(name) for name in SHARED_RELATIONS}
     texts["stg_applications"] = texts["stg_applications"].replace(
         "current_timestamp AS stg_processed_at", "current_timestamp AS stg_processed_at, _loaded_at")
@@ -20,13 +20,13 @@ def _carrying_load_time() -> str:
              "stg_credit_card_balance", "int_application_metrics", "int_bureau_metrics",
              "int_credit_card_metrics", "int_bureau_aggregated",
              "int_previous_applications_aggregated", "int_credit_card_aggregated",
-             "application_features", "assessed_applications"]
+             "application_features", "scored_applications"]
     ctes = ",\n".join(f"{n} AS (\n{texts[n]}\n)" for n in chain)
     return f"""WITH {ctes}
 SELECT strftime(CAST(timezone('UTC', _loaded_at) AS DATE), '%Y-%m-%d') AS load_date,
        CAST(count(*) AS BIGINT) AS applications, avg(total_risk_score) AS avg_risk_score,
        count(*) FILTER (WHERE risk_level = 'high') / count(*) AS high_share
-FROM assessed_applications
+FROM scored_applications
 GROUP BY 1"""
 
 

@@ -1,9 +1,9 @@
 """Every rule threshold at, just below and just above its value, and NULL.
 
 Feature rows are generated from a grid of boundary values (made up for the
-test) and scored by the Spark rules and by the reference SQL on DuckDB over
-the same rows; every risk, tier, wellness, limit and advice column must
-agree.
+test) and scored by the Spark rules. Risk flags, score and level must agree
+with the reference SQL on DuckDB over the same rows, and every tier,
+wellness, limit and advice column with the rules as plain conditions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import random
 import duckdb
 import pyarrow as pa
 
+from decision_rules import decisions
 from helpers import assert_rows_match
 from loanlens.operators.decisions import assess
 from loanlens.operators.reference import sql_text
@@ -84,19 +85,18 @@ def test_rules_agree_with_reference_at_every_boundary(spark):
     got = assess(features)
     con = duckdb.connect()
     con.register("application_features", table)
-    cur = con.execute(sql_text("assessed_applications"))
+    cur = con.execute(sql_text("scored_applications"))
     names = [d[0] for d in cur.description]
-    wanted = ["user_id", "high_bureau_credit_count", "high_bureau_debt_ratio",
-              "has_bureau_overdue_history", "has_credit_prolongations", "multiple_refusals",
-              "low_approval_rate", "excessive_insurance", "high_cc_utilization", "cc_overdue_issues",
-              "very_low_external_score", "low_external_score", "high_income_burden",
-              "very_high_credit_to_income", "is_young_borrower", "is_senior_borrower", "low_income",
-              "high_income", "total_risk_score", "risk_level", "income_tier", "debt_burden_level",
-              "creditworthiness_tier", "bureau_health_status", "payment_history_status",
-              "financial_wellness_score", "recommended_max_loan", "affordable_monthly_payment",
-              "primary_recommendation", "secondary_recommendation"]
-    expected = [tuple(r[names.index(c)] for c in wanted) for r in cur.fetchall()]
-    rows = [tuple(r) for r in got.select(*wanted).collect()]
-    assert_rows_match(wanted, rows, wanted, expected, ignore=set(), close=1e-9)
+    risk = ["user_id", "high_bureau_credit_count", "high_bureau_debt_ratio",
+            "has_bureau_overdue_history", "has_credit_prolongations", "multiple_refusals",
+            "low_approval_rate", "excessive_insurance", "high_cc_utilization", "cc_overdue_issues",
+            "very_low_external_score", "low_external_score", "high_income_burden",
+            "very_high_credit_to_income", "is_young_borrower", "is_senior_borrower", "low_income",
+            "high_income", "total_risk_score", "risk_level"]
+    scored = [dict(zip(names, row)) for row in cur.fetchall()]
+    guided = list(decisions(scored[0]))
+    expected = [tuple({**row, **decisions(row)}[c] for c in risk + guided) for row in scored]
+    rows = [tuple(r) for r in got.select(*risk, *guided).collect()]
+    assert_rows_match(risk + guided, rows, risk + guided, expected, ignore=set(), close=1e-9)
     assert len(rows) == 600 and not any(
         isinstance(x, float) and math.isnan(x) for r in rows for x in r[1:19])
