@@ -5,7 +5,9 @@
 
 ``--out`` writes the job's result (Parquet by default) to a path that must
 not exist yet; ``--show`` prints the first rows instead. ``--list`` names
-the jobs.
+the jobs. Jobs that take them also accept ``--root`` (where they store and
+continue), ``--as-of`` (a UTC time), ``--layer`` and ``--checks`` (names
+separated by commas).
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ def main(argv: list[str] | None = None) -> int:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?")
     parser.add_argument("--landing", help="folder holding <table>.parquet landing tables")
+    parser.add_argument("--root", help="folder where the job stores its tables and continues from")
+    parser.add_argument("--as-of", dest="as_of", help="UTC time to judge ages by; now by default")
+    parser.add_argument("--layer", choices=("staging", "intermediate", "marts"))
+    parser.add_argument("--checks", type=lambda text: tuple(text.split(",")), help="quality checks to run")
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--show", type=int, default=0)
@@ -49,11 +55,16 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in catalogue or not args.landing:
         parser.error("give a known job and --landing")
+    accepted = inspect.signature(catalogue[args.job]).parameters
+    options = {name: value for name in ("root", "as_of", "layer", "checks")
+               if (value := getattr(args, name)) is not None}
+    if unknown := set(options) - set(accepted):
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     builder = SparkSession.builder.appName(f"loanlens-{args.job}")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = catalogue[args.job](spark, args.landing)
+    result = catalogue[args.job](spark, args.landing, **options)
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:

@@ -2,9 +2,14 @@
 
 Every function here reads the four landing tables under ``landing`` (a
 folder holding ``<table>.parquet``), runs one piece of the engine over the
-whole tables and returns a DataFrame. Jobs that store results write under a
-fresh folder inside the session's shared checkpoint folder
-(``spark.checkpoint.dir``) and return what they read back.
+whole tables and returns a DataFrame.
+
+Jobs that store results take a ``root`` folder. Marts and landing tables have
+a lasting one by default, ``marts`` and ``landing`` in the store under
+``spark.checkpoint.dir``, and each run replaces what readers see there. Jobs
+that build on what they stored before (merges and streams) continue from the
+``root`` they are given; without one they start afresh, so that different
+inputs never mix.
 """
 
 from __future__ import annotations
@@ -12,25 +17,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.operators import calendar_reports as calendar
 from loanlens.operators import decisions as dec
 from loanlens.operators import quality as dq
 from loanlens.operators import reports as rp
 from loanlens.operators import scoring
 from loanlens.operators.risk import risk_assessment as _risk_assessment
+from loanlens.operators.version_history import version_history
 from loanlens.plans import layers
 from loanlens.plans.storage import TableStore, new_build_id
 from loanlens.plans.upsert import upsert
-from loanlens.session import run_dir
-from loanlens.sources.landing import ingest, scan_all, scan_source
+from loanlens.session import run_dir, store_dir
+from loanlens.sources.landing import ingest, scan_all, scan_source, table_path
 from loanlens.streaming import continuous as streams
 
-# Moment at which the time-dependent jobs (freshness, batch ages) are judged
-# when run without an explicit one; fixed so that runs are repeatable.
-DEFAULT_AS_OF = "2027-01-08 00:00:00"
-
 
 def _as_of(as_of: str | None):
-    return F.lit(as_of or DEFAULT_AS_OF).cast("timestamp")
+    """The moment to judge by, in UTC: now, unless one is given."""
+    return F.lit(as_of).cast("timestamp") if as_of else F.current_timestamp()
 
 
 def _utc(spark: SparkSession) -> None:
@@ -108,11 +112,11 @@ def assessed(spark: SparkSession, landing: str) -> DataFrame:
     return dec.assess(relations(spark, landing).features())
 
 
-def risk_assessment(spark: SparkSession, landing: str) -> DataFrame:
-    """The risk mart, stored as a table and read back."""
+def risk_assessment(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    """The risk mart, stored as a table in place of the earlier one and read back."""
     features = relations(spark, landing).features()
-    store = TableStore(spark, run_dir(spark, "risk_assessment"))
-    path = store.write(_risk_assessment(features), "fct_loan_risk_assessment", "current")
+    store = TableStore(spark, root or store_dir(spark, "marts"))
+    path = store.write(_risk_assessment(features), "fct_loan_risk_assessment", new_build_id())
     return spark.read.parquet(path)
 
 
@@ -137,9 +141,9 @@ def secondary_recommendation(spark: SparkSession, landing: str) -> DataFrame:
     return assessed(spark, landing).select("user_id", "secondary_recommendation")
 
 
-def decision_guide(spark: SparkSession, landing: str) -> DataFrame:
-    """The decision guide mart from a full build, stored and read back."""
-    store = TableStore(spark, run_dir(spark, "decision_guide"))
+def decision_guide(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    """The decision guide mart from a full build, stored in place of the earlier one and read back."""
+    store = TableStore(spark, root or store_dir(spark, "marts"))
     paths = layers.build_marts(relations(spark, landing), store)
     return spark.read.parquet(paths["fct_loan_decision_guide"])
 
@@ -211,10 +215,10 @@ def check_duplicate_card_months(spark: SparkSession, landing: str) -> DataFrame:
     return dq.check_duplicate_card_months(_table(spark, landing, "credit_card_balance"))
 
 
-def run_quality_tests(spark: SparkSession, landing: str) -> DataFrame:
-    """Failure count and pass/fail status of the fourteen data-quality checks."""
+def run_quality_tests(spark: SparkSession, landing: str, checks: tuple[str, ...] | None = None) -> DataFrame:
+    """Failure count and pass/fail status of the fourteen data-quality checks, or of those named."""
     rel = relations(spark, landing)
-    return dq.quality_report(rel.landing, rel["stg_applications"], rel["stg_bureau"])
+    return dq.quality_report(rel.landing, rel["stg_applications"], rel["stg_bureau"], checks)
 
 
 def source_freshness(spark: SparkSession, landing: str, as_of: str | None = None) -> DataFrame:
@@ -364,8 +368,40 @@ def wellness_by_segment(spark: SparkSession, landing: str) -> DataFrame:
     return rp.wellness_by_segment(assessed(spark, landing))
 
 
+def _application_dates(spark: SparkSession, landing: str) -> DataFrame:
+    return spark.read.parquet(table_path(landing, "application_dates"))
+
+
+def portfolio_by_calendar_month(spark: SparkSession, landing: str) -> DataFrame:
+    """Applications decided, external credits opened and card balances per calendar month."""
+    tables = _landing(spark, landing)
+    return calendar.portfolio_by_calendar_month(
+        tables["application_train"], _application_dates(spark, landing), tables["bureau"],
+        tables["credit_card_balance"])
+
+
+def card_vintage_delinquency(spark: SparkSession, landing: str) -> DataFrame:
+    """Share of the cards opened in each quarter that had fallen behind by each month of age."""
+    return calendar.card_vintage_delinquency(_table(spark, landing, "credit_card_balance"),
+                                             _application_dates(spark, landing))
+
+
+def income_drop_stress_test(spark: SparkSession, landing: str, drop: float = 0.2) -> DataFrame:
+    """How applications and credit move between risk levels if all incomes fall by a share."""
+    _utc(spark)
+    tables = scan_all(spark, landing)
+    carried = ("__row", "__stressed")
+    tables["application_train"] = rp.with_stressed_incomes(tables["application_train"], drop)
+    rel = layers.processing_relations(tables, keep=carried)
+    # Only applications carry the two columns; the other tables are staged as usual.
+    usual = layers.load_relations(spark, landing)
+    for name in ("int_bureau_aggregated", "int_previous_applications_aggregated", "int_credit_card_aggregated"):
+        rel.frames[name] = usual[name]
+    return rp.risk_level_moves(dec.assess(rel.features(carry=carried)))
+
+
 def approx_distinct_applicants_by_source(spark: SparkSession, landing: str) -> DataFrame:
-    """Estimated distinct applicants per landing table (exact below 1,000)."""
+    """Estimated distinct applicants per landing table (exact up to 65,536)."""
     return rp.approx_distinct_applicants(_landing(spark, landing))
 
 
@@ -381,19 +417,22 @@ def approx_heavy_card_applicants(spark: SparkSession, landing: str) -> DataFrame
 
 # --- storage, layers and merges ------------------------------------------------
 
-def ingest_landing_tables(spark: SparkSession, raw: str) -> DataFrame:
-    """Land the four raw tables under a fresh folder and report what was written."""
-    return ingest(spark, raw, run_dir(spark, "landing"))
+def ingest_landing_tables(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    """Land the four raw tables of a folder in place of the earlier landing tables; report what was written."""
+    return ingest(spark, landing, root or store_dir(spark, "landing"))
 
 
-def build_all_layers(spark: SparkSession, landing: str) -> DataFrame:
-    """Rebuild every layer, store the three marts and report their sizes."""
-    return layers.build_all_layers(spark, landing, run_dir(spark, "marts"))
+def build_all_layers(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    """Rebuild every layer, store the three marts in place of the earlier ones and report their sizes."""
+    _utc(spark)
+    return layers.build_all_layers(spark, landing, root or store_dir(spark, "marts"))
 
 
-def rebuild_one_layer(spark: SparkSession, landing: str, layer: str = "intermediate") -> DataFrame:
+def rebuild_one_layer(spark: SparkSession, landing: str, layer: str = "intermediate",
+                      root: str | None = None) -> DataFrame:
     """Recompute one layer (staging, intermediate or marts) and report its relations."""
-    return layers.rebuild_layer(spark, landing, run_dir(spark, "marts"), layer)
+    _utc(spark)
+    return layers.rebuild_layer(spark, landing, root or store_dir(spark, "marts"), layer)
 
 
 def resume_build_after_stop(spark: SparkSession, landing: str) -> DataFrame:
@@ -414,56 +453,67 @@ def publish_processing_views(spark: SparkSession, landing: str) -> DataFrame:
                                  "relation_name string, column_count bigint")
 
 
-def upsert_applications_by_load(spark: SparkSession, landing: str) -> DataFrame:
-    """Merge the landed application rows into a stored current-state table."""
-    store = TableStore(spark, run_dir(spark, "current_state"))
+def upsert_applications_by_load(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    """Merge the landed application rows into the current-state table stored at ``root``."""
+    store = TableStore(spark, root or run_dir(spark, "current_state"))
     path = upsert(spark, store, _table(spark, landing, "application_train"))
     return spark.read.parquet(path).select("SK_ID_CURR", "TARGET", "AMT_INCOME_TOTAL",
                                            "AMT_ANNUITY", "_loaded_at")
 
 
-def quality_failure_rows(spark: SparkSession, landing: str) -> DataFrame:
+def application_version_history(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    """Every landed version of each application with the period in which it was valid, stored and read back."""
+    store = TableStore(spark, root or store_dir(spark, "version_history"))
+    path = store.write(version_history(_table(spark, landing, "application_train")), "application_versions",
+                       new_build_id())
+    return spark.read.parquet(path).select("SK_ID_CURR", "valid_from", "valid_to", "TARGET", "AMT_INCOME_TOTAL",
+                                           "AMT_ANNUITY")
+
+
+def quality_failure_rows(spark: SparkSession, landing: str, checks: tuple[str, ...] | None = None,
+                         root: str | None = None) -> DataFrame:
     """Offending rows of every failing check, stored one folder per check and read back."""
     rel = relations(spark, landing)
-    rows = dq.failing_rows(rel.landing, rel["stg_applications"], rel["stg_bureau"])
-    store = TableStore(spark, run_dir(spark, "quality_failures"))
+    rows = dq.failing_rows(rel.landing, rel["stg_applications"], rel["stg_bureau"], checks)
+    store = TableStore(spark, root or store_dir(spark, "quality_failures"))
     path = store.write(rows, "quality_failures", new_build_id(), partition_by=["check_name"])
-    return spark.read.parquet(path).select("check_name", "offending_value", "record_count")
+    return dq.read_failing_rows(spark, path).select("check_name", "offending_value", "record_count")
 
 
 # --- continuous jobs -----------------------------------------------------------------
 
-def stream_card_rollup(spark: SparkSession, landing: str) -> DataFrame:
+def stream_card_rollup(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
     """The card rollup maintained continuously as balance rows arrive."""
-    return streams.stream_card_rollup(spark, landing, run_dir(spark, "stream_card_rollup"))
+    return streams.stream_card_rollup(spark, landing, root or run_dir(spark, "stream_card_rollup"))
 
 
-def stream_bureau_rollup(spark: SparkSession, landing: str) -> DataFrame:
+def stream_bureau_rollup(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
     """The bureau rollup maintained continuously as external credits arrive."""
-    return streams.stream_bureau_rollup(spark, landing, run_dir(spark, "stream_bureau_rollup"))
+    return streams.stream_bureau_rollup(spark, landing, root or run_dir(spark, "stream_bureau_rollup"))
 
 
-def stream_previous_application_rollup(spark: SparkSession, landing: str) -> DataFrame:
+def stream_previous_application_rollup(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
     """The earlier-application rollup maintained continuously."""
     return streams.stream_previous_application_rollup(
-        spark, landing, run_dir(spark, "stream_previous_rollup"))
+        spark, landing, root or run_dir(spark, "stream_previous_rollup"))
 
 
-def stream_freshness_monitor(spark: SparkSession, landing: str, as_of: str | None = None) -> DataFrame:
+def stream_freshness_monitor(spark: SparkSession, landing: str, as_of: str | None = None,
+                             root: str | None = None) -> DataFrame:
     """Newest load time of each landing table, tracked continuously and graded."""
     _utc(spark)
-    return streams.stream_freshness_monitor(spark, landing, run_dir(spark, "stream_freshness"),
+    return streams.stream_freshness_monitor(spark, landing, root or run_dir(spark, "stream_freshness"),
                                             _as_of(as_of))
 
 
-def stream_new_application_risk(spark: SparkSession, landing: str) -> DataFrame:
+def stream_new_application_risk(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
     """Arriving applications scored once against the stored history."""
-    return streams.stream_new_application_risk(spark, landing, run_dir(spark, "stream_risk"))
+    return streams.stream_new_application_risk(spark, landing, root or run_dir(spark, "stream_risk"))
 
 
-def stream_quality_alerts(spark: SparkSession, landing: str) -> DataFrame:
+def stream_quality_alerts(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
     """The fourteen quality checks kept current over arriving landing rows."""
-    return streams.stream_quality_alerts(spark, landing, run_dir(spark, "stream_quality"))
+    return streams.stream_quality_alerts(spark, landing, root or run_dir(spark, "stream_quality"))
 
 
 # --- model ----------------------------------------------------------------------------

@@ -27,10 +27,12 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "loanlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)
-    conf = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
-            **(extra or {})}
+    """A session with the recommended settings; shuffle partitions stay as configured unless given."""
+    conf = {**RECOMMENDED_CONF, **(extra or {})}
+    if shuffle_partitions is not None:
+        conf.setdefault("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -68,3 +70,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/loanlens/{job}/{uuid.uuid4().hex}"
+
+
+def store_dir(spark: SparkSession, name: str) -> str:
+    """The lasting folder of a table store, under the shared folder."""
+    return f"{shared_dir(spark)}/loanlens/{name}"
