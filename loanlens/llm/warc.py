@@ -58,8 +58,11 @@ def write_archives(records: DataFrame, path: str, headers: dict[str, Column], pa
     """Write a record per row to gzip-compressed archives in the new folder ``path``.
 
     ``headers`` maps header names to string columns (NULL: not written), in
-    the order in which they are written. A NULL payload is written as empty.
+    the order in which they are written; without a ``WARC-Date`` the time of
+    writing is used. A NULL payload is written as empty.
     """
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
+    headers = {"WARC-Date": F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'"), **headers}
     names = list(headers)
 
     @F.arrow_udf(BinaryType())
