@@ -7,15 +7,11 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from loanlens.session import build_session  # noqa: E402
+from loanlens.session import build_session
 
 LANDING_TABLES = ("application_train", "bureau", "previous_application", "credit_card_balance")
 
