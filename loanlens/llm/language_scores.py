@@ -17,6 +17,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,7 @@ class LanguageModel:
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Each word's rank by frequency; the number of frequent words for all others."""
         get, other = self.frequent.get, len(self.counts)
-        return np.fromiter((get(word, other) for word in words), np.int64, len(words))
+        return np.fromiter(map(get, words, repeat(other)), np.int64, len(words))
 
 
 def _training(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,10 +19,11 @@ import numpy as np
 CLASSES, CLASS_WORDS = 32, 32
 WORDS = CLASSES * CLASS_WORDS  # number of the class of all other words
 UNITS = 16
-LANES, WINDOW = 1024, 16
+LANES, WINDOW = 512, 16
 STEPS = 64  # a short stream gets fewer lanes, so that it still gives this many steps
 SCORE_LANES = 512
-RATE = 0.015
+RATE = 0.01
+LARGEST = np.float32(60)  # exp of it fits in 32 bits many times
 
 
 @dataclass
@@ -44,11 +45,11 @@ class Weights:
         def small(*shape: int) -> np.ndarray:
             return random.normal(0, 0.1, shape).astype(np.float32)
 
-        log = np.log(counts.astype(np.float64) + 1)
-        by_class = np.append(counts[:WORDS].reshape(CLASSES, CLASS_WORDS).sum(axis=1), counts[WORDS])
+        by_word = counts[:WORDS].reshape(CLASSES, CLASS_WORDS) + 1.0
+        by_class = np.append(by_word.sum(axis=1), counts[WORDS] + 1.0)
         return cls(small(WORDS + 1, 3 * UNITS), small(UNITS, 3 * UNITS), small(UNITS, CLASSES + 1),
-                   np.log(by_class + 1.0).astype(np.float32), small(CLASSES, UNITS, CLASS_WORDS),
-                   log[:WORDS].reshape(CLASSES, CLASS_WORDS).astype(np.float32))
+                   np.log(by_class / by_class.sum()).astype(np.float32), small(CLASSES, UNITS, CLASS_WORDS),
+                   np.log(by_word / by_word.sum(axis=1, keepdims=True)).astype(np.float32))
 
     def arrays(self) -> list[np.ndarray]:
         return [self.inputs, self.state, self.classes, self.class_bias, self.words, self.word_bias]
@@ -66,48 +67,70 @@ class Weights:
 def _gates(weights: Weights, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
     """One step: keep gate, reset gate, candidate, the candidate's part from the state, and the new state."""
     given, carried = weights.inputs[words], state @ weights.state
-    gates = 0.5 + 0.5 * np.tanh(0.5 * (given[:, :2 * UNITS] + carried[:, :2 * UNITS]))
-    keep, reset = gates[:, :UNITS], gates[:, UNITS:]
     recalled = carried[:, 2 * UNITS:]
-    candidate = np.tanh(given[:, 2 * UNITS:] + reset * recalled)
-    return keep, reset, candidate, recalled, candidate + keep * (state - candidate)
-
-
-def _log_softmax(values: np.ndarray) -> np.ndarray:
-    values = values - values.max(axis=1, keepdims=True)
-    return values - np.log(np.exp(values).sum(axis=1, keepdims=True))
+    gates = given[:, :2 * UNITS] + carried[:, :2 * UNITS]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    keep, reset = gates[:, :UNITS], gates[:, UNITS:]
+    candidate = reset * recalled
+    candidate += given[:, 2 * UNITS:]
+    np.tanh(candidate, out=candidate)
+    after = state - candidate
+    after *= keep
+    after += candidate
+    return keep, reset, candidate, recalled, after
+
+
+def _choose(values: np.ndarray, wanted: np.ndarray, slopes: bool) -> np.ndarray:
+    """Log probability of the wanted column of every row under a softmax.
+
+    ``values`` is overwritten: with ``slopes`` by the derivative of minus the
+    log probability.
+    """
+    rows = np.arange(len(values))
+    np.clip(values, -LARGEST, LARGEST, out=values)  # as the biases are log probabilities, far from any real value
+    found = values[rows, wanted]
+    np.exp(values, out=values)
+    total = values @ np.ones(values.shape[1], np.float32)
+    found -= np.log(total)
+    if slopes:
+        values /= total[:, None]
+        values[rows, wanted] -= 1
+    return found
 
 
 def _predict(weights: Weights, states: np.ndarray, words: np.ndarray,
              gradient: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log probability of each word after its state; with ``gradient`` also how the states should change."""
-    rows = np.arange(len(words))
-    wanted = words // CLASS_WORDS  # the class of all other words is the last
-    log_classes = _log_softmax(states @ weights.classes + weights.class_bias)
-    found = log_classes[rows, wanted]
+    learn = gradient is not None
+    # Rows of one class lie together; the class of all other words is the last.
+    order = np.argsort(words.astype(np.int16), kind="stable")
+    states, words = states[order], words[order]
+    wanted = words // CLASS_WORDS
+    values = states @ weights.classes
+    values += weights.class_bias
+    found = _choose(values, wanted, learn)
     change = None
-    if gradient is not None:
-        off = np.exp(log_classes)
-        off[rows, wanted] -= 1
-        gradient.classes += states.T @ off
-        gradient.class_bias += off.sum(axis=0)
-        change = off @ weights.classes.T
-    order = np.argsort(wanted, kind="stable")
-    ends = np.searchsorted(wanted[order], np.arange(CLASSES + 1))
-    for number in range(CLASSES):
-        own = order[ends[number]:ends[number + 1]]
-        if len(own):
-            inside, at = states[own], np.arange(len(own))
-            log_words = _log_softmax(inside @ weights.words[number] + weights.word_bias[number])
-            word = words[own] - number * CLASS_WORDS
-            found[own] += log_words[at, word]
-            if gradient is not None:
-                off = np.exp(log_words)
-                off[at, word] -= 1
-                gradient.words[number] += inside.T @ off
-                gradient.word_bias[number] += off.sum(axis=0)
-                change[own] += off @ weights.words[number].T
-    return found, change
+    if learn:
+        gradient.classes += states.T @ values
+        gradient.class_bias += values.sum(axis=0)
+        change = values @ weights.classes.T
+    ends = np.searchsorted(wanted, np.arange(CLASSES + 1)).tolist()
+    for number, (start, end) in enumerate(zip(ends, ends[1:])):
+        if start < end:
+            own = slice(start, end)
+            values = states[own] @ weights.words[number]
+            values += weights.word_bias[number]
+            found[own] += _choose(values, words[own] - number * CLASS_WORDS, learn)
+            if learn:
+                gradient.words[number] += states[own].T @ values
+                gradient.word_bias[number] += values.sum(axis=0)
+                change[own] += values @ weights.words[number].T
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return found[back], change[back] if learn else None
 
 
 def score(weights: Weights, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -174,35 +197,39 @@ class Trainer:
             state = self._window(words[first:first + WINDOW], fresh[first:first + WINDOW], state)
 
     def _window(self, words: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> np.ndarray:
-        weights = self.weights
-        before, kept = [], []
-        for now, new in zip(words, fresh):
-            state = np.where(new[:, None], np.float32(0), state)
-            before.append(state)
-            *gates, state = _gates(weights, now, state)
-            kept.append(gates)
+        weights, shape = self.weights, (*words.shape, UNITS)
+        before, keep, reset, candidate, recalled = (np.empty(shape, np.float32) for _ in range(5))
+        for step, (now, new) in enumerate(zip(words, fresh)):
+            state[new] = 0
+            before[step] = state
+            keep[step], reset[step], candidate[step], recalled[step], state = _gates(weights, now, state)
         gradient = Weights(*(np.zeros_like(array) for array in weights.arrays()))
-        states = np.concatenate(before)
-        flat = words.ravel()
-        _, change = _predict(weights, states, flat, gradient)
-        change = change.reshape(*words.shape, UNITS)
+        states, flat = before.reshape(-1, UNITS), words.ravel()
+        change = _predict(weights, states, flat, gradient)[1].reshape(shape)
+        # How the gates' inputs act on the state, for all steps at once; then back through the steps.
+        on_candidate = (1 - keep) * (1 - candidate * candidate)
+        on_keep = (before - candidate) * keep * (1 - keep)
+        on_reset = recalled * reset * (1 - reset)
+        slopes = np.empty((*words.shape, 4 * UNITS), np.float32)  # keep, reset, recalled, candidate
         back = np.zeros_like(state)
-        given = np.empty((*words.shape, 3 * UNITS), np.float32)
-        carried = np.empty_like(given)
         for step in range(len(words) - 1, -1, -1):
-            keep, reset, candidate, recalled = kept[step]
-            towards = back * (1 - keep) * (1 - candidate * candidate)
-            given[step, :, :UNITS] = back * (before[step] - candidate) * keep * (1 - keep)
-            given[step, :, UNITS:2 * UNITS] = towards * recalled * reset * (1 - reset)
-            given[step, :, 2 * UNITS:] = towards
-            carried[step] = given[step]
-            carried[step, :, 2 * UNITS:] *= reset
-            back = (back * keep + carried[step] @ weights.state.T + change[step]) * ~fresh[step][:, None]
-        gradient.state += states.T @ carried.reshape(-1, 3 * UNITS)
-        order = np.argsort(flat, kind="stable")
+            own = slopes[step]
+            np.multiply(back, on_keep[step], out=own[:, :UNITS])
+            towards = back * on_candidate[step]
+            own[:, 3 * UNITS:] = towards
+            np.multiply(towards, on_reset[step], out=own[:, UNITS:2 * UNITS])
+            np.multiply(towards, reset[step], out=own[:, 2 * UNITS:3 * UNITS])
+            back *= keep[step]
+            back += own[:, :3 * UNITS] @ weights.state.T
+            back += change[step]
+            back[fresh[step]] = 0
+        slopes = slopes.reshape(-1, 4 * UNITS)
+        gradient.state += states.T @ slopes[:, :3 * UNITS]
+        order = np.argsort(flat.astype(np.int16), kind="stable")
         ordered = flat[order]
         firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
-        gradient.inputs[ordered[firsts]] = np.add.reduceat(given.reshape(-1, 3 * UNITS)[order], firsts, axis=0)
+        sums = np.add.reduceat(slopes[order], firsts, axis=0)
+        gradient.inputs[ordered[firsts]] = np.delete(sums, np.s_[2 * UNITS:3 * UNITS], axis=1)
         self._step(gradient, len(flat))
         return state
 
