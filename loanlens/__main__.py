@@ -6,8 +6,8 @@
 ``--out`` writes the job's result (Parquet by default) to a path that must
 not exist yet; ``--show`` prints the first rows instead. ``--list`` names
 the jobs. Jobs that take them also accept ``--root`` (where they store and
-continue), ``--as-of`` (a UTC time), ``--layer`` and ``--checks`` (names
-separated by commas).
+continue), ``--as-of`` (a UTC time), ``--layer``, ``--checks`` (names separated by
+commas), ``--rejected`` and ``--cutoff``.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", dest="as_of", help="UTC time to judge ages by; now by default")
     parser.add_argument("--layer", choices=("staging", "intermediate", "marts"))
     parser.add_argument("--checks", type=lambda text: tuple(text.split(",")), help="quality checks to run")
+    parser.add_argument("--rejected", help="folder for rows that break the quality rules")
+    parser.add_argument("--cutoff", help="UTC time that parts earlier loads from new ones")
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--show", type=int, default=0)
@@ -56,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in catalogue or not args.landing:
         parser.error("give a known job and --landing")
     accepted = inspect.signature(catalogue[args.job]).parameters
-    options = {name: value for name in ("root", "as_of", "layer", "checks")
+    options = {name: value for name in ("root", "as_of", "layer", "checks", "rejected", "cutoff")
                if (value := getattr(args, name)) is not None}
     if unknown := set(options) - set(accepted):
         parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")

@@ -24,7 +24,7 @@ from loanlens.operators import reports as rp
 from loanlens.operators import scoring
 from loanlens.operators.risk import risk_assessment as _risk_assessment
 from loanlens.operators.version_history import version_history
-from loanlens.plans import layers
+from loanlens.plans import gated, layers
 from loanlens.plans.storage import TableStore, new_build_id
 from loanlens.plans.upsert import upsert
 from loanlens.session import run_dir, store_dir
@@ -285,6 +285,11 @@ def card_dpd_transitions(spark: SparkSession, landing: str) -> DataFrame:
     return rp.card_dpd_transitions(_table(spark, landing, "credit_card_balance"))
 
 
+def card_delinquency_forecast(spark: SparkSession, landing: str) -> DataFrame:
+    """Cards and balance per days-past-due bucket over the next twelve months if past movements continue."""
+    return rp.card_delinquency_forecast(_table(spark, landing, "credit_card_balance"))
+
+
 def default_rate_by_risk_level(spark: SparkSession, landing: str) -> DataFrame:
     """Observed default rate per rule-based risk level."""
     return rp.default_rate_by_risk_level(_risk_assessment(relations(spark, landing).features()))
@@ -470,6 +475,36 @@ def application_version_history(spark: SparkSession, landing: str, root: str | N
                                            "AMT_ANNUITY")
 
 
+def quality_gated_build(spark: SparkSession, landing: str, checks: tuple[str, ...] = gated.RULES,
+                        root: str | None = None, rejected: str | None = None) -> DataFrame:
+    """Set rows that break the quality rules aside, with reasons, and build the marts from the others."""
+    store = TableStore(spark, root or store_dir(spark, "gated_marts"))
+    path = gated.gated_build(spark, _landing(spark, landing), store, rejected or f"{store.root}/rejected", checks)
+    return dec.assess(spark.read.parquet(path)).select(
+        "user_id", F.col("target").alias("loan_defaulted"), "total_risk_score", "risk_level",
+        "financial_wellness_score", "primary_recommendation")
+
+
+def refresh_marts_with_new_loads(spark: SparkSession, landing: str, cutoff: str | None = None,
+                                 root: str | None = None) -> DataFrame:
+    """Build the marts as of a cutoff, take in the later loads, and list the applicants whose risk changed."""
+    tables = _landing(spark, landing)
+    if cutoff:
+        since = F.lit(cutoff).cast("timestamp")
+    else:
+        newest = max(row["max_loaded_at"] for row in dq.source_freshness(tables, F.current_timestamp()).collect()
+                     if row["max_loaded_at"])
+        since = F.lit(newest) - F.expr("INTERVAL 30 DAYS")
+    store = TableStore(spark, root or store_dir(spark, "refreshed_marts"))
+    earlier = layers.processing_relations({name: rows.where(F.col("_loaded_at") <= since)
+                                           for name, rows in tables.items()})
+    before = layers.build_marts(earlier, store)
+    features = gated.refresh_features(tables, spark.read.parquet(before["fct_loan_application_features"]), since)
+    after = layers.build_marts_from(features, store)
+    return rp.changed_scores(spark.read.parquet(before["fct_loan_risk_assessment"]),
+                             spark.read.parquet(after["fct_loan_risk_assessment"]))
+
+
 def quality_failure_rows(spark: SparkSession, landing: str, checks: tuple[str, ...] | None = None,
                          root: str | None = None) -> DataFrame:
     """Offending rows of every failing check, stored one folder per check and read back."""

@@ -164,6 +164,37 @@ def card_dpd_transitions(cards_raw: DataFrame) -> DataFrame:
         "transitions > 0")
 
 
+def card_delinquency_forecast(cards_raw: DataFrame, months: int = 12) -> DataFrame:
+    """Expected cards and balance per days-past-due bucket if past movements continue.
+
+    Spark counts the past movements and the newest month of every card; what
+    is left is five buckets, which are moved month by month.
+    """
+    buckets = [*(label for _, _, label in DPD_BUCKETS), "dpd_90_plus"]
+    moves = {(row["from_bucket"], row["to_bucket"]): row["transitions"]
+             for row in card_dpd_transitions(cards_raw).collect()}
+    rates = {}
+    for start in buckets:
+        total = sum(moves.get((start, end), 0) for end in buckets)
+        rates[start] = {end: moves.get((start, end), 0) / total if total else float(start == end) for end in buckets}
+    rows = cards_raw.dropDuplicates().where("SK_ID_PREV IS NOT NULL AND MONTHS_BALANCE IS NOT NULL")
+    by_month = rows.groupBy("SK_ID_PREV", "MONTHS_BALANCE").agg(*[
+        F.struct(F.count_if(dpd_bucket(F.col("SK_DPD")) == bucket).alias("cards"),
+                 F.sum(F.when(dpd_bucket(F.col("SK_DPD")) == bucket, F.col("AMT_BALANCE"))).alias("balance")).alias(bucket)
+        for bucket in buckets])
+    newest = by_month.groupBy("SK_ID_PREV").agg(F.max_by(F.struct(*buckets), "MONTHS_BALANCE").alias("newest"))
+    start = newest.agg(*[F.sum(f"newest.{bucket}.{part}").alias(f"{bucket} {part}")
+                         for bucket in buckets for part in ("cards", "balance")]).first()
+    held = {part: {bucket: float(start[f"{bucket} {part}"] or 0) for bucket in buckets} for part in ("cards", "balance")}
+    forecast = []
+    for month in range(months + 1):
+        forecast += [(month, bucket, held["cards"][bucket], held["balance"][bucket]) for bucket in buckets]
+        held = {part: {end: sum(values[begin] * rates[begin][end] for begin in buckets) for end in buckets}
+                for part, values in held.items()}
+    return cards_raw.sparkSession.createDataFrame(
+        forecast, "month int, bucket string, expected_cards double, expected_balance double")
+
+
 def latest_card_month(cards: DataFrame) -> DataFrame:
     """Newest monthly snapshot of every card (needs ``_loaded_at`` carried through staging).
 
@@ -531,6 +562,18 @@ def risk_level_moves(assessed: DataFrame) -> DataFrame:
         F.sum("base_max").alias("base_max_loan"), F.sum("stressed_max").alias("stressed_max_loan"))
 
 
+def changed_scores(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Applicants whose highest risk score differs between two risk marts, or who are new in the second."""
+    def highest(risk: DataFrame, state: str) -> DataFrame:
+        level = F.max_by("risk_level", "total_risk_score")
+        return risk.where("user_id IS NOT NULL").groupBy("user_id").agg(
+            F.max("total_risk_score").alias(f"{state}_score"), level.alias(f"{state}_level"))
+
+    both = highest(after, "current").join(highest(before, "previous"), "user_id", "left")
+    return both.where(~F.col("current_score").eqNullSafe(F.col("previous_score"))).select(
+        "user_id", "previous_score", "current_score", "previous_level", "current_level")
+
+
 # --- estimates -------------------------------------------------------------------
 
 def approx_distinct_applicants(landing: dict[str, DataFrame], log_entries: int = 16) -> DataFrame:

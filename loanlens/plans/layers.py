@@ -160,6 +160,15 @@ def build_marts(relations: Relations, store: TableStore, build_id: str | None =
     return paths
 
 
+def build_marts_from(features: DataFrame, store: TableStore, policy: Policy = DEFAULT_POLICY) -> dict[str, str]:
+    """Store the three marts of a new build over feature rows that are at hand; return their paths."""
+    class Given(Relations):
+        def features(self, *_: object) -> DataFrame:
+            return features
+
+    return build_marts(Given({}), store, policy=policy)
+
+
 def write_marts(frames: dict[str, DataFrame], store: TableStore,
                 build_id: str | None = None) -> dict[str, str]:
     """Store each frame as a published table, replacing what readers see; return the paths."""
