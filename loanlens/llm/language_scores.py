@@ -6,7 +6,7 @@ same start, and average the results; score every whole text.
 
 The recurrent model names the most frequent words. It gives the others one
 shared probability, which is divided among them by their counts. Counts of
-frequent words travel with the tasks, in tables of fixed size. Rare words are
+frequent words travel with the tasks, in tables of bounded size. Rare words are
 joined with the full count table, where none of them is common enough to
 overload a task.
 """
@@ -28,7 +28,7 @@ from loanlens.llm.recurrent_model import WORDS, Trainer, Weights, score
 from loanlens.llm.storage import stored
 
 END = b""  # no word is empty
-FREQUENT_WORDS = 65_536
+FREQUENT_SHARE = 500_000  # words that are at least one token in so many; there can't be more of them than that
 COUNTED_AT_ONCE = 300_000
 LOG_10 = math.log(10)
 
@@ -114,7 +114,8 @@ def fit_language_model(texts: DataFrame, text: str = "text") -> tuple[LanguageMo
     """Learn from all texts of a table; returns the model and the table of all word counts."""
     counts = stored(count_words(texts, text), "word_counts")
     size = counts.agg(F.sum("count").alias("total"), F.count("*").alias("distinct")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
+    least = (size["total"] or 0) // FREQUENT_SHARE + 1
+    top = sorted(counts.where(F.col("count") >= least).collect(), key=lambda row: (-row["count"], bytes(row["word"])))
     frequent = {bytes(row["word"]): number for number, row in enumerate(top)}
     ranked = np.array([row["count"] for row in top], dtype=np.int64)
     named = np.zeros(WORDS + 1, np.int64)
