@@ -181,10 +181,10 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     Of rows that repeat both id and text one stays; documents without words stay.
     """
     no_id = F.lit(-2 ** 63)  # equal keys need a value
-    keys = [F.coalesce("doc_id", no_id).alias("_id"), F.coalesce("copy", F.lit("")).alias("_copy")]
+    keys = [F.coalesce("doc_id", no_id).alias("__kept_id"), F.coalesce("copy", F.lit("")).alias("__kept_copy")]
     kept = near_duplicates(documents).where(
         F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("copy").eqNullSafe(F.col("component_copy")))
-    keyed = documents.withColumns({"_id": F.coalesce("doc_id", no_id),
-                                   "_copy": F.coalesce(F.md5(F.col("text").cast("binary")), F.lit(""))})
-    return (keyed.join(kept.select(*keys), ["_id", "_copy"], "left_semi")
-            .dropDuplicates(["_id", "_copy"]).select(*documents.columns))
+    keyed = documents.withColumns({"__kept_id": F.coalesce("doc_id", no_id),
+                                   "__kept_copy": F.coalesce(F.md5(F.col("text").cast("binary")), F.lit(""))})
+    return (keyed.join(kept.select(*keys), ["__kept_id", "__kept_copy"], "left_semi")
+            .dropDuplicates(["__kept_id", "__kept_copy"]).select(*documents.columns))

@@ -31,6 +31,7 @@ from loanlens.llm.storage import stored
 SEQUENCE_LENGTH = 2048
 REMEMBERED_WORDS = 300_000
 TEXTS_AT_ONCE = 200
+HELPERS = ("_row", "_block", "_of_block", "_length", "_before", "_within", "_place")
 ID_BYTES = 4
 SPECIAL_TOKEN = b"<|"
 BEFORE_MARKS = re.compile(rb"[a-z](?=[!#$%&()*,./:;?|])")
@@ -92,7 +93,7 @@ def tokenize(documents: DataFrame, text: str, tokenizer_file: str, ids: str = "i
     ``end_id`` follows each text; a NULL or empty text has only that. All
     other columns are kept.
     """
-    others = documents.drop(text, ids)
+    others = documents.drop(text, ids, "_text")
     fields = [*others.schema.fields, StructField(ids, BinaryType())]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,10 +171,12 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_LEN
     """Every piece with its ``sequence_id`` and ``offset``, in as few sequences as best fit finds.
 
     ``length`` names a column of whole numbers from 1 to ``capacity``. Repeated
-    rows are packed as often as they come, all other columns are kept, and an
-    empty table gives an empty result. The input is stored once, so its rows
+    rows are packed as often as they come, and an empty table gives an empty
+    result. All columns are kept but for earlier ones named as the results or in
+    ``HELPERS``. The input is stored once, so its rows
     keep their ranks if an executor is lost.
     """
+    pieces = pieces.drop("sequence_id", "offset", *HELPERS)
     numbered = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     # The upper bits of the row number are its partition when it was written.
     numbered = numbered.withColumn("_block", F.shiftright("_row", 33))

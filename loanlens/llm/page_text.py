@@ -220,8 +220,10 @@ def extract_pages(pages: DataFrame, host: Column, html: str = "html", text: str
 
     A NULL or empty page has an empty text. Repeated pages vote each time and
     are all returned; an earlier column named as the text is replaced. Pages
-    with a NULL host are extracted by their own best container.
+    with a NULL host are extracted by their own best container. Columns named
+    ``_of_host``, ``_host`` or ``_path`` are dropped.
     """
+    pages = pages.drop("_of_host", "_host", "_path")
     # Stored, so that Spark knows its size and sends it to the pages if it is small.
     paths = stored(host_paths(pages, host, html), "paths")
     return (pages.withColumn("_of_host", host).join(paths, F.col("_of_host") == F.col("_host"), "left")

@@ -96,11 +96,12 @@ def judge_urls(urls: DataFrame, rules: list[UrlRule], min_purity: float = MIN_PU
     """Every url with ``rule``, ``verdict`` (allow or block) and the ``template`` that rejects it.
 
     ``urls`` has ``host``, ``path`` and ``good`` as for ``path_templates`` and
-    any other columns; earlier columns named as the results are replaced.
+    any other columns; earlier columns named as the results, ``_host`` or
+    ``_shape`` are dropped.
     Empty hosts count as a host of their own. Without labels nothing but the
     rules blocks. Repeated rows are all judged alike.
     """
-    urls = urls.drop("rule", "verdict", "template")
+    urls = urls.drop("rule", "verdict", "template", "_host", "_shape")
     rejected = stored(rejected_shapes(path_templates(urls.select("host", "path", "good")), min_purity), "rejected")
     rejected = rejected.select(F.col("host").alias("_host"), F.col("shape").alias("_shape"), "template")
     place, verdict = longest_rule(rules, F.col("host"), F.col("path"))

@@ -195,9 +195,10 @@ def mark_revisits(records: DataFrame, key: str, payload: str, min_bytes: int = 0
     with equal payloads of at least ``min_bytes`` bytes, those with the
     smallest key stand for themselves (NULL) and the others refer to that key.
     Rows that repeat the smallest key are kept as full records, and so are
-    rows without a key.
+    rows without a key. Earlier columns named as the results, ``_digest``,
+    ``_bytes``, ``_first`` or ``_many`` are dropped.
     """
-    described = records.withColumns({
+    described = records.drop("refers_to", "_digest", "_bytes", "_first", "_many").withColumns({
         "payload_bytes": F.coalesce(F.octet_length(payload), F.lit(0)).cast("long"),
         "payload_digest": payload_digest(payload)})
     firsts = (described.where(F.col("payload_bytes") >= min_bytes)

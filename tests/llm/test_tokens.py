@@ -74,7 +74,8 @@ def test_best_fit_places_every_piece_once():
 
 def test_packed_rows(spark):
     texts = [None, "", "word " * 5000, "same text", "same text"] + ["a few words here"] * 40
-    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("extra", F.lit(1))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumns(
+        {"extra": F.lit(1), "offset": F.lit("own"), "_text": F.lit("own"), "_row": F.lit("own")})
     pieces = cut(tokenize(documents, "text", WORD_TOKENS), "ids", 64)
     pieces = pieces.withColumn("length", (F.octet_length("ids") / 4).cast("long"))
     rows = pack(pieces, capacity=64).collect()
