@@ -28,7 +28,7 @@ from loanlens.llm.recurrent_model import WORDS, Trainer, Weights, score
 from loanlens.llm.storage import stored
 
 END = b""  # no word is empty
-FREQUENT_SHARE = 500_000  # words that are at least one token in so many; there can't be more of them than that
+FREQUENT_SHARE = 1_000_000  # words that are at least one token in so many; there can't be more of them than that
 COUNTED_AT_ONCE = 300_000
 LOG_10 = math.log(10)
 
@@ -81,15 +81,15 @@ class LanguageModel:
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Each word's rank by frequency; the number of frequent words for all others."""
         get, other = self.frequent.get, len(self.counts)
-        return np.fromiter(map(get, words, repeat(other)), np.int64, len(words))
+        return np.fromiter(map(get, words, repeat(other)), np.int32, len(words))
 
 
 def _training(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row: the weights after all texts of the task, times their tokens, and the tokens."""
     trainer, many = Trainer(model.weights.from_flat(model.weights.flat())), 0
     for batch in batches:
-        texts = [tokens(value.as_py()) for value in batch[0]]
-        words = np.concatenate([np.minimum(model.numbers(text), WORDS) for text in texts])
+        texts = [np.minimum(model.numbers(tokens(value.as_py())), WORDS) for value in batch[0]]
+        words = np.concatenate(texts)
         trainer.train(words, np.array([len(text) for text in texts]))
         many += len(words)
     if many:
@@ -142,15 +142,12 @@ def _scored(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator
     logs = np.append(np.log10(model.counts + 1.0), 0.0)
     frequent = len(model.counts)
     for batch in batches:
-        texts = [tokens(value.as_py()) for value in batch["text"]]
-        numbers = [model.numbers(text) for text in texts]
-        recurrent = score(model.weights, np.minimum(np.concatenate(numbers), WORDS),
-                          np.array([len(text) for text in texts])) / LOG_10
         ids, rows, words, times = batch["doc_id"].to_pylist(), batch["row"].to_pylist(), [], []
-        known, others, bases, shares, owners = [], [], [], [], []
-        for row, text, number in zip(rows, texts, numbers):
-            found = logs[number]
-            unnamed = number >= WORDS
+        known, others, bases, shares, owners, texts = [], [], [], [], [], []
+        for row, value in zip(rows, batch["text"]):
+            text = tokens(value.as_py())
+            number = model.numbers(text)
+            found, unnamed = logs[number], number >= WORDS
             known.append(int((number < frequent).sum()))
             others.append(int(unnamed.sum()))
             bases.append(float(found.sum()))
@@ -159,12 +156,15 @@ def _scored(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator
             owners += [row] * len(rare)
             words += rare.keys()
             times += rare.values()
+            texts.append(np.minimum(number, WORDS))  # the words themselves would take ten times the memory
+        lengths = np.array([len(text) for text in texts])
+        recurrent = score(model.weights, np.concatenate(texts), lengths) / LOG_10
         more = len(words)
         nothing = [None] * more
         yield pa.RecordBatch.from_arrays([
             pa.array(rows + owners, pa.int64()), pa.array([b" %d" % row for row in rows] + words, pa.binary()),
             pa.array([None] * len(rows) + times, pa.int64()), pa.array(ids + nothing, pa.int64()),
-            pa.array([len(text) for text in texts] + nothing, pa.int64()), pa.array(known + nothing, pa.int64()),
+            pa.array(lengths.tolist() + nothing, pa.int64()), pa.array(known + nothing, pa.int64()),
             pa.array(others + nothing, pa.int64()), pa.array(bases + nothing, pa.float64()),
             pa.array(shares + nothing, pa.float64()), pa.array(recurrent.tolist() + nothing, pa.float64())],
             ["row", "word", "times", "doc_id", "n_tokens", "known", "others", "base", "share", "recurrent"])
