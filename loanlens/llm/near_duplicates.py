@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components
-from loanlens.llm.shingles import shingle_set, signature, words
+from loanlens.llm.shingles import forget_words, shingle_set, signature, words
 from loanlens.llm.storage import stored
 
 CHUNKS, CHUNK_SLOTS = 8, 5
@@ -65,6 +65,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part["doc_id"], part["copy"], pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
                  pa.array([None if e is None else e.tobytes() for e in entries], pa.binary())],
                 ["doc_id", "copy", "digest", "n_shingles", "entries"])
+    forget_words()
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,6 +81,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, TEXTS_AT_ONCE)
             sets = [shingle_set(words(text.as_py())).tobytes() for text in part["text"]]
             yield pa.RecordBatch.from_arrays([part["node"], pa.array(sets, pa.binary())], ["node", "shingles"])
+    forget_words()
 
 
 def linked(sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> np.ndarray:

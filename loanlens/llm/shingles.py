@@ -12,7 +12,7 @@ import xxhash
 
 SHINGLE_WORDS = 5
 SLOTS = 40
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 # Odd multipliers of a fixed random sequence: one hash function per slot.
 _RANDOM = np.random.default_rng(20_011)
 MULTIPLIERS = _RANDOM.integers(0, 2 ** 63, SLOTS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -21,6 +21,11 @@ BASE = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio in 64 bits
 _known: dict[bytes, int] = {}
 
 
+def forget_words() -> None:
+    """Free the remembered word hashes; called at the end of a task, as the worker lives on."""
+    _known.clear()
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     """Spread every bit over the whole number."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
