@@ -143,7 +143,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates, of which the smallest id is kept."""
-    found = near_duplicates(read(spark, folder, "documents"))
+    found = near_duplicates(read(spark, folder, "documents"), min_percent=85)
     return found.select("doc_id", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 

@@ -4,8 +4,10 @@ Each distinct text has a signature of 40 slots of 16 bits, cut into 8 chunks of
 5 slots. Two signatures that differ in fewer than 16 slots have a chunk that
 differs in one slot at most (pigeonhole), so texts are indexed by every chunk
 with each one of its slots left out: all pairs under that distance meet in an
-index entry. Texts at the limit of similarity differ in 6 slots on average; of
-those that differ in 16 or more, nearly all meet too.
+index entry. Texts of a similarity of 0.8 differ in 8 slots on average; of those
+that differ in 16 or more, most meet too, so a pair at 0.8 is missed with a
+probability of about 2e-5 and one at 0.85 with 5e-7. A limit far below 0.8 would
+need another index.
 
 The texts that share entries with one smallest text form a group. Each group
 is compared on the full shingle sets, in blocks of bounded size, and reports
@@ -114,14 +116,14 @@ def spanning_links(nodes: np.ndarray, links: np.ndarray) -> np.ndarray:
         labels = lower
 
 
-def _compare(group: pa.Table) -> pa.Table:
+def _compare(group: pa.Table, min_percent: int) -> pa.Table:
     nodes = group["node"].to_numpy()
     sets = [np.frombuffer(shingles, np.uint64) for shingles in group["shingles"].to_pylist()]
-    found = spanning_links(nodes, linked(sets))
+    found = spanning_links(nodes, linked(sets, min_percent))
     return pa.table({"a": pa.array(found[:, 0], pa.int64()), "b": pa.array(found[:, 1], pa.int64())})
 
 
-def group_links(texts: DataFrame, documents: DataFrame) -> DataFrame:
+def group_links(texts: DataFrame, documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Links that connect all distinct texts whose sets are similar enough."""
     entries = texts.where("n_shingles > 0").select("node", "entries").mapInArrow(_entries, "entry long, node long")
     centres = entries.groupBy("entry").agg(F.min("node").alias("centre"), F.max("node").alias("_last"))
@@ -141,16 +143,17 @@ def group_links(texts: DataFrame, documents: DataFrame) -> DataFrame:
     dealt = (members.join(blocks, "centre").withColumn("block", block).withColumn("other", other)
              .select("node", "centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     # With several blocks, each meets itself as part of its meetings with others.
-    return dealt.join(sets, "node").groupBy("centre", "low", "high").applyInArrow(_compare, "a long, b long")
+    return dealt.join(sets, "node").groupBy("centre", "low", "high").applyInArrow(
+        lambda group: _compare(group, min_percent), "a long, b long")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Every document with ``n_shingles`` and its ``component_id``.
 
     ``documents`` needs ``doc_id`` and ``text``. Documents are linked if their
-    sets of five-word shingles have a Jaccard similarity of 0.85 or more, and
-    ``component_id`` is the smallest id that a chain of links reaches.
-    ``copy`` is the MD5 of the text, NULL without one, and ``component_copy``
+    sets of five-word shingles have a Jaccard similarity of at least
+    ``min_percent`` per cent, and ``component_id`` is the smallest id that a
+    chain of links reaches. ``copy`` is the MD5 of the text, NULL without one, and ``component_copy``
     that of the document to keep, as ids may repeat. Documents without words
     are linked with nothing. Repeated rows are returned as often as they come;
     documents without an id keep a NULL id and take part in links.
@@ -164,7 +167,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "digest", F.col("first.doc_id").alias("first_id"), F.col("first.copy").alias("first_copy"),
         "first.n_shingles", "first.entries").withColumn("node", F.monotonically_increasing_id())
     texts = stored(texts, "texts")
-    components = connected_components(group_links(texts, documents))
+    components = connected_components(group_links(texts, documents, min_percent))
     named = texts.join(components, "node", "left").select(
         "digest", "first_id", "first_copy", F.coalesce("component", "node").alias("component"))
     order = F.struct(F.col("first_id").isNull(), "first_id", "first_copy")
@@ -177,14 +180,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.when(alone, F.col("copy")).otherwise(F.col("kept.first_copy")).alias("component_copy"))
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One document of each group, the one with the smallest id, with all its columns.
 
     Of rows that repeat both id and text one stays; documents without words stay.
     """
     no_id = F.lit(-2 ** 63)  # equal keys need a value
     keys = [F.coalesce("doc_id", no_id).alias("__kept_id"), F.coalesce("copy", F.lit("")).alias("__kept_copy")]
-    kept = near_duplicates(documents).where(
+    kept = near_duplicates(documents, min_percent).where(
         F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("copy").eqNullSafe(F.col("component_copy")))
     keyed = documents.withColumns({"__kept_id": F.coalesce("doc_id", no_id),
                                    "__kept_copy": F.coalesce(F.md5(F.col("text").cast("binary")), F.lit(""))})

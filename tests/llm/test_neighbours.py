@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from loanlens.llm.components import connected_components
 from loanlens.llm.exact_topk import top_k, usable, whole_numbers
 from loanlens.llm.near_duplicates import drop_near_duplicates, linked, near_duplicates, spanning_links
@@ -62,6 +63,14 @@ def test_one_document_of_each_group_stays(documents):
     assert drop_near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_limit_of_similarity(spark):
+    words = [f"w{i}" for i in range(104)]
+    close = words[:94] + [f"new{i}" for i in range(10)]  # 90 of 110 shingles in common
+    frame = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(close))], "doc_id bigint, text string")
+    assert [row["doc_id"] for row in keep_one_of_near_duplicates(spark, frame, "").collect()] == [1]
+    assert drop_near_duplicates(frame, min_percent=85).count() == 2
+
+
 def test_repeated_ids_of_different_texts_both_stay(spark):
     rows = [(1, "a b c d e f"), (1, "u v w x y z"), (None, "one two three four five"), (2, "One two three four five")]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
