@@ -4,8 +4,9 @@ Three passes over the documents: count all words of the training texts; train
 the recurrent model on every training text, each task on its own share from the
 same start, and average the results; score every whole text.
 
-The recurrent model names the most frequent words. It gives the others one
-shared probability, which is divided among them by their counts. Counts of
+The recurrent model names the most frequent words, as many as the texts have
+and it can hold. It gives the others one shared probability, which is divided
+among them by their counts. Counts of
 frequent words travel with the tasks, in tables of bounded size. Rare words are
 joined with the full count table, where none of them is common enough to
 overload a task.
@@ -30,6 +31,9 @@ from loanlens.llm.storage import stored
 END = b""  # no word is empty
 FREQUENT_SHARE = 1_000_000  # words that are at least one token in so many; there can't be more of them than that
 COUNTED_AT_ONCE = 300_000
+TASK_TOKENS = 1_000_000  # with fewer, a task would write more weights than it reads text, and learn little
+SLICE = 8192  # weights that are sent and added up together
+SLICES = "slice int, weights binary, tokens long"
 LOG_10 = math.log(10)
 
 
@@ -72,11 +76,11 @@ class LanguageModel:
     @property
     def other_total(self) -> int:
         """Training tokens that the recurrent model has no name for."""
-        return self.total - int(self.counts[:WORDS].sum())
+        return self.total - int(self.counts[:self.weights.named].sum())
 
     @property
     def other_distinct(self) -> int:
-        return self.distinct - min(WORDS, len(self.counts))
+        return self.distinct - self.weights.named
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Each word's rank by frequency; the number of frequent words for all others."""
@@ -85,29 +89,33 @@ class LanguageModel:
 
 
 def _training(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row: the weights after all texts of the task, times their tokens, and the tokens."""
+    """The weights after all texts of the task in slices, each with the number of tokens."""
     trainer, many = Trainer(model.weights.from_flat(model.weights.flat())), 0
     for batch in batches:
-        texts = [np.minimum(model.numbers(tokens(value.as_py())), WORDS) for value in batch[0]]
+        texts = [np.minimum(model.numbers(tokens(value.as_py())), model.weights.named) for value in batch[0]]
         words = np.concatenate(texts)
         trainer.train(words, np.array([len(text) for text in texts]))
         many += len(words)
     if many:
-        weights = trainer.weights.flat().astype(np.float64) * many
-        yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([many])],
-                                         ["weights", "tokens"])
+        weights = trainer.weights.flat()
+        slices = [weights[start:start + SLICE].tobytes() for start in range(0, len(weights), SLICE)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(len(slices)), pa.int32()), pa.array(slices, pa.binary()),
+             pa.array([many] * len(slices), pa.int64())], ["slice", "weights", "tokens"])
 
 
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, many = None, 0
+    """The average of every slice, weighted by tokens; all rows of a slice are in one task."""
+    totals: dict[int, np.ndarray] = {}
+    tokens_of: Counter[int] = Counter()
     for batch in batches:
-        for weights, count in zip(batch["weights"], batch["tokens"]):
-            values = np.frombuffer(weights.as_py())
-            total = values if total is None else total + values
-            many += count.as_py()
-    if many:
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([many])],
-                                         ["weights", "tokens"])
+        for number, weights, count in zip(*(batch[name].to_pylist() for name in ("slice", "weights", "tokens"))):
+            totals[number] = totals.get(number, 0) + np.frombuffer(weights, np.float32).astype(np.float64) * count
+            tokens_of[number] += count
+    averages = [(total / tokens_of[number]).astype(np.float32).tobytes() for number, total in totals.items()]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(totals.keys(), pa.int32()), pa.array(averages, pa.binary()),
+         pa.array([tokens_of[number] for number in totals], pa.int64())], ["slice", "weights", "tokens"])
 
 
 def fit_language_model(texts: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame]:
@@ -118,18 +126,16 @@ def fit_language_model(texts: DataFrame, text: str = "text") -> tuple[LanguageMo
     top = sorted(counts.where(F.col("count") >= least).collect(), key=lambda row: (-row["count"], bytes(row["word"])))
     frequent = {bytes(row["word"]): number for number, row in enumerate(top)}
     ranked = np.array([row["count"] for row in top], dtype=np.int64)
-    named = np.zeros(WORDS + 1, np.int64)
-    named[:min(WORDS, len(ranked))] = ranked[:WORDS]
-    named[WORDS] = (size["total"] or 0) - named.sum()
+    named = np.append(ranked[:WORDS], (size["total"] or 0) - ranked[:WORDS].sum())
     model = LanguageModel(frequent, ranked, size["total"] or 0, size["distinct"], Weights.initial(named))
-    layout = "weights binary, tokens long"
-    trained = stored(texts.select(text).mapInArrow(lambda batches: _training(model, batches), layout), "trained")
-    # Added up in two steps, so that neither a task nor the driver gets the weights of all tasks.
-    groups = math.isqrt(trained.count()) + 1
-    parts = trained.repartition(groups).mapInArrow(_added, layout).collect()
-    if parts:
-        total = sum(np.frombuffer(bytes(row["weights"])) for row in parts)
-        model.weights = model.weights.from_flat(total / sum(row["tokens"] for row in parts))
+    shares = texts.select(text).coalesce(model.total // TASK_TOKENS + 1)
+    trained = stored(shares.mapInArrow(lambda batches: _training(model, batches), SLICES), "trained")
+    # Averaged slice by slice, so that neither a task nor the driver gets the weights of all tasks.
+    tasks = trained.where("slice = 0").count()
+    if tasks:
+        slices = trained.repartition(tasks, "slice").mapInArrow(_added, SLICES).collect()
+        slices.sort(key=lambda row: row["slice"])
+        model.weights = model.weights.from_flat(np.frombuffer(b"".join(row["weights"] for row in slices), np.float32))
     return model, counts
 
 
@@ -147,7 +153,7 @@ def _scored(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator
         for row, value in zip(rows, batch["text"]):
             text = tokens(value.as_py())
             number = model.numbers(text)
-            found, unnamed = logs[number], number >= WORDS
+            found, unnamed = logs[number], number >= model.weights.named
             known.append(int((number < frequent).sum()))
             others.append(int(unnamed.sum()))
             bases.append(float(found.sum()))
@@ -156,7 +162,7 @@ def _scored(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator
             owners += [row] * len(rare)
             words += rare.keys()
             times += rare.values()
-            texts.append(np.minimum(number, WORDS))  # the words themselves would take ten times the memory
+            texts.append(np.minimum(number, model.weights.named))  # the words themselves would take ten times the memory
         lengths = np.array([len(text) for text in texts])
         recurrent = score(model.weights, np.concatenate(texts), lengths) / LOG_10
         more = len(words)

@@ -1,8 +1,10 @@
 """A gated recurrent language model in numpy.
 
 Words are numbered by frequency and dealt into classes of neighbouring
-frequency. The model predicts the class of the next word, then the word within
-its class. All other words share one more class; how likely each of them is
+frequency: small ones for frequent words, which are looked at often, and large
+ones for rare words. The model predicts the class of the next word, then the
+word within its class. It names as many words as it is given counts for, up to
+``WORDS``. All other words share one more class; how likely each of them is
 within it is for the caller to say.
 
 Texts run side by side in lanes, one after the other in each lane, so every
@@ -16,8 +18,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CLASSES, CLASS_WORDS = 32, 32
-WORDS = CLASSES * CLASS_WORDS  # number of the class of all other words
+CLASS_SIZES = np.repeat([32, 128, 512, 1375], 32)
+STARTS = np.append(0, np.cumsum(CLASS_SIZES))  # the first word of every class
+WORDS = int(STARTS[-1])  # most words that a model names; these and the number after them fit in 16 bits
 UNITS = 16
 LANES, WINDOW = 512, 16
 STEPS = 64  # a short stream gets fewer lanes, so that it still gives this many steps
@@ -28,7 +31,10 @@ LARGEST = np.float32(60)  # exp of it fits in 32 bits many times
 
 @dataclass
 class Weights:
-    """``inputs``: a row of gate inputs per word; ``state``: from state to gates; then both outputs."""
+    """``inputs``: a row of gate inputs per word; ``state``: from state to gates; then both outputs.
+
+    The number after the last named word stands for all others.
+    """
 
     inputs: np.ndarray
     state: np.ndarray
@@ -45,11 +51,20 @@ class Weights:
         def small(*shape: int) -> np.ndarray:
             return random.normal(0, 0.1, shape).astype(np.float32)
 
-        by_word = counts[:WORDS].reshape(CLASSES, CLASS_WORDS) + 1.0
-        by_class = np.append(by_word.sum(axis=1), counts[WORDS] + 1.0)
-        return cls(small(WORDS + 1, 3 * UNITS), small(UNITS, 3 * UNITS), small(UNITS, CLASSES + 1),
-                   np.log(by_class / by_class.sum()).astype(np.float32), small(CLASSES, UNITS, CLASS_WORDS),
-                   np.log(by_word / by_word.sum(axis=1, keepdims=True)).astype(np.float32))
+        named = len(counts) - 1
+        firsts = STARTS[:np.searchsorted(STARTS, named)]
+        by_word = counts[:named] + 1.0
+        by_class = np.add.reduceat(by_word, firsts) if named else by_word
+        within = by_word / np.repeat(by_class, np.diff(firsts, append=named))
+        by_class = np.append(by_class, counts[named] + 1.0)
+        # Within their class, words start at their frequencies in every context.
+        return cls(small(named + 1, 3 * UNITS), small(UNITS, 3 * UNITS), small(UNITS, len(by_class)),
+                   np.log(by_class / by_class.sum()).astype(np.float32), np.zeros((named, UNITS), np.float32),
+                   np.log(within).astype(np.float32))
+
+    @property
+    def named(self) -> int:
+        return len(self.words)
 
     def arrays(self) -> list[np.ndarray]:
         return [self.inputs, self.state, self.classes, self.class_bias, self.words, self.word_bias]
@@ -106,9 +121,11 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray,
     """Natural log probability of each word after its state; with ``gradient`` also how the states should change."""
     learn = gradient is not None
     # Rows of one class lie together; the class of all other words is the last.
-    order = np.argsort(words.astype(np.int16), kind="stable")
+    order = np.argsort(words.astype(np.uint16), kind="stable")
     states, words = states[order], words[order]
-    wanted = words // CLASS_WORDS
+    firsts = np.minimum(STARTS[:len(weights.class_bias)], weights.named)
+    ends = np.searchsorted(words, firsts)
+    wanted = np.repeat(np.arange(len(firsts)), np.diff(ends, append=len(words)))
     values = states @ weights.classes
     values += weights.class_bias
     found = _choose(values, wanted, learn)
@@ -117,17 +134,17 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray,
         gradient.classes += states.T @ values
         gradient.class_bias += values.sum(axis=0)
         change = values @ weights.classes.T
-    ends = np.searchsorted(wanted, np.arange(CLASSES + 1)).tolist()
-    for number, (start, end) in enumerate(zip(ends, ends[1:])):
+    firsts, ends = firsts.tolist(), ends.tolist()
+    for first, last, start, end in zip(firsts, firsts[1:], ends, ends[1:]):
         if start < end:
-            own = slice(start, end)
-            values = states[own] @ weights.words[number]
-            values += weights.word_bias[number]
-            found[own] += _choose(values, words[own] - number * CLASS_WORDS, learn)
+            own, members = slice(start, end), slice(first, last)
+            values = states[own] @ weights.words[members].T
+            values += weights.word_bias[members]
+            found[own] += _choose(values, words[own] - first, learn)
             if learn:
-                gradient.words[number] += states[own].T @ values
-                gradient.word_bias[number] += values.sum(axis=0)
-                change[own] += values @ weights.words[number].T
+                gradient.words[members] = values.T @ states[own]
+                gradient.word_bias[members] = values.sum(axis=0)
+                change[own] += values @ weights.words[members]
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
     return found[back], change[back] if learn else None
@@ -150,7 +167,7 @@ def score(weights: Weights, words: np.ndarray, lengths: np.ndarray) -> np.ndarra
     by_lane = np.argsort(lane, kind="stable")
     own, own_lane = order[by_lane], lane[by_lane]
     steps = int(totals[0])
-    table = np.zeros((steps, lanes), np.int16)
+    table = np.zeros((steps, lanes), np.uint16)
     fresh = np.zeros((steps, lanes), bool)
     places = np.cumsum(lengths[own]) - lengths[own] - (np.cumsum(totals) - totals)[own_lane]
     for text, at, column in zip(own.tolist(), places.tolist(), own_lane.tolist()):
@@ -176,6 +193,21 @@ def score(weights: Weights, words: np.ndarray, lengths: np.ndarray) -> np.ndarra
     return sums
 
 
+def _move(array: np.ndarray, slope: np.ndarray, mean: np.ndarray, square: np.ndarray, size: float) -> None:
+    """An Adam step in place; ``slope`` is overwritten."""
+    mean *= 0.9
+    mean += np.float32(0.1) * slope
+    slope *= slope
+    slope *= 0.001
+    square *= 0.999
+    square += slope
+    np.sqrt(square, out=slope)
+    slope += 1e-6
+    np.divide(mean, slope, out=slope)
+    slope *= size
+    array -= slope
+
+
 class Trainer:
     """Truncated backpropagation over a stream of texts, with Adam steps."""
 
@@ -203,7 +235,7 @@ class Trainer:
             state[new] = 0
             before[step] = state
             keep[step], reset[step], candidate[step], recalled[step], state = _gates(weights, now, state)
-        gradient = Weights(*(np.zeros_like(array) for array in weights.arrays()))
+        gradient = Weights(weights.inputs[:0], *(np.zeros_like(array) for array in weights.arrays()[1:]))
         states, flat = before.reshape(-1, UNITS), words.ravel()
         change = _predict(weights, states, flat, gradient)[1].reshape(shape)
         # How the gates' inputs act on the state, for all steps at once; then back through the steps.
@@ -225,19 +257,24 @@ class Trainer:
             back[fresh[step]] = 0
         slopes = slopes.reshape(-1, 4 * UNITS)
         gradient.state += states.T @ slopes[:, :3 * UNITS]
-        order = np.argsort(flat.astype(np.int16), kind="stable")
+        order = np.argsort(flat.astype(np.uint16), kind="stable")
         ordered = flat[order]
         firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
         sums = np.add.reduceat(slopes[order], firsts, axis=0)
-        gradient.inputs[ordered[firsts]] = np.delete(sums, np.s_[2 * UNITS:3 * UNITS], axis=1)
-        self._step(gradient, len(flat))
+        gradient.inputs = np.delete(sums, np.s_[2 * UNITS:3 * UNITS], axis=1)
+        self._step(gradient, ordered[firsts], len(flat))
         return state
 
-    def _step(self, gradient: Weights, many: int) -> None:
+    def _step(self, gradient: Weights, read: np.ndarray, many: int) -> None:
+        """Move all weights; of the inputs, whose gradient has only the rows of the words in ``read``, just those."""
         self.steps += 1
         size = self.rate * np.sqrt(1 - 0.999 ** self.steps) / (1 - 0.9 ** self.steps)
-        for array, slope, mean, square in zip(self.weights.arrays(), gradient.arrays(), self.mean, self.square):
+        whole = zip(self.weights.arrays(), gradient.arrays(), self.mean, self.square)
+        inputs, slope, *moments = next(whole)
+        rows = [array[read] for array in (inputs, *moments)]
+        _move(rows[0], slope / many, *rows[1:], size)
+        for array, moved in zip((inputs, *moments), rows):
+            array[read] = moved
+        for array, slope, mean, square in whole:
             slope /= many
-            mean += 0.1 * (slope - mean)
-            square += 0.001 * (slope * slope - square)
-            array -= size * mean / (np.sqrt(square) + 1e-6)
+            _move(array, slope, mean, square, size)

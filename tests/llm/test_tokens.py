@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanlens.llm.language_scores import score_texts
+from loanlens.llm.language_scores import fit_language_model, score_texts
 from loanlens.llm.packing import WordTokenizer, best_fit, cut, pack, tokenize
 from loanlens.llm.piece_encoding import PieceModel, decode_pieces, encode_pieces
 from loanlens.llm.recurrent_model import WORDS, Trainer, Weights, score
@@ -110,6 +110,12 @@ def test_gradients_and_whole_text_scores():
     assert score(trainer.weights, test, np.array([200]))[0] > score(weights, test, np.array([200]))[0] + 200
 
 
+def test_model_names_the_words_of_its_texts(spark):
+    texts = [(i, " ".join(f"word{(i * 50 + k) % 3000}" for k in range(100))) for i in range(60)]  # made-up words
+    model, _ = fit_language_model(spark.createDataFrame(texts, "doc_id bigint, text string"))
+    assert model.weights.named == 3001 and model.other_total == 0  # all words and the end of a text
+
+
 def test_scores_of_odd_documents(spark):
     texts = {1: None, 2: "", 3: "the cat " * 300, 4: "the dog the", 5: "the unseen", 6: "\u00a0 The"}
     rows = [*texts.items(), (4, texts[4])]
