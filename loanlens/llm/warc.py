@@ -4,7 +4,7 @@ The writer hands finished members to Spark's text writer, so archives go
 wherever Spark can write and a lost task leaves no half-written file behind.
 The reader checks every member and record; where a check fails it searches for
 the next valid member or version line, goes on from there and reports the bytes
-in between as a quarantined gap.
+in between as a quarantined gap. It does so within members of several records too.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ VERSION = b"WARC/1.1\r\n"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r?\n")
 MEMBER = b"\x1f\x8b\x08"
 LAST_BYTE = "\0"
+READ_AHEAD = 16  # less than the shortest record has
+CHECKSUM = 8  # bytes at the end of a member; with fewer before the next one, it is cut off
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORDS = ("file string, start bigint, stop bigint, problem string, headers map<string,string>, "
@@ -107,54 +109,116 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     return headers, payload, stop + 4
 
 
-def _unpack(data: bytes, at: int) -> tuple[bytes, int]:
-    """The content and end of the gzip member at ``at``; zlib.error or ValueError if it is damaged."""
+def _before_damage(unpacker, chunk: memoryview) -> list[bytes]:
+    """All that can be unpacked of a chunk that has an error."""
+    parts, size = [], len(chunk)
+    while size := min(size, len(chunk)):
+        trial = unpacker.copy()
+        try:
+            parts.append(trial.decompress(chunk[:size]))
+        except zlib.error:
+            size //= 2
+            continue
+        unpacker, chunk = trial, chunk[size:]
+    return parts
+
+
+def _unpack(data: bytes, at: int) -> tuple[bytes, int, Exception | None]:
+    """The content and end of the gzip member at ``at``; if it is damaged, what comes before that, and the error."""
     unpacker = zlib.decompressobj(31)
     view, parts = memoryview(data), []
     while not unpacker.eof:
         if at >= len(data):
-            raise ValueError("member without an end")
-        chunk = view[at:at + 65536]
-        parts.append(unpacker.decompress(chunk))
+            return b"".join(parts), at, ValueError("member without an end")
+        chunk, before = view[at:at + 65536], unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(chunk))
+        except zlib.error as error:
+            return b"".join(parts + _before_damage(before, chunk)), at, error
         at += len(chunk) - len(unpacker.unused_data)
-    return b"".join(parts), at
+    return b"".join(parts), at, None
+
+
+def _places(data: bytes, at: int, offsets: list[int]) -> dict[int, int]:
+    """Where the archive stores the given bytes (in order) of the content of the member at ``at``."""
+    unpacker, view, chunk, done, places = zlib.decompressobj(31), memoryview(data), b"", 0, {}
+    for offset in offsets:
+        while done < offset - 1:  # with the last byte, unpacking would go on to damage that follows
+            if not chunk:
+                chunk = view[at:at + 65536]
+                at += len(chunk)
+            try:
+                part = unpacker.decompress(chunk, offset - 1 - done)
+            except zlib.error:
+                break  # the damage follows at once
+            if not part and not chunk:
+                break
+            done, chunk = done + len(part), unpacker.unconsumed_tail
+        places[offset] = at - len(chunk)
+    return places
+
+
+def _next_start(data: bytes, at: int) -> int:
+    following = VERSION_LINE.search(data, at)
+    starts = [data.find(MEMBER, at), following.start() if following else -1]
+    return min((start for start in starts if start >= 0), default=len(data))
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str] | None, bytes | None]]:
     """Start, end, problem, headers and payload of every record and gap of an archive, in order.
 
     A record has no problem; a gap has neither headers nor payload. Offsets
-    count bytes of the archive as stored. The archive may mix compressed
-    members and plain records.
+    count bytes of the archive as stored; records of one member share its
+    place. The archive may mix compressed members and plain records. The
+    content of a member is searched like an archive, also what comes before
+    the damage if the member is damaged. If only its checksum is wrong and all
+    its records look right, any of them may be damaged: they are returned with
+    the problem.
     """
     at, gap, problem = 0, None, None
     while at < len(data):
         if data[at] == 0 and gap is None:
             at += 1  # padding between members
             continue
-        try:
-            if data.startswith(MEMBER, at):
-                content, stop = _unpack(data, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    headers, payload, inner = _parse(content, inner)
-                    found.append((headers, payload))
-            else:
+        error, content = None, b""
+        if data.startswith(MEMBER, at):
+            content, stop, error = _unpack(data, at)
+            found = list(salvage(content))
+        else:
+            try:
                 headers, payload, stop = _parse(data, at)
-                found = [(headers, payload)]
-        except (ValueError, zlib.error) as error:
+                found = [(at, stop, None, headers, payload)]
+            except ValueError as wrong:
+                error, found = wrong, []
+        while error and found and found[-1][3] is None:
+            found.pop()  # the gap goes on to the next member
+        if error and not found:
             if gap is None:
                 gap, problem = at, str(error)
-            following = VERSION_LINE.search(data, at + 1)
-            starts = [data.find(MEMBER, at + 1), following.start() if following else -1]
-            at = min((start for start in starts if start >= 0), default=len(data))
+            at = _next_start(data, at + 1)
             continue
         if gap is not None:
             yield gap, at, problem, None, None
             gap = None
-        for headers, payload in found:
-            yield at, stop, None, headers, payload
-        at = stop
+        doubt, following = None, stop
+        gaps = [row for row in found if row[3] is None]
+        places = _places(data, at, sorted({place for row in gaps for place in row[:2]} | (
+            {found[-1][1]} if error else set()))) if gaps or error else {}
+        if error:
+            end = found[-1][1]
+            stop = places[end]
+            # Unpacking reads a few bytes ahead, where the next member may start.
+            following = _next_start(data, max(at + 1, stop - READ_AHEAD))
+            if end < len(content) or isinstance(error, ValueError) or following < stop + CHECKSUM:
+                gap, problem = min(stop, following), str(error)
+            elif not gaps:
+                doubt = str(error)
+        for first, last, wrong, headers, payload in found:
+            if headers is None:
+                yield places[first], places[last], wrong, None, None
+            else:
+                yield at, stop, wrong or doubt, headers, payload
+        at = following
     if gap is not None:
         yield gap, len(data), problem, None, None
 
@@ -164,7 +228,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     One row each, with ``file``, ``start`` and ``stop`` (bytes in the file). A
     record has ``headers`` (names in lower case) and ``payload``; a gap has a
-    ``problem`` instead. A task holds one archive at a time, so archives
+    ``problem`` instead, and a record that may be damaged has all three. A task holds one archive at a time, so archives
     should have the usual size of up to a gigabyte. Empty files give no rows.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,6 +83,37 @@ def test_damaged_archives_lose_only_the_damaged_records():
     assert list(salvage(b"")) == [] and [p for _, _, p, *_ in salvage(b"junk")] == ["no version line"]
 
 
+@pytest.mark.parametrize("random_bytes", [True, False])
+def test_damaged_members_of_many_records_keep_the_others(random_bytes):
+    random.seed(6)
+    bodies = [random.randbytes(3000) if random_bytes else b"%d " % i * 9000 + random.randbytes(900) for i in range(20)]
+    records = [record([("WARC-Payload-Digest", f"sha1:{digest(b)}")], b) for b in bodies]
+    last = compress(record([], b"last"))
+
+    def payloads(data: bytes) -> tuple[list[bytes], int]:
+        found = list(salvage(data))
+        return [row[4] for row in found if row[2] is None], sum(row[4] is None for row in found)
+
+    # Deliberate damage: a record that was wrong before it was packed, a missing end, a changed byte.
+    wrong = records[7].replace(b"sha1:", b"sha1:X")
+    whole = compress(b"".join([*records[:7], wrong, *records[8:]]))
+    assert payloads(whole + last) == ([*bodies[:7], *bodies[8:], b"last"], 1)
+    member = compress(b"".join(records))
+    assert payloads(member[:-8] + last) == ([*bodies, b"last"], 1)
+    for rest in (b"", last):
+        found, gaps = payloads(member[:len(member) // 2] + rest)
+        assert 8 <= len(found) - bool(rest) <= 11 and gaps == 1
+        assert found == bodies[:len(found) - bool(rest)] + [b"last"] * bool(rest)
+    changed = bytearray(member)
+    changed[len(member) // 2] ^= 0xFF
+    found, gaps = payloads(bytes(changed) + last)
+    assert found[:8] == bodies[:8] and found[-1] == b"last" and gaps and len(set(found)) == len(found)
+    # A changed header that only the checksum shows: nothing is lost, and nothing passes as sound.
+    doubtful = compress(record([("A", "b")], b"x"))
+    doubtful = doubtful[:-8] + bytes([doubtful[-8] ^ 1]) + doubtful[-7:]
+    assert [(bool(row[2]), row[4]) for row in salvage(doubtful + last)] == [(True, b"x"), (False, b"last")]
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "é\n", "u\r\nInjected: x"), (2, None, None), (3, "x" * 17_000_000, "long")]
     frame = spark.createDataFrame(rows, "id bigint, body string, url string")
