@@ -1,24 +1,25 @@
 """URL filter: listed rules first, then a learned tree of path templates.
 
 The path segments of each host form a tree. Level by level, a segment keeps its
-name if it is common among its siblings and its labelled pages differ clearly
-from theirs; variable segments, and branches that are statistically alike, are
-merged into one wildcard. A finished template is rejected if its share of good
+name if it has enough labelled pages and they differ clearly from those of its
+siblings; variable segments, and branches that are statistically alike, are
+merged into one wildcard. This goes on as deep as any branch can still split. A finished template is rejected if its share of good
 pages, smoothed by the share over all pages, is too low.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.storage import stored
 
-LEVELS = 3
-MIN_SHARE = 0.01
-DIFFERENT = 1.96  # standard errors
+LEVELS = 3  # down to here, paths of different depth always have different templates
+MIN_LABELLED = 10
+DIFFERENT = 1.96  # standard errors between two branches; more are needed among many
 SMOOTHING = 10.0
 MIN_PURITY = 0.5
 
@@ -51,36 +52,46 @@ def shape(path: Column) -> Column:
     return F.regexp_replace(path, r"\d+", "#")
 
 
-def path_templates(urls: DataFrame, levels: int = LEVELS, min_share: float = MIN_SHARE) -> DataFrame:
+def path_templates(urls: DataFrame, min_labelled: int = MIN_LABELLED) -> DataFrame:
     """The template of every (host, shape), with its numbers of pages, labelled and good pages.
 
     ``urls`` has ``host``, ``path`` and ``good`` (1 or 0, NULL if unlabelled).
-    Segments below ``levels`` belong to the template of their parent.
+    Segments with fewer than ``min_labelled`` labelled pages are never named.
     """
-    counts = (F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
+    counts = (F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
     tree = (urls.groupBy("host", shape(F.col("path")).alias("shape"))
             .agg(F.count("*").alias("n"), F.count("good").alias("labelled"),
                  F.coalesce(F.sum("good"), F.lit(0)).cast("double").alias("good"))
             .withColumn("template", F.lit("")))
-    for level in range(1, levels + 1):
+    for level in count(1):
         tree = tree.withColumn("segment", F.get(F.split("shape", "/"), F.lit(level)))
         branches = tree.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(*counts)
+        enough = F.col("labelled") >= min_labelled
         parents = branches.groupBy("host", "template").agg(
-            *(F.sum(name).alias(f"all_{name}") for name in ("n", "labelled", "good")))
+            *(F.sum(name).alias(f"all_{name}") for name in ("labelled", "good")), F.count_if(enough).alias("tested"))
+        if level > LEVELS:
+            # Pages that are all alike, or too few, can't split here or further down.
+            parents = stored(parents.where(F.col("all_labelled") > min_labelled)
+                             .where("all_good > 0 AND all_good < all_labelled"), f"open{level}")
+            if parents.isEmpty():
+                return tree.drop("segment")
+            tree = tree.join(parents.select("host", "template", F.lit(True).alias("open")), ["host", "template"], "left")
+        else:
+            tree = tree.withColumn("open", F.lit(True))
         # The branch's share of good pages against that of its siblings.
         other = F.col("all_labelled") - F.col("labelled")
         pooled = F.col("all_good") / F.col("all_labelled")
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / other))
-        apart = F.abs(F.col("good") / F.col("labelled") - (F.col("all_good") - F.col("good")) / other)
-        named = (branches.join(parents, ["host", "template"])
-                 .where(F.col("n") >= min_share * F.col("all_n"))
-                 .where((F.col("labelled") > 0) & (other > 0)).where(apart > DIFFERENT * error)
+        variance = pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / other)
+        apart = F.col("good") / F.col("labelled") - (F.col("all_good") - F.col("good")) / other
+        # The more branches are tested, the further some of them are apart by chance.
+        least = DIFFERENT ** 2 + 2 * F.log(F.col("tested"))
+        named = (branches.join(parents, ["host", "template"]).where(enough & (other > 0))
+                 .where(apart * apart > least * variance)
                  .select("host", "template", "segment", F.col("segment").alias("name")))
         tree = tree.join(named, ["host", "template", "segment"], "left").withColumn(
-            "template", F.when(F.col("segment").isNull(), F.col("template"))
-            .otherwise(F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))))).drop("segment", "name")
+            "template", F.when(F.col("segment").isNull() | F.col("open").isNull(), F.col("template"))
+            .otherwise(F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))))).drop("segment", "name", "open")
         tree = stored(tree, f"tree{level}")
-    return tree
 
 
 def rejected_shapes(tree: DataFrame, min_purity: float = MIN_PURITY, smoothing: float = SMOOTHING) -> DataFrame:

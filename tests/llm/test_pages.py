@@ -83,6 +83,15 @@ def test_damaged_archives_lose_only_the_damaged_records():
     assert list(salvage(b"")) == [] and [p for _, _, p, *_ in salvage(b"junk")] == ["no version line"]
 
 
+def test_small_and_deep_sections_are_judged_by_their_own_labels(spark):
+    rows = [("m.com", f"/news/{i}", 1) for i in range(6000)] + [("m.com", f"/spam/{i}", 0) for i in range(40)]
+    rows += [("d.com", f"/a/b/c/{name}/e/{i}", good) for name, good in (("fine", 1), ("bad", 0)) for i in range(60)]
+    rows += [("s.com", f"/{'xyz'[i % 3]}{chr(97 + i // 26)}{chr(97 + i % 26)}/p", int(i % 10 > 0)) for i in range(600)]
+    judged = judge_urls(spark.createDataFrame(rows, "host string, path string, good int"), [])
+    blocked = judged.where("verdict = 'block'").groupBy("host", "template").count().collect()
+    assert {tuple(row) for row in blocked} == {("m.com", "/spam/*", 40), ("d.com", "/*/*/*/bad", 60)}
+
+
 @pytest.mark.parametrize("random_bytes", [True, False])
 def test_damaged_members_of_many_records_keep_the_others(random_bytes):
     random.seed(6)
