@@ -6,6 +6,10 @@ The container that best holds the page's text votes for its generalised path of
 tags and classes. Spark counts the votes per host, and each page is extracted
 again from the container at its host's winning path, so a page whose own text
 is short or unusual follows its host's template.
+
+Parts are left out by their tags, or by words in their names. Wrappers of whole
+pages can have such words too (``has-sidebar``), so a part that turns out to hold
+the article or most of the text is not judged by its name.
 """
 
 from __future__ import annotations
@@ -45,6 +49,9 @@ ASIDE_NAMES = frozenset("""ad ads adv advert adverts advertisement advertising b
     widgets""".split())
 # Parts that hold an article are not judged by such words.
 HOLDERS = frozenset("html body main article".split())
+# Parts with these words can hold more text than the article, and articles of their own.
+REPLIES = frozenset("comment comments commentlist disqus related replies respond".split())
+NOT_SHOWN = "not shown"  # no name has a space
 HEADERS = frozenset(("header", "banner", "masthead"))
 ENOUGH = 0.8
 
@@ -58,6 +65,18 @@ class Container:
     stop: int = -1
 
 
+@dataclass
+class Part:
+    """A part left out by its name (at ``place`` in the page), or an article in one, with its unlinked text."""
+
+    place: int
+    parent: int
+    tag: str
+    replies: bool
+    text: int = 0
+    title: bool = False
+
+
 @dataclass
 class Outline:
     """Text blocks in page order, and the containers with the blocks that each spans."""
@@ -66,6 +85,7 @@ class Outline:
     linked: list[int] = field(default_factory=list)
     containers: list[Container] = field(default_factory=list)
     title_block: int = -1
+    left_out: list[Part] = field(default_factory=list)
 
 
 def _names(attributes: str) -> tuple[list[str], set[str]]:
@@ -80,16 +100,53 @@ def _names(attributes: str) -> tuple[list[str], set[str]]:
         if name in ("class", "id", "role"):
             words |= {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value)}
         elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value, re.IGNORECASE):
-            words.add("hidden")
+            words |= {"hidden", NOT_SHOWN}
     return classes, words
 
 
 def outline(page: str) -> Outline:
     """Outline a page; markup that is cut off or never closed ends with the page."""
+    out = _outline(page, frozenset())
+    wrappers = _wrappers(out) if out.left_out else None
+    return _outline(page, wrappers) if wrappers else out
+
+
+def _wrappers(out: Outline) -> frozenset[int]:
+    """The places of parts that were left out by their names, but hold the article or most of the text."""
+    parts = out.left_out
+    for part in reversed(parts):
+        if part.parent >= 0:
+            parts[part.parent].text += part.text
+            parts[part.parent].title |= part.title
+    kept = sum(map(len, out.blocks)) - sum(out.linked)
+    total = kept + sum(part.text for part in parts if part.parent < 0)
+    chosen = {number for number, part in enumerate(parts) if 2 * part.text > total}
+    if not any(c.tag in ("article", "main") and c.stop > c.start for c in out.containers):
+        articles = [number for number, part in enumerate(parts) if part.tag in ("article", "main") and part.text
+                    and not _in_replies(parts, number, total)]
+        number = max(articles, key=lambda number: parts[number].text, default=-1)
+        while number >= 0:
+            chosen.add(number)
+            number = parts[number].parent
+    return frozenset(parts[number].place for number in chosen if not _in_replies(parts, number, total))
+
+
+def _in_replies(parts: list[Part], number: int, total: int) -> bool:
+    """Whether a part is among replies or the like; one with a title or all of the page's text is a wrapper."""
+    while number >= 0:
+        if parts[number].replies and not parts[number].title and parts[number].text < total:
+            return True
+        number = parts[number].parent
+    return False
+
+
+def _outline(page: str, wrappers: frozenset[int]) -> Outline:
+    """Outline a page without judging the elements at the places ``wrappers`` by their names."""
     out = Outline()
     out.containers.append(Container("", "", -1, 0))
-    # Open elements: tag, container number or -1, whether their text is left out.
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    # Open elements: tag, container number or -1, whether their text is left out, and the innermost
+    # part left out by its name (-1: none, -2: left out by a tag).
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, -1)]
     text: list[str] = []
     in_link = links = 0
     heading = False
@@ -107,7 +164,7 @@ def outline(page: str) -> Outline:
 
     def close(depth: int) -> None:
         while len(stack) > depth:
-            _, number, _ = stack.pop()
+            _, number, _, _ = stack.pop()
             if number >= 0:
                 out.containers[number].stop = len(out.blocks)
 
@@ -116,6 +173,8 @@ def outline(page: str) -> Outline:
         if piece and not stack[-1][2]:
             text.append(piece)
             links += len(piece) if in_link else 0
+        elif stack[-1][3] >= 0 and not in_link:
+            out.left_out[stack[-1][3]].text += len(piece.strip())
 
     at = 0
     for found in MARKUP.finditer(page):
@@ -146,16 +205,25 @@ def outline(page: str) -> Outline:
             close(1)
             left_out = False
         classes, words = _names(found[4]) if found[4].strip() else ([], set())
-        aside = tag in ASIDE or tag not in HOLDERS and bool(words & ASIDE_NAMES)
-        if tag == "header" or words & HEADERS and tag not in HOLDERS:
-            aside = aside or not any(name in ("article", "main") for name, _, _ in stack)
+        by_name = tag not in HOLDERS and found.start() not in wrappers
+        aside = tag in ASIDE or by_name and bool(words & ASIDE_NAMES)
+        if tag == "header" or words & HEADERS and by_name:
+            aside = aside or not any(name in ("article", "main") for name, *_ in stack)
         if aside or left_out:
-            stack.append((tag, -1, True))
+            part = stack[-1][3] if left_out else -1
+            if tag in ASIDE or tag == "header" and aside or NOT_SHOWN in words:
+                part = -2
+            elif part != -2 and (words & ASIDE_NAMES or tag in ("article", "main")):
+                out.left_out.append(Part(found.start(), part, tag, bool(words & REPLIES)))
+                part = len(out.left_out) - 1
+            if tag in ("h1", "main") and part >= 0:
+                out.left_out[part].title = True
+            stack.append((tag, -1, True, part))
         elif not inline and tag not in LEAVES:
-            parent = next(number for _, number, _ in reversed(stack) if number >= 0)
+            parent = next(number for _, number, *_ in reversed(stack) if number >= 0)
             name = ".".join((tag, *classes))
             out.containers.append(Container(tag, f"{out.containers[parent].path}/{name}", parent, len(out.blocks)))
-            stack.append((tag, len(out.containers) - 1, False))
+            stack.append((tag, len(out.containers) - 1, False, -1))
     add(page[at:])
     end_block()
     close(0)

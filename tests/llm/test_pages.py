@@ -32,6 +32,19 @@ def test_article_without_its_surroundings():
         assert extract(page, "/body/nothing") == text
 
 
+@pytest.mark.parametrize("page, text", [  # made-up pages
+    ("<div class='site has-sidebar'><article><p>Short text</article></div><div><p>Some text below</div>",
+     "Short text\nSome text below"),
+    ("<div class='with-nav'><div id=search-page><p>Most of the text</div><div class=ad>Buy</div></div><p>End",
+     "Most of the text"),
+    ("<div class='has-sidebar'><header><h1>Site</h1></header><main><h1>A</h1><p>Text</main><div class=comments><article>"
+     "<p>A reply that is longer than the text</article></div></div>", "A\nText"),
+    ("<div class=post><h1>A</h1><p>Text</div><div class=comments><article><p>A longer reply</article></div>", "A\nText"),
+    ("<div hidden><article><p>Not shown to anybody</article></div><p>Text", "Text")])
+def test_wrappers_with_names_of_surroundings(page, text):
+    assert extract(f"<body>{page}</body>", None) == text
+
+
 def test_pages_follow_their_host(spark):
     short = "<body><div class=a><p>Hi</div><div class=b><p>A long line that is no part of the article</div>"
     full = "<body><div class=a><p>" + "The article of this page. " * 20 + "</div><div class=b><p>Other</div>"
