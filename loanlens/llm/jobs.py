@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.chat_examples import expand_replies, learned_text, turns_of
 from loanlens.llm.exact_topk import top_k, usable, whole_numbers
 from loanlens.llm.language_scores import score_texts
 from loanlens.llm.near_duplicates import near_duplicates
@@ -17,6 +18,7 @@ from loanlens.llm.quality_classifier import fit_quality_classifier, score_docume
 from loanlens.llm.quality_rules import fit_quality_rules, judge_documents
 from loanlens.llm.url_filter import UrlRule, judge_urls
 from loanlens.llm.urls import host, path
+from loanlens.llm.vector_codes import encode_vectors
 from loanlens.llm.warc import REVISIT_PROFILE, mark_revisits, read_archives, write_archives
 from loanlens.session import run_dir
 
@@ -154,3 +156,26 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_texts(read(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation and of all that its training examples teach, read back from the examples."""
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    reply = learned_text(F.col("text"), F.col("loss_start"), F.col("loss_chars"))
+    # Only the example that holds the whole conversation is taken apart.
+    read = expand_replies(conversations).select(
+        "conv_id", F.struct("example", reply.alias("text")).alias("reply"), F.length("text").alias("chars"),
+        F.when(F.col("complete"), turns_of(F.col("text"))).alias("turns"))
+    digests = read.groupBy("conv_id").agg(
+        F.max(F.when(F.col("turns").isNotNull(), F.size("turns"))).cast("long").alias("n_turns"),
+        F.max(F.sha2(F.array_join(lines, "").cast("binary"), 256)).alias("turns_sha256"),
+        F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("replies"),
+        F.sum("chars").alias("formatted_chars"))
+    return digests.select(
+        "conv_id", "n_turns", "turns_sha256", F.length("replies").cast("long").alias("loss_chars"),
+        F.sha2(F.col("replies").cast("binary"), 256).alias("loss_sha256"), "formatted_chars")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector as a code of four bytes, with its error and that of its label."""
+    return encode_vectors(read(spark, folder, "embeddings"))

@@ -15,7 +15,6 @@ pairs of the same length without losing any that are one edit apart.
 from __future__ import annotations
 
 import string
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +33,8 @@ MEETING_WORDS = 50_000
 TILE = 1024
 MEETINGS = "key long, gone int, word string, n long"
 FOUND = "word string, n_near long, n long, near string"
+NOTHING = pa.table({"word": pa.array([], pa.string()), "n_near": pa.array([], pa.int64()),
+                    "n": pa.array([], pa.int64()), "near": pa.array([], pa.string())})
 
 
 def count_runs(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -82,19 +83,21 @@ def letter_counts(codes: np.ndarray) -> np.ndarray:
     return counts[:, 1:]
 
 
-def close_pairs(counts: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a row of ``a`` and one of ``b`` whose letter counts have a squared distance of at most 2."""
+def close_pairs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows, the earlier one first, whose letter counts have a squared distance of at most 2."""
     squares = (counts * counts).sum(axis=1, dtype=np.float32)[:, None]
     one = np.ones_like(squares)
     # The product of these is 2ab - aa - bb, the squared distance below zero; whole numbers, so it is exact.
-    left, right = np.hstack([2 * counts, squares, one])[a], np.hstack([counts, -one, -squares])[b].T
+    left, right = np.hstack([2 * counts, squares, one]), np.hstack([counts, -one, -squares]).T
     firsts, seconds = [], []
-    for row in range(0, len(a), TILE):
-        for column in range(0, len(b), TILE):
+    for row in range(0, len(counts), TILE):
+        for column in range(row, len(counts), TILE):
             near = np.flatnonzero(left[row:row + TILE] @ right[:, column:column + TILE] >= -2)
-            first, second = np.divmod(near, min(TILE, len(b) - column))
-            firsts.append(a[first + row])
-            seconds.append(b[second + column])
+            first, second = np.divmod(near, min(TILE, len(counts) - column))
+            first, second = first + row, second + column
+            later = first < second
+            firsts.append(first[later])
+            seconds.append(second[later])
     return np.concatenate(firsts), np.concatenate(seconds)
 
 
@@ -114,41 +117,35 @@ def one_inserted(short: np.ndarray, long: np.ndarray) -> np.ndarray:
 
 
 def near_words(codes: np.ndarray, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of rows that are one edit apart, each pair once over all keys under which it meets."""
-    counts = letter_counts(codes)
-    blocks = {group: np.flatnonzero(gone == group) for group in np.unique(gone).tolist()}
-    whole, firsts, seconds = blocks.pop(WHOLE, None), [], []
-    meetings = list(combinations(blocks.values(), 2))
-    for group, rows in blocks.items():
-        # Words of one block meet under several keys; the one without their first group counts.
-        here = codes[rows[0]]
-        if (here[here > 0] % GROUPS).min() == group:
-            meetings.append((rows, rows))
-    for a, b in meetings:
-        first, second = close_pairs(counts, a, b)
-        if a is b:
-            first, second = first[first < second], second[first < second]
-        near = one_replaced(codes[first], codes[second])
-        firsts.append(first[near])
-        seconds.append(second[near])
-    if whole is not None:
-        for rows in blocks.values():
-            first, second = close_pairs(counts, whole, rows)
-            near = one_inserted(codes[first], codes[second])
-            firsts.append(first[near])
-            seconds.append(second[near])
-    nothing = np.empty(0, np.int64)
-    return np.concatenate([nothing, *firsts]), np.concatenate([nothing, *seconds])
+    """All pairs of rows that are one edit apart, each pair once over all keys under which it meets.
+
+    ``gone`` has no row of a smaller number after one of a larger.
+    """
+    first, second = close_pairs(letter_counts(codes))
+    a, b = gone[first], gone[second]
+    # Words of one block meet under several keys; the one without their first group counts.
+    lowest = np.where(codes > 0, codes % GROUPS, GROUPS).min(axis=1)
+    swapped = np.flatnonzero((a != WHOLE) & ((a != b) | (a == lowest[first])))
+    swapped = swapped[one_replaced(codes[first[swapped]], codes[second[swapped]])]
+    added = np.flatnonzero((a == WHOLE) & (b != WHOLE))
+    added = added[one_inserted(codes[first[added]], codes[second[added]])]
+    found = np.concatenate([swapped, added])
+    return first[found], second[found]
 
 
 def _compare(meeting: pa.Table) -> pa.Table:
     """For every word of a meeting that has near words there: their number, and the most frequent one."""
+    if len(meeting) == 1:
+        return NOTHING
+    meeting = meeting.take(pa.array(np.argsort(meeting["gone"].to_numpy(), kind="stable")))
     words, times = meeting["word"].to_pylist(), meeting["n"].to_numpy()
-    part = meeting["part"].to_numpy()
     first, second = near_words(letters(words), meeting["gone"].to_numpy())
     if meeting["low"][0].as_py() != meeting["high"][0].as_py():
+        part = meeting["part"].to_numpy()
         across = part[first] != part[second]
         first, second = first[across], second[across]
+    if not len(first):
+        return NOTHING
     first, second = np.concatenate([first, second]), np.concatenate([second, first])
     order = np.array(sorted(range(len(words)), key=lambda at: (-times[at], words[at])), dtype=np.int64)
     rank = np.empty_like(order)
