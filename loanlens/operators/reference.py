@@ -20,7 +20,7 @@ SHARED_RELATIONS = (
     "stg_applications", "stg_bureau", "stg_previous_applications", "stg_credit_card_balance",
     "int_application_metrics", "int_bureau_metrics", "int_credit_card_metrics",
     "int_bureau_aggregated", "int_previous_applications_aggregated", "int_credit_card_aggregated",
-    "application_features", "scored_applications", "risk_assessment",
+    "application_features",
     "check_bureau_orphans", "check_positive_amounts", "check_duplicate_applications",
     "check_age_range", "quality_failure_rows",
 )

@@ -1,4 +1,4 @@
-"""The decision guide's rules for one application, as plain conditions.
+"""The risk flags and the decision guide's rules for one application, as plain conditions.
 
 Written from the rules themselves, to check the jobs that apply them.
 """
@@ -17,6 +17,34 @@ def above(value, limit) -> bool:
     return value is not None and (value > limit or value != value)
 
 
+def risks(a: dict) -> dict:
+    """Flags, score and level of an application that has its features."""
+    score, age, income = a["ext_source_avg"], a["age_years"], a["annual_income"]
+
+    def under(value, limit):
+        return value is not None and value < limit
+
+    insured, approved = a["prev_insurance_requests"], a["prev_approved_count"]
+    counted = {
+        "has_credit_prolongations": above(a["bureau_prolongations"], 0),
+        "has_bureau_overdue_history": above(a["max_bureau_overdue_ever"], 0),
+        "cc_overdue_issues": above(a["cc_overdue_rate"], 0.1),
+        "high_income_burden": above(a["income_burden_ratio"], 0.4),
+        "high_cc_utilization": above(a["avg_cc_utilization"], 0.8),
+        "high_bureau_debt_ratio": above(a["bureau_debt_ratio"], 0.8),
+        "multiple_refusals": above(a["prev_refused_count"], 2),
+        "high_bureau_credit_count": above(a["total_bureau_credits"], 5),
+        "very_high_credit_to_income": above(a["credit_to_income_ratio"], 10),
+        "very_low_external_score": under(score, 0.2), "low_external_score": under(score, 0.4),
+        "low_approval_rate": under(a["prev_approval_rate"], 0.5)}
+    others = {"excessive_insurance": None not in (insured, approved) and insured > approved,
+              "is_young_borrower": under(age, 25), "is_senior_borrower": above(age, 60),
+              "low_income": under(income, 50_000), "high_income": above(income, 300_000)}
+    total = sum(counted.values())
+    return {**{flag: int(fires) for flag, fires in {**counted, **others}.items()}, "total_risk_score": total,
+            "risk_level": "high" if total >= 5 else "medium" if total >= 2 else "low"}
+
+
 def decisions(a: dict) -> dict:
     """Tiers, wellness, limits and advice of an application that has its features, flags and level."""
     income, score = a["annual_income"], a["ext_source_avg"]

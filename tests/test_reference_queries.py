@@ -21,7 +21,6 @@ CASES = {
     "previous_application_rollup": "int_previous_applications_aggregated",
     "card_rollup": "int_credit_card_aggregated",
     "application_features": "application_features",
-    "risk_assessment": "risk_assessment",
     "high_bureau_debt_applicants": "high_bureau_debt_applicants",
     "check_unique_keys": "check_unique_keys",
     "check_not_null_keys": "check_not_null_keys",
@@ -44,7 +43,6 @@ CASES = {
     "card_utilization_by_month": "card_utilization_by_month",
     "card_dpd_transitions": "card_dpd_transitions",
     "card_utilization_trend": "card_utilization_trend",
-    "default_rate_by_risk_level": "default_rate_by_risk_level",
     "default_rate_by_score_band": "default_rate_by_score_band",
     "latest_card_month": "latest_card_month",
     "bureau_exposure_rollup": "bureau_exposure_rollup",
@@ -52,10 +50,6 @@ CASES = {
     "column_null_profile": "column_null_profile",
     "label_spelling_variants": "label_spelling_variants",
     "applicant_history_coverage": "applicant_history_coverage",
-    "risk_score_auc": "risk_score_auc",
-    "risk_level_cutoff_sweep": "risk_level_cutoff_sweep",
-    "risk_flag_prevalence": "risk_flag_prevalence",
-    "risk_assessment_by_segment": "risk_assessment_by_segment",
     "approx_distinct_applicants_by_source": "approx_distinct_applicants_by_source",
 }
 

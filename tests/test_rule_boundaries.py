@@ -1,9 +1,8 @@
 """Every rule threshold at, just below and just above its value, and NULL.
 
 Feature rows are generated from a grid of boundary values (made up for the
-test) and scored by the Spark rules. Risk flags, score and level must agree
-with the reference SQL on DuckDB over the same rows, and every tier,
-wellness, limit and advice column with the rules as plain conditions.
+test) and scored by the Spark rules. Every flag, score, level, tier, wellness,
+limit and advice column must agree with the rules as plain conditions.
 """
 
 from __future__ import annotations
@@ -11,13 +10,11 @@ from __future__ import annotations
 import math
 import random
 
-import duckdb
 import pyarrow as pa
 
-from decision_rules import decisions
+from decision_rules import decisions, risks
 from helpers import assert_rows_match
 from loanlens.operators.decisions import assess
-from loanlens.operators.reference import sql_text
 
 EPS = 1e-9
 
@@ -75,7 +72,7 @@ def _arrow(cols) -> pa.Table:
     return pa.table({name: pa.array(values, type=fields[name]) for name, values in cols.items()})
 
 
-def test_rules_agree_with_reference_at_every_boundary(spark):
+def test_rules_agree_with_plain_conditions_at_every_boundary(spark):
     cols = _rows()
     table = _arrow(cols)
     names = table.column_names
@@ -83,20 +80,10 @@ def test_rules_agree_with_reference_at_every_boundary(spark):
                        for n, t in zip(names, table.schema.types))
     features = spark.createDataFrame(list(zip(*[cols[n] for n in names])), schema)
     got = assess(features)
-    con = duckdb.connect()
-    con.register("application_features", table)
-    cur = con.execute(sql_text("scored_applications"))
-    names = [d[0] for d in cur.description]
-    risk = ["user_id", "high_bureau_credit_count", "high_bureau_debt_ratio",
-            "has_bureau_overdue_history", "has_credit_prolongations", "multiple_refusals",
-            "low_approval_rate", "excessive_insurance", "high_cc_utilization", "cc_overdue_issues",
-            "very_low_external_score", "low_external_score", "high_income_burden",
-            "very_high_credit_to_income", "is_young_borrower", "is_senior_borrower", "low_income",
-            "high_income", "total_risk_score", "risk_level"]
-    scored = [dict(zip(names, row)) for row in cur.fetchall()]
-    guided = list(decisions(scored[0]))
-    expected = [tuple({**row, **decisions(row)}[c] for c in risk + guided) for row in scored]
-    rows = [tuple(r) for r in got.select(*risk, *guided).collect()]
-    assert_rows_match(risk + guided, rows, risk + guided, expected, ignore=set(), close=1e-9)
+    scored = [{**row, **risks(row)} for row in (dict(zip(names, values)) for values in zip(*cols.values()))]
+    expected = [{**row, **decisions(row)} for row in scored]
+    judged = ["user_id", *risks(scored[0]), *decisions(scored[0])]
+    rows = [tuple(r) for r in got.select(*judged).collect()]
+    assert_rows_match(judged, rows, judged, [tuple(row[c] for c in judged) for row in expected], ignore=set(), close=1e-9)
     assert len(rows) == 600 and not any(
         isinstance(x, float) and math.isnan(x) for r in rows for x in r[1:19])
