@@ -22,7 +22,10 @@ from loanlens.operators import decisions as dec
 from loanlens.operators import quality as dq
 from loanlens.operators import reports as rp
 from loanlens.operators import scoring
+from loanlens.operators.evidence import feature_weight_of_evidence as _weight_of_evidence
+from loanlens.operators.point_in_time import features_as_known_at_landing as _features_as_known
 from loanlens.operators.risk import risk_assessment as _risk_assessment
+from loanlens.operators.similar_applicants import similar_applicant_default_rate as _similar_applicants
 from loanlens.operators.version_history import version_history
 from loanlens.plans import gated, layers
 from loanlens.plans.storage import TableStore, new_build_id
@@ -551,6 +554,25 @@ def stream_quality_alerts(spark: SparkSession, landing: str, root: str | None =
     return streams.stream_quality_alerts(spark, landing, root or run_dir(spark, "stream_quality"))
 
 
+# --- evidence for models and advisors ---------------------------------------------------
+
+def features_as_known_at_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """Features and risk of each application as its history stood on the day it was landed."""
+    rel = relations(spark, landing, keep=("_loaded_at",))
+    return _features_as_known(rel["int_application_metrics"], rel["int_bureau_metrics"],
+                              rel["stg_previous_applications"], rel["int_credit_card_metrics"])
+
+
+def feature_weight_of_evidence(spark: SparkSession, landing: str) -> DataFrame:
+    """Weight of evidence per bin, and information value, of every feature."""
+    return _weight_of_evidence(relations(spark, landing).features())
+
+
+def similar_applicant_default_rate(spark: SparkSession, landing: str) -> DataFrame:
+    """Default rate among the 100 most similar other applicants."""
+    return _similar_applicants(relations(spark, landing)["int_application_metrics"])
+
+
 # --- model ----------------------------------------------------------------------------
 
 def default_probability_model(spark: SparkSession, landing: str) -> DataFrame:
