@@ -70,18 +70,18 @@ def test_similar_applicants(spark, monkeypatch, many, cell):
 def test_weight_of_evidence(spark, odd):
     features = jobs.application_features(spark, odd)
     rows = [row.asDict() for row in features.where("target IN (0, 1)").collect()]
-    expected = []
+    expected, labels = [], ("string", "boolean")
     for name, kind in features.dtypes:
         if name in ("user_id", "target", "fct_created_at"):
             continue
         values = [row[name] for row in rows]
-        order = sorted((v for v in values if v is not None), key=lambda v: (v != v, v)) if kind != "string" else []
+        order = sorted((v for v in values if v is not None), key=lambda v: (v != v, v)) if kind not in labels else []
         first = {}
         for at, value in enumerate(order):
             first.setdefault(str(value), at)
         bins = defaultdict(lambda: [0, 0])
         for row, value in zip(rows, values):
-            own = value if value is None or kind == "string" else str(10 * first[str(value)] // len(order))
+            own = value if value is None or kind == "string" else str(value).lower() if kind == "boolean" else str(10 * first[str(value)] // len(order))
             bins[own][row["target"]] += 1
         good, bad = (sum(b[side] for b in bins.values()) + len(bins) / 2 for side in (0, 1))
         shares = {own: ((b[0] + 0.5) / good, (b[1] + 0.5) / bad) for own, b in bins.items()}
