@@ -18,14 +18,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CLASS_SIZES = np.repeat([32, 128, 512, 1375], 32)
+CLASS_SIZES = np.repeat([32, 128, 256, 256], 32)
 STARTS = np.append(0, np.cumsum(CLASS_SIZES))  # the first word of every class
 WORDS = int(STARTS[-1])  # most words that a model names; these and the number after them fit in 16 bits
 UNITS = 16
-LANES, WINDOW = 512, 16
+LANES, WINDOW = 1024, 16
+ROWS_AT_ONCE = 2048  # few enough for the processor's cache
 STEPS = 64  # a short stream gets fewer lanes, so that it still gives this many steps
 SCORE_LANES = 512
-RATE = 0.01
+RATE = 0.05
 LARGEST = np.float32(60)  # exp of it fits in 32 bits many times
 
 
@@ -98,14 +99,15 @@ def _gates(weights: Weights, words: np.ndarray, state: np.ndarray) -> tuple[np.n
     return keep, reset, candidate, recalled, after
 
 
-def _choose(values: np.ndarray, wanted: np.ndarray, slopes: bool) -> np.ndarray:
+def _choose(values: np.ndarray, wanted: np.ndarray, slopes: bool, clip: bool) -> np.ndarray:
     """Log probability of the wanted column of every row under a softmax.
 
     ``values`` is overwritten: with ``slopes`` by the derivative of minus the
     log probability.
     """
     rows = np.arange(len(values))
-    np.clip(values, -LARGEST, LARGEST, out=values)  # as the biases are log probabilities, far from any real value
+    if clip:
+        np.clip(values, -LARGEST, LARGEST, out=values)
     found = values[rows, wanted]
     np.exp(values, out=values)
     total = values @ np.ones(values.shape[1], np.float32)
@@ -126,21 +128,27 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray,
     firsts = np.minimum(STARTS[:len(weights.class_bias)], weights.named)
     ends = np.searchsorted(words, firsts)
     wanted = np.repeat(np.arange(len(firsts)), np.diff(ends, append=len(words)))
-    values = states @ weights.classes
-    values += weights.class_bias
-    found = _choose(values, wanted, learn)
-    change = None
-    if learn:
-        gradient.classes += states.T @ values
-        gradient.class_bias += values.sum(axis=0)
-        change = values @ weights.classes.T
+    # The biases are log probabilities and states are between -1 and 1, so large values are rare.
+    clip = max(float(np.abs(outputs).sum(axis=axis).max(initial=0)) + float(np.abs(bias).max(initial=0)) for outputs, bias, axis in (
+        (weights.classes, weights.class_bias, 0), (weights.words, weights.word_bias, 1))) > LARGEST
+    found = np.empty(len(words), np.float32)
+    change = np.empty_like(states) if learn else None
+    for start in range(0, len(words), ROWS_AT_ONCE):
+        part = slice(start, start + ROWS_AT_ONCE)
+        values = states[part] @ weights.classes
+        values += weights.class_bias
+        found[part] = _choose(values, wanted[part], learn, clip)
+        if learn:
+            gradient.classes += states[part].T @ values
+            gradient.class_bias += values.sum(axis=0)
+            change[part] = values @ weights.classes.T
     firsts, ends = firsts.tolist(), ends.tolist()
     for first, last, start, end in zip(firsts, firsts[1:], ends, ends[1:]):
         if start < end:
             own, members = slice(start, end), slice(first, last)
             values = states[own] @ weights.words[members].T
             values += weights.word_bias[members]
-            found[own] += _choose(values, words[own] - first, learn)
+            found[own] += _choose(values, words[own] - first, learn, clip)
             if learn:
                 gradient.words[members] = values.T @ states[own]
                 gradient.word_bias[members] = values.sum(axis=0)
@@ -165,31 +173,34 @@ def score(weights: Weights, words: np.ndarray, lengths: np.ndarray) -> np.ndarra
     rank[np.argsort(-totals, kind="stable")] = np.arange(lanes)
     lane, totals = rank[lane], np.sort(totals)[::-1]
     by_lane = np.argsort(lane, kind="stable")
-    own, own_lane = order[by_lane], lane[by_lane]
-    steps = int(totals[0])
-    table = np.zeros((steps, lanes), np.uint16)
-    fresh = np.zeros((steps, lanes), bool)
-    places = np.cumsum(lengths[own]) - lengths[own] - (np.cumsum(totals) - totals)[own_lane]
-    for text, at, column in zip(own.tolist(), places.tolist(), own_lane.tolist()):
-        table[at:at + lengths[text], column] = words[starts[text]:starts[text] + lengths[text]]
-        fresh[at, column] = True
-    result = np.zeros((steps, lanes), np.float32)
+    own = order[by_lane]
+    # One after the other in memory, so a lane that is longer than the others costs only its own length.
+    lane_starts = np.cumsum(totals) - totals
+    ends = np.cumsum(lengths[own])
+    ordered = np.concatenate([words[starts[text]:starts[text] + lengths[text]] for text in own.tolist()])
+    fresh = np.zeros(len(ordered), bool)
+    fresh[ends - lengths[own]] = True
+    result = np.empty(len(ordered), np.float32)
     state = np.zeros((lanes, UNITS), np.float32)
-    active = np.searchsorted(-totals, -np.arange(steps), side="left")  # lanes that are longer than the step
-    for first in range(0, steps, WINDOW):
-        states, window = [], range(first, min(first + WINDOW, steps))
-        for step in window:
-            state = state[:active[step]]
-            state[fresh[step, :len(state)]] = 0
+    done = 0
+    while lanes:
+        states, places = [], []
+        for step in range(done, done + WINDOW):
+            lanes = int(np.searchsorted(-totals, -step, side="left"))  # those that are longer than the step
+            if not lanes:
+                break
+            at = lane_starts[:lanes] + step
+            state = state[:lanes]
+            state[fresh[at]] = 0
             states.append(state)
-            state = _gates(weights, table[step, :len(state)], state)[-1]
-        flat = np.concatenate([table[step, :active[step]] for step in window]).astype(np.int64)
-        found, _ = _predict(weights, np.concatenate(states), flat)
-        for step, part in zip(window, np.split(found, np.cumsum(active[first:window[-1]]))):
-            result[step, :len(part)] = part
+            places.append(at)
+            state = _gates(weights, ordered[at], state)[-1]
+        if places:
+            at = np.concatenate(places)
+            result[at] = _predict(weights, np.concatenate(states), ordered[at])[0]
+        done += WINDOW
     sums = np.zeros(len(lengths))
-    for text, at, column in zip(own.tolist(), places.tolist(), own_lane.tolist()):
-        sums[text] = result[at:at + lengths[text], column].sum(dtype=np.float64)
+    sums[own] = np.add.reduceat(result, ends - lengths[own], dtype=np.float64)
     return sums
 
 
@@ -242,27 +253,25 @@ class Trainer:
         on_candidate = (1 - keep) * (1 - candidate * candidate)
         on_keep = (before - candidate) * keep * (1 - keep)
         on_reset = recalled * reset * (1 - reset)
-        slopes = np.empty((*words.shape, 4 * UNITS), np.float32)  # keep, reset, recalled, candidate
+        slopes = np.empty((*words.shape, 4 * UNITS), np.float32)  # recalled, keep, reset, candidate
         back = np.zeros_like(state)
+        carried = np.roll(weights.state, UNITS, axis=1).T
         for step in range(len(words) - 1, -1, -1):
             own = slopes[step]
-            np.multiply(back, on_keep[step], out=own[:, :UNITS])
+            np.multiply(back, on_keep[step], out=own[:, UNITS:2 * UNITS])
             towards = back * on_candidate[step]
             own[:, 3 * UNITS:] = towards
-            np.multiply(towards, on_reset[step], out=own[:, UNITS:2 * UNITS])
-            np.multiply(towards, reset[step], out=own[:, 2 * UNITS:3 * UNITS])
+            np.multiply(towards, on_reset[step], out=own[:, 2 * UNITS:3 * UNITS])
+            np.multiply(towards, reset[step], out=own[:, :UNITS])
             back *= keep[step]
-            back += own[:, :3 * UNITS] @ weights.state.T
+            back += own[:, :3 * UNITS] @ carried
             back += change[step]
             back[fresh[step]] = 0
         slopes = slopes.reshape(-1, 4 * UNITS)
-        gradient.state += states.T @ slopes[:, :3 * UNITS]
-        order = np.argsort(flat.astype(np.uint16), kind="stable")
-        ordered = flat[order]
-        firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
-        sums = np.add.reduceat(slopes[order], firsts, axis=0)
-        gradient.inputs = np.delete(sums, np.s_[2 * UNITS:3 * UNITS], axis=1)
-        self._step(gradient, ordered[firsts], len(flat))
+        gradient.state += np.roll(states.T @ slopes[:, :3 * UNITS], -UNITS, axis=1)
+        read, row = np.unique(flat, return_inverse=True)
+        gradient.inputs = np.stack([np.bincount(row, column) for column in slopes[:, UNITS:].T], axis=1).astype(np.float32)
+        self._step(gradient, read, len(flat))
         return state
 
     def _step(self, gradient: Weights, read: np.ndarray, many: int) -> None:
