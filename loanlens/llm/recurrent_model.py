@@ -99,11 +99,12 @@ def _gates(weights: Weights, words: np.ndarray, state: np.ndarray) -> tuple[np.n
     return keep, reset, candidate, recalled, after
 
 
-def _choose(values: np.ndarray, wanted: np.ndarray, slopes: bool, clip: bool) -> np.ndarray:
-    """Log probability of the wanted column of every row under a softmax.
+def _choose(values: np.ndarray, wanted: np.ndarray, slopes: bool, clip: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the wanted column of every row under a softmax, and a factor per row.
 
-    ``values`` is overwritten: with ``slopes`` by the derivative of minus the
-    log probability.
+    ``values`` is overwritten: with ``slopes``, times the factor it is the
+    derivative of minus the log probability. Leaving that to the caller's
+    smaller arrays saves a pass over the largest one.
     """
     rows = np.arange(len(values))
     if clip:
@@ -113,9 +114,8 @@ def _choose(values: np.ndarray, wanted: np.ndarray, slopes: bool, clip: bool) ->
     total = values @ np.ones(values.shape[1], np.float32)
     found -= np.log(total)
     if slopes:
-        values /= total[:, None]
-        values[rows, wanted] -= 1
-    return found
+        values[rows, wanted] -= total
+    return found, (1 / total)[:, None]
 
 
 def _predict(weights: Weights, states: np.ndarray, words: np.ndarray,
@@ -137,22 +137,23 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray,
         part = slice(start, start + ROWS_AT_ONCE)
         values = states[part] @ weights.classes
         values += weights.class_bias
-        found[part] = _choose(values, wanted[part], learn, clip)
+        found[part], factor = _choose(values, wanted[part], learn, clip)
         if learn:
-            gradient.classes += states[part].T @ values
-            gradient.class_bias += values.sum(axis=0)
-            change[part] = values @ weights.classes.T
+            gradient.classes += (states[part] * factor).T @ values
+            gradient.class_bias += factor[:, 0] @ values
+            change[part] = values @ weights.classes.T * factor
     firsts, ends = firsts.tolist(), ends.tolist()
     for first, last, start, end in zip(firsts, firsts[1:], ends, ends[1:]):
         if start < end:
             own, members = slice(start, end), slice(first, last)
             values = states[own] @ weights.words[members].T
             values += weights.word_bias[members]
-            found[own] += _choose(values, words[own] - first, learn, clip)
+            likely, factor = _choose(values, words[own] - first, learn, clip)
+            found[own] += likely
             if learn:
-                gradient.words[members] = values.T @ states[own]
-                gradient.word_bias[members] = values.sum(axis=0)
-                change[own] += values @ weights.words[members]
+                gradient.words[members] = values.T @ (states[own] * factor)
+                gradient.word_bias[members] = factor[:, 0] @ values
+                change[own] += values @ weights.words[members] * factor
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
     return found[back], change[back] if learn else None
