@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HASH_STEPS = 1 << 20
+LARGEST_HASH = 2 ** 63 - 1
 
 
 def labelled_sample(rows: DataFrame, labels: DataFrame, key: str, label: str,
@@ -23,6 +23,6 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, key: str, label: str,
               .agg(F.min(label).cast("double").alias("_label"), F.max(label).cast("double").alias("_most"))
               .where("_label = _most").drop("_most"))
     share = min(1.0, max_rows / max(agreed.count(), 1))
-    chosen = agreed.where(F.pmod(F.xxhash64("_key"), F.lit(HASH_STEPS)) < int(share * HASH_STEPS))
+    chosen = agreed.where(F.xxhash64("_key").bitwiseAND(LARGEST_HASH) <= min(int(share * 2 ** 63), LARGEST_HASH))
     # At most about max_rows pairs of two numbers, so every task may hold them.
     return rows.join(F.broadcast(chosen), rows[key] == chosen["_key"]).drop("_key")
