@@ -14,6 +14,8 @@ inputs never mix.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -490,18 +492,23 @@ def quality_gated_build(spark: SparkSession, landing: str, checks: tuple[str, ..
 
 def refresh_marts_with_new_loads(spark: SparkSession, landing: str, cutoff: str | None = None,
                                  root: str | None = None) -> DataFrame:
-    """Build the marts as of a cutoff, take in the later loads, and list the applicants whose risk changed."""
+    """Bring the marts up to date with the loads after a cutoff, and list the applicants whose risk changed.
+
+    The state as of the cutoff is built in a folder of this run. Readers of the
+    marts see each of them change once, from what was there to the final one.
+    """
     tables = _landing(spark, landing)
     if cutoff:
         since = F.lit(cutoff).cast("timestamp")
     else:
-        newest = max(row["max_loaded_at"] for row in dq.source_freshness(tables, F.current_timestamp()).collect()
-                     if row["max_loaded_at"])
+        loads = [row["max_loaded_at"] for row in dq.source_freshness(tables, F.current_timestamp()).collect()]
+        newest = max(filter(None, loads), default=datetime(1970, 1, 1))  # without any rows every moment will do
         since = F.lit(newest) - F.expr("INTERVAL 30 DAYS")
     store = TableStore(spark, root or store_dir(spark, "refreshed_marts"))
     earlier = layers.processing_relations({name: rows.where(F.col("_loaded_at") <= since)
                                            for name, rows in tables.items()})
-    before = layers.build_marts(earlier, store)
+    before = layers.build_marts(earlier, TableStore(spark, run_dir(spark, "marts_before")),
+                                stop_after="fct_loan_risk_assessment")
     features = gated.refresh_features(tables, spark.read.parquet(before["fct_loan_application_features"]), since)
     after = layers.build_marts_from(features, store)
     return rp.changed_scores(spark.read.parquet(before["fct_loan_risk_assessment"]),

@@ -77,6 +77,7 @@ def test_refreshed_marts_equal_a_full_build(spark, odd, cutoff):
     full = jobs.application_features(spark, odd)
     assert_rows_match(got.columns, [tuple(r) for r in got.collect()], full.columns, [tuple(r) for r in full.collect()],
                       ignore=AUDIT_COLUMNS, close=1e-9)
+    assert len(TableStore(spark, root).published_versions("fct_loan_risk_assessment")) == 1
     assert len({r["user_id"] for r in changes}) == len(changes)
     assert all(r["previous_score"] != r["current_score"] for r in changes)
     if cutoff and cutoff.startswith("2000"):
@@ -84,6 +85,14 @@ def test_refreshed_marts_equal_a_full_build(spark, odd, cutoff):
         assert {r["user_id"] for r in changes} == ids and all(r["previous_level"] is None for r in changes)
 
 
+def test_refresh_of_empty_tables(spark, odd, tmp_path):
+    for table in ("application_train", "bureau", "previous_application", "credit_card_balance"):
+        pq.write_table(pq.read_table(f"{odd}/{table}.parquet").slice(0, 0), tmp_path / f"{table}.parquet")
+    root = tempfile.mkdtemp(prefix="refreshed-")
+    assert jobs.refresh_marts_with_new_loads(spark, str(tmp_path), root=root).collect() == []
+    assert TableStore(spark, root).read("fct_loan_decision_guide").count() == 0
+
+
 def test_forecast_by_hand(spark):
     """Two cards stay current, one of three moves to the next bucket (made-up rows)."""
     from loanlens.operators.reports import card_delinquency_forecast
