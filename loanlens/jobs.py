@@ -24,9 +24,12 @@ from loanlens.operators import decisions as dec
 from loanlens.operators import quality as dq
 from loanlens.operators import reports as rp
 from loanlens.operators import scoring
+from loanlens.operators.card_survival import time_to_card_delinquency as _time_to_delinquency
+from loanlens.operators.debt_peaks import peak_external_debt as _peak_debt
 from loanlens.operators.evidence import feature_weight_of_evidence as _weight_of_evidence
 from loanlens.operators.point_in_time import features_as_known_at_landing as _features_as_known
 from loanlens.operators.risk import risk_assessment as _risk_assessment
+from loanlens.operators.risk_remedies import cheapest_way_to_lower_risk as _cheapest_way
 from loanlens.operators.similar_applicants import similar_applicant_default_rate as _similar_applicants
 from loanlens.operators.version_history import version_history
 from loanlens.plans import gated, layers
@@ -580,6 +583,22 @@ def similar_applicant_default_rate(spark: SparkSession, landing: str) -> DataFra
     return _similar_applicants(relations(spark, landing)["int_application_metrics"])
 
 
+def time_to_card_delinquency(spark: SparkSession, landing: str) -> DataFrame:
+    """Share of cards still out of serious delinquency by age and external score band."""
+    return _time_to_delinquency(_table(spark, landing, "credit_card_balance"),
+                                relations(spark, landing)["int_application_metrics"])
+
+
+def cheapest_way_to_lower_risk(spark: SparkSession, landing: str) -> DataFrame:
+    """Smallest credit cut and debt repayment that bring each risky application to a lower level."""
+    return _cheapest_way(relations(spark, landing).features())
+
+
+def peak_external_debt(spark: SparkSession, landing: str) -> DataFrame:
+    """Most external credits and credit money that each applicant had open at once."""
+    return _peak_debt(_table(spark, landing, "bureau"))
+
+
 # --- model ----------------------------------------------------------------------------
 
 def default_probability_model(spark: SparkSession, landing: str) -> DataFrame:
