@@ -26,6 +26,7 @@ LANES, WINDOW = 1024, 16
 ROWS_AT_ONCE = 2048  # few enough for the processor's cache
 STEPS = 64  # a short stream gets fewer lanes, so that it still gives this many steps
 SCORE_LANES = 512
+SCORED_AT_ONCE = 32_768  # words
 RATE = 0.05
 LARGEST = np.float32(60)  # exp of it fits in 32 bits many times
 
@@ -34,15 +35,14 @@ LARGEST = np.float32(60)  # exp of it fits in 32 bits many times
 class Weights:
     """``inputs``: a row of gate inputs per word; ``state``: from state to gates; then both outputs.
 
-    The number after the last named word stands for all others.
+    The outputs' biases are the last row of ``classes`` and the last column of
+    ``words``. The number after the last named word stands for all others.
     """
 
     inputs: np.ndarray
     state: np.ndarray
     classes: np.ndarray
-    class_bias: np.ndarray
     words: np.ndarray
-    word_bias: np.ndarray
 
     @classmethod
     def initial(cls, counts: np.ndarray, seed: int = 0) -> Weights:
@@ -59,16 +59,17 @@ class Weights:
         within = by_word / np.repeat(by_class, np.diff(firsts, append=named))
         by_class = np.append(by_class, counts[named] + 1.0)
         # Within their class, words start at their frequencies in every context.
-        return cls(small(named + 1, 3 * UNITS), small(UNITS, 3 * UNITS), small(UNITS, len(by_class)),
-                   np.log(by_class / by_class.sum()).astype(np.float32), np.zeros((named, UNITS), np.float32),
-                   np.log(within).astype(np.float32))
+        words = np.zeros((named, UNITS + 1), np.float32)
+        words[:, UNITS] = np.log(within)
+        return cls(small(named + 1, 3 * UNITS), small(UNITS, 3 * UNITS),
+                   np.vstack([small(UNITS, len(by_class)), np.log(by_class / by_class.sum()).astype(np.float32)]), words)
 
     @property
     def named(self) -> int:
         return len(self.words)
 
     def arrays(self) -> list[np.ndarray]:
-        return [self.inputs, self.state, self.classes, self.class_bias, self.words, self.word_bias]
+        return [self.inputs, self.state, self.classes, self.words]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([array.ravel() for array in self.arrays()])
@@ -124,36 +125,34 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray,
     learn = gradient is not None
     # Rows of one class lie together; the class of all other words is the last.
     order = np.argsort(words.astype(np.uint16), kind="stable")
-    states, words = states[order], words[order]
-    firsts = np.minimum(STARTS[:len(weights.class_bias)], weights.named)
+    words = words[order]
+    biased = np.ones((len(words), UNITS + 1), np.float32)
+    biased[:, :UNITS] = states[order]
+    firsts = np.minimum(STARTS[:weights.classes.shape[1]], weights.named)
     ends = np.searchsorted(words, firsts)
     wanted = np.repeat(np.arange(len(firsts)), np.diff(ends, append=len(words)))
     # The biases are log probabilities and states are between -1 and 1, so large values are rare.
-    clip = max(float(np.abs(outputs).sum(axis=axis).max(initial=0)) + float(np.abs(bias).max(initial=0)) for outputs, bias, axis in (
-        (weights.classes, weights.class_bias, 0), (weights.words, weights.word_bias, 1))) > LARGEST
+    clip = max(float(np.abs(outputs).sum(axis=axis).max(initial=0))
+               for outputs, axis in ((weights.classes, 0), (weights.words, 1))) > LARGEST
     found = np.empty(len(words), np.float32)
     change = np.empty_like(states) if learn else None
     for start in range(0, len(words), ROWS_AT_ONCE):
         part = slice(start, start + ROWS_AT_ONCE)
-        values = states[part] @ weights.classes
-        values += weights.class_bias
+        values = biased[part] @ weights.classes
         found[part], factor = _choose(values, wanted[part], learn, clip)
         if learn:
-            gradient.classes += (states[part] * factor).T @ values
-            gradient.class_bias += factor[:, 0] @ values
-            change[part] = values @ weights.classes.T * factor
+            gradient.classes += (biased[part] * factor).T @ values
+            change[part] = values @ weights.classes[:UNITS].T * factor
     firsts, ends = firsts.tolist(), ends.tolist()
     for first, last, start, end in zip(firsts, firsts[1:], ends, ends[1:]):
         if start < end:
             own, members = slice(start, end), slice(first, last)
-            values = states[own] @ weights.words[members].T
-            values += weights.word_bias[members]
+            values = biased[own] @ weights.words[members].T
             likely, factor = _choose(values, words[own] - first, learn, clip)
             found[own] += likely
             if learn:
-                gradient.words[members] = values.T @ (states[own] * factor)
-                gradient.word_bias[members] = factor[:, 0] @ values
-                change[own] += values @ weights.words[members] * factor
+                gradient.words[members] = values.T @ (biased[own] * factor)
+                change[own] += values @ weights.words[members, :UNITS] * factor
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
     return found[back], change[back] if learn else None
@@ -183,23 +182,20 @@ def score(weights: Weights, words: np.ndarray, lengths: np.ndarray) -> np.ndarra
     fresh[ends - lengths[own]] = True
     result = np.empty(len(ordered), np.float32)
     state = np.zeros((lanes, UNITS), np.float32)
-    done = 0
-    while lanes:
-        states, places = [], []
-        for step in range(done, done + WINDOW):
-            lanes = int(np.searchsorted(-totals, -step, side="left"))  # those that are longer than the step
-            if not lanes:
-                break
-            at = lane_starts[:lanes] + step
-            state = state[:lanes]
-            state[fresh[at]] = 0
-            states.append(state)
-            places.append(at)
-            state = _gates(weights, ordered[at], state)[-1]
-        if places:
-            at = np.concatenate(places)
-            result[at] = _predict(weights, np.concatenate(states), ordered[at])[0]
-        done += WINDOW
+    states, places, waiting = [], [], 0
+    for step in range(int(totals[0])):
+        lanes = int(np.searchsorted(-totals, -step, side="left"))  # those that are longer than the step
+        at = lane_starts[:lanes] + step
+        state = state[:lanes]
+        state[fresh[at]] = 0
+        states.append(state)
+        places.append(at)
+        waiting += lanes
+        if waiting >= SCORED_AT_ONCE or step + 1 == totals[0]:
+            together = np.concatenate(places)
+            result[together] = _predict(weights, np.concatenate(states), ordered[together])[0]
+            states, places, waiting = [], [], 0
+        state = _gates(weights, ordered[at], state)[-1]
     sums = np.zeros(len(lengths))
     sums[own] = np.add.reduceat(result, ends - lengths[own], dtype=np.float64)
     return sums
