@@ -27,9 +27,13 @@ from loanlens.operators import scoring
 from loanlens.operators.card_survival import time_to_card_delinquency as _time_to_delinquency
 from loanlens.operators.debt_peaks import peak_external_debt as _peak_debt
 from loanlens.operators.evidence import feature_weight_of_evidence as _weight_of_evidence
+from loanlens.operators.interest_rates import implied_interest_rates as _implied_rates
 from loanlens.operators.point_in_time import features_as_known_at_landing as _features_as_known
+from loanlens.operators.portfolio_loss import CORRELATION, loans_at_risk, loss_distribution, with_copies
 from loanlens.operators.risk import risk_assessment as _risk_assessment
+from loanlens.operators.risk import with_risk
 from loanlens.operators.risk_remedies import cheapest_way_to_lower_risk as _cheapest_way
+from loanlens.operators.risk_shifts import risk_shift_dates as _risk_shift_dates
 from loanlens.operators.similar_applicants import similar_applicant_default_rate as _similar_applicants
 from loanlens.operators.version_history import version_history
 from loanlens.plans import gated, layers
@@ -599,6 +603,32 @@ def peak_external_debt(spark: SparkSession, landing: str) -> DataFrame:
     return _peak_debt(_table(spark, landing, "bureau"))
 
 
+def implied_interest_rates(spark: SparkSession, landing: str) -> DataFrame:
+    """Yearly interest rate that each earlier loan really cost."""
+    return _implied_rates(_table(spark, landing, "previous_application"))
+
+
+def risk_shift_dates(spark: SparkSession, landing: str, factor: float = 3.0) -> DataFrame:
+    """Periods of steady risk per income type; a new one starts where risk changed for good."""
+    scored = with_risk(relations(spark, landing).features()).select("user_id", "income_type", "total_risk_score")
+    dates = calendar.application_dates(_application_dates(spark, landing))
+    dated = scored.join(dates, F.col("user_id") == F.col("application"))
+    return _risk_shift_dates(dated.withColumn("date", F.col("APPLICATION_DATE")), factor)
+
+
+def portfolio_loss_distribution(spark: SparkSession, landing: str, correlation: float = CORRELATION) -> DataFrame:
+    """Expected loss of all current loans, and the loss not exceeded at five levels of confidence."""
+    carried = ("copies", "newest")
+    rel = relations(spark, landing)
+    applications = layers.processing_relations(
+        {"application_train": with_copies(rel.table("application_train"))}, keep=carried)
+    rel.frames["int_application_metrics"] = applications["int_application_metrics"]
+    scored = with_risk(rel.features(carry=carried)).select("risk_level", "target", "credit_amount", *carried)
+    path = TableStore(spark, run_dir(spark, "portfolio_loss")).write(scored, "scored_loans", "current")
+    loans = loans_at_risk(spark.read.parquet(path))
+    return loss_distribution(spark, loans, correlation)
+
+
 # --- model ----------------------------------------------------------------------------
 
 def default_probability_model(spark: SparkSession, landing: str) -> DataFrame:
