@@ -9,17 +9,15 @@ in it equals the batch job on the same rows.
 Running aggregates use Spark's streaming state store (partial aggregation
 per micro-batch, then a keyed merge into the state), so a hot applicant
 costs one partial row per task. Each micro-batch publishes only the keys it
-changed; the current result is each key's latest published row. Exact distinct counts, which streaming
-aggregation does not offer, are kept as a de-duplicated stream of
-(applicant, value) pairs written through the exactly-once file sink and
-counted when the result is read.
+changed; the current result is each key's latest published row. Exact
+distinct counts, which streaming aggregation does not offer, come from groups
+of their own per applicant and value, counted when the result is read.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,50 +51,38 @@ def _checkpoints(root: str) -> str:
     return f"{root.rstrip('/')}/_checkpoints"
 
 
-def _distinct_pairs(stream: DataFrame, measures: tuple[tuple[str, str], ...]) -> DataFrame:
-    """(user_id, measure, value) pairs, de-duplicated across the whole stream."""
-    tagged = F.explode(F.array(*[
-        F.struct(F.lit(out).alias("measure"), F.col(src).cast("string").alias("value"))
-        for out, src in measures]))
-    return (stream.select("user_id", tagged.alias("p"))
-                  .select("user_id", "p.measure", "p.value")
-                  .dropDuplicates(["user_id", "measure", "value"]))
+PAIR = ["distinct_measure", "distinct_value"]
 
 
-def _read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def _distinct_counts(spark: SparkSession, path: str, measures) -> DataFrame:
-    pairs = _read_parquet(spark, path, "user_id bigint, measure string, value string")
-    return (pairs.where(F.col("value").isNotNull())
-                 .groupBy(F.col("user_id").alias("__uid"))
-                 .agg(*[F.count_if(F.col("measure") == out).alias(out) for out, _ in measures]))
+def _stream_rollup(spark: SparkSession, root: str, name: str, rows: DataFrame, measures: list[Column],
+                   distinct: tuple[tuple[str, str], ...], compact_every: int) -> DataFrame:
+    """Per-applicant measures of a stream, and exact distinct counts of the columns in ``distinct``.
 
+    One aggregate holds both: a group per applicant, with no value, for the
+    measures, and one per applicant and value to be counted. So every
+    micro-batch changes both alike, and each file is read once.
+    """
+    def pair(out: Column, value: Column) -> Column:
+        return F.struct(out.cast("string").alias(PAIR[0]), value.cast("string").alias(PAIR[1]))
 
-def _with_distinct(state: DataFrame, counts: DataFrame, measures) -> DataFrame:
-    joined = state.join(counts, state["user_id"].eqNullSafe(counts["__uid"]), "left")
-    return joined.select(*state.columns,
-                         *[F.coalesce(F.col(out), F.lit(0)).cast("bigint").alias(out)
-                           for out, _ in measures])
+    pairs = F.array(pair(F.lit(None), F.lit(None)), *[pair(F.lit(out), F.col(source)) for out, source in distinct])
+    keys, store = ["user_id", *PAIR], TableStore(spark, root)
+    groups = rows.select("*", F.inline(pairs)).groupBy(*keys).agg(*measures)
+    run_to_store(groups, store, name, _checkpoints(root), keys, compact_every)
+    current = read_current(store, name, keys)
+    counts = (current.where(F.col(PAIR[1]).isNotNull()).groupBy(F.col("user_id").alias("__uid"))
+              .agg(*[F.count_if(F.col(PAIR[0]) == out).alias(out) for out, _ in distinct]))
+    sums = current.where(F.col(PAIR[0]).isNull()).drop(*PAIR)
+    joined = sums.join(counts, sums["user_id"].eqNullSafe(counts["__uid"]), "left")
+    return joined.select(*sums.columns, *[F.coalesce(F.col(out), F.lit(0)).cast("bigint").alias(out) for out, _ in distinct])
 
 
 def stream_card_rollup(spark: SparkSession, location: str, root: str,
                        run_ts: Column | None = None, compact_every: int = 50) -> DataFrame:
     """Per-applicant card rollup maintained as monthly balance rows arrive."""
     cards = card_metrics(stage_card_balances(stream_landing(spark, location, "credit_card_balance")))
-    store = TableStore(spark, root)
-    state = cards.groupBy("user_id").agg(*card_rollup_measures(include_distinct=False))
-    run_to_store(state, store, "card_rollup_state", _checkpoints(root), ["user_id"],
-                 compact_every)
-    measures = (("num_credit_cards", "prev_application_id"),)
-    pairs_path = f"{root}/card_pairs"
-    append_to_files(_distinct_pairs(cards, measures), pairs_path, f"{_checkpoints(root)}/card_pairs")
-    current = _with_distinct(read_current(store, "card_rollup_state", ["user_id"]),
-                             _distinct_counts(spark, pairs_path, measures), measures)
+    current = _stream_rollup(spark, root, "card_groups", cards, card_rollup_measures(include_distinct=False),
+                             (("num_credit_cards", "prev_application_id"),), compact_every)
     return finish_card_rollup(current, run_ts)
 
 
@@ -104,16 +90,8 @@ def stream_bureau_rollup(spark: SparkSession, location: str, root: str,
                          run_ts: Column | None = None, compact_every: int = 50) -> DataFrame:
     """Per-applicant bureau rollup maintained as external credit rows arrive."""
     bureau = bureau_metrics(stage_bureau(stream_landing(spark, location, "bureau")))
-    store = TableStore(spark, root)
-    state = bureau.groupBy("user_id").agg(*bureau_rollup_measures(include_distinct=False))
-    run_to_store(state, store, "bureau_rollup_state", _checkpoints(root), ["user_id"],
-                 compact_every)
-    pairs_path = f"{root}/bureau_pairs"
-    append_to_files(_distinct_pairs(bureau, BUREAU_DISTINCT_MEASURES), pairs_path,
-                    f"{_checkpoints(root)}/bureau_pairs")
-    current = _with_distinct(read_current(store, "bureau_rollup_state", ["user_id"]),
-                             _distinct_counts(spark, pairs_path, BUREAU_DISTINCT_MEASURES),
-                             BUREAU_DISTINCT_MEASURES)
+    current = _stream_rollup(spark, root, "bureau_groups", bureau, bureau_rollup_measures(include_distinct=False),
+                             BUREAU_DISTINCT_MEASURES, compact_every)
     return finish_bureau_rollup(current, run_ts)
 
 
@@ -122,16 +100,9 @@ def stream_previous_application_rollup(spark: SparkSession, location: str, root:
                                       compact_every: int = 50) -> DataFrame:
     """Per-applicant earlier-application rollup maintained as earlier applications arrive."""
     prev = stage_previous_applications(stream_landing(spark, location, "previous_application"))
-    store = TableStore(spark, root)
-    state = prev.groupBy("user_id").agg(*previous_application_rollup_measures(include_distinct=False))
-    run_to_store(state, store, "previous_rollup_state", _checkpoints(root), ["user_id"],
-                 compact_every)
-    pairs_path = f"{root}/previous_pairs"
-    append_to_files(_distinct_pairs(prev, PREVIOUS_DISTINCT_MEASURES), pairs_path,
-                    f"{_checkpoints(root)}/previous_pairs")
-    current = _with_distinct(read_current(store, "previous_rollup_state", ["user_id"]),
-                             _distinct_counts(spark, pairs_path, PREVIOUS_DISTINCT_MEASURES),
-                             PREVIOUS_DISTINCT_MEASURES)
+    current = _stream_rollup(spark, root, "previous_groups", prev,
+                             previous_application_rollup_measures(include_distinct=False),
+                             PREVIOUS_DISTINCT_MEASURES, compact_every)
     return finish_previous_application_rollup(current, run_ts)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from helpers import AUDIT_COLUMNS, assert_rows_match
 from loanlens import jobs
+from loanlens.plans.storage import TableStore
 from loanlens.sources.schemas import LANDING_TABLES
 from loanlens.streaming import continuous as streams
 
@@ -148,3 +149,17 @@ def test_streams_read_tables_that_ingest_landed(spark, odd):
     jobs.ingest_landing_tables(spark, odd, root=landed).collect()
     got = jobs.stream_bureau_rollup(spark, landed)
     assert_rows_match(*_rows(got), *_rows(jobs.bureau_rollup(spark, odd)), ignore=AUDIT_COLUMNS, close=1e-9)
+
+
+def test_sums_and_distinct_counts_change_together(spark, odd, monkeypatch):
+    """Every micro-batch updates both for the same applicants, so a file that lands in between can't part them."""
+    dst, root = tempfile.mkdtemp(prefix="arriving-"), tempfile.mkdtemp(prefix="stream-root-")
+    _split(odd, dst, "bureau", [0, 1])
+    original = streams.stream_landing
+    monkeypatch.setattr(streams, "stream_landing", lambda *args: original(*args, max_files_per_trigger=1))
+    streams.stream_bureau_rollup(spark, dst, root)
+    batches = TableStore(spark, root).published_versions("bureau_groups", after=None)
+    assert len(batches) >= 2
+    for path in batches.values():
+        groups = spark.read.parquet(path).select("user_id", F.col("distinct_measure").isNull().alias("sums")).distinct()
+        assert groups.groupBy("user_id").count().where("count <> 2").count() == 0
