@@ -36,7 +36,7 @@ from loanlens.operators.risk_remedies import cheapest_way_to_lower_risk as _chea
 from loanlens.operators.risk_shifts import risk_shift_dates as _risk_shift_dates
 from loanlens.operators.similar_applicants import similar_applicant_default_rate as _similar_applicants
 from loanlens.operators.version_history import version_history
-from loanlens.plans import gated, layers
+from loanlens.plans import gated, layers, retention
 from loanlens.plans.storage import TableStore, new_build_id
 from loanlens.plans.upsert import upsert
 from loanlens.session import run_dir, store_dir
@@ -522,6 +522,18 @@ def refresh_marts_with_new_loads(spark: SparkSession, landing: str, cutoff: str
                              spark.read.parquet(after["fct_loan_risk_assessment"]))
 
 
+def purge_expired_applicants(spark: SparkSession, landing: str, as_of: str | None = None, keep_months: int = 48,
+                             root: str | None = None) -> DataFrame:
+    """Store landing tables and marts without the applicants whose retention period has ended, and report what went.
+
+    Each purge writes to a folder of its own, so no older version with removed rows lies beside its results.
+    """
+    dates = _application_dates(spark, landing)
+    store = TableStore(spark, root or run_dir(spark, "purged"))
+    return retention.purge({**_landing(spark, landing), retention.DATES: dates},
+                           retention.expired_applicants(dates, as_of, keep_months), store, new_build_id())
+
+
 def quality_failure_rows(spark: SparkSession, landing: str, checks: tuple[str, ...] | None = None,
                          root: str | None = None) -> DataFrame:
     """Offending rows of every failing check, stored one folder per check and read back."""
