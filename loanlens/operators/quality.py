@@ -158,10 +158,18 @@ def check_duplicate_applications(stg_apps: DataFrame) -> DataFrame:
                     .where(F.col("record_count") > 1))
 
 
+def not_positive() -> Column:
+    """Whether an amount of a staged application is zero or negative; NULL amounts pass."""
+    return F.least("annual_income", "credit_amount", "loan_annuity") <= 0  # the smallest that is not NULL
+
+
+def outside_ages() -> Column:
+    return (F.col("age_years") < MIN_AGE) | (F.col("age_years") > MAX_AGE)
+
+
 def check_age_range(stg_apps: DataFrame) -> DataFrame:
     """Applicants younger than 18 or older than 100; the limits and NULL pass."""
-    age = F.col("age_years")
-    return stg_apps.where((age < MIN_AGE) | (age > MAX_AGE)).select("user_id", "age_years")
+    return stg_apps.where(outside_ages()).select("user_id", "age_years")
 
 
 # --- the suite ------------------------------------------------------------
@@ -172,19 +180,27 @@ def failing_rows(landing: dict[str, DataFrame], stg_apps: DataFrame,
 
     ``offending_value`` is the tested value as text (NULL for not-NULL checks
     and NULL keys) and ``record_count`` the number of source rows behind it.
+    Checks that judge each row by itself share one scan per table.
     """
     wanted = set(select or CHECK_NAMES)
     unknown = wanted - set(CHECK_NAMES)
     if unknown:
         raise ValueError(f"unknown checks: {sorted(unknown)}")
 
-    def tagged(name: str, df: DataFrame, value: Column | None, count: Column) -> DataFrame:
+    def tagged(name: str, df: DataFrame, value: Column, count: Column) -> DataFrame:
         return df.select(F.lit(name).alias("check_name"),
-                         (value.cast("string") if value is not None
-                          else F.lit(None).cast("string")).alias("offending_value"),
+                         value.cast("string").alias("offending_value"),
                          count.cast("bigint").alias("record_count"))
 
     one = F.lit(1)
+    staged = {"SK_ID_CURR": "user_id", "TARGET": "target"}
+    by_row: dict[str, list[Column]] = {}
+
+    def judge(table: str, name: str, fails: Column, value: Column) -> None:
+        by_row.setdefault(table, []).append(F.when(fails, F.struct(
+            F.lit(name).alias("check_name"), value.cast("string").alias("offending_value"),
+            F.lit(1).cast("bigint").alias("record_count"))))
+
     parts = []
     for name, source in SUITE:
         if name not in wanted:
@@ -195,7 +211,7 @@ def failing_rows(landing: dict[str, DataFrame], stg_apps: DataFrame,
                                 F.col("key_value"), F.col("occurrences")))
         elif name.startswith("not_null_"):
             table, column = source
-            parts.append(tagged(name, check_not_null(landing[table], column), None, one))
+            judge(table, name, F.col(staged[column] if table == APPLICATIONS else column).isNull(), F.lit(None))
         elif name == "accepted_values_target":
             parts.append(tagged(name, check_accepted_values(
                 landing[APPLICATIONS], "TARGET", ACCEPTED_TARGETS),
@@ -204,12 +220,15 @@ def failing_rows(landing: dict[str, DataFrame], stg_apps: DataFrame,
             parts.append(tagged(name, check_bureau_orphans(stg_bureau, stg_apps),
                                 F.col("user_id"), one))
         elif name == "positive_amounts":
-            parts.append(tagged(name, check_positive_amounts(stg_apps), F.col("user_id"), one))
+            judge(APPLICATIONS, name, not_positive(), F.col("user_id"))
         elif name == "unique_applications":
             parts.append(tagged(name, check_duplicate_applications(stg_apps),
                                 F.col("user_id"), F.col("record_count")))
         elif name == "valid_age":
-            parts.append(tagged(name, check_age_range(stg_apps), F.col("user_id"), one))
+            judge(APPLICATIONS, name, outside_ages(), F.col("user_id"))
+    for table, failures in by_row.items():
+        rows = stg_apps if table == APPLICATIONS else landing[table]
+        parts.append(rows.select(F.inline(F.array_compact(F.array(*failures)))))
     return _union(parts)
 
 
@@ -234,10 +253,9 @@ def key_rows(stg_apps: DataFrame, bureau_raw: DataFrame, prev_raw: DataFrame) ->
                    for source, key in keys.items()]
         return df.select(F.explode(F.array(*entries)).alias("entry")).select("entry.*")
 
-    amounts = F.least("annual_income", "credit_amount", "loan_annuity")  # the smallest that is not NULL
     apps = keyed(stg_apps, {APPLICATION: F.col("user_id"), TARGET: F.col("target")},
-                 null_target=F.col("target").isNull(), not_positive=amounts <= 0,
-                 bad_age=(F.col("age_years") < MIN_AGE) | (F.col("age_years") > MAX_AGE))
+                 null_target=F.col("target").isNull(), not_positive=not_positive(),
+                 bad_age=outside_ages())
     bureau = keyed(bureau_raw, {BUREAU_APPLICANT: F.col("SK_ID_CURR"), BUREAU_ID: F.col("SK_ID_BUREAU")})
     prev = keyed(prev_raw, {PREVIOUS_ID: F.col("SK_ID_PREV")}, null_applicant=F.col("SK_ID_CURR").isNull())
     return apps.unionByName(bureau).unionByName(prev)
