@@ -22,63 +22,79 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from loanlens.llm.storage import stored
+from loanlens.llm.words import END, portions, split_words
 
 SEQUENCE_LENGTH = 2048
-REMEMBERED_WORDS = 300_000
-TEXTS_AT_ONCE = 200
+REMEMBERED_WORDS = 1_000_000
 HELPERS = ("_row", "_block", "_of_block", "_length", "_before", "_within", "_place")
 ID_BYTES = 4
-SPECIAL_TOKEN = b"<|"
-BEFORE_MARKS = re.compile(rb"[a-z](?=[!#$%&()*,./:;?|])")
+# Special tokens hold marks and letters; with a combining mark, only one case of a letter may have a composed form.
+CASE_COUNTS = r"<\||[\x{300}-\x{36F}]"
+ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+LETTERS = re.compile(f"[a-z{ACCENTED}]+")
+MARKS = b"!#$%&()*,./:;?|"
 
 
 class WordTokenizer:
     """Token ids from a lower-casing tokenizer that splits at white space and between letters and marks.
 
-    Texts are cut into such words, and the ids of frequent words are remembered.
+    Texts are cut at white space, and the ids of the words found are remembered.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(letter): as_bytes.pre_tokenize_str(letter)[0][0] for letter in ACCENTED}
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Little-endian 32-bit ids of every text, with ``end_id`` after each."""
-        split = [self.words(text or "") for text in texts]
+        texts = pa.array(texts, pa.string())
+        texts = pc.if_else(pc.match_substring_regex(texts, CASE_COUNTS), texts, pc.ascii_lower(texts))
+        words, numbers, lengths = split_words(texts)
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        self.learn(list({word for words in split for word in words if word not in self.known}))
-        end = np.array([end_id], dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
-
-    @staticmethod
-    def words(text: str) -> list[bytes]:
-        data = text.encode()
-        if SPECIAL_TOKEN in data:  # special tokens hold marks and letters, and their case counts
-            return data.split()
-        return BEFORE_MARKS.sub(rb"\g<0> ", data.lower()).split()
+        self.known[END] = end_id.to_bytes(ID_BYTES, "little")
+        self.learn([word for word in words if word not in self.known])
+        found = pa.array(list(map(self.known.__getitem__, words)), pa.large_binary()).take(pa.array(numbers))
+        # The ids of all words lie one after the other; only the ends of the texts are needed.
+        _, places, ids = found.buffers()
+        ends = np.frombuffer(places, np.int64)[np.append(0, np.cumsum(lengths))].tolist()
+        ids = memoryview(ids)
+        return [bytes(ids[start:end]) for start, end in zip(ends, ends[1:])]
+
+    def library_ids(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        return [np.array(own.ids, dtype="<u4").tobytes() for own in found]
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words: those of letters only as one text, as each is then one word of it."""
-        plain = [word for word in words if word.decode().isalpha()]
-        found = self.tokenizer.encode(b" ".join(plain).decode(), add_special_tokens=False)
-        numbers = np.array(found.word_ids, dtype=np.int64)
-        if len(plain) and numbers[-1] == len(plain) - 1:
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            ends = (np.searchsorted(numbers, np.arange(len(plain)), side="right") * ID_BYTES).tolist()
-            self.known.update(zip(plain, (ids[start:end] for start, end in zip([0, *ends], ends))))
-        rest = [word for word in words if word not in self.known]
-        for word, found in zip(rest, self.tokenizer.encode_batch_fast(
-                [word.decode() for word in rest], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        """Encode new words. Latin letters need no other step than the merges, and marks after them are apart."""
+        known, merge, rest = self.known, self.tokenizer.model.tokenize, []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            text = stem.decode().lower()
+            if not LETTERS.fullmatch(text):
+                rest.append(word)
+                continue
+            if stem not in known:
+                found = merge(text if text.isascii() else text.translate(self.letters))
+                known[stem] = b"".join([token.id.to_bytes(ID_BYTES, "little") for token in found])
+            marks = word[len(stem):]
+            if marks:
+                if marks not in known:
+                    known[marks] = self.library_ids([marks])[0]
+                known[word] = known[stem] + known[marks]
+        known.update(zip(rest, self.library_ids(rest)))
 
 
 @lru_cache(maxsize=1)
@@ -99,8 +115,7 @@ def tokenize(documents: DataFrame, text: str, tokenizer_file: str, ids: str = "i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)
         for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            for part in portions(batch, "_text"):
                 found = pa.array(tokenizer.encode(part["_text"].to_pylist(), end_id), pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], found], [field.name for field in fields])
 

@@ -51,6 +51,27 @@ def test_word_tokens_equal_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids + [0], text
 
 
+def test_composed_letters_keep_their_case_rules():
+    library, model = Tokenizer.from_file(WORD_TOKENS), WordTokenizer(WORD_TOKENS)
+    texts = ["J\u030c J", "see H\u0331. And T\u0308", "A\u030angstr", "É! Ça"]  # only small j, h and t have composed forms
+    for text, ids in zip(texts, model.encode(texts, 0)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids + [0], text
+
+
+def test_repeated_texts_are_tokenised_by_distinct_words():
+    class Counted(dict):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    model = WordTokenizer(WORD_TOKENS)
+    model.known = Counted()
+    assert len(set(model.encode(["some words, some more words."] * 1000, 0))) == 1
+    assert model.known.looked_up < 100
+
+
 def test_best_fit_places_every_piece_once():
     random.seed(6)
     for capacity in (1, 10, 2048):
