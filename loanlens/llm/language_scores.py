@@ -22,42 +22,40 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.recurrent_model import WORDS, Trainer, Weights, score
 from loanlens.llm.storage import stored
+from loanlens.llm.words import portions, split_words
 
-END = b""  # no word is empty
 FREQUENT_SHARE = 1_000_000  # words that are at least one token in so many; there can't be more of them than that
-COUNTED_AT_ONCE = 300_000
 TASK_TOKENS = 1_000_000  # with fewer, a task would write more weights than it reads text, and learn little
 SLICE = 8192  # weights that are sent and added up together
 SLICES = "slice int, weights binary, tokens long"
 LOG_10 = math.log(10)
+SQL_TYPES = {pa.int64(): "long", pa.float64(): "double", pa.binary(): "binary"}
+SCORED = pa.schema([
+    ("row", pa.int64()), ("word", pa.binary()), ("times", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()),
+    ("known", pa.int64()), ("others", pa.int64()), ("base", pa.float64()), ("share", pa.float64()),
+    ("recurrent", pa.float64())])
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """The words of a text, A-Z in lower case, and its end."""
-    return [*(text.encode("utf-8", "surrogatepass").lower().split() if text else ()), END]
+def tokens(batch: pa.RecordBatch, text: str | int) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """The words of the batch's texts, A-Z in lower case, and their ends, as from ``split_words``, in portions."""
+    for part in portions(batch, text):
+        yield split_words(pc.ascii_lower(part[text]))
 
 
 def count_words(texts: DataFrame, text: str = "text") -> DataFrame:
     """How often each word and the end of a text occur: columns ``word`` (binary) and ``count``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "count"])
-
         for batch in batches:
-            for value in batch[0]:
-                found.update(tokens(value.as_py()))
-                if len(found) > COUNTED_AT_ONCE:
-                    yield rows()
-                    found.clear()
-        yield rows()
+            for words, numbers, _ in tokens(batch, 0):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words, pa.binary()), pa.array(np.bincount(numbers, minlength=len(words)))],
+                    ["word", "count"])
 
     return texts.select(text).mapInArrow(count, "word binary, count long").groupBy("word").agg(
         F.sum("count").alias("count"))
@@ -92,9 +90,12 @@ def _training(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterat
     """The weights after all texts of the task in slices, each with the number of tokens."""
     trainer, many = Trainer(model.weights.from_flat(model.weights.flat())), 0
     for batch in batches:
-        texts = [np.minimum(model.numbers(tokens(value.as_py())), model.weights.named) for value in batch[0]]
+        if not len(batch):
+            continue
+        texts, lengths = zip(*((np.minimum(model.numbers(words), model.weights.named)[found], long)
+                               for words, found, long in tokens(batch, 0)))
         words = np.concatenate(texts)
-        trainer.train(words, np.array([len(text) for text in texts]))
+        trainer.train(words, np.concatenate(lengths))
         many += len(words)
     if many:
         weights = trainer.weights.flat()
@@ -139,6 +140,12 @@ def fit_language_model(texts: DataFrame, text: str = "text") -> tuple[LanguageMo
     return model, counts
 
 
+def _rows(**columns: pa.Array) -> pa.RecordBatch:
+    """Rows of ``SCORED`` with the given columns; the others are NULL."""
+    nothing = pa.nulls(len(columns["row"]))
+    return pa.RecordBatch.from_arrays([columns.get(field.name, nothing).cast(field.type) for field in SCORED], schema=SCORED)
+
+
 def _scored(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text a row with what the task knows, and a row for each of its rare words.
 
@@ -148,32 +155,30 @@ def _scored(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator
     logs = np.append(np.log10(model.counts + 1.0), 0.0)
     frequent = len(model.counts)
     for batch in batches:
-        ids, rows, words, times = batch["doc_id"].to_pylist(), batch["row"].to_pylist(), [], []
-        known, others, bases, shares, owners, texts = [], [], [], [], [], []
-        for row, value in zip(rows, batch["text"]):
-            text = tokens(value.as_py())
-            number = model.numbers(text)
-            found, unnamed = logs[number], number >= model.weights.named
-            known.append(int((number < frequent).sum()))
-            others.append(int(unnamed.sum()))
-            bases.append(float(found.sum()))
-            shares.append(float(found[unnamed].sum()))
-            rare = Counter(text[at] for at in np.flatnonzero(number == frequent).tolist())
-            owners += [row] * len(rare)
-            words += rare.keys()
-            times += rare.values()
+        if not len(batch):
+            continue
+        texts, lengths, sums, first = [], [], [], 0
+        for words, found, long in tokens(batch, "text"):
+            ranks = model.numbers(words)
+            number, starts = ranks[found], np.cumsum(long) - long
+            values, unnamed = logs[number], number >= model.weights.named
+            sums.append([np.add.reduceat(column, starts, dtype=kind) for column, kind in (
+                (number < frequent, np.int64), (unnamed, np.int64), (values, float), (values * unnamed, float))])
             texts.append(np.minimum(number, model.weights.named))  # the words themselves would take ten times the memory
-        lengths = np.array([len(text) for text in texts])
+            lengths.append(long)
+            at = np.flatnonzero(number == frequent)
+            owners = np.searchsorted(starts, at, side="right") - 1
+            pairs, times = np.unique(owners * len(words) + found[at], return_counts=True)
+            owners, rare = np.divmod(pairs, len(words))
+            yield _rows(row=batch["row"].slice(first, len(long)).take(pa.array(owners)),
+                        word=pa.array(words, pa.binary()).take(pa.array(rare)), times=pa.array(times))
+            first += len(long)
+        lengths = np.concatenate(lengths).astype(np.int64)
+        known, others, bases, shares = (pa.array(np.concatenate(column)) for column in zip(*sums))
         recurrent = score(model.weights, np.concatenate(texts), lengths) / LOG_10
-        more = len(words)
-        nothing = [None] * more
-        yield pa.RecordBatch.from_arrays([
-            pa.array(rows + owners, pa.int64()), pa.array([b" %d" % row for row in rows] + words, pa.binary()),
-            pa.array([None] * len(rows) + times, pa.int64()), pa.array(ids + nothing, pa.int64()),
-            pa.array(lengths.tolist() + nothing, pa.int64()), pa.array(known + nothing, pa.int64()),
-            pa.array(others + nothing, pa.int64()), pa.array(bases + nothing, pa.float64()),
-            pa.array(shares + nothing, pa.float64()), pa.array(recurrent.tolist() + nothing, pa.float64())],
-            ["row", "word", "times", "doc_id", "n_tokens", "known", "others", "base", "share", "recurrent"])
+        yield _rows(row=batch["row"], word=pa.array([b" %d" % row for row in batch["row"].to_pylist()], pa.binary()),
+                    doc_id=batch["doc_id"], n_tokens=pa.array(lengths), known=known, others=others, base=bases,
+                    share=shares, recurrent=pa.array(recurrent))
 
 
 def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
@@ -189,9 +194,7 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     model, counts = fit_language_model(documents.where(learn_from).select("text"))
     numbered = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     rows = numbered.mapInArrow(
-        lambda batches: _scored(model, batches),
-        "row long, word binary, times long, doc_id long, n_tokens long, known long, others long, "
-        "base double, share double, recurrent double")
+        lambda batches: _scored(model, batches), ", ".join(f"{field.name} {SQL_TYPES[field.type]}" for field in SCORED))
     joined = rows.join(counts, "word", "left")
     rare = F.coalesce(F.sum(F.col("times") * F.log10(F.col("count") + 1.0)), F.lit(0.0))
     sums = joined.groupBy("row").agg(

@@ -183,8 +183,8 @@ def score(weights: Weights, words: np.ndarray, lengths: np.ndarray) -> np.ndarra
     result = np.empty(len(ordered), np.float32)
     state = np.zeros((lanes, UNITS), np.float32)
     states, places, waiting = [], [], 0
-    for step in range(int(totals[0])):
-        lanes = int(np.searchsorted(-totals, -step, side="left"))  # those that are longer than the step
+    longer = np.searchsorted(-totals, -np.arange(totals[0]), side="left").tolist()
+    for step, lanes in enumerate(longer):  # the lanes that are longer than the step
         at = lane_starts[:lanes] + step
         state = state[:lanes]
         state[fresh[at]] = 0

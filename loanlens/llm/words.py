@@ -12,7 +12,7 @@ END = b""  # no word is empty
 PORTION_BYTES = 4_000_000  # of text; keeps the words of a portion in fast memory
 
 
-def portions(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+def portions(batch: pa.RecordBatch, text: str | int) -> Iterator[pa.RecordBatch]:
     """Parts of a batch in order, each with at least one row and else with texts of limited size."""
     sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)

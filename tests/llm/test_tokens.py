@@ -8,12 +8,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanlens.llm.language_scores import fit_language_model, score_texts
+from loanlens.llm.language_scores import LanguageModel, _scored, fit_language_model, score_texts
 from loanlens.llm.packing import WordTokenizer, best_fit, cut, pack, tokenize
 from loanlens.llm.piece_encoding import PieceModel, decode_pieces, encode_pieces
 from loanlens.llm.recurrent_model import WORDS, Trainer, Weights, score
@@ -137,6 +138,22 @@ def test_model_names_the_words_of_its_texts(spark):
     assert model.weights.named == 3001 and model.other_total == 0  # all words and the end of a text
 
 
+def test_repeated_texts_are_scored_by_distinct_words():
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, word, other):
+            self.looked_up += 1
+            return super().get(word, other)
+
+    counts = np.array([3, 2, 1])
+    model = LanguageModel(Counted({b"": 0, b"the": 1, b"cat": 2}), counts, 6, 3, Weights.initial(np.append(counts, 0)))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(500), "row": range(500), "text": ["The cat saw the dog"] * 500})
+    rows = pa.Table.from_batches(_scored(model, iter([batch]))).to_pylist()
+    assert sum(row["times"] or 0 for row in rows) == 1000 and sum(row["known"] or 0 for row in rows) == 2000
+    assert model.frequent.looked_up < 100
+
+
 def test_scores_of_odd_documents(spark):
     texts = {1: None, 2: "", 3: "the cat " * 300, 4: "the dog the", 5: "the unseen", 6: "\u00a0 The"}
     rows = [*texts.items(), (4, texts[4])]
