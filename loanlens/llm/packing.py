@@ -31,7 +31,7 @@ from loanlens.llm.storage import stored
 from loanlens.llm.words import END, portions, split_words
 
 SEQUENCE_LENGTH = 2048
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 HELPERS = ("_row", "_block", "_of_block", "_length", "_before", "_within", "_place")
 ID_BYTES = 4
 # Special tokens hold marks and letters; with a combining mark, only one case of a letter may have a composed form.
@@ -118,6 +118,7 @@ def tokenize(documents: DataFrame, text: str, tokenizer_file: str, ids: str = "i
             for part in portions(batch, "_text"):
                 found = pa.array(tokenizer.encode(part["_text"].to_pylist(), end_id), pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], found], [field.name for field in fields])
+        tokenizer.known.clear()  # the worker lives on
 
     return documents.select(F.col(text).alias("_text"), *others.columns).mapInArrow(encode, StructType(fields))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from loanlens.llm.labels import labelled_sample
-from loanlens.llm.text_statistics import ratio, text_statistics
+from loanlens.llm.text_statistics import FIELDS, RATIOS, count_texts, text_statistics
 
 SAMPLE_ROWS = 50_000
 SHRINKAGE = 0.3
@@ -29,10 +29,12 @@ SHARE_FLOOR = 1e-3
 SHARES = ("symbol_share", "upper_share", "mark_share", "full_stop_share", "distinct_share", "repeat_share")
 
 
-def discriminant_inputs(statistics: Column) -> list[Column]:
-    """The transformed statistics, in a fixed order."""
-    return [*(F.log(ratio(name, statistics) + SHARE_FLOOR) for name in SHARES),
-            F.log1p(ratio("mean_word_length", statistics)), F.log1p(statistics["n_words"].cast("double"))]
+def discriminant_inputs(counts: np.ndarray) -> np.ndarray:
+    """The transformed statistics of every text, in a fixed order; ``counts`` has a column for each of ``FIELDS``."""
+    values = dict(zip(FIELDS, counts.T.astype(float)))
+    ratios = {name: values[above] / np.maximum(values[below], 1) for name, (above, below) in RATIOS.items()}
+    return np.stack([*(np.log(ratios[name] + SHARE_FLOOR) for name in SHARES),
+                     np.log1p(ratios["mean_word_length"]), np.log1p(values["n_words"])], axis=1)
 
 
 @dataclass(frozen=True)
@@ -88,12 +90,9 @@ def fit_quality_classifier(documents: DataFrame, labels: DataFrame, eligible: Co
     """
     sample = labelled_sample(documents.select("doc_id", "text"), labels, "doc_id", "quality",
                              sample_rows, eligible)
-    sample = sample.select("_label", text_statistics("text").alias("_statistics"))
-    inputs = discriminant_inputs(F.col("_statistics"))
-    names = [f"x{number}" for number in range(len(inputs))]
-    rows = sample.select("_label", *(column.alias(name) for column, name in zip(inputs, names)))
-    rows = rows.toPandas().sort_values(["_label", *names])
-    return fit_discriminant(rows[names].to_numpy(float), rows["_label"].to_numpy(float))
+    rows = sample.select("_label", text_statistics("text").alias("_statistics")).select("_label", "_statistics.*")
+    rows = rows.toPandas().sort_values(["_label", *FIELDS])
+    return fit_discriminant(discriminant_inputs(rows[list(FIELDS)].to_numpy()), rows["_label"].to_numpy(float))
 
 
 def score_documents(documents: DataFrame, model: Discriminant, score: str = "score") -> DataFrame:
@@ -103,10 +102,9 @@ def score_documents(documents: DataFrame, model: Discriminant, score: str = "sco
     their zero statistics. Repeated rows and all input columns are kept; an
     earlier column named as the score is replaced.
     """
+    # Counting and scoring in one function needs one Python worker per task, not two.
     @F.arrow_udf(DoubleType())
-    def probability(*columns: pa.Array) -> pa.Array:
-        return pa.array(model.probability(np.stack([c.to_numpy(zero_copy_only=False) for c in columns], axis=1)))
+    def probability(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probability(discriminant_inputs(count_texts(texts))))
 
-    described = documents.withColumn("_statistics", text_statistics("text"))
-    inputs = discriminant_inputs(F.col("_statistics"))
-    return described.withColumn(score, probability(*inputs)).drop("_statistics")
+    return documents.withColumn(score, probability("text"))

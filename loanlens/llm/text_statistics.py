@@ -67,12 +67,16 @@ def describe(text: str | None) -> tuple[int, ...]:
             len(set(words)), occurrences(UPPER_CASE), occurrences(MARKS), occurrences(b"."))
 
 
+def count_texts(texts: pa.Array) -> np.ndarray:
+    """A row of the counts in ``FIELDS`` for every text; all zero for a NULL or empty one."""
+    counts = np.array([describe(text.as_py()) for text in texts], dtype=np.int64)
+    return counts.reshape(len(texts), len(FIELDS))
+
+
 @F.arrow_udf(StructType([StructField(name, LongType()) for name in FIELDS]))
 def text_statistics(texts: pa.Array) -> pa.Array:
     """A struct of the counts in ``FIELDS``; all zero for a NULL or empty text."""
-    counts = np.array([describe(text.as_py()) for text in texts], dtype=np.int64)
-    counts = counts.reshape(len(texts), len(FIELDS))
-    return pa.StructArray.from_arrays([pa.array(column) for column in counts.T], list(FIELDS))
+    return pa.StructArray.from_arrays([pa.array(column) for column in count_texts(texts).T], list(FIELDS))
 
 
 def ratio(name: str, statistics: Column) -> Column:

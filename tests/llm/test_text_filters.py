@@ -74,6 +74,12 @@ def test_odd_documents_are_judged(spark, odd_documents):
     assert judge_documents(odd_documents.limit(0), rules).count() == 0
 
 
+def test_scoring_takes_one_python_worker_per_task(spark, odd_documents):
+    """Each step of its own in Python would hold another worker, with its own memory, for every running task."""
+    scored = score_documents(odd_documents, fit_discriminant(np.zeros((0, 8)), np.zeros(0)))
+    assert scored._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_jobs_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     scored = jobs.quality_classifier(spark, sf001).join(labels, "doc_id").where("held_out")

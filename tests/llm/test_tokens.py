@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanlens.llm.language_scores import LanguageModel, _scored, fit_language_model, score_texts
-from loanlens.llm.packing import WordTokenizer, best_fit, cut, pack, tokenize
+from loanlens.llm.packing import WordTokenizer, best_fit, cut, load_tokenizer, pack, tokenize
 from loanlens.llm.piece_encoding import PieceModel, decode_pieces, encode_pieces
 from loanlens.llm.recurrent_model import WORDS, Trainer, Weights, score
 
@@ -73,6 +73,19 @@ def test_repeated_texts_are_tokenised_by_distinct_words():
     assert model.known.looked_up < 100
 
 
+def test_workers_forget_words_after_a_task(spark):
+    """Workers live on and run other steps, which need the memory."""
+    texts = spark.range(0, 4000, 1, 4).select(F.concat(F.lit("word"), F.col("id").cast("string")).alias("text"))
+    assert tokenize(texts, "text", WORD_TOKENS).where("length(ids) > 4").count() == 4000
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"words": [len(load_tokenizer(WORD_TOKENS).known)]})
+
+    found = spark.range(0, 4, 1, 4).mapInArrow(remembered, "words long").collect()
+    assert [row["words"] for row in found] == [0] * 4
+
+
 def test_best_fit_places_every_piece_once():
     random.seed(6)
     for capacity in (1, 10, 2048):
