@@ -82,17 +82,20 @@ class Weights:
 
 
 def _gates(weights: Weights, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One step: keep gate, reset gate, candidate, the candidate's part from the state, and the new state."""
-    given, carried = weights.inputs[words], state @ weights.state
-    recalled = carried[:, 2 * UNITS:]
-    gates = given[:, :2 * UNITS] + carried[:, :2 * UNITS]
+    """One step: keep gate, reset gate, candidate, the candidate's part from the state, and the new state.
+
+    All of them have a row per unit and a column per lane, so each gate is one stretch of memory.
+    """
+    given, carried = weights.inputs.take(words, axis=0).T, weights.state.T @ state
+    gates, recalled = carried[:2 * UNITS], carried[2 * UNITS:]
+    gates += given[:2 * UNITS]
     gates *= 0.5
     np.tanh(gates, out=gates)
     gates *= 0.5
     gates += 0.5
-    keep, reset = gates[:, :UNITS], gates[:, UNITS:]
+    keep, reset = gates[:UNITS], gates[UNITS:]
     candidate = reset * recalled
-    candidate += given[:, 2 * UNITS:]
+    candidate += given[2 * UNITS:]
     np.tanh(candidate, out=candidate)
     after = state - candidate
     after *= keep
@@ -107,15 +110,16 @@ def _choose(values: np.ndarray, wanted: np.ndarray, slopes: bool, clip: bool) ->
     derivative of minus the log probability. Leaving that to the caller's
     smaller arrays saves a pass over the largest one.
     """
-    rows = np.arange(len(values))
+    places = np.arange(0, values.size, values.shape[1]) + wanted
+    flat = values.reshape(-1)
     if clip:
         np.clip(values, -LARGEST, LARGEST, out=values)
-    found = values[rows, wanted]
+    found = flat.take(places)
     np.exp(values, out=values)
     total = values @ np.ones(values.shape[1], np.float32)
     found -= np.log(total)
     if slopes:
-        values[rows, wanted] -= total
+        flat[places] -= total
     return found, (1 / total)[:, None]
 
 
@@ -125,17 +129,17 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray,
     learn = gradient is not None
     # Rows of one class lie together; the class of all other words is the last.
     order = np.argsort(words.astype(np.uint16), kind="stable")
-    words = words[order]
+    words = words.take(order)
     biased = np.ones((len(words), UNITS + 1), np.float32)
-    biased[:, :UNITS] = states[order]
+    biased[:, :UNITS] = states.take(order, axis=0)
     firsts = np.minimum(STARTS[:weights.classes.shape[1]], weights.named)
     ends = np.searchsorted(words, firsts)
     wanted = np.repeat(np.arange(len(firsts)), np.diff(ends, append=len(words)))
     # The biases are log probabilities and states are between -1 and 1, so large values are rare.
-    clip = max(float(np.abs(outputs).sum(axis=axis).max(initial=0))
-               for outputs, axis in ((weights.classes, 0), (weights.words, 1))) > LARGEST
+    clip = max(float((np.abs(outputs) @ np.ones(UNITS + 1, np.float32)).max(initial=0))
+               for outputs in (weights.classes.T, weights.words)) > LARGEST
     found = np.empty(len(words), np.float32)
-    change = np.empty_like(states) if learn else None
+    change = np.empty((len(words), UNITS), np.float32) if learn else None
     for start in range(0, len(words), ROWS_AT_ONCE):
         part = slice(start, start + ROWS_AT_ONCE)
         values = biased[part] @ weights.classes
@@ -155,7 +159,7 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray,
                 change[own] += values @ weights.words[members, :UNITS] * factor
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
-    return found[back], change[back] if learn else None
+    return found.take(back), change.take(back, axis=0) if learn else None
 
 
 def score(weights: Weights, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -181,19 +185,19 @@ def score(weights: Weights, words: np.ndarray, lengths: np.ndarray) -> np.ndarra
     fresh = np.zeros(len(ordered), bool)
     fresh[ends - lengths[own]] = True
     result = np.empty(len(ordered), np.float32)
-    state = np.zeros((lanes, UNITS), np.float32)
+    state = np.zeros((UNITS, lanes), np.float32)
     states, places, waiting = [], [], 0
     longer = np.searchsorted(-totals, -np.arange(totals[0]), side="left").tolist()
     for step, lanes in enumerate(longer):  # the lanes that are longer than the step
         at = lane_starts[:lanes] + step
-        state = state[:lanes]
-        state[fresh[at]] = 0
+        state = state[:, :lanes]
+        state[:, fresh[at]] = 0
         states.append(state)
         places.append(at)
         waiting += lanes
         if waiting >= SCORED_AT_ONCE or step + 1 == totals[0]:
             together = np.concatenate(places)
-            result[together] = _predict(weights, np.concatenate(states), ordered[together])[0]
+            result[together] = _predict(weights, np.concatenate(states, axis=1).T, ordered[together])[0]
             states, places, waiting = [], [], 0
         state = _gates(weights, ordered[at], state)[-1]
     sums = np.zeros(len(lengths))
@@ -201,19 +205,21 @@ def score(weights: Weights, words: np.ndarray, lengths: np.ndarray) -> np.ndarra
     return sums
 
 
-def _move(array: np.ndarray, slope: np.ndarray, mean: np.ndarray, square: np.ndarray, size: float) -> None:
-    """An Adam step in place; ``slope`` is overwritten."""
-    mean *= 0.9
-    mean += np.float32(0.1) * slope
-    slope *= slope
-    slope *= 0.001
-    square *= 0.999
-    square += slope
-    np.sqrt(square, out=slope)
-    slope += 1e-6
-    np.divide(mean, slope, out=slope)
-    slope *= size
-    array -= slope
+def _move(arrays: np.ndarray, slopes: np.ndarray, means: np.ndarray, squares: np.ndarray, size: float) -> None:
+    """An Adam step in place; ``slopes`` is overwritten."""
+    for start in range(0, len(arrays), ROWS_AT_ONCE):
+        array, slope, mean, square = (all_rows[start:start + ROWS_AT_ONCE] for all_rows in (arrays, slopes, means, squares))
+        mean *= 0.9
+        mean += np.float32(0.1) * slope
+        slope *= slope
+        slope *= 0.001
+        square *= 0.999
+        square += slope
+        np.sqrt(square, out=slope)
+        slope += 1e-6
+        np.divide(mean, slope, out=slope)
+        slope *= size
+        array -= slope
 
 
 class Trainer:
@@ -237,39 +243,40 @@ class Trainer:
             state = self._window(words[first:first + WINDOW], fresh[first:first + WINDOW], state)
 
     def _window(self, words: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> np.ndarray:
-        weights, shape = self.weights, (*words.shape, UNITS)
-        before, keep, reset, candidate, recalled = (np.empty(shape, np.float32) for _ in range(5))
+        weights, (steps, lanes) = self.weights, words.shape
+        before, keep, reset, candidate, recalled = (np.empty((steps, UNITS, lanes), np.float32) for _ in range(5))
+        state = state.T.copy()
         for step, (now, new) in enumerate(zip(words, fresh)):
-            state[new] = 0
+            state[:, new] = 0
             before[step] = state
             keep[step], reset[step], candidate[step], recalled[step], state = _gates(weights, now, state)
         gradient = Weights(weights.inputs[:0], *(np.zeros_like(array) for array in weights.arrays()[1:]))
-        states, flat = before.reshape(-1, UNITS), words.ravel()
-        change = _predict(weights, states, flat, gradient)[1].reshape(shape)
+        flat = words.ravel()
+        change = _predict(weights, before.transpose(0, 2, 1).reshape(-1, UNITS), flat, gradient)[1]
+        change = change.reshape(steps, lanes, UNITS)
         # How the gates' inputs act on the state, for all steps at once; then back through the steps.
         on_candidate = (1 - keep) * (1 - candidate * candidate)
         on_keep = (before - candidate) * keep * (1 - keep)
         on_reset = recalled * reset * (1 - reset)
-        slopes = np.empty((*words.shape, 4 * UNITS), np.float32)  # recalled, keep, reset, candidate
+        slopes = np.empty((steps, 4 * UNITS, lanes), np.float32)  # candidate, keep, reset, recalled
         back = np.zeros_like(state)
-        carried = np.roll(weights.state, UNITS, axis=1).T
-        for step in range(len(words) - 1, -1, -1):
-            own = slopes[step]
-            np.multiply(back, on_keep[step], out=own[:, UNITS:2 * UNITS])
-            towards = back * on_candidate[step]
-            own[:, 3 * UNITS:] = towards
-            np.multiply(towards, on_reset[step], out=own[:, 2 * UNITS:3 * UNITS])
-            np.multiply(towards, reset[step], out=own[:, :UNITS])
+        for step in range(steps - 1, -1, -1):
+            towards, on_gates = slopes[step, :UNITS], slopes[step, UNITS:]
+            np.multiply(back, on_candidate[step], out=towards)
+            np.multiply(back, on_keep[step], out=on_gates[:UNITS])
+            np.multiply(towards, on_reset[step], out=on_gates[UNITS:2 * UNITS])
+            np.multiply(towards, reset[step], out=on_gates[2 * UNITS:])
+            gradient.state += before[step] @ on_gates.T
             back *= keep[step]
-            back += own[:, :3 * UNITS] @ carried
-            back += change[step]
-            back[fresh[step]] = 0
-        slopes = slopes.reshape(-1, 4 * UNITS)
-        gradient.state += np.roll(states.T @ slopes[:, :3 * UNITS], -UNITS, axis=1)
+            back += weights.state @ on_gates
+            back += change[step].T
+            back[:, fresh[step]] = 0
         read, row = np.unique(flat, return_inverse=True)
-        gradient.inputs = np.stack([np.bincount(row, column) for column in slopes[:, UNITS:].T], axis=1).astype(np.float32)
+        gradient.inputs = np.empty((len(read), 3 * UNITS), np.float32)
+        for unit in range(3 * UNITS):  # the candidate's come first in the slopes and last in the weights
+            gradient.inputs[:, unit - UNITS] = np.bincount(row, slopes[:, unit].ravel())
         self._step(gradient, read, len(flat))
-        return state
+        return state.T
 
     def _step(self, gradient: Weights, read: np.ndarray, many: int) -> None:
         """Move all weights; of the inputs, whose gradient has only the rows of the words in ``read``, just those."""
@@ -277,7 +284,7 @@ class Trainer:
         size = self.rate * np.sqrt(1 - 0.999 ** self.steps) / (1 - 0.9 ** self.steps)
         whole = zip(self.weights.arrays(), gradient.arrays(), self.mean, self.square)
         inputs, slope, *moments = next(whole)
-        rows = [array[read] for array in (inputs, *moments)]
+        rows = [array.take(read, axis=0) for array in (inputs, *moments)]
         _move(rows[0], slope / many, *rows[1:], size)
         for array, moved in zip((inputs, *moments), rows):
             array[read] = moved

@@ -6,7 +6,7 @@ import tracemalloc
 
 import numpy as np
 
-from loanlens.llm.recurrent_model import UNITS, Trainer, Weights, score
+from loanlens.llm.recurrent_model import UNITS, Trainer, Weights, _gates, score
 
 
 class _Watched(Trainer):
@@ -44,6 +44,21 @@ def test_gradients_equal_finite_differences():
             assert np.isclose((losses[0] - losses[1]) / 0.02, slopes[at], rtol=0.03, atol=0.01)
 
 
+def test_each_gate_is_one_stretch_of_memory():
+    random = np.random.default_rng(3)
+    weights = Weights.initial(np.ones(31), seed=5)
+    words, state = random.integers(0, 31, 9), random.normal(0, 0.5, (UNITS, 9)).astype(np.float32)
+    keep, reset, candidate, recalled, after = _gates(weights, words, state)
+    given, carried = weights.inputs[words], state.T @ weights.state
+    gates = 1 / (1 + np.exp(-given - carried))
+    tried = np.tanh(given[:, 2 * UNITS:] + gates[:, UNITS:2 * UNITS] * carried[:, 2 * UNITS:])
+    expected = (gates[:, :UNITS], gates[:, UNITS:2 * UNITS], tried, carried[:, 2 * UNITS:],
+                gates[:, :UNITS] * state.T + (1 - gates[:, :UNITS]) * tried)
+    for found, wanted in zip((keep, reset, candidate, recalled, after), expected):
+        assert found.flags.c_contiguous
+        assert np.allclose(found.T, wanted, atol=1e-5)
+
+
 def test_a_very_long_text_needs_little_memory():
     weights = Weights.initial(np.ones(100))
     lengths = np.append(np.full(2000, 20), 200_000)
