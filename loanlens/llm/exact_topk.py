nearest_vectors: compute the bounds of many queries at once

Symptom: The exact vector search spent 737 of its 901 CPU seconds per GB of input in Python (51,282 vectors, 1,026 queries).
Evidence: Every query read the sorted lists on its own, about 3 ms per block of 7,326 vectors. The bounds it got were so wide that all vectors of the block were scored afterwards.
Fix: Lay out each stretch of the lists once for all queries, get their bounds from one matrix product, and read far enough that the bounds rule vectors out.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 166 -> 127 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 5410 -> 581 s, shuffle 2.75 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 137 -> 32 s, peak JVM execution memory of a task 282 -> 264 MB; with hot keys, at 0.6 GB of input CPU 158 -> 128 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -3,14 +3,17 @@
 Vectors are dealt into blocks. In each block every dimension is a sorted list.
 For a query the lists are read from the end that scores highest, a stretch of
 all lists at a time. What has been read gives each vector a lower and an upper
-bound of its score; reading stops when no vector that is still unseen can be
-among the best k, and only vectors whose upper bound reaches the k-th lower
-bound get their final score. Queries are dealt into blocks too, so no task
-holds more than one block of each.
+bound of its score; reading stops when few vectors can still be among the best
+k, and only vectors whose upper bound reaches the k-th lower bound get their
+final score. All queries read the same stretches, so a stretch is laid out once
+and the bounds of many queries are one matrix product. Queries are dealt into
+blocks too, so no task holds more than one block of each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,61 +23,77 @@ from loanlens.llm.storage import stored
 
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
-FIRST_STRETCH = 1 / 8
-ROUNDING = 0.5  # scores are whole numbers
+QUERIES_AT_ONCE = 64
+FIRST_STRETCH = 7 / 8  # bounds cost the same at any depth, and deeper reading brings them closer together
+FEW = 1 / 8  # scoring more of the vectors one by one costs more than the bounds of another stretch
 NO_ID = np.iinfo(np.int64).max
 
 
 class SortedLists:
-    """A block of whole-number vectors as one sorted list per dimension."""
-
-    def __init__(self, vectors: np.ndarray, ids: np.ndarray):
-        self.vectors, self.ids = vectors.astype(np.float64), ids
-        rising = np.argsort(vectors.T, axis=1, kind="stable")
-        # Every dimension from its highest value down, then every dimension from its lowest up.
-        self.lists = np.concatenate([rising[:, ::-1], rising])
-        self.values = np.take_along_axis(np.tile(self.vectors.T, (2, 1)), self.lists, axis=1)
-
-    def best(self, query: np.ndarray, k: int, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of the k best vectors, ties to the smaller id; ``own`` is left out."""
-        many, used = len(self.ids), np.flatnonzero(query)  # a list without weight adds nothing
-        weights = query[used].astype(np.float64)
-        pick = np.where(weights > 0, used, used + len(query))
-        worst = weights * self.values[pick, -1]
-        lower = np.full(many, worst.sum())  # as if each unread value were its list's last
-        unseen = np.ones(many, bool)
-        done, depth = 0, max(int(many * FIRST_STRETCH), k + 1)
-        while True:
-            depth = min(depth, many)
-            rows = self.lists[pick, done:depth]
-            gains = self.values[pick, done:depth] * weights[:, None] - worst[:, None]
-            lower += np.bincount(rows.ravel(), gains.ravel(), many)
-            unseen[rows.ravel()] = False
-            enough = self.kth(lower, k, own)
-            ceiling = weights * self.values[pick, depth - 1]
-            if depth == many or not unseen.any() or ceiling.sum() < enough - ROUNDING:
-                break
-            done, depth = depth, depth * 2
-        # As if each unread value were the last one read; what was read counts as it is.
-        more = np.broadcast_to((ceiling - worst)[:, None], (len(used), depth))
-        read = np.bincount(self.lists[pick, :depth].ravel(), more.ravel(), many)
-        upper = lower + (ceiling - worst).sum() - read
-        left = np.flatnonzero(upper >= enough - ROUNDING)
-        left = left[left != own]
-        scores = self.vectors[left] @ query.astype(np.float64)
-        if len(scores) and np.abs(scores).max() >= 2 ** 52:
-            scores = self.vectors[left].astype(np.int64) @ query
+    """A block of whole-number vectors as one sorted list per dimension, to be searched for ``queries``."""
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray):
+        # No sum of products, however far the lists are read, is larger than this.
+        most = np.abs(queries.astype(np.float64)).sum(axis=1).max() * np.abs(vectors.astype(np.float64)).max(initial=0)
+        kind = np.float32 if most < 2 ** 24 else np.float64  # both are exact for whole numbers in their range
+        self.rounding = 0.0 if most < 2 ** 53 else most * queries.shape[1] * 2.0 ** -50
+        self.ids, self.vectors, self.queries = ids, vectors.astype(kind), queries.astype(kind)
+        self.whole = (self.vectors, self.queries) if most < 2 ** 53 else (vectors, queries)
+        self.rising = np.argsort(vectors.T, axis=1)
+
+    def read(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """All values as far as the first ``depth`` entries of each list tell, for lower and for upper bounds.
+
+        The lists from their highest value down come first, then those from
+        their lowest up. An unread value counts as its list's last one for
+        lower bounds, and as the last one read for upper bounds.
+        """
+        lower, upper = [], []
+        for order in (self.rising[:, ::-1], self.rising):
+            values = np.take_along_axis(self.vectors.T, order, axis=1)
+            for known, unread in ((lower, values[:, -1:]), (upper, values[:, depth - 1:depth])):
+                known.append(np.repeat(unread, len(self.ids), axis=1))
+                np.put_along_axis(known[-1], order[:, :depth], values[:, :depth], axis=1)
+        return np.concatenate(lower), np.concatenate(upper)
+
+    def best(self, k: int, own: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each query's position with the positions and scores of its k best vectors, ties to the smaller id.
+
+        ``own`` has the position of every query's own vector, which is left out, or -1.
+        """
+        many = len(self.ids)
+        waiting, depth = np.arange(len(self.queries)), max(1, int(many * FIRST_STRETCH))
+        while len(waiting):
+            known = self.read(depth)
+            unsettled = []
+            for start in range(0, len(waiting), QUERIES_AT_ONCE):
+                some = waiting[start:start + QUERIES_AT_ONCE]
+                left = self.left(some, own[some], k, *known)
+                settled = (left.sum(axis=1) <= many * FEW) | (depth == many)
+                unsettled.append(some[~settled])
+                for query, possible in zip(some[settled], left[settled]):
+                    yield query, *self.scored(query, np.flatnonzero(possible), k)
+            waiting, depth = np.concatenate(unsettled), min(2 * depth, many)
+
+    def left(self, some: np.ndarray, own: np.ndarray, k: int, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+        """Which vectors can be among the k best of some of the queries, one row for each query."""
+        # A positive weight reads a list from its highest value down, a negative one from its lowest up.
+        weights = np.hstack([np.maximum(self.queries[some], 0), np.minimum(self.queries[some], 0)])
+        bounds = weights @ upper
+        inside = np.flatnonzero(own >= 0)
+        bounds[inside, own[inside]] = -np.inf
+        if len(self.ids) <= k:
+            return bounds > -np.inf
+        leaders = np.argpartition(bounds, -k, axis=1)[:, -k:]
+        enough = (lower.T[leaders] @ weights[:, :, None]).min(axis=1)
+        return bounds >= enough - self.rounding
+
+    def scored(self, query: int, left: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best of the vectors that are left."""
+        vectors, queries = self.whole
+        scores = (vectors[left] @ queries[query]).astype(np.int64)
         chosen = np.lexsort((self.ids[left], -scores))[:k]
-        return left[chosen], scores[chosen].astype(np.int64)
-
-    @staticmethod
-    def kth(lower: np.ndarray, k: int, own: int) -> float:
-        """The k-th best lower bound of the other vectors."""
-        if len(lower) <= k + 1:
-            return -np.inf
-        own_bound = lower[own] if own >= 0 else -np.inf
-        best = np.partition(lower, -k - 1)[-k - 1:]
-        return float(best[0] if own_bound >= best[0] else best[1:].min())
+        return left[chosen], scores[chosen]
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -120,11 +139,12 @@ def top_k(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int =
             ids = candidates["id"].fill_null(NO_ID).to_numpy()
             numbers = candidates["row"].to_numpy()
             position = {number: at for at, number in enumerate(numbers.tolist())}
-            lists = SortedLists(_matrix(candidates["vector"]), ids)
-            for number, name, query in zip(queries["row"].to_pylist(), queries["id"].fill_null(NO_ID).to_pylist(),
-                                           _matrix(queries["vector"])):
-                at, scores = lists.best(query, k, position.get(number, -1))
-                found.append((np.full(len(at), number), np.full(len(at), name), ids[at], numbers[at], scores))
+            asking = queries["row"].to_numpy()
+            names = queries["id"].fill_null(NO_ID).to_numpy()
+            lists = SortedLists(_matrix(candidates["vector"]), ids, _matrix(queries["vector"]))
+            for query, at, scores in lists.best(k, np.array([position.get(number, -1) for number in asking.tolist()])):
+                found.append((np.full(len(at), asking[query]), np.full(len(at), names[query]),
+                              ids[at], numbers[at], scores))
         columns = [np.concatenate(part) for part in zip(*found)] if found else [np.empty(0, np.int64)] * 5
         return pa.table({name: pa.array(column, pa.int64()) for name, column in
                          zip(("query_row", "query_id", "id", "row", "score"), columns)})

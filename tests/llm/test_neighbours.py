@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_near_duplicates
 from loanlens.llm.components import connected_components
-from loanlens.llm.exact_topk import top_k, usable, whole_numbers
+from loanlens.llm.exact_topk import SortedLists, top_k, usable, whole_numbers
 from loanlens.llm.near_duplicates import drop_near_duplicates, linked, near_duplicates, spanning_links
 
 
@@ -113,3 +113,37 @@ def test_exact_search_against_brute_force(spark):
     found = [tuple(row) for row in top_k(frame, "vec_id", "v", F.col("vec_id") % 50 == 0).collect()]
     assert sorted(found) == sorted(expected)  # the vector of another length has no partner
     assert top_k(frame.limit(0), "vec_id", "v", F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("largest", [3, 2 ** 8, 2 ** 20, 2 ** 29])
+def test_sorted_lists_find_the_best_of_small_and_large_numbers(largest):
+    random_ = np.random.default_rng(11)
+    vectors = random_.integers(-largest, largest, (300, 5), endpoint=True)
+    vectors[100:250] = vectors[7]  # most rows are one vector, so half of all bounds tie
+    queries = np.vstack([vectors[:90], np.zeros((1, 5), np.int64), -vectors[7:8]])
+    own = np.array([*range(90), -1, -1])
+    ids = random_.permutation(300) // 2  # every id comes twice
+    found = {query: (at, scores) for query, at, scores in SortedLists(vectors, ids, queries).best(4, own)}
+    assert sorted(found) == list(range(92))
+    for query, (at, scores) in found.items():
+        exact = vectors @ queries[query]
+        others = sorted((-score, ids[i]) for i, score in enumerate(exact.tolist()) if i != own[query])[:4]
+        assert [(-score, ids[i]) for i, score in zip(at, scores.tolist())] == others
+
+
+def test_bounds_leave_few_vectors_to_score(monkeypatch):
+    random_ = np.random.default_rng(12)
+    vectors = random_.normal(0, 32, (4000, 64)).astype(np.int64)
+    left, scored = [], SortedLists.scored
+    monkeypatch.setattr(SortedLists, "scored", lambda self, query, some, k: (
+        left.append(len(some)), scored(self, query, some, k))[1])
+    assert len(list(SortedLists(vectors, np.arange(4000), vectors[:100]).best(5, np.arange(100)))) == 100
+    assert sum(left) < 0.05 * 100 * 4000
+
+
+def test_exact_search_keeps_rows_without_id_repeated_rows_and_empty_vectors(spark):
+    rows = [(None, [3, 1], True), (1, [2, 2], None), (1, [2, 2], True), (2, [0, 0], False), (3, [], True), (4, [], False)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, v array<bigint>, asks boolean")
+    found = [tuple(row) for row in top_k(frame, "vec_id", "v", F.col("asks"), 3).collect()]
+    assert sorted(found, key=str) == sorted([
+        (None, 1, 1, 8), (None, 2, 1, 8), (None, 3, 2, 0), (1, 1, 1, 8), (1, 2, None, 8), (1, 3, 2, 0), (3, 1, 4, 0)], key=str)
