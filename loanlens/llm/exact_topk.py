nearest_vectors: hold one matrix for each stretch of the lists

Symptom: The vector search kept two matrices, for lower and for upper bounds, of every stretch read. For large numbers (64-bit floats) a block of 8,192 vectors took up to 38 MB.
Evidence: Lower bounds are only used for the k vectors with the highest upper bounds, and they follow from the same values.
Fix: Derive the few lower bounds needed from the matrix for upper bounds, fill it one list at a time, and free it before the next stretch.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 166 -> 127 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 5410 -> 581 s, shuffle 2.75 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 137 -> 32 s, peak JVM execution memory of a task 282 -> 264 MB; with hot keys, at 0.6 GB of input CPU 158 -> 128 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -41,20 +41,21 @@ class SortedLists:
         self.whole = (self.vectors, self.queries) if most < 2 ** 53 else (vectors, queries)
         self.rising = np.argsort(vectors.T, axis=1)
 
-    def read(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """All values as far as the first ``depth`` entries of each list tell, for lower and for upper bounds.
+    def read(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the first ``depth`` entries of each list tell of all values; the last value read, and the list's last.
 
         The lists from their highest value down come first, then those from
-        their lowest up. An unread value counts as its list's last one for
-        lower bounds, and as the last one read for upper bounds.
+        their lowest up. An unread value counts as the last one read.
         """
-        lower, upper = [], []
-        for order in (self.rising[:, ::-1], self.rising):
-            values = np.take_along_axis(self.vectors.T, order, axis=1)
-            for known, unread in ((lower, values[:, -1:]), (upper, values[:, depth - 1:depth])):
-                known.append(np.repeat(unread, len(self.ids), axis=1))
-                np.put_along_axis(known[-1], order[:, :depth], values[:, :depth], axis=1)
-        return np.concatenate(lower), np.concatenate(upper)
+        known = np.empty((2, *self.rising.shape), self.vectors.dtype)
+        read, last = np.empty((2, 2, len(self.rising)), self.vectors.dtype)
+        for at, rising in enumerate(self.rising):
+            for end, order in enumerate((rising[::-1], rising)):
+                values = self.vectors[order, at]
+                read[end, at], last[end, at] = values[depth - 1], values[-1]
+                known[end, at] = values[depth - 1]
+                known[end, at, order[:depth]] = values[:depth]
+        return known.reshape(-1, len(self.ids)), read.ravel(), last.ravel()
 
     def best(self, k: int, own: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each query's position with the positions and scores of its k best vectors, ties to the smaller id.
@@ -64,29 +65,31 @@ class SortedLists:
         many = len(self.ids)
         waiting, depth = np.arange(len(self.queries)), max(1, int(many * FIRST_STRETCH))
         while len(waiting):
-            known = self.read(depth)
-            unsettled = []
+            stretch, unsettled = self.read(depth), []
             for start in range(0, len(waiting), QUERIES_AT_ONCE):
                 some = waiting[start:start + QUERIES_AT_ONCE]
-                left = self.left(some, own[some], k, *known)
+                left = self.left(some, own[some], k, *stretch)
                 settled = (left.sum(axis=1) <= many * FEW) | (depth == many)
                 unsettled.append(some[~settled])
                 for query, possible in zip(some[settled], left[settled]):
                     yield query, *self.scored(query, np.flatnonzero(possible), k)
+            del stretch  # only one is held at a time
             waiting, depth = np.concatenate(unsettled), min(2 * depth, many)
 
-    def left(self, some: np.ndarray, own: np.ndarray, k: int, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    def left(self, some: np.ndarray, own: np.ndarray, k: int,
+             known: np.ndarray, read: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Which vectors can be among the k best of some of the queries, one row for each query."""
         # A positive weight reads a list from its highest value down, a negative one from its lowest up.
         weights = np.hstack([np.maximum(self.queries[some], 0), np.minimum(self.queries[some], 0)])
-        bounds = weights @ upper
+        upper = weights @ known
         inside = np.flatnonzero(own >= 0)
-        bounds[inside, own[inside]] = -np.inf
+        upper[inside, own[inside]] = -np.inf
         if len(self.ids) <= k:
-            return bounds > -np.inf
-        leaders = np.argpartition(bounds, -k, axis=1)[:, -k:]
-        enough = (lower.T[leaders] @ weights[:, :, None]).min(axis=1)
-        return bounds >= enough - self.rounding
+            return upper > -np.inf
+        leaders = known.T[np.argpartition(upper, -k, axis=1)[:, -k:]]
+        # For a lower bound, what may be unread counts as the last value of its list.
+        lower = np.where(leaders == read, last, leaders) @ weights[:, :, None]
+        return upper >= lower.min(axis=1) - self.rounding
 
     def scored(self, query: int, left: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best of the vectors that are left."""
