nearest_vectors: copy and sort candidates once per 4,096 queries

Symptom: Every block of vectors was sent through the shuffle and sorted again for each 1,024 queries.
Evidence: With 51,282 vectors and 1,026 queries there were two blocks of queries, so 24 MB were shuffled, each vector twice.
Fix: Deal queries into blocks of up to 4,096. To make room for them, convert queries in small batches and keep list positions as 32-bit numbers.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 166 -> 127 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 5410 -> 581 s, shuffle 2.75 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 137 -> 32 s, peak JVM execution memory of a task 282 -> 264 MB; with hot keys, at 0.6 GB of input CPU 158 -> 128 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loanlens.llm.storage import stored
 
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 4096
 QUERIES_AT_ONCE = 64
 FIRST_STRETCH = 7 / 8  # bounds cost the same at any depth, and deeper reading brings them closer together
 FEW = 1 / 8  # scoring more of the vectors one by one costs more than the bounds of another stretch
@@ -37,9 +37,9 @@ class SortedLists:
         most = np.abs(queries.astype(np.float64)).sum(axis=1).max() * np.abs(vectors.astype(np.float64)).max(initial=0)
         kind = np.float32 if most < 2 ** 24 else np.float64  # both are exact for whole numbers in their range
         self.rounding = 0.0 if most < 2 ** 53 else most * queries.shape[1] * 2.0 ** -50
-        self.ids, self.vectors, self.queries = ids, vectors.astype(kind), queries.astype(kind)
-        self.whole = (self.vectors, self.queries) if most < 2 ** 53 else (vectors, queries)
-        self.rising = np.argsort(vectors.T, axis=1)
+        self.ids, self.vectors, self.queries = ids, vectors.astype(kind), queries
+        self.exact = self.vectors if most < 2 ** 53 else vectors
+        self.rising = np.argsort(vectors.T, axis=1).astype(np.int32)
 
     def read(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What the first ``depth`` entries of each list tell of all values; the last value read, and the list's last.
@@ -80,7 +80,8 @@ class SortedLists:
              known: np.ndarray, read: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Which vectors can be among the k best of some of the queries, one row for each query."""
         # A positive weight reads a list from its highest value down, a negative one from its lowest up.
-        weights = np.hstack([np.maximum(self.queries[some], 0), np.minimum(self.queries[some], 0)])
+        queries = self.queries[some].astype(known.dtype)
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
         upper = weights @ known
         inside = np.flatnonzero(own >= 0)
         upper[inside, own[inside]] = -np.inf
@@ -93,8 +94,7 @@ class SortedLists:
 
     def scored(self, query: int, left: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best of the vectors that are left."""
-        vectors, queries = self.whole
-        scores = (vectors[left] @ queries[query]).astype(np.int64)
+        scores = (self.exact[left] @ self.queries[query].astype(self.exact.dtype)).astype(np.int64)
         chosen = np.lexsort((self.ids[left], -scores))[:k]
         return left[chosen], scores[chosen]
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_near_duplicates
+from loanlens.llm import exact_topk
 from loanlens.llm.components import connected_components
 from loanlens.llm.exact_topk import SortedLists, top_k, usable, whole_numbers
 from loanlens.llm.near_duplicates import drop_near_duplicates, linked, near_duplicates, spanning_links
@@ -141,9 +142,21 @@ def test_bounds_leave_few_vectors_to_score(monkeypatch):
     assert sum(left) < 0.05 * 100 * 4000
 
 
+def test_exact_search_is_the_same_over_any_blocks(spark, monkeypatch):
+    vectors = np.random.default_rng(13).integers(-9, 9, (300, 4)).tolist()
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, v array<bigint>")
+    whole = sorted(top_k(frame, "vec_id", "v", F.col("vec_id") % 10 == 0).collect())
+    monkeypatch.setattr(exact_topk, "BLOCK_VECTORS", 100)
+    monkeypatch.setattr(exact_topk, "BLOCK_QUERIES", 12)
+    assert sorted(top_k(frame, "vec_id", "v", F.col("vec_id") % 10 == 0).collect()) == whole
+    assert len(whole) == 150
+
+
 def test_exact_search_keeps_rows_without_id_repeated_rows_and_empty_vectors(spark):
-    rows = [(None, [3, 1], True), (1, [2, 2], None), (1, [2, 2], True), (2, [0, 0], False), (3, [], True), (4, [], False)]
+    rows = [(None, [3, 1], True), (1, [2, 2], None), (1, [2, 2], True), (2, [0, 0], False), (3, [], True),
+            (4, [], False), (5, None, True)]
     frame = spark.createDataFrame(rows, "vec_id bigint, v array<bigint>, asks boolean")
     found = [tuple(row) for row in top_k(frame, "vec_id", "v", F.col("asks"), 3).collect()]
     assert sorted(found, key=str) == sorted([
-        (None, 1, 1, 8), (None, 2, 1, 8), (None, 3, 2, 0), (1, 1, 1, 8), (1, 2, None, 8), (1, 3, 2, 0), (3, 1, 4, 0)], key=str)
+        (None, 1, 1, 8), (None, 2, 1, 8), (None, 3, 2, 0), (1, 1, 1, 8), (1, 2, None, 8), (1, 3, 2, 0),
+        (3, 1, 4, 0)], key=str)
